@@ -1,0 +1,48 @@
+"""Exact percentiles of values that repeat a lot, such as numbers of days."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+
+from claimloom.functions.aggregates import min_when, weighted_mean
+
+WEIGHT = "weight"
+_SO_FAR = "_weight_so_far"
+_IN_ALL = "_weight_in_all"
+
+
+class Histogram:
+    """Rows that say how often (``weight``) a value occurs in a group. Null values are skipped.
+
+    Only the distinct values of a group are ever sorted, however many rows stand behind them::
+
+        days = Histogram.of(steps, ["category"], "days")
+        days.grouped().agg(days.mean(), days.percentile(90))
+    """
+
+    def __init__(self, counted: DataFrame, keys: Sequence[str], value: str) -> None:
+        self._counted, self._keys, self._value = counted, list(keys), value
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], value: str) -> Histogram:
+        """Count the rows that hold each value."""
+        return cls(rows.groupBy(*keys, value).agg(F.count("*").alias(WEIGHT)), keys, value)
+
+    def grouped(self) -> GroupedData:
+        """The counted rows by group, for ``mean``, ``percentile`` and any other aggregate."""
+        ascending = Window.partitionBy(self._keys).orderBy(self._value)
+        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        weight = F.sum(F.when(F.isnotnull(self._value), F.col(WEIGHT)))
+        sums = {_SO_FAR: weight.over(ascending), _IN_ALL: weight.over(whole)}
+        return self._counted.withColumns(sums).groupBy(self._keys)
+
+    def mean(self) -> Column:
+        """The mean of the group's values."""
+        return weighted_mean(self._value, WEIGHT)
+
+    def percentile(self, percent: int) -> Column:
+        """Among a group's n values, the one at ascending position ceil(n * percent / 100)."""
+        return min_when(F.col(_SO_FAR) * 100 >= F.col(_IN_ALL) * percent, self._value)
