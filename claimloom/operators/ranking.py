@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import ColumnOrName
 from claimloom.operators.groups import Groups
 from claimloom.operators.measures import LastKnown, Position, Previous
-from claimloom.operators.skew import reusable
 
 _EVERYTHING = "_everything"
 _HEATS = 1024
@@ -32,14 +31,11 @@ def top_per_group(
     return leaders(leaders(rows, key, heat), key)
 
 
-def rank_descending(rows: DataFrame, value: str, rank: str) -> DataFrame:
-    """Add the column ``rank``: 1 plus the number of rows in the whole table with a greater value."""
-    everything = reusable(rows).withColumn(_EVERYTHING, F.lit(0))
+def rank_descending(rows: DataFrame, value: str, rank: str) -> Groups:
+    """All rows as one group, with ``rank``: 1 plus the number of rows with a greater value."""
     is_new_value = ~F.col(value).eqNullSafe(F.col("_previous")) | (F.col("_position") == 1)
     return (
-        Groups.of(everything, _EVERYTHING, [F.desc(value)])
+        Groups.of(rows.withColumn(_EVERYTHING, F.lit(0)), _EVERYTHING, [F.desc(value)])
         .with_measures(_position=Position(), _previous=Previous(value))
-        .with_measures(_rank=LastKnown(F.when(is_new_value, F.col("_position"))))
-        .rows()
-        .select(*rows.columns, F.col("_rank").cast("int").alias(rank))
+        .with_measures(**{rank: LastKnown(F.when(is_new_value, F.col("_position").cast("int")))})
     )

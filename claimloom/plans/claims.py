@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import present
-from claimloom.sources.feeds import CLAIMS
+from claimloom.operators.joins import salted_join
+from claimloom.operators.skew import find_hot_keys
+from claimloom.plans.rollups import log_totals, payout_totals
+from claimloom.sources.feeds import CLAIMS, Feeds
 
 ATTRIBUTES = tuple(name for name in CLAIMS.columns if name != "claim_id")
 
+# What the source system enters when the day of the loss is unknown.
+_UNKNOWN_LOSS_DATE = date(1970, 1, 1)
+
+
+def known_loss_date() -> Column:
+    """The loss date, or null where it is the placeholder for an unknown day."""
+    return F.nullif("loss_date", F.lit(_UNKNOWN_LOSS_DATE))
+
 
 def merged_claims(claims: DataFrame) -> DataFrame:
     """One row per non-null claim id, each attribute taking its least non-null value."""
@@ -39,3 +52,15 @@ def with_vertical(rows: DataFrame, claims: DataFrame, key: str = "claim_id") ->
     Rows that may still hold a hot key need ``salted_join`` with ``verticals`` instead.
     """
     return rows.join(verticals(claims, key), key, "left")
+
+
+def with_payout_totals(rows: DataFrame, claims: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Add ``payout_totals`` to rows made from ``claims``, any number of which may share a reference."""
+    key = "claim_reference"
+    return salted_join(rows, payout_totals(payouts), key, hot_left=find_hot_keys(claims, key))
+
+
+def claims_with_totals(feeds: Feeds) -> DataFrame:
+    """``merged_claims`` with ``log_totals`` and ``payout_totals``, null where there are none."""
+    logged = merged_claims(feeds.claims).join(log_totals(feeds.log), "claim_id", "left")
+    return with_payout_totals(logged, feeds.claims, feeds.payouts)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.columns import present
 from claimloom.functions.dates import REPORTING_DATE
 from claimloom.plans import facts, kpis, master, rollups, step_kpis
-from claimloom.sources.tables import RAW_CLAIMS, RAW_LOG, RAW_PAYOUTS, read_feeds
+from claimloom.sources.tables import (
+    RAW_CLAIMS,
+    RAW_LOG,
+    RAW_PAYOUTS,
+    read_claims_and_log,
+    read_feeds,
+)
 
 
 def fact_claim(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -44,7 +50,7 @@ def int_claim_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_master_one_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide claim table with exactly one row per claim."""
-    return master.claim_master_one_row(read_feeds(spark, data_dir))
+    return master.claim_master(read_feeds(spark, data_dir), one_row=True)
 
 
 def claim_master_as_of(
@@ -69,7 +75,7 @@ def kpi_bottleneck_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_workflow_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps, pace, resolution time, settlement rate and document friction per vertical."""
-    claims, log = RAW_CLAIMS.read(spark, data_dir), RAW_LOG.read(spark, data_dir)
+    claims, log = read_claims_and_log(spark, data_dir)
     return kpis.kpi_workflow_efficiency(master.workflow_master(claims, log))
 
 

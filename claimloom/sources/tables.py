@@ -73,3 +73,13 @@ EVENTS = Table("events", _columns(user_id="bigint", ts="timestamp", event_type="
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """The three raw tables. Log and payout rows carry ``received_at``, the time they arrived."""
     return Feeds(*(table.read(spark, data_dir) for table in (RAW_CLAIMS, RAW_LOG, RAW_PAYOUTS)))
+
+
+def read_claims_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The claim records and the status log."""
+    return RAW_CLAIMS.read(spark, data_dir), RAW_LOG.read(spark, data_dir)
+
+
+def read_claims_and_payouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The claim records and the payment transactions."""
+    return RAW_CLAIMS.read(spark, data_dir), RAW_PAYOUTS.read(spark, data_dir)
