@@ -16,6 +16,11 @@ MICROS_PER_HOUR = 3_600_000_000
 REPORTING_DATE = date(2025, 1, 1)
 
 
+def today() -> date:
+    """The current UTC day."""
+    return datetime.now(timezone.utc).date()
+
+
 def midnight(day: date) -> Column:
     """The instant at which a day begins."""
     return F.lit(datetime.combine(day, time(), timezone.utc))
@@ -74,5 +79,4 @@ def within_period(day: ColumnOrName, start: ColumnOrName, end: ColumnOrName) ->
 
 def active_as_of(end: ColumnOrName, as_of: date | None = None) -> Column:
     """Whether a period has not ended before a day, today by default; false without an end."""
-    day = as_of or datetime.now(timezone.utc).date()
-    return F.coalesce(as_column(end) >= F.lit(day), F.lit(False))
+    return F.coalesce(as_column(end) >= F.lit(as_of or today()), F.lit(False))

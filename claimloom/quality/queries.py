@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.quality import (
     arrivals,
     claim_records,
+    deliveries,
     keys,
     links,
     profile,
@@ -16,6 +17,7 @@ from claimloom.quality import (
 )
 from claimloom.sources.storage import store, work_folder
 from claimloom.sources.tables import (
+    EXTRACT_LINES,
     RAW_CLAIMS,
     RAW_LOG,
     RAW_PAYOUTS,
@@ -30,6 +32,16 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.raw_column_profile(read_feeds(spark, data_dir))
 
 
+def extract_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account of every line of every delivered file."""
+    return deliveries.extract_file_audit(EXTRACT_LINES.read(spark, data_dir))
+
+
+def extract_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the values in delivered files depart from the declared types."""
+    return deliveries.extract_schema_drift(EXTRACT_LINES.read(spark, data_dir))
+
+
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of broken keys and links among claims, log and payouts."""
     return keys.key_integrity_audit(read_feeds(spark, data_dir))

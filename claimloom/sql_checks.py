@@ -14,18 +14,19 @@ _USES = "-- uses:"
 _NESTED = re.compile(r"\$\{(\w+)\}")
 
 
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def _files(more_roots: tuple[Path, ...]) -> dict[str, Path]:
+    roots = (Path(__file__).parent, *more_roots)
+    return {path.stem: path for root in roots for path in root.glob("*/sql/*.sql")}
 
 
-def has_statement(name: str) -> bool:
-    """Whether there is a statement of this name."""
-    return name in _files()
+def has_statement(name: str, *more_roots: Path) -> bool:
+    """Whether this package, or another one that is laid out alike, has a statement of this name."""
+    return name in _files(more_roots)
 
 
-def statement(name: str) -> str:
+def statement(name: str, *more_roots: Path) -> str:
     """The named statement with all that it uses, ready to run over views of the stored tables."""
-    files = _files()
+    files = _files(more_roots)
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
@@ -34,7 +35,7 @@ def statement(name: str) -> str:
             if line.startswith(_USES):
                 for used in line.removeprefix(_USES).split(","):
                     include(used.strip())
-        parts.setdefault(part, _NESTED.sub(lambda nested: statement(nested[1]), text))
+        parts.setdefault(part, _NESTED.sub(lambda nested: statement(nested[1], *more_roots), text))
 
     include(name)
     definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
