@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.catalog import library_queries
 from claimloom.jobs import batch, ingest, publish, spotcheck
 from claimloom.jobs.resume import ResumableBatch
 from claimloom.session import build_session
@@ -21,16 +21,6 @@ from claimloom.sources.tables import RAW_CLAIMS, read_feeds
 from claimloom.streaming import dashboard, per_claim, settlements, stalls, volume
 from claimloom.streaming.ingest import ExtractIngest
 
-_QUERY_PACKAGES = (
-    "plans",
-    "jobs",
-    "incremental",
-    "quality",
-    "workflow",
-    "portfolio",
-    "finance",
-    "models",
-)
 _STREAM_JOBS = {
     "extract-ingest": ExtractIngest,
     "latest-status": per_claim.LatestStatus,
@@ -43,17 +33,6 @@ _STREAM_JOBS = {
 }
 
 
-def find_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of ``(spark, data_dir)`` in the packages' ``queries`` modules, by name."""
-    modules = [importlib.import_module(f"claimloom.{name}.queries") for name in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _feeds(spark: SparkSession, input_dir: str) -> Feeds:
     is_parquet = exists(spark, RAW_CLAIMS.path(input_dir))
     return read_feeds(spark, input_dir) if is_parquet else read_csv_feeds(spark, input_dir)
@@ -106,7 +85,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a data folder and store its result as Parquet."""
-    query = find_queries()[args.name]
+    query = library_queries()[args.name]
     parameters = inspect.signature(query).parameters
     if args.as_of and "as_of" not in parameters:
         raise SystemExit(f"{args.name} does not depend on a day; leave out --as-of.")
@@ -133,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     as_of = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day to report on"}
     command(_batch).add_argument("--as-of", **as_of)
     command(_resume).add_argument("--as-of", required=True, **as_of)
-    command(_query, name=list(find_queries())).add_argument("--as-of", **as_of)
+    command(_query, name=list(library_queries())).add_argument("--as-of", **as_of)
     command(_ingest)
     command(_publish).add_argument("--month", metavar="YYYY-MM", help="rebuild this month only")
 
@@ -154,7 +133,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in find_queries().items():
+        for name, query in library_queries().items():
             print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
         return
     args.run(build_session(f"claimloom {args.command}"), args).show(truncate=30)
