@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.catalog import library_queries
+from claimloom.functions.dates import today
 from claimloom.jobs import batch, ingest, publish, spotcheck
 from claimloom.jobs.resume import ResumableBatch
 from claimloom.session import build_session
@@ -89,7 +90,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     parameters = inspect.signature(query).parameters
     if args.as_of and "as_of" not in parameters:
         raise SystemExit(f"{args.name} does not depend on a day; leave out --as-of.")
-    options = {"as_of": args.as_of} if args.as_of else {}
+    options = {"as_of": args.as_of or today()} if "as_of" in parameters else {}
     if "output_dir" in parameters:
         options["output_dir"] = args.output
     return store(query(spark, args.input, **options), f"{args.output}/results/{args.name}")
@@ -109,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    as_of = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day to report on"}
+    as_of = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day to look from"}
     command(_batch).add_argument("--as-of", **as_of)
     command(_resume).add_argument("--as-of", required=True, **as_of)
     command(_query, name=list(library_queries())).add_argument("--as-of", **as_of)

@@ -13,7 +13,7 @@ from claimloom.functions.statuses import is_completed, is_failed, is_settlement
 from claimloom.operators.as_of import as_of_join
 from claimloom.operators.groups import Groups
 from claimloom.operators.measures import Position, Previous
-from claimloom.operators.percentiles import WEIGHT, Histogram
+from claimloom.operators.weighted import WEIGHT, Histogram
 from claimloom.operators.skew import find_hot_keys, reusable
 from claimloom.plans.claims import claims_with_totals, with_vertical
 from claimloom.plans.facts import fact_claim_payout, step_order

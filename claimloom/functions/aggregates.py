@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import ColumnOrName, as_column
 
-# Correlations closer to zero than this are floating-point noise.
-_CORRELATION_NOISE = 1e-9
-
 
 def flag(condition: ColumnOrName) -> Column:
     """1 on rows that meet the condition, else 0."""
@@ -43,7 +40,7 @@ def sum_when(condition: ColumnOrName, value: ColumnOrName) -> Column:
 
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """The mean of the non-null values when each row stands for ``weight`` rows."""
-    value, weight = as_column(value), as_column(weight)
+    value, weight = as_column(value).cast("double"), as_column(weight)
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
 
@@ -55,16 +52,3 @@ def rate_pct(flag_column: ColumnOrName) -> Column:
 def varies(value: ColumnOrName) -> Column:
     """Whether the group holds two different values; exact, unlike a test on the variance."""
     return F.min(value) < F.max(value)
-
-
-def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
-    """Correlation over rows that have both values; null if either value is constant there.
-
-    Spark's ``corr`` fails on a constant column in ANSI mode.
-    """
-    x, y = as_column(x), as_column(y)
-    paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    raw = F.try_divide(F.covar_pop(x, y), F.stddev_pop(paired_x) * F.stddev_pop(paired_y))
-    size = F.abs(raw)
-    bounded = F.when(size <= _CORRELATION_NOISE, 0.0).when(size > 1, F.signum(raw)).otherwise(raw)
-    return F.when(varies(paired_x) & varies(paired_y), bounded)

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.columns import present
 from claimloom.incremental.claims import ClaimsTable
 from claimloom.operators.joins import keep_keys
-from claimloom.operators.skew import reusable
 from claimloom.plans.master import claim_master, claim_master_for
 from claimloom.sources.feeds import LOG, PAYOUTS, Feeds
 from claimloom.sources.loads import KeyedTable, LoadLog
-from claimloom.sources.storage import materialize, run_together
+from claimloom.sources.storage import run_together
 
 FIRST_LOAD = 1
 
@@ -47,7 +46,7 @@ class MasterTable:
         if self._master.has(load):
             return
         run_together(self._spark, self._history_writes(load, log, payouts))
-        claims = reusable(self._claims.read())
+        claims = self._claims.read()
         paid = keep_keys(claims, self._payouts.read([load]), "claim_reference")
         logged = self._log.read([load]).where(present("claim_id"))
         touched = logged.select("claim_id").union(paid.select("claim_id"))
@@ -59,8 +58,7 @@ class MasterTable:
             return
         self._claims.amend(load, amendments)
         touched = amendments.where(present("claim_id")).select("claim_id").distinct()
-        rows = self._rebuilt(reusable(self._claims.read()), touched)
-        self._master.replace(load, rows, cleared=touched)
+        self._master.replace(load, self._rebuilt(self._claims.read(), touched), cleared=touched)
 
     def read(self) -> DataFrame:
         """The current master."""
@@ -74,5 +72,5 @@ class MasterTable:
 
     def _rebuilt(self, claims: DataFrame, touched: DataFrame) -> DataFrame:
         """Records without a claim id are stored under one key and are rebuilt together."""
-        records = materialize(keep_keys(claims, touched, "claim_id", null_safe=True))
+        records = keep_keys(claims, touched, "claim_id", null_safe=True)
         return claim_master_for(records, self._log.read(), self._payouts.read())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.plans.kpis import kpi_summary_dashboard
 from claimloom.plans.master import claim_master
-from claimloom.sources.csv_files import write_csv
+from claimloom.sources.csv_files import write_csv_file
 from claimloom.sources.deliveries import of_feeds, quarantined_lines, typed_rows
 from claimloom.sources.feeds import ALL_FEEDS, Feed, Feeds
 from claimloom.sources.storage import materialize, run_together, store
@@ -33,5 +33,5 @@ def extract_to_dashboard(lines: DataFrame, output_dir: str) -> DataFrame:
     feeds = Feeds(*run_together(lines.sparkSession, loads).values())
     master = store(claim_master(feeds), f"{output_dir}/int_claim_master")
     summary = materialize(kpi_summary_dashboard(master))
-    write_csv(summary, f"{output_dir}/kpi_summary_dashboard", single_file=True)
+    write_csv_file(summary, f"{output_dir}/kpi_summary_dashboard")
     return summary

@@ -1,12 +1,16 @@
-"""The eleven derived relations of a batch, built layer by layer."""
+"""The derived relations of a batch, built layer by layer from stored relations.
+
+So the log is sorted once and the master joined once, however many relations use them. The
+relations of a layer are built side by side.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.groups import Groups
 from claimloom.plans import facts, kpis, rollups, step_kpis
@@ -15,46 +19,50 @@ from claimloom.sources.feeds import Feeds
 from claimloom.sources.storage import run_together
 
 Build = Callable[[], DataFrame]
+# Given a relation's name and a way to build it, returns the relation as later layers should read it.
 Keep = Callable[[str, Build], DataFrame]
 
 
-def build_relations(feeds: Feeds, as_of: date | None, keep: Keep) -> dict[str, DataFrame]:
-    """Build facts, rollups, the claim master and the KPI reports, each from stored relations.
-
-    So the log is sorted once and the master joined once, however many relations use them. The
-    relations of a layer are built side by side.
+def _layer(spark: SparkSession, keep: Keep, **builders: Build) -> dict[str, DataFrame]:
+    actions = {name: partial(keep, name, build) for name, build in builders.items()}
+    return run_together(spark, actions)
 
-    Args:
-        keep: Given a relation's name and a way to build it, returns the stored relation.
-    """
-    relations: dict[str, DataFrame] = {}
 
-    def layer(**builders: Build) -> list[DataFrame]:
-        actions = {name: partial(keep, name, build) for name, build in builders.items()}
-        stored = run_together(feeds.claims.sparkSession, actions)
-        relations.update(stored)
-        return list(stored.values())
-
-    claims, statuses, payouts = layer(
+def build_model(feeds: Feeds, as_of: date | None, keep: Keep) -> dict[str, DataFrame]:
+    """The three facts, the two rollups and the claim master by name."""
+    layer = partial(_layer, feeds.claims.sparkSession, keep)
+    fact_layer = layer(
         fact_claim=partial(facts.fact_claim, feeds.claims, as_of),
         fact_claim_status=partial(facts.fact_claim_status, feeds.log),
         fact_claim_payout=partial(facts.fact_claim_payout, feeds.payouts),
     )
-    log_rollup, payout_rollup = layer(
+    claims, statuses, payouts = fact_layer.values()
+    rollup_layer = layer(
         agg_logs=partial(rollups.agg_logs_from_facts, statuses),
         agg_payout=partial(rollups.agg_payout, payouts),
     )
-    [master] = layer(
-        int_claim_master=partial(
-            claim_master_from_layers, claims, statuses, log_rollup, payout_rollup
-        )
+    master_layer = layer(
+        int_claim_master=partial(claim_master_from_layers, claims, statuses, *rollup_layer.values())
     )
-    steps = Groups.of(statuses, "claim_id")
-    layer(
-        kpi_step_timing=partial(step_kpis.kpi_step_timing, claims, steps, payout_rollup),
+    return fact_layer | rollup_layer | master_layer
+
+
+def build_reports(model: Mapping[str, DataFrame], keep: Keep) -> dict[str, DataFrame]:
+    """The five KPI reports by name, from the relations of ``build_model``."""
+    claims, master = model["fact_claim"], model["int_claim_master"]
+    steps = Groups.of(model["fact_claim_status"], "claim_id")
+    return _layer(
+        master.sparkSession,
+        keep,
+        kpi_step_timing=partial(step_kpis.kpi_step_timing, claims, steps, model["agg_payout"]),
         kpi_workflow_efficiency=partial(kpis.kpi_workflow_efficiency, master),
         kpi_bottleneck_analysis=partial(step_kpis.kpi_bottleneck_analysis, claims, steps),
         kpi_friction_correlation=partial(kpis.kpi_friction_correlation, master),
         kpi_summary_dashboard=partial(kpis.kpi_summary_dashboard, master),
     )
-    return relations
+
+
+def build_relations(feeds: Feeds, as_of: date | None, keep: Keep) -> dict[str, DataFrame]:
+    """All eleven derived relations by name."""
+    model = build_model(feeds, as_of, keep)
+    return model | build_reports(model, keep)

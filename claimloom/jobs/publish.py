@@ -1,4 +1,4 @@
-"""The claim master as a Parquet table with one folder per report month."""
+"""The claim master as the Parquet table ``claim_master_by_month``, one folder per report month."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from claimloom.sources.storage import exists, list_names, materialize
 
 UNKNOWN_MONTH = "unknown"
 _MONTH = "report_month"
+_TABLE = "claim_master_by_month"
 
 
 def _reported_in(month: str) -> Column:
@@ -23,8 +24,9 @@ def _reported_in(month: str) -> Column:
     return F.col("reported_date").between(F.lit(first), F.last_day(F.lit(first)))
 
 
-def publish_master(feeds: Feeds, path: str) -> None:
+def publish_master(feeds: Feeds, output_dir: str) -> None:
     """Replace the whole table. Claims without a report date go to the month "unknown"."""
+    path = f"{output_dir}/{_TABLE}"
     month = F.coalesce(F.date_format("reported_date", "yyyy-MM"), F.lit(UNKNOWN_MONTH))
     master = claim_master(feeds)
     # Rebalancing gives a quiet month one file and splits a heavy one between tasks.
@@ -36,22 +38,22 @@ def publish_master(feeds: Feeds, path: str) -> None:
         master.limit(0).write.parquet(f"{path}/{_MONTH}={UNKNOWN_MONTH}")
 
 
-def republish_month(feeds: Feeds, path: str, month: str) -> None:
+def republish_month(feeds: Feeds, output_dir: str, month: str) -> None:
     """Rebuild one month, "YYYY-MM" or "unknown", and leave all other months' files untouched.
 
     The month's claims are rebuilt from their whole log and payouts, whatever their dates.
     """
     claims = feeds.claims.where(_reported_in(month))
-    folder = f"{path}/{_MONTH}={month}"
+    folder = f"{output_dir}/{_TABLE}/{_MONTH}={month}"
     if exists(claims.sparkSession, folder) or not claims.isEmpty():
         rebuilt = claim_master_for(claims, feeds.log, feeds.payouts)
         # Computing the month first keeps the old files readable for as long as possible.
         materialize(rebuilt).write.mode("overwrite").parquet(folder)
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
+def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
     """The published master, with ``report_month`` as its last column."""
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{output_dir}/{_TABLE}")
 
 
 def monthly_control_totals(published: DataFrame) -> DataFrame:

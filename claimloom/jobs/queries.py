@@ -72,7 +72,7 @@ def publish_master_by_month(
 ) -> DataFrame:
     """Publish the master by report month, rebuild one month, and return the control totals."""
     feeds = read_feeds(spark, data_dir)
-    path = f"{output_dir or work_folder(spark)}/claim_master_by_month"
-    publish.publish_master(feeds, path)
-    publish.republish_month(feeds, path, month)
-    return publish.monthly_control_totals(publish.read_published(spark, path))
+    folder = output_dir or work_folder(spark)
+    publish.publish_master(feeds, folder)
+    publish.republish_month(feeds, folder, month)
+    return publish.monthly_control_totals(publish.read_published(spark, folder))

@@ -7,29 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.jobs.layers import build_model
 from claimloom.operators.joins import keep_keys
 from claimloom.operators.skew import reusable
-from claimloom.plans import facts, rollups
-from claimloom.plans.master import claim_master
 from claimloom.sources.csv_files import export_relations, read_csv
 from claimloom.sources.feeds import Feeds
 
+# The most data rows that a spreadsheet opens. A longer file would serve nobody.
+SINGLE_FILE_ROWS = 2**20 - 1
 
-def _export(selection: Feeds, output_dir: str, as_of: date | None, single_files: bool) -> DataFrame:
+
+def _export(feeds: Feeds, output_dir: str, as_of: date | None, single_files: bool) -> DataFrame:
     """Write to a folder of their own, so spot checks can share ``output_dir`` with a batch."""
-    feeds = Feeds(*map(reusable, selection))
-    master = claim_master(feeds)
-    relations = feeds.raw_relations() | {
-        "fact_claim": facts.fact_claim(feeds.claims, as_of),
-        "fact_claim_status": facts.fact_claim_status(feeds.log),
-        "fact_claim_payout": facts.fact_claim_payout(feeds.payouts),
-        "agg_logs": rollups.agg_logs(feeds.log),
-        "agg_payout": rollups.agg_payout(feeds.payouts),
-        "int_claim_master": master,
-    }
-    spark, folder = master.sparkSession, f"{output_dir}/spotcheck"
+    model = build_model(feeds, as_of, keep=lambda name, build: reusable(build()))
+    relations = feeds.raw_relations() | model
+    spark, folder = feeds.claims.sparkSession, f"{output_dir}/spotcheck"
     export_relations(spark, relations, folder, single_files=relations if single_files else ())
-    return read_csv(spark, f"{folder}/int_claim_master", master.schema)
+    return read_csv(spark, f"{folder}/int_claim_master", model["int_claim_master"].schema)
 
 
 def spotcheck_claim(
@@ -42,14 +36,16 @@ def spotcheck_claim(
     """Export one claim's raw rows, facts, rollups and master to ``<output_dir>/spotcheck``.
 
     The id selects claim records and log rows, and the reference selects payouts independently of
-    it. Each relation is one CSV file. Returns the master rows as exported.
+    it. Each relation is one CSV file, unless the claim has more than ``SINGLE_FILE_ROWS`` rows in a
+    feed; such a claim is written in parallel. Returns the master rows as exported.
     """
     has_id = F.col("claim_id") == F.lit(claim_id)
     has_reference = F.col("claim_reference") == F.lit(claim_reference)
     selection = Feeds(
         feeds.claims.where(has_id), feeds.log.where(has_id), feeds.payouts.where(has_reference)
-    )
-    return _export(selection, output_dir, as_of, single_files=True)
+    ).stored()
+    is_short = all(rows.count() <= SINGLE_FILE_ROWS for rows in selection)
+    return _export(selection, output_dir, as_of, single_files=is_short)
 
 
 def spotcheck_claims(
@@ -60,5 +56,5 @@ def spotcheck_claims(
         keep_keys(feeds.claims, requests, "claim_id"),
         keep_keys(feeds.log, requests, "claim_id"),
         keep_keys(feeds.payouts, requests, "claim_reference"),
-    )
+    ).stored()
     return _export(selection, output_dir, as_of, single_files=False)

@@ -11,7 +11,7 @@ from claimloom.functions.columns import named
 from claimloom.functions.dates import days_between
 from claimloom.functions.money import is_finite
 from claimloom.models.features import combined, level
-from claimloom.operators.joins import null_safe_join
+from claimloom.operators.joins import lookup_join
 from claimloom.operators.ranking import rank_descending
 from claimloom.operators.skew import reusable
 from claimloom.plans.claims import claims_with_totals, known_loss_date
@@ -54,7 +54,7 @@ def _measured_claims(feeds: Feeds, signals: dict[str, Column]) -> DataFrame:
     )
     usual = claims.groupBy("product").agg(F.avg("amount_for_product").alias("usual_amount"))
     relative = F.col("amount_for_product") - F.col("usual_amount")
-    return null_safe_join(claims, usual, ["product"]).withColumn("amount_for_product", relative)
+    return lookup_join(claims, usual, "product").withColumn("amount_for_product", relative)
 
 
 def _centred(claims: DataFrame, names: list[str]) -> DataFrame:

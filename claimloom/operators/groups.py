@@ -1,9 +1,9 @@
 """Window functions over keys of any size.
 
 ``Window.partitionBy(key)`` gives each key to one task, which fails when a single claim holds a
-third of the log. ``Groups`` keeps that one-shuffle plan for ordinary keys. Rows of hot keys are
-sorted across the cluster and cut into slices of at most ``rows_per_task`` rows; each slice is
-windowed alone and then corrected from one summary row per slice. Both ways give the same result::
+third of the log. ``Groups`` keeps that one-shuffle plan for ordinary keys. Rows of hot keys are cut
+into ordered slices, one per task; each slice is windowed alone and then corrected from one summary
+row per slice. Both ways give the same result::
 
     Groups.of(log, "claim_id", order=["transition_ts"]).with_measures(
         step=Position(), previous_ts=Previous("transition_ts")
@@ -20,43 +20,16 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import ColumnOrName, named
 from claimloom.operators.joins import null_safe_join
-from claimloom.operators.measures import PLACE, Measure
-from claimloom.operators.skew import HotKeys, find_hot_keys, rows_per_task
+from claimloom.operators.measures import ENDS_SLICE, PLACE, Measure
+from claimloom.operators.skew import HotKeys, find_hot_keys
 from claimloom.sources.storage import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _SLICE = "_slice"
-_COPY = "_copy"
-
-
-def _sliced(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort rows across the cluster and give each its place and slice.
-
-    Numbering the rows first lets the sort divide even identical ones. They are numbered in sorted
-    order, so a task that is run again repeats the numbers. The result is stored because the sort
-    samples its ranges anew each time it is planned.
-    """
-    placed = materialize(
-        rows.sortWithinPartitions(rows.columns)
-        .withColumn(_COPY, F.monotonically_increasing_id())
-        .orderBy(key, *order, _COPY)
-        .withColumn(PLACE, F.monotonically_increasing_id())
-        .drop(_COPY)
-    )
-    number = F.expr(f"{PLACE} div {rows_per_task(rows.sparkSession)}")
-    return placed.withColumn(_SLICE, F.struct(F.col(key).alias("key"), number.alias("number")))
-
-
-def _measure_slices(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    across = Window.partitionBy(f"{_SLICE}.key").orderBy(f"{_SLICE}.number")
-    within = Window.partitionBy(_SLICE).orderBy(PLACE)
-    summaries = {name: measure.summary() for name, measure in measures.items()}
-    carries = {f"_carry_{name}": m.carry(F.col(name), across) for name, m in measures.items()}
-    values = {name: m.continued(F.col(f"_carry_{name}"), within) for name, m in measures.items()}
-
-    per_slice = rows.groupBy(_SLICE).agg(*named(summaries)).select(_SLICE, *named(carries))
-    return rows.join(per_slice, _SLICE, "left").withColumns(values).drop(*carries)
+_ORIGIN = "_origin"
+_OWN = "_own_"
+_CARRY = "_carry_"
 
 
 @dataclass(frozen=True)
@@ -80,7 +53,7 @@ class Groups:
         order: Sequence[ColumnOrName] = (),
         hot_keys: HotKeys | None = None,
     ) -> Groups:
-        """Group rows. This samples the key and, given an order, sorts the rows of hot keys.
+        """Group rows, sampling the key unless its hot values are given.
 
         The rows are read several times if there are hot keys, so select only the columns that are
         needed and pass costly rows through ``skew.reusable``. Rows that tie in ``order`` should be
@@ -90,17 +63,19 @@ class Groups:
         if not hot_keys:
             return cls(key, tuple(order), hot_keys, rows)
         is_hot = hot_keys.matches()
-        hot = _sliced(rows.where(is_hot), key, order) if order else rows.where(is_hot)
-        return cls(key, tuple(order), hot_keys, rows.where(~is_hot), hot)
+        return cls(key, tuple(order), hot_keys, rows.where(~is_hot), rows.where(is_hot))
 
     def with_measures(self, **measures: Measure) -> Groups:
-        """Add columns that depend on the order of a group's rows."""
+        """Add columns that depend on the order of a group's rows.
+
+        This stores the rows of hot keys, so totals cost less after it than before.
+        """
         if not self.order:
             raise ValueError("Measures need an order within the groups.")
-        window = self._window()
-        values = {name: measure.within(window) for name, measure in measures.items()}
+        values = {name: measure.within(self._window()) for name, measure in measures.items()}
         return self._with_parts(
-            self.ordinary.withColumns(values), lambda hot: _measure_slices(hot, measures)
+            self.ordinary.withColumns(values),
+            lambda hot: self._join_up(self._measure_slices(hot, measures), measures),
         )
 
     def with_totals(self, **aggregates: Column) -> Groups:
@@ -108,7 +83,7 @@ class Groups:
         whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
         def join_totals(hot: DataFrame) -> DataFrame:
-            # One row per hot key, and ``find_hot_keys`` limits their number.
+            # One row per hot key, of which there are at most two per shuffle partition.
             totals = F.broadcast(hot.groupBy(self.key).agg(*named(aggregates)))
             return null_safe_join(hot, totals, [self.key])
 
@@ -134,13 +109,13 @@ class Groups:
         result = aggregate(self.ordinary.repartition(self.key))
         if self.hot is None:
             return result
-        return result.unionByName(aggregate(self.hot.drop(PLACE, _SLICE)))
+        return result.unionByName(aggregate(self.hot.drop(_SLICE, PLACE)))
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
         if self.hot is None:
             return self.ordinary
-        return self.ordinary.unionByName(self.hot.drop(PLACE, _SLICE))
+        return self.ordinary.unionByName(self.hot.drop(_SLICE, PLACE))
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(*self.order)
@@ -148,3 +123,42 @@ class Groups:
     def _with_parts(self, ordinary: DataFrame, change_hot: Transform) -> Groups:
         hot = None if self.hot is None else change_hot(self.hot)
         return replace(self, ordinary=ordinary, hot=hot)
+
+    def _measure_slices(self, hot: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        """Give each row its slice, unless it has one, and the measures within that slice.
+
+        Identical rows are divided by their input partition, which stays the same when a lost task
+        is run again. The result is stored because Spark samples the ranges anew for every plan.
+        """
+        slices, order = sum(self.hot_keys.tasks.values()), (PLACE,)
+        if _SLICE not in hot.columns:
+            order = self.order
+            hot = (
+                hot.withColumn(_ORIGIN, F.spark_partition_id())
+                .repartitionByRange(slices, self.key, *order, _ORIGIN)
+                .select(*hot.columns, F.spark_partition_id().alias(_SLICE))
+            )
+        rows = Window.partitionBy(_SLICE, self.key).orderBy(*order)
+        columns = {_OWN + name: measure.within(rows) for name, measure in measures.items()}
+        columns[PLACE] = F.row_number().over(rows)
+        columns[ENDS_SLICE] = F.lead(_SLICE).over(rows).isNull()
+        return materialize(hot.repartitionById(slices, _SLICE).withColumns(columns))
+
+    def _join_up(self, sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        slices = Window.partitionBy(self.key).orderBy(_SLICE)
+        summaries, carries, values = {}, {}, {}
+        for name, measure in measures.items():
+            own, carry = _OWN + name, _CARRY + name
+            summaries[carry] = measure.summary(F.col(own))
+            carries[carry] = measure.carry(F.col(carry), slices)
+            values[name] = measure.continued(F.col(own), F.col(carry))
+
+        # One row per slice and hot key in it, so the number of shuffle partitions bounds these.
+        per_slice = (
+            sliced.where((F.col(PLACE) == 1) | F.col(ENDS_SLICE))
+            .groupBy(_SLICE, self.key)
+            .agg(*named(summaries))
+            .withColumns(carries)
+        )
+        joined = null_safe_join(sliced, F.broadcast(per_slice), [_SLICE, self.key], "left")
+        return joined.withColumns(values).drop(ENDS_SLICE, *carries, *(_OWN + n for n in measures))

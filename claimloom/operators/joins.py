@@ -1,4 +1,4 @@
-"""Joins that salt hot keys.
+"""Joins that no hot key can unbalance.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Here
 one side is nearly always a per-key aggregate, which rules that out.
@@ -11,11 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.skew import HotKeys, find_hot_keys
+from claimloom.operators.skew import HotKeys, find_hot_keys, fits_broadcast, is_small
+from claimloom.sources.storage import materialize
 
 _SALT = "_salt"
 _MATCHED = "_matched"
 
+# The bitmap that sieves rows before a join has at most this many 64-bit words: 32 MB of bits.
+_SIEVE_WORDS = 2**22
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -73,7 +77,49 @@ def salted_join(
     return joined.drop(_SALT, _MATCHED)
 
 
+def _sieved(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Drop most of the rows that match nothing, and no others, without shuffling any.
+
+    Each of the table's keys sets one bit of a bitmap, which has a fixed greatest size and so can be
+    broadcast however many keys there are. Ten million keys let 4% of the other rows through.
+    """
+    code = F.xxhash64(key)
+    word, bit = F.pmod(F.shiftright(code, 6), _SIEVE_WORDS), F.pmod(code, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (F.col("_word") == word) & (F.getbit("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", null_safe: bool = False
+) -> DataFrame:
+    """Join many rows with a table that is far smaller, shuffling as few of them as possible.
+
+    The table is stored and measured first, and is broadcast if it fits. Otherwise this is a
+    ``salted_join``, for which inner and semi joins shuffle only the rows that may match.
+    """
+    join = null_safe_join if null_safe else DataFrame.join
+    if is_small(rows):
+        return join(rows, table, [key], how)
+    table = materialize(table)
+    if fits_broadcast(table):
+        return join(rows, F.broadcast(table), [key], how)
+    hot_keys = find_hot_keys(rows, key)
+    if how in ("inner", "left_semi"):
+        rows = _sieved(rows, table, key)
+    return salted_join(rows, table, key, how, hot_left=hot_keys, null_safe=null_safe)
+
+
 def keep_keys(rows: DataFrame, wanted: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
     """The rows whose key occurs in ``wanted``, with their columns in unchanged order."""
     keys = wanted.select(key).distinct()
-    return salted_join(rows, keys, key, "left_semi", null_safe=null_safe).select(rows.columns)
+    return lookup_join(rows, keys, key, "left_semi", null_safe).select(rows.columns)
+
+
+def with_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of a table that has one row per combination of keys, nulls included."""
+    group = F.struct(*keys).alias("_group")
+    values = [name for name in groups.columns if name not in keys]
+    joined = lookup_join(rows.select("*", group), groups.select(group, *values), "_group")
+    return joined.drop("_group")

@@ -1,21 +1,23 @@
 """Window functions that can be computed slice by slice; see ``groups.Groups``.
 
-When a key's ordered rows are cut into slices, each slice hands on a one-value ``summary``, receives
-a ``carry`` made from the other slices' summaries, and ``continued`` joins the two up.
+When a key's ordered rows are cut into slices, each row first gets its ``own`` value from its slice
+alone. Each slice then hands on a one-value ``summary`` and receives a ``carry`` made from the other
+slices' summaries, and ``continued`` joins the two up.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import ColumnOrName, as_column
+from claimloom.functions.columns import ColumnOrName
 
-# The column that rises with the order of the rows of sliced keys.
+# Columns of sliced rows: the row's number within its slice, and whether the slice ends with it.
 PLACE = "_place"
+ENDS_SLICE = "_ends_slice"
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -26,40 +28,45 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-class Measure(Protocol):
+class Measure(ABC):
     """A value that depends on a row's place among the ordered rows of its key."""
 
+    @abstractmethod
     def within(self, rows: WindowSpec) -> Column:
-        """The value when the window holds all rows of the key."""
+        """The value if the window held all rows of the key."""
 
-    def summary(self) -> Column:
-        """An aggregate of what other slices need to know about a slice."""
+    def summary(self, own: Column) -> Column:
+        """What other slices need to know, as an aggregate of a slice's first and last row."""
+        return F.max_by(own, PLACE)
 
+    @abstractmethod
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         """What a slice needs to know, from the ordered summaries of its key's slices."""
 
-    def continued(self, carry: Column, rows: WindowSpec) -> Column:
-        """The value when the window holds one slice."""
+    @abstractmethod
+    def continued(self, own: Column, carry: Column) -> Column:
+        """The value among all rows of the key."""
 
 
-class Position(Measure):
-    """The row's number, from 1, as a bigint."""
-
-    def within(self, rows: WindowSpec) -> Column:
-        return F.row_number().over(rows).cast("bigint")
-
-    def summary(self) -> Column:
-        return F.count("*")
+class _Cumulative(Measure):
+    """A measure to which all earlier slices add."""
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.sum(summary).over(_before(slices))
 
-    def continued(self, carry: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(carry, F.lit(0)) + self.within(rows)
+    def continued(self, own: Column, carry: Column) -> Column:
+        return F.coalesce(carry, F.lit(0)) + own
+
+
+class Position(_Cumulative):
+    """The row's number, from 1, as a bigint."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.row_number().over(rows).cast("bigint")
 
 
 @dataclass
-class RunningSum(Measure):
+class RunningSum(_Cumulative):
     """The sum of a non-null value up to and including the row."""
 
     value: ColumnOrName
@@ -67,15 +74,6 @@ class RunningSum(Measure):
     def within(self, rows: WindowSpec) -> Column:
         return F.sum(self.value).over(_so_far(rows))
 
-    def summary(self) -> Column:
-        return F.sum(self.value)
-
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.sum(summary).over(_before(slices))
-
-    def continued(self, carry: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(carry, F.lit(0)) + self.within(rows)
-
 
 @dataclass
 class Previous(Measure):
@@ -86,14 +84,14 @@ class Previous(Measure):
     def within(self, rows: WindowSpec) -> Column:
         return F.lag(self.value).over(rows)
 
-    def summary(self) -> Column:
+    def summary(self, own: Column) -> Column:
         return F.max_by(self.value, PLACE)
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.lag(summary).over(slices)
 
-    def continued(self, carry: Column, rows: WindowSpec) -> Column:
-        return F.when(F.lag(PLACE).over(rows).isNull(), carry).otherwise(self.within(rows))
+    def continued(self, own: Column, carry: Column) -> Column:
+        return F.when(F.col(PLACE) == 1, carry).otherwise(own)
 
 
 @dataclass
@@ -105,14 +103,14 @@ class Following(Measure):
     def within(self, rows: WindowSpec) -> Column:
         return F.lead(self.value).over(rows)
 
-    def summary(self) -> Column:
+    def summary(self, own: Column) -> Column:
         return F.min_by(self.value, PLACE)
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.lead(summary).over(slices)
 
-    def continued(self, carry: Column, rows: WindowSpec) -> Column:
-        return F.when(F.lead(PLACE).over(rows).isNull(), carry).otherwise(self.within(rows))
+    def continued(self, own: Column, carry: Column) -> Column:
+        return F.when(F.col(ENDS_SLICE), carry).otherwise(own)
 
 
 @dataclass
@@ -124,11 +122,8 @@ class LastKnown(Measure):
     def within(self, rows: WindowSpec) -> Column:
         return F.last(self.value, ignorenulls=True).over(_so_far(rows))
 
-    def summary(self) -> Column:
-        return F.max_by(self.value, F.when(as_column(self.value).isNotNull(), F.col(PLACE)))
-
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.last(summary, ignorenulls=True).over(_before(slices))
 
-    def continued(self, carry: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(self.within(rows), carry)
+    def continued(self, own: Column, carry: Column) -> Column:
+        return F.coalesce(own, carry)

@@ -1,7 +1,7 @@
-"""Find the keys that hold too many rows for one task.
+"""Size checks, and a search for the keys that hold too many rows for one task.
 
-Hot keys only decide how work is divided. A key that is missed, or taken for hot by mistake, gives
-the same result, so a small sample is enough to find them.
+Sizes and hot keys only decide how work is divided. A key that is missed, or taken for hot by
+mistake, gives the same result, so a small sample is enough to find them.
 """
 
 from __future__ import annotations
@@ -13,25 +13,46 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.sources.storage import materialize
+from claimloom.sources.storage import largest_source_bytes, materialize
 
 ROWS_PER_TASK_SETTING = "spark.claimloom.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
 
-# A key at the limit is expected this many times in the sample.
-_SAMPLED_ROWS_AT_LIMIT = 100
 # Roughly the size of a compressed log row.
 _STORED_BYTES_PER_ROW = 24
-# At most this many keys per shuffle partition are treated as hot. Any further key is smaller than
-# that fraction of an average partition, and so cannot unbalance a shuffle.
-_HOT_KEYS_PER_PARTITION = 4
+# A table may be broadcast up to this many tasks' worth: by default a million rows in 24 MB.
+_BROADCAST_TASKS = 4
+# A key of ``rows_per_task`` rows is expected this many times in the sample.
+_SAMPLED_ROWS_PER_TASK = 100
+# A key is hot only if it would fill more than 1/2 of an average shuffle partition. There can thus
+# be at most 2 hot keys per partition, however large the data.
+_HOT_KEYS_PER_PARTITION = 2
+# A key that is only just hot is divided between this many tasks, and larger ones in proportion.
+_LEAST_TASKS = 4
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one key a task may be given."""
+    """How many rows of one key a task may be given without further thought."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def is_small(rows: DataFrame, tasks: int = 1) -> bool:
+    """Whether each source of the rows is no more than so many tasks' worth. Runs no job."""
+    limit = tasks * rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return largest_source_bytes(rows) <= limit
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is small enough, in bytes and in rows, to send to every executor."""
+    limit = _BROADCAST_TASKS * rows_per_task(table.sparkSession)
+    return is_small(table, _BROADCAST_TASKS) and table.count() <= limit
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that will be read several times: stored once, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a column, null possibly among them, and how many tasks each one needs."""
@@ -43,9 +64,10 @@ class HotKeys:
         return bool(self.tasks)
 
     def matches(self) -> Column:
-        """Whether a row has a hot key; never null."""
-        listed = F.col(self.column).isin([key for key in self.tasks if key is not None])
-        return F.when(F.isnull(self.column), None in self.tasks).otherwise(listed)
+        """Whether a row has a hot key. It is never null, and a Parquet scan can use it."""
+        value = F.col(self.column)
+        listed = value.isin([key for key in self.tasks if key is not None])
+        return listed | value.isNull() if None in self.tasks else listed & value.isNotNull()
 
     def task_count(self) -> Column:
         """The number of tasks that a row's key needs, 1 for ordinary keys."""
@@ -60,39 +82,34 @@ class HotKeys:
         return HotKeys(self.column, {k: n for k, n in self.tasks.items() if k not in other.tasks})
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether every source of the rows is so small that a task or two scan all of it anyway.
+def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
+    """Sample one column for the values that would unbalance a shuffle. Runs one Spark job.
 
-    This looks at file sizes that Spark already knows and runs no job.
+    Such a value has more than ``rows_per_task`` rows and fills over half of an average partition.
     """
-    limit = rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(sources.apply(i).stats().sizeInBytes() <= limit for i in range(sources.size()))
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that will be read several times: stored once, unless computing them again is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
-
-
-def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
-    """Sample one column for values with more than ``rows_per_task`` rows. Runs one Spark job."""
     if is_small(rows):
         return HotKeys(column)
     spark = rows.sparkSession
-    limit = rows_per_task(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sampled_limit = min(limit, _SAMPLED_ROWS_AT_LIMIT)
-    hottest = (
+    most_keys = _HOT_KEYS_PER_PARTITION * partitions
+    per_task = min(rows_per_task(spark), _SAMPLED_ROWS_PER_TASK)
+    # The rollup adds a row for the whole sample, which sorts first.
+    largest = (
         rows.select(F.col(column).alias("key"))
-        .sample(fraction=sampled_limit / limit, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") > sampled_limit)
-        .orderBy(F.desc("count"), "key")
-        .limit(_HOT_KEYS_PER_PARTITION * partitions)
-        .collect()
-    )
-    return HotKeys(
-        column, {key: min(math.ceil(count / sampled_limit), partitions) for key, count in hottest}
+        .sample(fraction=per_task / rows_per_task(spark), seed=0)
+        .rollup("key")
+        .agg(F.grouping("key").alias("is_total"), F.count("*").alias("sampled"))
+        .where(F.col("sampled") > per_task)
+        .orderBy(F.desc("is_total"), F.desc("sampled"))
+        .take(1 + most_keys)
     )
+    if not largest:
+        return HotKeys(column)
+    total, *candidates = largest
+    limit = max(per_task, total.sampled / most_keys)
+    tasks = {
+        candidate.key: min(math.ceil(_LEAST_TASKS * candidate.sampled / limit), partitions)
+        for candidate in candidates
+        if candidate.sampled > limit
+    }
+    return HotKeys(column, tasks)

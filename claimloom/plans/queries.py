@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.columns import present
 from claimloom.functions.dates import REPORTING_DATE
 from claimloom.plans import facts, kpis, master, rollups, step_kpis
+from claimloom.plans.progress import claim_progress, reporting_master, weighted_master
 from claimloom.sources.tables import (
     RAW_CLAIMS,
     RAW_LOG,
@@ -50,7 +51,7 @@ def int_claim_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_master_one_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide claim table with exactly one row per claim."""
-    return master.claim_master(read_feeds(spark, data_dir), one_row=True)
+    return master.one_row_master(read_feeds(spark, data_dir))
 
 
 def claim_master_as_of(
@@ -76,14 +77,14 @@ def kpi_bottleneck_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_workflow_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps, pace, resolution time, settlement rate and document friction per vertical."""
     claims, log = read_claims_and_log(spark, data_dir)
-    return kpis.kpi_workflow_efficiency(master.workflow_master(claims, log))
+    return kpis.kpi_workflow_efficiency(weighted_master(claims, claim_progress(log)))
 
 
 def kpi_friction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of friction with payout, delay and resolution time per vertical."""
-    return kpis.kpi_friction_correlation(master.reporting_master(read_feeds(spark, data_dir)))
+    return kpis.kpi_friction_correlation(reporting_master(read_feeds(spark, data_dir)))
 
 
 def kpi_summary_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive summary per vertical."""
-    return kpis.kpi_summary_dashboard(master.reporting_master(read_feeds(spark, data_dir)))
+    return kpis.kpi_summary_dashboard(reporting_master(read_feeds(spark, data_dir)))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.aggregates import sum_when
+from claimloom.functions.columns import present
+from claimloom.operators.weighted import WEIGHT, weighted
 from claimloom.plans.kpis import is_stuck
 
 _DIMENSIONS = ("insurance_vertical", "claim_type_category", "report_month")
@@ -16,17 +19,19 @@ def kpi_drilldown_cube(master: DataFrame) -> DataFrame:
     ``rollup_level`` adds 4, 2 and 1 for those of the three that are left out, which tells a
     subtotal from a real null. Only the sums of the finest cells are multiplied by the cube.
     """
+    rows, days = F.col(WEIGHT), "ops_time_to_latest_status"
     cells = (
-        master.withColumn("report_month", F.trunc("reported_date", "month"))
+        weighted(master)
+        .withColumn("report_month", F.trunc("reported_date", "month"))
         .groupBy(*_DIMENSIONS)
         .agg(
-            F.count("*").alias("rows"),
-            F.sum("ops_time_to_latest_status").alias("days"),
-            F.count("ops_time_to_latest_status").alias("timed_rows"),
-            F.sum("ops_reached_settled_flag").alias("settled"),
-            F.sum("fin_has_completed_payout_flag").alias("paid"),
-            F.sum("fin_total_payout_amount_usd").alias("paid_usd"),
-            F.count_if(is_stuck()).alias("stuck"),
+            F.sum(rows).alias("rows"),
+            F.sum(rows * F.col(days)).alias("days"),
+            sum_when(present(days), rows).alias("timed_rows"),
+            F.sum(rows * F.col("ops_reached_settled_flag")).alias("settled"),
+            F.sum(rows * F.col("fin_has_completed_payout_flag")).alias("paid"),
+            F.sum(rows * F.col("fin_total_payout_amount_usd")).alias("paid_usd"),
+            sum_when(is_stuck(), rows).alias("stuck"),
         )
     )
     cube = cells.cube(*_DIMENSIONS).agg(

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.aggregates import max_when, rate_pct, reached, varies
+from claimloom.functions.aggregates import max_when, rate_pct, reached, total, varies
 from claimloom.functions.columns import folded, present
 from claimloom.functions.dates import days_between
 from claimloom.functions.statuses import is_settlement
-from claimloom.operators.percentiles import WEIGHT, Histogram
-from claimloom.plans.claims import with_vertical
+from claimloom.operators.weighted import WEIGHT, Histogram
+from claimloom.plans.claims import greatest_claims, with_payout_totals, with_vertical
 from claimloom.plans.rollups import log_totals
+from claimloom.sources.feeds import Feeds
 
 _VERTICAL = "insurance_vertical"
 _TOP_DOCUMENT_BAND = 3
@@ -21,23 +22,30 @@ _MIN_REGRESSION_CLAIMS = 30
 _MAX_SQUARED_CORRELATION = 0.9999
 
 
-def doc_friction_impact(one_row_master: DataFrame) -> DataFrame:
+def doc_friction_impact(feeds: Feeds) -> DataFrame:
     """Resolution time, settlement and payout per vertical for 0, 1, 2 and more document requests.
 
-    ``extra_median_days`` compares each band with the vertical's claims without any request.
+    Each claim counts once, with its greatest record. ``extra_median_days`` compares each band with
+    the vertical's claims without any request.
     """
-    requests, resolution = F.col("ops_cnt_doc_missing_status"), "ops_time_to_latest_status"
+    logged = log_totals(feeds.log).where(present("first_transition_ts"))
+    claims = greatest_claims(feeds.claims).join(logged, "claim_id")
+    requests = F.col("cnt_doc_missing_status")
     band = F.when(requests < _TOP_DOCUMENT_BAND, requests.cast("string"))
     counted = (
-        one_row_master.where(present(resolution))
-        .groupBy(_VERTICAL, band.otherwise(f"{_TOP_DOCUMENT_BAND}+").alias("doc_band"), resolution)
+        with_payout_totals(claims, feeds.claims, feeds.payouts)
+        .groupBy(
+            _VERTICAL,
+            band.otherwise(f"{_TOP_DOCUMENT_BAND}+").alias("doc_band"),
+            days_between("first_transition_ts", "last_transition_ts").alias("days"),
+        )
         .agg(
             F.count("*").alias(WEIGHT),
-            F.sum("ops_reached_settled_flag").alias("settled"),
-            F.sum("fin_total_payout_amount_usd").alias("paid_usd"),
+            F.sum("reached_settled_flag").alias("settled"),
+            total("total_payout_amount_usd").alias("paid_usd"),
         )
     )
-    days = Histogram(counted, [_VERTICAL, "doc_band"], resolution)
+    days = Histogram(counted, [_VERTICAL, "doc_band"], "days")
     bands = days.grouped().agg(
         F.sum(WEIGHT).alias("claims"),
         days.mean().alias("avg_resolution_days"),

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import REPORTING_DATE
-from claimloom.plans.master import reporting_master
+from claimloom.plans.progress import reporting_master
 from claimloom.portfolio import activity, cube, friction, funnel, trends
 from claimloom.sources.storage import store, work_folder
 from claimloom.sources.tables import RAW_CLAIMS, RAW_LOG, read_claims_and_log, read_feeds
@@ -42,7 +42,7 @@ def claim_volume_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_friction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolution time, settlement and payout by number of document requests."""
-    return friction.doc_friction_impact(reporting_master(read_feeds(spark, data_dir), one_row=True))
+    return friction.doc_friction_impact(read_feeds(spark, data_dir))
 
 
 def automation_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import folded, present
@@ -11,37 +11,37 @@ from claimloom.plans.claims import claims_with_totals
 from claimloom.plans.facts import step_order
 from claimloom.sources.feeds import Feeds
 
+_STEP = step_order(through="status_category")
 
-def _summarize_current_steps(steps: DataFrame) -> DataFrame:
-    """Only the distinct categories at one instant are collected, however many rows tie there."""
-    last_step = F.max(F.struct(*step_order(through="status_category")))
-    return steps.groupBy("claim_id").agg(
-        F.collect_set(folded("status_category")).alias("categories"),
-        last_step["status_category"].alias("log_category"),
-        last_step["transition_ts"].alias("log_ts"),
+
+def _confront(rows: DataFrame) -> DataFrame:
+    """Lay a claim's distinct recorded statuses beside its distinct current steps."""
+    claim = Window.partitionBy("claim_id")
+    wording = folded(F.coalesce("claim_status", "status_category"))
+    is_logged = F.max(present("status_category")).over(Window.partitionBy("claim_id", wording))
+    last_step = F.max(F.struct(*_STEP)).over(claim)
+    return rows.distinct().withColumns(
+        {"is_confirmed": is_logged, "log_category": last_step["status_category"]}
     )
 
 
 def claim_status_reconciliation(claims: DataFrame, log: DataFrame) -> DataFrame:
-    """Recorded statuses that none of the claim's current steps confirms, ignoring case and spaces."""
-    current = (
-        Groups.of(log.where(present("claim_id", "transition_ts")), "claim_id")
-        .with_totals(latest_ts=F.max("transition_ts"))
-        .where(F.col("transition_ts") == F.col("latest_ts"))
-        .reduce(_summarize_current_steps)
-    )
-    agrees = F.coalesce(F.array_contains("categories", folded("claim_status")), F.lit(False))
+    """Recorded statuses that no current step of the claim confirms, ignoring case and spaces."""
+    steps = log.where(present("transition_ts")).select("claim_id", *_STEP)
+    records = claims.select("claim_id", "claim_status")
+    both = steps.unionByName(records, allowMissingColumns=True).where(present("claim_id"))
+    is_record = F.isnull("transition_ts")
     finding = (
         F.when(F.isnull("log_ts"), "no_log")
         .when(F.isnull("claim_status"), "status_missing")
         .otherwise("differs")
     )
     return (
-        claims.where(present("claim_id"))
-        .select("claim_id", "claim_status")
-        .distinct()
-        .join(current, "claim_id", "left")
-        .where(~agrees)
+        Groups.of(both, "claim_id")
+        .with_totals(log_ts=F.max("transition_ts"))
+        .where(is_record | (F.col("transition_ts") == F.col("log_ts")))
+        .reduce(_confront)
+        .where(is_record & ~F.col("is_confirmed"))
         .select("claim_id", "claim_status", finding.alias("finding"), "log_category", "log_ts")
     )
 

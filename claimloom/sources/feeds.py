@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from claimloom.sources.storage import materialize, run_together
+
 
 class Field(NamedTuple):
     """A column of a feed: its name in delivered files, its name in this library, its type."""
@@ -92,6 +95,11 @@ class Feeds(NamedTuple):
     log: DataFrame
     payouts: DataFrame
 
+    def stored(self) -> Feeds:
+        """The feeds computed once, side by side, into work tables."""
+        writes = {name: partial(materialize, rows) for name, rows in self._asdict().items()}
+        return Feeds(**run_together(self.claims.sparkSession, writes))
+
     def raw_relations(self) -> dict[str, DataFrame]:
         """The feeds under their raw table names and delivered column names."""
         return {feed.table: feed.to_raw(rows) for feed, rows in zip(ALL_FEEDS, self)}

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import keep_keys, salted_join
+from claimloom.operators.joins import lookup_join, null_safe_join
 from claimloom.operators.skew import reusable
-from claimloom.sources.storage import create_marker, exists, list_names
+from claimloom.sources.storage import create_marker, exists, list_names, store
 
 LAST_LOAD = "last_load"
 _CLEARS_KEY = "_clears_key"
@@ -39,9 +39,8 @@ class LoadLog:
     def append(self, load: int, rows: DataFrame) -> None:
         """Store a load, unless it is complete already."""
         if not self.has(load):
-            rows.write.mode("overwrite").parquet(self._folder(load))
+            self._schema = store(rows, self._folder(load)).schema
             create_marker(self._spark, f"{self._path}/_complete/{load}")
-            self._schema = rows.schema
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of some loads, by default of all complete ones."""
@@ -107,8 +106,8 @@ class KeyedTable:
         rows = arrivals
         if self._current_loads():
             arrivals = reusable(arrivals)
-            rows = arrivals.union(self.read(only=arrivals).select(arrivals.columns))
-        self.replace(load, combine(reusable(rows)))
+            rows = reusable(arrivals.union(self.read(only=arrivals).select(arrivals.columns)))
+        self.replace(load, combine(rows))
 
     def read(self, only: DataFrame | None = None, with_load: bool = False) -> DataFrame:
         """The current rows.
@@ -119,18 +118,24 @@ class KeyedTable:
         """
         applied = self._current_loads()
         rows = self._snapshots.read(applied[:1])
-        changes = self._changes.read(applied[1:]) if applied[1:] else None
-        if changes is not None:
-            rows = rows.unionByName(changes)
-        if only is not None:
-            rows = reusable(keep_keys(rows, only, self._key, null_safe=True))
-        if changes is not None:
-            newest = changes.groupBy(self._key).agg(F.max(LAST_LOAD).alias("_newest"))
-            is_current = F.isnull("_newest") | (F.col("_newest") == F.col(LAST_LOAD))
-            rows = salted_join(rows, newest, self._key, null_safe=True).where(is_current)
-        rows = rows.where(~F.col(_CLEARS_KEY)).drop(_CLEARS_KEY, "_newest")
+        wanted = None if only is None else only.select(self._key).distinct()
+        if applied[1:]:
+            rows = self._overlay(rows, self._changes.read(applied[1:]), wanted)
+        elif wanted is not None:
+            rows = lookup_join(rows, wanted, self._key, "left_semi", null_safe=True)
+        rows = rows.where(~F.col(_CLEARS_KEY)).drop(_CLEARS_KEY)
         return rows if with_load else rows.drop(LAST_LOAD)
 
+    def _overlay(
+        self, snapshot: DataFrame, changes: DataFrame, wanted: DataFrame | None
+    ) -> DataFrame:
+        """Each key's rows from the last load that wrote it. One join also picks the wanted keys."""
+        newest, how = changes.groupBy(self._key).agg(F.max(LAST_LOAD).alias("_newest")), "left"
+        if wanted is not None:
+            newest, how = null_safe_join(wanted, newest, [self._key], "left"), "inner"
+        rows = lookup_join(snapshot.unionByName(changes), newest, self._key, how, null_safe=True)
+        return rows.where(F.coalesce("_newest", LAST_LOAD) == F.col(LAST_LOAD)).drop("_newest")
+
     def _current_loads(self) -> list[int]:
         """The load of the last snapshot, followed by those of the changes since."""
         snapshot = self._snapshots.loads()[-1:]

@@ -15,6 +15,9 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Rows of one key compress so well that a file's size says little about the work of reading it.
+_ROWS_PER_FILE = 2_000_000
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
@@ -36,12 +39,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not yet taken."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It has no content, so it can never be seen half written."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
 
 
+def largest_source_bytes(rows: DataFrame) -> int:
+    """The stored size of the largest table that the rows are computed from, as Spark listed it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -64,7 +80,7 @@ def work_folder(spark: SparkSession) -> str:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table in place of its earlier content, and return the table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -4,92 +4,25 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.functions.aggregates import flag, min_when, sum_when
 from claimloom.functions.columns import present
-from claimloom.functions.dates import days_between
-from claimloom.functions.statuses import is_completed, is_terminal, step_marks
-from claimloom.operators.groups import Groups
-from claimloom.operators.joins import salted_join
-from claimloom.operators.skew import find_hot_keys
-from claimloom.plans.facts import step_order
+from claimloom.functions.statuses import is_completed
 from claimloom.plans.kpis import kpi_summary_dashboard
+from claimloom.plans.progress import combine_progress, progress_of_rows, weighted_master
 from claimloom.sources.loads import KeyedTable, LoadLog
 from claimloom.sources.storage import run_together
 from claimloom.sources.tables import RAW_LOG, RAW_PAYOUTS
 from claimloom.streaming.job import StreamJob
 
-
-def _progress_of_rows(log: DataFrame) -> DataFrame:
-    """Each log row as the progress of a claim that has only this row.
-
-    ``ties`` counts the steps at the claim's latest time, ``step`` is the first of them in step
-    order, and ``earlier_ts`` is the latest time before theirs.
-    """
-    marks = step_marks()
-    return log.where(present("claim_id")).select(
-        "claim_id",
-        F.col("transition_ts").alias("first_ts"),
-        F.lit(None).cast("timestamp").alias("earlier_ts"),
-        F.struct(*step_order(through="status_category")).alias("step"),
-        F.lit(1).alias("ties"),
-        F.lit(1).alias("steps"),
-        flag(marks["marks_settled"]).alias("settled"),
-        flag(marks["marks_document"]).alias("documents"),
-    )
-
-
-def _combine_progress(parts: DataFrame) -> DataFrame:
-    ts = F.col("step.transition_ts")
-    is_latest = ts == F.col("latest_ts")
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("claim_id").agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max(F.when(is_latest, F.col("earlier_ts")).otherwise(ts)).alias("earlier_ts"),
-            min_when(is_latest, "step").alias("step"),
-            sum_when(is_latest, "ties").alias("ties"),
-            F.sum("steps").alias("steps"),
-            F.max("settled").alias("settled"),
-            F.sum("documents").alias("documents"),
-        )
-
-    return Groups.of(parts, "claim_id").with_totals(latest_ts=F.max(ts)).reduce(combine)
+_PAID = "total_payout_amount_usd"
 
 
 def _combine_paid(parts: DataFrame) -> DataFrame:
-    total = F.sum("payout_amount_usd").alias("payout_amount_usd")
-    return parts.groupBy("claim_reference").agg(total, F.lit(1).alias("completed"))
-
-
-def _weighted_master(claims: DataFrame, progress: DataFrame, paid: DataFrame) -> DataFrame:
-    """Master rows for the summary: one for a claim's first tied step, one for all the others."""
-
-    def tied(rows: Column, days: Column) -> Column:
-        return F.struct(rows.cast("bigint").alias("rows"), days.alias("ops_days_in_latest_step"))
-
-    def or_zero(name: str) -> Column:
-        return F.coalesce(name, F.lit(0))
-
-    first = tied(F.lit(1), days_between("earlier_ts", "step.transition_ts"))
-    others = tied(F.col("ties") - 1, F.lit(0))
-    repeated = find_hot_keys(claims, "claim_id")
-    with_money = salted_join(claims, paid, "claim_reference")
-    master = salted_join(with_money, progress, "claim_id", hot_left=repeated).select(
-        "insurance_vertical",
-        F.inline(F.array(first, others)),
-        flag(is_terminal("step.status_category")).alias("ops_is_terminal_status"),
-        days_between("first_ts", "step.transition_ts").alias("ops_time_to_latest_status"),
-        F.col("steps").alias("ops_total_steps_count"),
-        or_zero("settled").alias("ops_reached_settled_flag"),
-        or_zero("documents").alias("ops_cnt_doc_missing_status"),
-        or_zero("completed").alias("fin_has_completed_payout_flag"),
-        or_zero("payout_amount_usd").alias("fin_total_payout_amount_usd"),
-    )
-    return master.where(F.col("rows") > 0)
+    is_paid = F.lit(1).alias("has_completed_payout_flag")
+    return parts.groupBy("claim_reference").agg(F.sum(_PAID).alias(_PAID), is_paid)
 
 
 class SummaryDashboard(StreamJob):
@@ -119,13 +52,13 @@ class SummaryDashboard(StreamJob):
 
     def _publish(self, rows: DataFrame, batch: int) -> None:
         # Only log rows have a claim id, and only payout rows a payout status.
-        progress = _progress_of_rows(rows)
+        progress = progress_of_rows(rows)
         completed = rows.where(is_completed() & present("claim_reference"))
-        paid = completed.select("claim_reference", "payout_amount_usd")
+        paid = completed.select("claim_reference", F.col("payout_amount_usd").alias(_PAID))
         updates = {
-            "progress": partial(self._progress.merge, batch, progress, _combine_progress),
+            "progress": partial(self._progress.merge, batch, progress, combine_progress),
             "paid": partial(self._paid.merge, batch, paid, _combine_paid),
         }
         run_together(self.spark, updates)
-        master = _weighted_master(self._claims, self._progress.read(), self._paid.read())
-        self._summaries.append(batch, kpi_summary_dashboard(master, weight="rows"))
+        master = weighted_master(self._claims, self._progress.read(), self._paid.read())
+        self._summaries.append(batch, kpi_summary_dashboard(master))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import min_when, sum_when, weighted_mean
 from claimloom.functions.columns import folded
-from claimloom.operators.joins import null_safe_join
+from claimloom.operators.joins import with_group_values
 from claimloom.plans.claims import with_vertical
 from claimloom.plans.facts import claim_steps
 from claimloom.workflow.histories import categorized
@@ -88,7 +88,7 @@ def score_conformance(moves: DataFrame, workflow: DataFrame) -> DataFrame:
     deviates = F.coalesce(F.col("role") == "noise", F.lit(True))
     move = F.concat_ws(" > ", "from_category", "to_category").alias("move")
     return (
-        null_safe_join(moves, workflow.select(*_MOVE, "role", "share"), _MOVE, "left")
+        with_group_values(moves, workflow.select(*_MOVE, "role", "share"), _MOVE)
         .groupBy("claim_id", "insurance_vertical")
         .agg(
             F.sum("moves").alias("moves"),

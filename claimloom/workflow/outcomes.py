@@ -20,8 +20,17 @@ from claimloom.workflow.histories import categorized, category_steps
 _VERTICAL = "insurance_vertical"
 
 
+def _steps_with_targets(log: DataFrame) -> Groups:
+    """Each step with the next one as its ``target``, and the claim's ``decisions`` so far."""
+    return category_steps(categorized(log)).with_measures(
+        decisions=RunningSum(flag(is_terminal())),
+        target=Following("category"),
+        target_ts=Following("transition_ts"),
+    )
+
+
 def _moves_before_decision(claims: DataFrame, steps: Groups) -> DataFrame:
-    """Moves up to each claim's first terminal step, counted per vertical, ``state`` and ``target``."""
+    """Moves up to each claim's first terminal step, per vertical, ``state`` and ``target``."""
 
     def count(moves: DataFrame) -> DataFrame:
         return moves.groupBy("claim_id", F.col("category").alias("state"), "target").agg(
@@ -29,15 +38,7 @@ def _moves_before_decision(claims: DataFrame, steps: Groups) -> DataFrame:
             F.sum(days_between("transition_ts", "target_ts")).alias("days"),
         )
 
-    per_claim = (
-        steps.with_measures(
-            decisions=RunningSum(flag(is_terminal())),
-            target=Following("category"),
-            target_ts=Following("transition_ts"),
-        )
-        .where((F.col("decisions") == 0) & present("target"))
-        .reduce(count)
-    )
+    per_claim = steps.where((F.col("decisions") == 0) & present("target")).reduce(count)
     return (
         with_vertical(per_claim, claims)
         .groupBy(_VERTICAL, "state", "target")
@@ -62,7 +63,7 @@ def _solve(moves: DataFrame, *links: Column) -> DataFrame:
 
 def outcome_probabilities(claims: DataFrame, log: DataFrame) -> DataFrame:
     """The chance that a claim now in a category ends in each terminal one, however long it takes."""
-    moves = _moves_before_decision(claims, category_steps(categorized(log)))
+    moves = _moves_before_decision(claims, _steps_with_targets(log))
     totals = _solve(moves, _link(F.col("target"), is_terminal("target"), "moves"))
     return totals.toDF(_VERTICAL, "category", "outcome", "probability")
 
@@ -72,7 +73,7 @@ def expected_remaining_work(claims: DataFrame, log: DataFrame) -> DataFrame:
 
     Only claims that reached a decision are learnt from, so every walk ends.
     """
-    steps = category_steps(categorized(log)).with_totals(is_decided=F.max(is_terminal()))
+    steps = _steps_with_targets(log).with_totals(is_decided=F.max(is_terminal()))
     moves = materialize(_moves_before_decision(claims, steps.where(F.col("is_decided"))))
     totals = _solve(
         moves,

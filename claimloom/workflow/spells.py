@@ -14,10 +14,16 @@ from claimloom.workflow.histories import categorized, category_steps, timed
 
 
 def spell_starts(steps: Groups) -> Groups:
-    """Keep the first step of each run of one ``category``, with the category it ``came_from``."""
+    """Keep the first step of each run of one ``category``.
+
+    It gets its number as ``step``, the claim's number of ``steps`` and the category it ``came_from``.
+    """
     changes_category = ~F.col("category").eqNullSafe(F.col("came_from"))
-    numbered = steps.with_measures(step=Position(), came_from=Previous("category"))
-    return numbered.where((F.col("step") == 1) | changes_category)
+    return (
+        steps.with_measures(step=Position(), came_from=Previous("category"))
+        .with_totals(steps=F.count("*"))
+        .where((F.col("step") == 1) | changes_category)
+    )
 
 
 def status_spells(log: DataFrame) -> DataFrame:
@@ -25,8 +31,7 @@ def status_spells(log: DataFrame) -> DataFrame:
 
     A claim's last spell is still running and has no ``left_ts`` or ``dwell_days``.
     """
-    steps = category_steps(timed(log)).with_totals(steps=F.count("*"))
-    spells = spell_starts(steps).with_measures(
+    spells = spell_starts(category_steps(timed(log))).with_measures(
         spell_no=Position(), left_ts=Following("transition_ts"), next_step=Following("step")
     )
     return spells.rows().select(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import present
 from claimloom.functions.dates import days_between
 from claimloom.functions.statuses import SLOW_STEP_DAYS
-from claimloom.operators.joins import null_safe_join
+from claimloom.operators.joins import with_group_values
 from claimloom.operators.measures import Position, Previous
-from claimloom.operators.percentiles import WEIGHT, Histogram
+from claimloom.operators.weighted import WEIGHT, Histogram
 from claimloom.operators.ranking import rank_descending
 from claimloom.operators.skew import reusable
 from claimloom.plans.claims import with_vertical
@@ -120,4 +120,4 @@ def step_delay_outliers(claims: DataFrame, log: DataFrame) -> DataFrame:
     )
     fence = F.col("q3_days") + _FENCE_RANGES * (F.col("q3_days") - F.col("q1_days"))
     slow_steps = steps.where(is_slow).select("claim_id", "step_sequence", *peers, "days_in_step")
-    return null_safe_join(slow_steps, quartiles, peers).where(F.col("days_in_step") > fence)
+    return with_group_values(slow_steps, quartiles, peers).where(F.col("days_in_step") > fence)

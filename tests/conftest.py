@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pytest
 from pyspark.sql import SparkSession
 
 from claimloom.operators.skew import ROWS_PER_TASK_SETTING
 from claimloom.session import build_session
+from claimloom.sources.feeds import Feeds
 from claimloom.sources.storage import SHARED_FOLDER_SETTING
+from claimloom.sources.tables import RAW_CLAIMS, RAW_LOG, RAW_PAYOUTS, read_feeds
 from tests.awkward_data import awkward_rows, write_tables
 
 
@@ -19,7 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "claimloom tests",
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as on a cluster.
+            "spark.master": "local[*, 2]",
+            # Tests are too short for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -35,7 +40,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def cramped_spark(spark: SparkSession) -> SparkSession:
     """A session that treats a few rows as a cluster treats terabytes, far from UTC.
 
-    Keys of more than 20 rows are hot, no table counts as small, and Spark broadcasts nothing.
+    Keys of a few dozen rows are hot, no table counts as small, and Spark broadcasts nothing.
     """
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK_SETTING, "20")
@@ -70,3 +75,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def make_feeds(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Feeds]:
+    """Makes stored feeds from tuples in table order. Short tuples end in nulls."""
+
+    def make(claims: Sequence = (), log: Sequence = (), payouts: Sequence = ()) -> Feeds:
+        rows = {RAW_CLAIMS: claims, RAW_LOG: log, RAW_PAYOUTS: payouts}
+        return read_feeds(spark, write_tables(tmp_path_factory.mktemp("feeds"), rows))
+
+    return make

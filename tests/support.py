@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def at(text: str) -> datetime:
@@ -18,6 +21,13 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small DataFrame. Rows that are shorter than the schema end in nulls."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    content = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(content, arrow_schema))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -54,6 +64,26 @@ def records(rows: DataFrame) -> list[dict]:
     return [dict(zip(rows.columns, row)) for row in tuples(rows)]
 
 
+def values(rows: DataFrame, column: Column | str) -> list:
+    """The values of one column or expression."""
+    return [value for (value,) in tuples(rows.select(column))]
+
+
+def by_key(rows: DataFrame, key: str) -> dict[object, dict]:
+    """The rows as dictionaries under a key, which must not repeat."""
+    listed = records(rows)
+    keyed = {row[key]: row for row in listed}
+    assert len(keyed) == len(listed)
+    return keyed
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (int, float))]
     numbers = [repr(round(value + 0.0, 5) + 0.0) for value in row if isinstance(value, (int, float))]
