@@ -48,19 +48,38 @@ def _point(scaling: Row) -> Column:
         (F.log1p(name) - mean) / spread if spread else F.lit(0.0)
         for name, (mean, spread) in scaling.asDict().items()
     ]
-    return array_to_vector(F.array(*scaled))
+    return F.array(*scaled)
 
 
-def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
+def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
     """k-means can settle in a poor optimum, so the best of several starts is taken."""
-    fits = {
-        str(seed): partial(KMeans(k=segments, seed=seed, maxIter=50, weightCol="count").fit, points)
-        for seed in range(_RESTARTS)
-    }
+    # Seeding may find just one new centre per step, and the fit fails if it ends with too few.
+    learner = KMeans(k=clusters, initSteps=clusters, maxIter=50, weightCol="count")
+    fits = {str(n): partial(learner.fit, points, {learner.seed: n}) for n in range(_RESTARTS)}
     models = run_together(points.sparkSession, fits).values()
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """The centres of the clusters, that with the shortest mean span first."""
+    clusters = min(segments, points.count())
+    if clusters < 2:
+        return [[0.0] * len(MEASURES)]
+    model = _best_clustering(points, clusters)
+    members = model.transform(points).groupBy("prediction")
+    spans = members.agg(weighted_mean("span_days", "count").alias("span"))
+    quickest_first = spans.orderBy("span", "prediction").take(clusters)
+    return [model.clusterCenters()[row.prediction].tolist() for row in quickest_first]
+
+
+def _nearest(point: Column, centres: list[list[float]]) -> Column:
+    """The number, from 1, of the centre that is closest to a point."""
+    distances = F.array(
+        *(sum((point[axis] - x) ** 2 for axis, x in enumerate(centre)) for centre in centres)
+    )
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
 def claim_handling_segments(log: DataFrame, folder: str, segments: int = 5) -> DataFrame:
     """Put each logged claim in a segment, numbered from the quickest to the slowest.
 
@@ -68,21 +87,11 @@ def claim_handling_segments(log: DataFrame, folder: str, segments: int = 5) -> D
     small table. ``scaling`` and ``centres``, in scaled units, are stored in the folder.
     """
     handling = materialize(_handling(log))
-    point = _point(store(_scaling(handling), f"{folder}/scaling").first())
+    scaling = store(_scaling(handling), f"{folder}/scaling")
+    point = _point(scaling.first())
     points = materialize(handling.groupBy(*MEASURES).count().orderBy(*MEASURES))
-    points = points.withColumn("features", point)
-    if points.isEmpty():
-        return handling.withColumn("segment", F.lit(1))
-
-    model = _best_clustering(points, segments)
-    clusters = model.transform(points).groupBy("prediction")
-    spans = clusters.agg(weighted_mean("span_days", "count").alias("span")).collect()
-    quickest_first = [row.prediction for row in sorted(spans, key=lambda row: (row.span, row[0]))]
+    centres = _centres(points.withColumn("features", array_to_vector(point)), segments)
 
-    centres = F.lit([model.clusterCenters()[cluster].tolist() for cluster in quickest_first])
-    numbered = log.sparkSession.range(1, numPartitions=1).select(F.posexplode(centres))
+    numbered = scaling.select(F.posexplode(F.lit(centres)))
     store(numbered.selectExpr("pos + 1 AS segment", "col AS centre"), f"{folder}/centres")
-
-    segment = F.array_position(F.lit(quickest_first), F.col("prediction")).cast("int")
-    assigned = model.transform(handling.withColumn("features", point))
-    return assigned.select(*handling.columns, segment.alias("segment"))
+    return handling.withColumn("segment", _nearest(point, centres))

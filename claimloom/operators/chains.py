@@ -34,7 +34,7 @@ def expected_totals(
     sizes = links.groupBy(chain).agg(F.count_distinct("state").alias("states"))
     if sizes.where(F.col("states") > max_dense_states).isEmpty():
         return _solve_directly(links, chain)
-    return _solve_by_passes(links, chain)
+    return _solve_by_passes(_without_waiting(links, chain), chain)
 
 
 def _solve_directly(links: DataFrame, chain: str) -> DataFrame:
@@ -65,6 +65,15 @@ def _solve_directly(links: DataFrame, chain: str) -> DataFrame:
     return links.groupBy(chain).applyInPandas(solve, schema)
 
 
+def _without_waiting(links: DataFrame, chain: str) -> DataFrame:
+    """Replace each move from a state to itself by the visits that it adds on average."""
+    waits = ~F.col("is_reward") & (F.col("target") == F.col("state"))
+    leaving = links.where(waits).select(chain, "state", (1 - F.col("weight")).alias("leaving"))
+    scaled = F.try_divide("weight", F.coalesce("leaving", F.lit(1.0)))
+    others = null_safe_join(links.where(~waits), leaving, [chain, "state"], "left")
+    return materialize(others.withColumn("weight", scaled).drop("leaving"))
+
+
 def _solve_by_passes(links: DataFrame, chain: str) -> DataFrame:
     """Add what walks of one more move collect, with joins, until that is next to nothing."""
     moves = links.where(~F.col("is_reward")).select(

@@ -66,8 +66,10 @@ class SettlementPayments(StreamJob):
 
     def _match(self, events: DataFrame) -> DataFrame:
         events = reusable(events.distinct())
+        # Of payments at one time, those that have a reference come first.
+        is_unnamed = F.isnull("payment_reference").alias("is_unnamed")
         payments = events.where(~F.col("is_settlement")).select(
-            "claim_period", "ts", F.struct("ts", "payment_reference").alias("payment")
+            "claim_period", "ts", F.struct("ts", is_unnamed, "payment_reference").alias("payment")
         )
         in_time = elapsed_micros("ts", "payment.ts") <= self._within_hours * MICROS_PER_HOUR
         return as_of_join(events, payments, "claim_period", "ts", forward=True).withColumn(
