@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.aggregates import varies, weighted_mean
 from claimloom.functions.columns import present
 from claimloom.functions.dates import days_between
+from claimloom.operators.skew import compacted
 from claimloom.plans.rollups import log_totals
 from claimloom.sources.storage import materialize, run_together, store
 
@@ -89,7 +90,7 @@ def claim_handling_segments(log: DataFrame, folder: str, segments: int = 5) -> D
     handling = materialize(_handling(log))
     scaling = store(_scaling(handling), f"{folder}/scaling")
     point = _point(scaling.first())
-    points = materialize(handling.groupBy(*MEASURES).count().orderBy(*MEASURES))
+    points = compacted(handling.groupBy(*MEASURES).count().orderBy(*MEASURES))
     centres = _centres(points.withColumn("features", array_to_vector(point)), segments)
 
     numbered = scaling.select(F.posexplode(F.lit(centres)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.columns import named, present
 from claimloom.operators.groups import Groups
 from claimloom.operators.measures import RunningSum
+from claimloom.operators.skew import compacted
 from claimloom.sources.storage import materialize, store
 
 # Features are hashed, so no vocabulary is collected and an unseen value needs no special care.
@@ -126,7 +127,7 @@ def fit(examples: DataFrame, features: Sequence[str], task: Task) -> PipelineMod
         F.col("id").cast("double").alias("target"), F.lit(1e-3).alias("weight")
     )
     summary = task.summarize(examples, features).unionByName(anchors, allowMissingColumns=True)
-    summary = materialize(summary)
+    summary = compacted(summary)
     [total_weight] = summary.agg(F.sum("weight")).first()
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
     learner = task.estimator(total_weight).setLabelCol("target").setWeightCol("weight")

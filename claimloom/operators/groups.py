@@ -27,7 +27,7 @@ from claimloom.sources.storage import materialize
 Transform = Callable[[DataFrame], DataFrame]
 
 _SLICE = "_slice"
-_ORIGIN = "_origin"
+_TIE_BREAK = "_tie_break"
 _OWN = "_own_"
 _CARRY = "_carry_"
 
@@ -127,15 +127,17 @@ class Groups:
     def _measure_slices(self, hot: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """Give each row its slice, unless it has one, and the measures within that slice.
 
-        Identical rows are divided by their input partition, which stays the same when a lost task
-        is run again. The result is stored because Spark samples the ranges anew for every plan.
+        The rows are first dealt out evenly, which Spark repeats exactly when a lost task is run
+        again. Their partition then breaks ties, so even identical rows fall into many slices. The
+        result is stored because Spark samples the ranges anew for every plan.
         """
         slices, order = sum(self.hot_keys.tasks.values()), (PLACE,)
         if _SLICE not in hot.columns:
             order = self.order
             hot = (
-                hot.withColumn(_ORIGIN, F.spark_partition_id())
-                .repartitionByRange(slices, self.key, *order, _ORIGIN)
+                hot.repartition(slices)
+                .withColumn(_TIE_BREAK, F.spark_partition_id())
+                .repartitionByRange(slices, self.key, *order, _TIE_BREAK)
                 .select(*hot.columns, F.spark_partition_id().alias(_SLICE))
             )
         rows = Window.partitionBy(_SLICE, self.key).orderBy(*order)

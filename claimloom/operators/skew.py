@@ -53,6 +53,12 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Rows stored and read in no more partitions than they need, for a learner's many passes."""
+    table = materialize(rows)
+    return table.coalesce(table.count() // rows_per_task(rows.sparkSession) + 1)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a column, null possibly among them, and how many tasks each one needs."""

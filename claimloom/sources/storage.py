@@ -16,7 +16,7 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Rows of one key compress so well that a file's size says little about the work of reading it.
-_ROWS_PER_FILE = 2_000_000
+_ROWS_PER_FILE = 1_000_000
 
 
 def _locate(spark: SparkSession, path: str):

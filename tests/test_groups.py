@@ -83,7 +83,7 @@ def test_reduce_gives_each_key_once(spark, events, hot):
 
 
 def test_identical_rows_are_numbered_by_many_tasks(spark):
-    copies = spark.range(8000, numPartitions=8).selectExpr("'busy' AS key", "int(id * 0) AS time")
+    copies = spark.range(8000, numPartitions=1).selectExpr("'busy' AS key", "int(id * 0) AS time")
     numbered = Groups.of(copies, "key", ["time"], HotKeys("key", {"busy": 8})).with_measures(
         position=Position()
     )
