@@ -102,7 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.")
 
     def command(run: Callable, **leading: Sequence[str]) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        sub = commands.add_parser(run.__name__.lstrip("_"), help=purpose, description=purpose)
         for name, choices in leading.items():
             sub.add_argument(name, choices=choices, metavar=name, help="one of: %(choices)s")
         sub.add_argument("input", help="the folder to read")

@@ -76,7 +76,7 @@ def approx_payout_quantiles(claims: DataFrame, payouts: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("transactions"),
             F.min(_AMOUNT).alias("min_usd"),
-            *(quantiles[i].alias(f"p{percent}_usd") for i, percent in enumerate(_QUANTILE_PERCENTS)),
+            *(quantiles[i].alias(f"p{p}_usd") for i, p in enumerate(_QUANTILE_PERCENTS)),
             F.max(_AMOUNT).alias("max_usd"),
         )
     )

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.finance import cashflow, payments, reserving
 from claimloom.functions.dates import REPORTING_DATE
-from claimloom.sources.tables import RAW_LOG, RAW_PAYOUTS, read_claims_and_payouts, read_feeds
+from claimloom.sources.tables import (
+    RAW_CLAIMS,
+    RAW_LOG,
+    RAW_PAYOUTS,
+    read_claims_and_payouts,
+    read_feeds,
+)
 
 
 def payment_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +72,17 @@ def chain_ladder_reserves(
     """Projected final cost and reserve per loss quarter, valued on the day before ``as_of``."""
     claims, payouts = read_claims_and_payouts(spark, data_dir)
     return reserving.chain_ladder_reserves(claims, payouts, as_of - timedelta(days=1))
+
+
+def reserve_runoff(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """How the reserves of a year ago have turned out, per loss quarter."""
+    claims, payouts = read_claims_and_payouts(spark, data_dir)
+    return reserving.reserve_runoff(claims, payouts, as_of - timedelta(days=1))
+
+
+def unreported_claims_estimate(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The number of claims per loss quarter that are still to be reported."""
+    claims = RAW_CLAIMS.read(spark, data_dir)
+    return reserving.unreported_claims_estimate(claims, as_of - timedelta(days=1))

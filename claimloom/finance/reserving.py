@@ -1,14 +1,15 @@
-"""Loss development and reserves.
+"""Loss development and reserves by the volume-weighted chain ladder.
 
-Payments are first summed into cells of vertical, loss quarter and payment quarter. Everything
-after that works on those cells, whose number the calendar bounds.
+Payments or claims are first summed into cells of vertical, loss quarter and development quarter.
+Everything after that works on those cells, whose number the calendar bounds. The valuation day's
+quarter is taken to be complete, so projections are best made at a quarter's end.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.finance.cashflow import money_paid
@@ -16,16 +17,35 @@ from claimloom.functions.aggregates import min_when
 from claimloom.functions.columns import present
 from claimloom.functions.dates import midnight, quarter_number, utc_day
 from claimloom.functions.money import to_cents
+from claimloom.operators.joins import null_safe_join
 from claimloom.operators.periods import fill_periods
-from claimloom.plans.claims import known_loss_date
+from claimloom.plans.claims import known_loss_date, merged_claims
+from claimloom.sources.storage import materialize
 
 _REFERENCE = "claim_reference"
 _VERTICAL = "insurance_vertical"
 _ORIGIN = [_VERTICAL, "loss_quarter"]
 
 
-def _triangle(claims: DataFrame, payouts: DataFrame, valuation_day: date) -> DataFrame:
-    """The triangle with ``paid`` and ``cumulative`` in exact cents."""
+def _age_on(day: date) -> Column:
+    return quarter_number(F.lit(day)) - quarter_number("loss_quarter")
+
+
+def _triangle(events: DataFrame, amount: Column, valuation_day: date) -> DataFrame:
+    """Each cell's ``amount`` and ``cumulative`` amount, from events that have a ``quarter``."""
+    cells = (
+        events.withColumn("dev_quarter", F.col("quarter") - quarter_number("loss_quarter"))
+        .where(F.col("dev_quarter") >= 0)
+        .groupBy(*_ORIGIN, "dev_quarter")
+        .agg(F.sum(amount).alias("amount"))
+    )
+    so_far = Window.partitionBy(_ORIGIN).orderBy("dev_quarter")
+    filled = fill_periods(cells, _ORIGIN, "dev_quarter", _age_on(valuation_day), first=F.lit(0))
+    return filled.withColumn("cumulative", F.sum("amount").over(so_far))
+
+
+def _paid_triangle(claims: DataFrame, payouts: DataFrame, valuation_day: date) -> DataFrame:
+    """The triangle of money paid, in exact cents."""
     losses = claims.groupBy(_REFERENCE).agg(
         F.min(_VERTICAL).alias(_VERTICAL),
         F.trunc(F.min(known_loss_date()), "quarter").alias("loss_quarter"),
@@ -36,62 +56,96 @@ def _triangle(claims: DataFrame, payouts: DataFrame, valuation_day: date) -> Dat
         .groupBy(_REFERENCE, quarter_number(utc_day("transaction_ts")).alias("quarter"))
         .agg(F.sum(to_cents("payout_amount_usd")).alias("paid"))
     )
-    origin = quarter_number("loss_quarter")
-    cells = (
-        quarterly.join(losses, _REFERENCE)
-        .where(F.col("quarter") >= origin)
-        .groupBy(*_ORIGIN, (F.col("quarter") - origin).alias("dev_quarter"))
-        .agg(F.sum("paid").alias("paid"))
-    )
-    last = quarter_number(F.lit(valuation_day)) - origin
-    so_far = Window.partitionBy(_ORIGIN).orderBy("dev_quarter")
-    filled = fill_periods(cells, _ORIGIN, "dev_quarter", last, first=F.lit(0))
-    return filled.withColumn("cumulative", F.sum("paid").over(so_far))
+    return _triangle(quarterly.join(losses, _REFERENCE), F.col("paid"), valuation_day)
 
 
-def paid_development_triangle(
-    claims: DataFrame, payouts: DataFrame, valuation_day: date
-) -> DataFrame:
-    """How the money paid for each loss quarter builds up in the quarters after it, per vertical."""
-    return _triangle(claims, payouts, valuation_day).select(
-        *_ORIGIN,
-        "dev_quarter",
-        F.col("paid").cast("double").alias("paid_usd"),
-        F.col("cumulative").cast("double").alias("cumulative_usd"),
-    )
-
-
-def chain_ladder_reserves(claims: DataFrame, payouts: DataFrame, valuation_day: date) -> DataFrame:
-    """Each loss quarter's final cost and what is still to pay, by the volume-weighted chain ladder.
-
-    There is no tail factor, so a vertical's oldest loss quarter counts as fully paid.
-    """
+def _project(triangle: DataFrame) -> DataFrame:
+    """Per loss quarter, the amount ``to_date``, the ``ultimate`` one and what is ``to_come``."""
     following = F.lead("cumulative").over(Window.partitionBy(_ORIGIN).orderBy("dev_quarter"))
     has_developed = present("following")
     base = F.sum(F.when(has_developed, F.col("cumulative")))
     factor = F.when(base > 0, F.sum("following").cast("double") / base.cast("double"))
     # All loss quarters end on the valuation day, so at most one has its latest cell at each age.
     ages = (
-        _triangle(claims, payouts, valuation_day)
-        .withColumn("following", following)
+        triangle.withColumn("following", following)
         .groupBy(_VERTICAL, F.col("dev_quarter").alias("latest_dev_quarter"))
         .agg(
             factor.otherwise(1.0).alias("factor"),
             min_when(~has_developed, "loss_quarter").alias("loss_quarter"),
-            min_when(~has_developed, "cumulative").cast("double").alias("paid_to_date_usd"),
+            min_when(~has_developed, "cumulative").cast("double").alias("to_date"),
         )
     )
     this_and_later = Window.partitionBy(_VERTICAL).orderBy(F.desc("latest_dev_quarter"))
-    ultimate = F.col("paid_to_date_usd") * F.col("factor_to_ultimate")
+    ultimate = F.col("to_date") * F.col("factor_to_ultimate")
     return (
         ages.withColumn("factor_to_ultimate", F.product("factor").over(this_and_later))
         .where(present("loss_quarter"))
-        .select(
-            *_ORIGIN,
-            "latest_dev_quarter",
-            "paid_to_date_usd",
-            "factor_to_ultimate",
-            ultimate.alias("ultimate_usd"),
-            (ultimate - F.col("paid_to_date_usd")).alias("reserve_usd"),
-        )
+        .withColumns({"ultimate": ultimate, "to_come": ultimate - F.col("to_date")})
+    )
+
+
+def paid_development_triangle(
+    claims: DataFrame, payouts: DataFrame, valuation_day: date
+) -> DataFrame:
+    """How the money paid for each loss quarter builds up in the quarters after it, per vertical."""
+    return _paid_triangle(claims, payouts, valuation_day).select(
+        *_ORIGIN,
+        "dev_quarter",
+        F.col("amount").cast("double").alias("paid_usd"),
+        F.col("cumulative").cast("double").alias("cumulative_usd"),
+    )
+
+
+def chain_ladder_reserves(claims: DataFrame, payouts: DataFrame, valuation_day: date) -> DataFrame:
+    """Each loss quarter's final cost and what is still to pay.
+
+    There is no tail factor, so a vertical's oldest loss quarter counts as fully paid.
+    """
+    return _project(_paid_triangle(claims, payouts, valuation_day)).selectExpr(
+        *_ORIGIN,
+        "latest_dev_quarter",
+        "to_date AS paid_to_date_usd",
+        "factor_to_ultimate",
+        "ultimate AS ultimate_usd",
+        "to_come AS reserve_usd",
+    )
+
+
+def reserve_runoff(
+    claims: DataFrame, payouts: DataFrame, valuation_day: date, quarters_back: int = 4
+) -> DataFrame:
+    """Whether the reserves of some quarters ago covered what was paid since and is reserved now.
+
+    ``surplus_usd`` is positive where they proved too high and negative where they fell short.
+    """
+    triangle = materialize(_paid_triangle(claims, payouts, valuation_day))
+    known_then = triangle.where(F.col("dev_quarter") <= _age_on(valuation_day) - quarters_back)
+    then = _project(known_then).selectExpr(
+        *_ORIGIN, "to_date AS paid_then", "to_come AS reserve_then_usd", "ultimate AS ultimate_then"
+    )
+    return null_safe_join(then, _project(triangle), _ORIGIN).selectExpr(
+        *_ORIGIN,
+        "reserve_then_usd",
+        "to_date - paid_then AS paid_since_usd",
+        "to_come AS reserve_now_usd",
+        "ultimate_then - ultimate AS surplus_usd",
+    )
+
+
+def unreported_claims_estimate(claims: DataFrame, valuation_day: date) -> DataFrame:
+    """How many losses of each quarter have happened but are not yet reported, per vertical.
+
+    This is the chain ladder on numbers of claims by the quarter of their report.
+    """
+    reported = (
+        merged_claims(claims.withColumn("loss_date", known_loss_date()))
+        .where(F.col("reported_date") <= F.lit(valuation_day))
+        .withColumn("loss_quarter", F.trunc("loss_date", "quarter"))
+        .withColumn("quarter", quarter_number("reported_date"))
+    )
+    return _project(_triangle(reported, F.lit(1), valuation_day)).selectExpr(
+        *_ORIGIN,
+        "bigint(to_date) AS reported_claims",
+        "factor_to_ultimate",
+        "to_come AS unreported_claims",
     )

@@ -12,7 +12,7 @@ from claimloom.operators.joins import keep_keys
 from claimloom.plans.master import claim_master, claim_master_for
 from claimloom.sources.feeds import LOG, PAYOUTS, Feeds
 from claimloom.sources.loads import KeyedTable, LoadLog
-from claimloom.sources.storage import run_together
+from claimloom.sources.storage import run_together, work_scope
 
 FIRST_LOAD = 1
 
@@ -32,6 +32,7 @@ class MasterTable:
         self._payouts = LoadLog(spark, f"{path}/payouts")
         self._master = KeyedTable(spark, f"{path}/master", "claim_id")
 
+    @work_scope()
     def start(self, feeds: Feeds) -> None:
         """Apply load 1: all claim records, and the log rows and payouts that have arrived."""
         if self._master.has(FIRST_LOAD):
@@ -41,6 +42,7 @@ class MasterTable:
         run_together(self._spark, writes)
         self._master.replace(FIRST_LOAD, claim_master(feeds))
 
+    @work_scope()
     def add_activity(self, load: int, log: DataFrame, payouts: DataFrame) -> None:
         """Add log rows and payouts. A payout updates every claim that shares its reference."""
         if self._master.has(load):
@@ -52,6 +54,7 @@ class MasterTable:
         touched = logged.select("claim_id").union(paid.select("claim_id"))
         self._master.replace(load, self._rebuilt(claims, touched))
 
+    @work_scope()
     def amend(self, load: int, amendments: DataFrame) -> None:
         """Add, change and delete claims."""
         if self._master.has(load):

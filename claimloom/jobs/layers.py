@@ -19,7 +19,7 @@ from claimloom.sources.feeds import Feeds
 from claimloom.sources.storage import run_together
 
 Build = Callable[[], DataFrame]
-# Given a relation's name and a way to build it, returns the relation as later layers should read it.
+# Given a relation's name and a way to build it, returns the relation for later layers to read.
 Keep = Callable[[str, Build], DataFrame]
 
 

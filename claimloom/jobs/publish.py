@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.plans.master import claim_master, claim_master_for
 from claimloom.sources.feeds import Feeds
-from claimloom.sources.storage import exists, list_names, materialize
+from claimloom.sources.storage import exists, list_names, materialize, work_scope
 
 UNKNOWN_MONTH = "unknown"
 _MONTH = "report_month"
@@ -24,6 +24,7 @@ def _reported_in(month: str) -> Column:
     return F.col("reported_date").between(F.lit(first), F.last_day(F.lit(first)))
 
 
+@work_scope()
 def publish_master(feeds: Feeds, output_dir: str) -> None:
     """Replace the whole table. Claims without a report date go to the month "unknown"."""
     path = f"{output_dir}/{_TABLE}"
@@ -38,6 +39,7 @@ def publish_master(feeds: Feeds, output_dir: str) -> None:
         master.limit(0).write.parquet(f"{path}/{_MONTH}={UNKNOWN_MONTH}")
 
 
+@work_scope()
 def republish_month(feeds: Feeds, output_dir: str, month: str) -> None:
     """Rebuild one month, "YYYY-MM" or "unknown", and leave all other months' files untouched.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.jobs.layers import Build, build_relations
 from claimloom.sources.feeds import Feeds
-from claimloom.sources.storage import create_marker, list_names, store
+from claimloom.sources.storage import create_marker, list_names, store, work_scope
 
 
 class ResumableBatch:
@@ -60,6 +60,7 @@ class ResumableBatch:
         ]
         return reduce(DataFrame.union, counts)
 
+    @work_scope()
     def _keep(self, run: int, name: str, build: Build) -> DataFrame:
         if self.built_in_run(name) is not None:
             return self.read(name)

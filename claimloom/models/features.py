@@ -26,7 +26,7 @@ def band(value: ColumnOrName, *limits: int) -> Column:
 
 
 def combined(*features: Column) -> Column:
-    """One feature for each combination of others, which lets a linear model learn their interplay."""
+    """One feature for each combination of others, so a linear model can learn their interplay."""
     return F.concat_ws(" / ", *features)
 
 
@@ -37,7 +37,7 @@ def _against_cover(day: Column) -> Column:
 
 
 def intake_features() -> dict[str, Column]:
-    """What is known when a claim is lodged: its vertical, its type and how its four dates relate."""
+    """What is known when a claim is lodged: its vertical, its type and how its dates relate."""
     vertical, claim_type = level("insurance_vertical"), level("claim_type_category")
     loss_date = known_loss_date()
     return {

@@ -90,9 +90,9 @@ def bottleneck_root_causes(
     """Combinations of up to three conditions under which claims get stuck unusually often.
 
     A combination is listed only if it does significantly worse than each of its simpler parts, so
-    one cause is not repeated with idle conditions attached. The order is by ``excess_stuck_claims``,
-    the stuck claims beyond those expected at the overall rate. These are associations to look
-    into, not proven causes.
+    one cause is not repeated with idle conditions attached. Rows come by falling
+    ``excess_stuck_claims``, the stuck claims beyond those expected at the overall rate. These are
+    associations to look into, not proven causes.
     """
     subgroups = _subgroups(claims, log, as_of)
     overall_rate = subgroups.where(F.size("conditions") == 0).select("stuck_rate").scalar()

@@ -153,7 +153,8 @@ def backtest(
     Stores ``model``, ``scores`` and ``quality``, measured on the later rows, in the folder. Rows
     for which ``is_past`` is null belong to neither period.
     """
-    examples = materialize(rows.select(*keys, task.label, *named(features), is_past.alias("is_past")))
+    columns = [*keys, task.label, *named(features), is_past.alias("is_past")]
+    examples = materialize(rows.select(columns))
     past = examples.where(F.col("is_past") & present(task.label))
     fit(past, list(features), task).write().overwrite().save(f"{folder}/model")
 

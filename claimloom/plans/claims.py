@@ -55,7 +55,7 @@ def with_vertical(rows: DataFrame, claims: DataFrame, key: str = "claim_id") ->
 
 
 def with_payout_totals(rows: DataFrame, claims: DataFrame, payouts: DataFrame) -> DataFrame:
-    """Add ``payout_totals`` to rows made from ``claims``, any number of which may share a reference."""
+    """Add ``payout_totals`` to rows made from ``claims``, many of which may share a reference."""
     key = "claim_reference"
     return salted_join(rows, payout_totals(payouts), key, hot_left=find_hot_keys(claims, key))
 

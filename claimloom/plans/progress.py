@@ -23,6 +23,7 @@ from claimloom.sources.feeds import Feeds
 
 # How each column of a claim's progress is combined from its parts.
 _COMBINED_BY = {
+    "step": F.min,
     "first_ts": F.min,
     "last_ts": F.max,
     "earlier_ts": F.max,
@@ -59,12 +60,6 @@ def combine_progress(parts: DataFrame) -> DataFrame:
     """One row of progress per claim, from parts that may have been combined before in any order."""
     is_latest = F.col("last_ts") == F.col("latest_ts")
     totals = named({name: combine(name) for name, combine in _COMBINED_BY.items()})
-
-    def summarize(rows: DataFrame) -> DataFrame:
-        # The least struct takes a sort-based aggregation, so a hash-based one shrinks its input.
-        per_step = rows.groupBy("claim_id", "step").agg(*totals)
-        return per_step.groupBy("claim_id").agg(F.min("step").alias("step"), *totals)
-
     return (
         Groups.of(parts, "claim_id")
         .with_totals(latest_ts=F.max("last_ts"))
@@ -73,7 +68,7 @@ def combine_progress(parts: DataFrame) -> DataFrame:
             ties=F.when(is_latest, F.col("ties")),
             earlier_ts=F.when(is_latest, F.col("earlier_ts")).otherwise(F.col("last_ts")),
         )
-        .reduce(summarize)
+        .reduce(lambda rows: rows.groupBy("claim_id").agg(*totals))
     )
 
 
@@ -99,13 +94,14 @@ def weighted_master(
     that of the first step on both, since a step without waiting time is never stuck.
 
     Args:
-        paid: ``payout_totals``, if the ``fin_`` columns on whether and how much was paid are needed.
+        paid: ``payout_totals``, to add the ``fin_`` columns on whether and how much was paid.
     """
     records = claims
     if paid is not None:
         figures = ("has_completed_payout_flag", "total_payout_amount_usd")
         money = {f"fin_{name}": _or_zero(name) for name in figures}
-        records = salted_join(claims, paid, "claim_reference").select(*claims.columns, *named(money))
+        with_totals = salted_join(claims, paid, "claim_reference")
+        records = with_totals.select(*claims.columns, *named(money))
 
     first = _tied(F.lit(1), days_between("earlier_ts", "last_ts"))
     others = _tied(F.col("ties") - 1, F.lit(0))

@@ -1,4 +1,4 @@
-"""Distinct active claims per category, from monthly sketches that combine into any longer period."""
+"""Distinct active claims per category, from monthly sketches that combine into longer periods."""
 
 from __future__ import annotations
 

@@ -16,6 +16,7 @@ WITH bands AS (
 SELECT
     * EXCLUDE (settled_rate_pct, avg_payout_usd),
     extra_median_days: median_resolution_days
-        - min(median_resolution_days) FILTER (doc_band = '0') OVER (PARTITION BY insurance_vertical),
+        - min(median_resolution_days) FILTER (doc_band = '0')
+            OVER (PARTITION BY insurance_vertical),
     settled_rate_pct, avg_payout_usd
 FROM bands

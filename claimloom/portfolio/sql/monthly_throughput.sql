@@ -10,8 +10,9 @@ WITH lifetimes AS (
 ), claim_months AS (
     SELECT
         *,
-        unnest(generate_series(opened_in, (SELECT max(step_day) FROM timed_steps), INTERVAL 1 MONTH))
-            ::DATE AS month_start
+        month_start: unnest(
+            generate_series(opened_in, (SELECT max(step_day) FROM timed_steps), INTERVAL 1 MONTH)
+        )::DATE
     FROM lifetimes
 ), months AS (
     SELECT

@@ -31,7 +31,7 @@ def _monthly_arrivals(feed: Feed, rows: DataFrame, ts: str, *sums: Column) -> Da
 
 
 def late_arrival_restatement(log: DataFrame, payouts: DataFrame) -> DataFrame:
-    """Per feed and month, the rows and money known when the month closed against those known now."""
+    """Per feed and month, the rows and money known when the month closed and known now."""
     amount = "payout_amount_usd"
     payments = _monthly_arrivals(
         PAYOUTS,

@@ -2,7 +2,8 @@
 WITH arrivals (feed, happened_at, received_at, paid) AS (
     SELECT 'claim_logs', transition_ts, received_at, NULL FROM log_rows
     UNION ALL
-    SELECT 'claim_payouts', transaction_ts, received_at, if(completed, ifnull(payout_amount_usd, 0), 0)
+    SELECT
+        'claim_payouts', transaction_ts, received_at, if(completed, ifnull(payout_amount_usd, 0), 0)
     FROM payout_rows
 ), judged AS (
     SELECT

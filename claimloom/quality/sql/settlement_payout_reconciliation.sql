@@ -2,7 +2,8 @@
 SELECT
     claim_id, claim_reference, insurance_vertical,
     finding: CASE
-        WHEN has_completed_payout_flag = 1 THEN if(reached_settled_flag = 1, NULL, 'paid_not_settled')
+        WHEN has_completed_payout_flag = 1
+            THEN if(reached_settled_flag = 1, NULL, 'paid_not_settled')
         WHEN reached_payment_complete_flag = 1 THEN 'logged_paid_no_payout'
         WHEN reached_settled_flag = 1 THEN 'settled_no_payout'
     END,

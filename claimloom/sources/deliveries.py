@@ -62,7 +62,7 @@ def by_feed(value: Callable[[Feed], Column]) -> Column:
 
 
 def verdict() -> Column:
-    """Headers and blank lines are skipped, lines with broken quoting quarantined, others accepted."""
+    """Headers and blank lines are skipped, badly quoted lines quarantined, and others accepted."""
     line = F.col("line_text")
     is_skipped = (F.col("line_no") == 1) | (F.trim(line) == "")
     return F.when(is_skipped, SKIPPED).when(is_well_quoted(line), ACCEPTED).otherwise(QUARANTINED)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from claimloom.operators.joins import lookup_join, null_safe_join
 from claimloom.operators.skew import reusable
-from claimloom.sources.storage import create_marker, exists, list_names, store
+from claimloom.sources.storage import create_marker, exists, list_names, store, work_scope
 
 LAST_LOAD = "last_load"
 _CLEARS_KEY = "_clears_key"
@@ -75,8 +75,9 @@ class KeyedTable:
         """Whether a load has been applied."""
         return self._changes.has(load) or self._snapshots.has(load)
 
+    @work_scope()
     def replace(self, load: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Make ``rows`` the only rows of their keys. Keys in ``cleared`` lose their old rows too."""
+        """Make ``rows`` the only rows of their keys. Keys in ``cleared`` lose their rows too."""
         if self.has(load):
             return
         applied = self._current_loads()
@@ -92,6 +93,7 @@ class KeyedTable:
             whole = self.read(with_load=True).withColumn(_CLEARS_KEY, F.lit(False))
             self._snapshots.append(load, whole)
 
+    @work_scope()
     def merge(
         self, load: int, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:

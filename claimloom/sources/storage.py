@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Rows of one key compress so well that a file's size says little about the work of reading it.
 _ROWS_PER_FILE = 1_000_000
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
@@ -70,14 +74,32 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession) -> str:
-    """Make a new folder in the cluster's shared folder. It is removed when the application ends."""
+    """Make a new folder in the cluster's shared folder.
+
+    It is removed when the enclosing ``work_scope`` ends, or else with the application.
+    """
     folder = f"{_shared_folder(spark)}/claimloom-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if clean_up := _clean_up.get():
+        clean_up.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def work_scope() -> Iterator[None]:
+    """Remove the work folders made within a block, or a decorated function, once it ends.
+
+    This is for steps that store their result elsewhere, so that a job which runs for months does
+    not pile up work tables.
+    """
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table in place of its earlier content, and return the table."""
     rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
@@ -95,7 +117,7 @@ def run_together(
     """Run independent Spark actions side by side, so that small ones leave no executors idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in running.items()}

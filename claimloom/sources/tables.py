@@ -34,8 +34,8 @@ class Table:
 
     def append(self, rows: DataFrame, data_dir: str) -> None:
         """Add rows, given under the library's column names, to the table as new files."""
-        stored = rows.select([rows[field.name].alias(field.header.lower()) for field in self.fields])
-        stored.write.mode("append").parquet(self.path(data_dir))
+        stored = [rows[field.name].alias(field.header.lower()) for field in self.fields]
+        rows.select(stored).write.mode("append").parquet(self.path(data_dir))
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""

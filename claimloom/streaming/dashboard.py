@@ -13,7 +13,7 @@ from claimloom.functions.statuses import is_completed
 from claimloom.plans.kpis import kpi_summary_dashboard
 from claimloom.plans.progress import combine_progress, progress_of_rows, weighted_master
 from claimloom.sources.loads import KeyedTable, LoadLog
-from claimloom.sources.storage import run_together
+from claimloom.sources.storage import run_together, work_scope
 from claimloom.sources.tables import RAW_LOG, RAW_PAYOUTS
 from claimloom.streaming.job import StreamJob
 
@@ -50,6 +50,7 @@ class SummaryDashboard(StreamJob):
     def read(self) -> DataFrame:
         return self._summaries.read_latest()
 
+    @work_scope()
     def _publish(self, rows: DataFrame, batch: int) -> None:
         # Only log rows have a claim id, and only payout rows a payout status.
         progress = progress_of_rows(rows)

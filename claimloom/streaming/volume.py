@@ -63,4 +63,4 @@ class TransitionVolume(StreamJob):
             F.sum("transitions").alias("transitions"), F.sum("doc_requests").alias("doc_requests")
         )
         start = F.col("window.start").alias("period_start")
-        self._periods.append(batch, periods.select(start, "category", "transitions", "doc_requests"))
+        self._periods.append(batch, periods.select(start, "*").drop("window"))

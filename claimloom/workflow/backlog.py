@@ -1,6 +1,6 @@
-"""Open claims: today's worklist, the daily backlog and its age at each month end.
+"""Open claims: today's worklist, the daily backlog, and its age and movements month by month.
 
-The two time series never list a claim once per period. Each stay adds to a level when it begins
+The time series never list a claim once per period. Each stay adds to a level when it begins
 and subtracts when it ends, and running sums over those changes give the levels.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import days_until, midnight, month_number, month_start, utc_day
 from claimloom.functions.statuses import STUCK_AFTER_DAYS, is_terminal
 from claimloom.operators.groups import Groups
-from claimloom.operators.measures import Following, Position
+from claimloom.operators.measures import Following, Position, Previous
 from claimloom.operators.periods import fill_periods
 from claimloom.operators.skew import reusable
 from claimloom.plans.claims import with_vertical
@@ -27,7 +27,7 @@ _IDLE_BANDS = (("0-6", 0, 7), ("7-14", 7, 15), ("15+", 15, None))
 
 
 def stuck_claims_worklist(claims: DataFrame, log: DataFrame, as_of: date) -> DataFrame:
-    """Open claims that have not moved for too long by a day, longest wait first in each vertical."""
+    """Open claims that have been idle too long by a day, longest wait first in each vertical."""
     latest = (
         timed(log)
         .where(F.col("transition_ts") < midnight(as_of))
@@ -52,8 +52,8 @@ def stuck_claims_worklist(claims: DataFrame, log: DataFrame, as_of: date) -> Dat
         order=[F.desc("idle_days"), "claim_id"],
     )
     ranked = queues.with_measures(queue_rank=Position()).rows()
-    details = stuck.columns[1:]
-    return ranked.select("claim_id", "insurance_vertical", *details, F.col("queue_rank").cast("int"))
+    details = [*stuck.columns[1:], F.col("queue_rank").cast("int")]
+    return ranked.select("claim_id", "insurance_vertical", *details)
 
 
 def _open_stays(claims: DataFrame, used: DataFrame) -> DataFrame:
@@ -101,7 +101,8 @@ def daily_backlog(claims: DataFrame, log: DataFrame) -> DataFrame:
     days = {"start": F.unix_date("day"), "stop": F.unix_date("next_day")}
     stays = _open_stays(claims, used).withColumns(days)
     levels = _levels(stays, keys, last=F.unix_date(last_logged_day(used)))
-    return levels.select(F.date_from_unix_date("period").alias("backlog_date"), *keys, "open_claims")
+    backlog_date = F.date_from_unix_date("period").alias("backlog_date")
+    return levels.select(backlog_date, *keys, "open_claims")
 
 
 def _months_in_band(name: str, first: int, beyond: int | None) -> Column:
@@ -115,7 +116,7 @@ def _months_in_band(name: str, first: int, beyond: int | None) -> Column:
 
 
 def backlog_aging(claims: DataFrame, log: DataFrame) -> DataFrame:
-    """Open claims at every month end by how long they have been idle, with mean idle time and age."""
+    """Open claims at every month end by band of idle days, with their mean idle time and age."""
     used, keys = timed(log), ["insurance_vertical", "idle_band"]
     banded = (
         _open_stays(claims, used)
@@ -141,3 +142,36 @@ def backlog_aging(claims: DataFrame, log: DataFrame) -> DataFrame:
         mean_days_since("step_days").alias("avg_idle_days"),
         mean_days_since("first_days").alias("avg_age_days"),
     )
+
+
+def _monthly_movements(steps: DataFrame) -> DataFrame:
+    was_closed = F.col("was_terminal").eqNullSafe(True)
+    return steps.groupBy("claim_id", month_number(utc_day("transition_ts")).alias("month")).agg(
+        F.count_if(F.isnull("was_terminal")).alias("new_claims"),
+        F.count_if(was_closed & ~is_terminal()).alias("reopened"),
+        F.count_if(~was_closed & is_terminal()).alias("closed"),
+    )
+
+
+def backlog_roll_forward(claims: DataFrame, log: DataFrame) -> DataFrame:
+    """Why each vertical's backlog changed in a month: open at start + new + reopened - closed.
+
+    Any step out of a terminal category reopens a claim, one from settled into payment too.
+    """
+    used, movements = timed(log), ("new_claims", "reopened", "closed")
+    steps = category_steps(used).with_measures(was_terminal=Previous(is_terminal()))
+    months = (
+        with_vertical(steps.reduce(_monthly_movements), claims)
+        .groupBy("insurance_vertical", "month")
+        .agg(*(F.sum(name).alias(name) for name in movements))
+    )
+    change = F.col("new_claims") + F.col("reopened") - F.col("closed")
+    open_at_end = F.sum(change).over(Window.partitionBy("insurance_vertical").orderBy("month"))
+    last_month = month_number(last_logged_day(used))
+    return fill_periods(months, ["insurance_vertical"], "month", last_month).select(
+        "insurance_vertical",
+        month_start("month").alias("month_start"),
+        (open_at_end - change).alias("open_at_start"),
+        *movements,
+        open_at_end.alias("open_at_end"),
+    )

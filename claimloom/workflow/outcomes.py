@@ -62,7 +62,7 @@ def _solve(moves: DataFrame, *links: Column) -> DataFrame:
 
 
 def outcome_probabilities(claims: DataFrame, log: DataFrame) -> DataFrame:
-    """The chance that a claim now in a category ends in each terminal one, however long it takes."""
+    """The chance that a claim now in a category ends, sooner or later, in each terminal one."""
     moves = _moves_before_decision(claims, _steps_with_targets(log))
     totals = _solve(moves, _link(F.col("target"), is_terminal("target"), "moves"))
     return totals.toDF(_VERTICAL, "category", "outcome", "probability")

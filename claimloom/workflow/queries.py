@@ -57,6 +57,11 @@ def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.backlog_aging(*read_claims_and_log(spark, data_dir))
 
 
+def backlog_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in open claims, split into new, reopened and closed ones."""
+    return backlog.backlog_roll_forward(*read_claims_and_log(spark, data_dir))
+
+
 def outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each terminal category from each open one, per vertical."""
     return outcomes.outcome_probabilities(*read_claims_and_log(spark, data_dir))

@@ -16,7 +16,7 @@ from claimloom.workflow.histories import categorized, category_steps, timed
 def spell_starts(steps: Groups) -> Groups:
     """Keep the first step of each run of one ``category``.
 
-    It gets its number as ``step``, the claim's number of ``steps`` and the category it ``came_from``.
+    It gets its number as ``step``, the claim's ``steps`` in all and the category it ``came_from``.
     """
     changes_category = ~F.col("category").eqNullSafe(F.col("came_from"))
     return (

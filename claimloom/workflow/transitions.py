@@ -10,9 +10,9 @@ from claimloom.functions.dates import days_between
 from claimloom.functions.statuses import SLOW_STEP_DAYS
 from claimloom.operators.joins import with_group_values
 from claimloom.operators.measures import Position, Previous
-from claimloom.operators.weighted import WEIGHT, Histogram
 from claimloom.operators.ranking import rank_descending
 from claimloom.operators.skew import reusable
+from claimloom.operators.weighted import WEIGHT, Histogram
 from claimloom.plans.claims import with_vertical
 from claimloom.plans.facts import sequenced_steps
 from claimloom.workflow.histories import categorized, category_steps
@@ -99,6 +99,7 @@ def step_delay_outliers(claims: DataFrame, log: DataFrame) -> DataFrame:
     """Steps of a week or more that lie beyond the outer fence of their vertical and category."""
     is_slow = F.col("days_in_step") >= SLOW_STEP_DAYS
     # Quick steps are only counted. Slow ones keep their number; a claim has at most one a week.
+    alike = ["claim_id", "category", "days_in_step", "step_sequence"]
     per_claim = (
         sequenced_steps(log.where(present("claim_id")), through="status_category")
         .where(present("days_in_step"))
@@ -106,7 +107,7 @@ def step_delay_outliers(claims: DataFrame, log: DataFrame) -> DataFrame:
             category=F.lower("status_category"),
             step_sequence=F.when(is_slow, F.col("step_sequence")),
         )
-        .reduce(lambda s: s.groupBy("claim_id", "category", "days_in_step", "step_sequence").count())
+        .reduce(lambda steps: steps.groupBy(alike).count())
     )
     steps = reusable(with_vertical(per_claim, claims))
 

@@ -171,5 +171,7 @@ def awkward_rows(seed: int = 1) -> dict[tables.Table, list[tuple]]:
             *[(1, "c0", "r0"), (2, "c3", "r3"), (3, "c3", "r3"), (4, "c4", "r5")],
             *[(5, None, "r6"), (6, "c6", None), (7, "unknown", "it's")],
         ],
-        tables.EVENTS: [(None if n == 5 else n, make.instant(n), make.choice(kinds)) for n in users],
+        tables.EVENTS: [
+            (None if n == 5 else n, make.instant(n), make.choice(kinds)) for n in users
+        ],
     }

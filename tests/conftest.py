@@ -15,6 +15,9 @@ from claimloom.sources.storage import SHARED_FOLDER_SETTING
 from claimloom.sources.tables import RAW_CLAIMS, RAW_LOG, RAW_PAYOUTS, read_feeds
 from tests.awkward_data import awkward_rows, write_tables
 
+# Test queries are too short for Java's optimising compiler to pay off.
+_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,8 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             # A task may fail once, as on a cluster.
             "spark.master": "local[*, 2]",
-            # Tests are too short for the optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _JAVA_OPTIONS,
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -78,7 +80,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def make_feeds(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Feeds]:
+def make_feeds(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Feeds]:
     """Makes stored feeds from tuples in table order. Short tuples end in nulls."""
 
     def make(claims: Sequence = (), log: Sequence = (), payouts: Sequence = ()) -> Feeds:

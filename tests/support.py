@@ -86,7 +86,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (int, float))]
-    numbers = [repr(round(value + 0.0, 5) + 0.0) for value in row if isinstance(value, (int, float))]
+    numbers = [repr(round(value, 5) + 0.0) for value in row if isinstance(value, (int, float))]
     return exact, numbers
 
 

@@ -62,7 +62,8 @@ def test_a_period_is_active_as_of_today_by_default(spark):
 
 
 def test_conditional_aggregates_take_a_null_condition_as_false(spark):
-    rows = frame(spark, "wanted boolean, x int, weight int", [(None, 1, 3), (False, 5, 1), (False,)])
+    content = [(None, 1, 3), (False, 5, 1), (False, None, 9)]
+    rows = frame(spark, "wanted boolean, x int, weight int", content)
     summary = rows.agg(
         aggregates.reached("wanted"),
         aggregates.min_when("wanted", "x"),

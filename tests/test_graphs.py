@@ -43,7 +43,8 @@ def test_components_of_chains_stars_and_random_edges(spark):
     edges += [("hub", f"spoke{n}") for n in range(200)] * 2
     edges += [tuple(f"n{n}" for n in make.sample(range(150), 2)) for _ in range(90)]
     with settings(spark, {ROWS_PER_TASK_SETTING: 100}):
-        labels = tuples(connected_components(frame(spark, "a string, b string", edges)), "node", "component")
+        components = connected_components(frame(spark, "a string, b string", edges))
+    labels = tuples(components, "node", "component")
 
     found = defaultdict(set)
     for node, component in labels:

@@ -140,16 +140,18 @@ def test_a_planted_cause_of_stalls_comes_first(make_feeds):
         closing = step(number, "2024-03-01" if is_stuck else "2024-01-12", "Closed")
         log += [step(number, "2024-01-10"), closing]
 
-    causes = records(root_causes.bottleneck_root_causes(*make_feeds(claims, log)[:2], REPORTING_DATE))
-    assert causes[0]["conditions"] == "vertical = home and claim_type = flood"
-    assert causes[0]["claims"] == Counter((row[3], row[5]) for row in claims)["Home", "Flood"]
-    assert {cause["conditions"] for cause in causes[1:]} == {"vertical = home", "claim_type = flood"}
+    feeds = make_feeds(claims, log)
+    first, *rest = records(root_causes.bottleneck_root_causes(*feeds[:2], REPORTING_DATE))
+    assert first["conditions"] == "vertical = home and claim_type = flood"
+    assert first["claims"] == Counter((row[3], row[5]) for row in claims)["Home", "Flood"]
+    assert {cause["conditions"] for cause in rest} == {"vertical = home", "claim_type = flood"}
 
 
 def test_planted_oddities_rank_first_with_their_reasons(make_feeds):
     make, claims, log, payouts = random.Random(7), [], [], []
     for number in range(300):
-        vertical, usual = make.choice([("Pet", 200), ("Home", 20_000)]) if number else ("Pet", 20_000)
+        products = [("Pet", 20_000)] if number == 0 else [("Pet", 200), ("Home", 20_000)]
+        vertical, usual = make.choice(products)
         decided = str(date(2024, 1, 20) + timedelta(days=make.randrange(10)))
         claims.append(claim(number, vertical, cover=("2023-01-01", "2024-12-31")))
         outcome = "Declined" if number == 1 else "Settled"

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.sources import csv_files, deliveries, storage
-from claimloom.sources.feeds import PAYOUTS
+from claimloom.sources.feeds import CLAIMS, PAYOUTS
 from claimloom.sources.loads import KeyedTable, LoadLog
 from tests.support import assert_same_rows, at, frame, settings, tuples, values
 
-TEXTS = ["", None, " padded ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "#hash", "null", "é書😀"]
-TEXTS += ["two\nlines", "return\rinside", "windows\r\nbreak", "\ttab", "x" * 100_000]
+TEXTS = ["", None, " padded ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "#hash", "null"]
+TEXTS += ["é書😀", "two\nlines", "return\rinside", "windows\r\nbreak", "\ttab", "x" * 100_000]
 KEYED = "key string, value int"
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0}
 
@@ -51,6 +51,13 @@ def test_feed_columns_are_found_by_header_and_bad_values_become_null(either_spar
     assert_same_rows(csv_files.read_csv_feed(either_spark, str(path), PAYOUTS), expected)
 
 
+def test_a_date_may_be_delivered_with_a_time(either_spark, tmp_path):
+    path = tmp_path / "claims.csv"
+    path.write_text(",".join(CLAIMS.headers) + "\nC1,,,,,,2024-01-10 23:30:00,2024-01-05T00:00:00Z")
+    claims = csv_files.read_csv_feed(either_spark, str(path), CLAIMS)
+    assert tuples(claims, "reported_date", "loss_date") == [(date(2024, 1, 10), date(2024, 1, 5))]
+
+
 @pytest.mark.parametrize(("status", "is_split"), [("a,b", True), ("two\nlines", False)])
 def test_a_large_file_is_split_unless_records_span_lines(cramped_spark, tmp_path, status, is_split):
     path = tmp_path / "payouts.csv"
@@ -85,6 +92,17 @@ def test_work_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get(storage.SHARED_FOLDER_SETTING) in file
 
 
+def test_a_scope_removes_its_own_work_folders_and_no_others(spark):
+    before = storage.work_folder(spark)
+    with storage.work_scope():
+        outer = storage.work_folder(spark)
+        with storage.work_scope():
+            inner = storage.run_together(spark, {"thread": lambda: storage.work_folder(spark)})
+        assert Path(outer).exists() and not Path(inner["thread"]).exists()
+    after = storage.work_folder(spark)
+    assert [Path(folder).exists() for folder in (before, outer, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

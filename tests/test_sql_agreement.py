@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what its plain SQL statement does, on four kinds of data."""
+"""Every query that SQL can state agrees with its plain SQL statement, on four kinds of data."""
 
 from concurrent.futures import ThreadPoolExecutor
 

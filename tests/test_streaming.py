@@ -43,7 +43,8 @@ def deliver(spark, tmp_path):
 def test_a_late_row_does_not_roll_the_status_back(deliver):
     deliver(LatestStatus, log=[step(1, "2024-01-20", "Closed"), step(2, "2024-01-20", "A")])
     late = [step(1, "2024-01-10"), step(2, "2024-01-20", "B"), step(3, None)]
-    shown = deliver(LatestStatus, log=late).read().select("claim_id", "status_category", "is_terminal")
+    job = deliver(LatestStatus, log=late)
+    shown = job.read().select("claim_id", "status_category", "is_terminal")
     assert_same_rows(shown, [("C1", "Closed", True), ("C2", "B", False)])
 
 
@@ -74,7 +75,8 @@ def test_a_row_counts_in_seven_periods_unless_it_is_too_late(deliver):
 
 
 def test_alerts_fall_due_without_new_rows_and_late_rows_correct_them(deliver):
-    job = deliver(StallAlerts, log=[step(n, "2024-01-01") for n in (1, 2)] + [step(1, "2024-01-25")])
+    log = [step(1, "2024-01-01"), step(1, "2024-01-25"), step(2, "2024-01-01")]
+    job = deliver(StallAlerts, log=log)
     shown = ("claim_id", "alert_date", "resumed_ts", "idle_days")
     due = date(2024, 1, 16)
     assert job.read(date(2024, 1, 15)).isEmpty()
@@ -106,7 +108,8 @@ def test_a_newer_step_replaces_a_claims_part_in_the_summary(deliver, make_feeds)
 
 
 def test_the_streamed_summary_equals_the_batch_report(cramped_spark, awkward_dir, tmp_path):
-    job = SummaryDashboard(cramped_spark, str(tmp_path), RAW_CLAIMS.read(cramped_spark, awkward_dir))
+    claims = RAW_CLAIMS.read(cramped_spark, awkward_dir)
+    job = SummaryDashboard(cramped_spark, str(tmp_path), claims)
     job.run(awkward_dir, files_per_batch=1)
     assert_matches_sql(job.read(), statement("kpi_summary_dashboard"), awkward_dir)
 
