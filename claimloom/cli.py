@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.catalog import library_queries
 from claimloom.functions.dates import today
+from claimloom.incremental.master import FIRST_LOAD, MasterTable
 from claimloom.jobs import batch, ingest, publish, spotcheck
 from claimloom.jobs.resume import ResumableBatch
 from claimloom.session import build_session
@@ -18,7 +19,7 @@ from claimloom.sources.csv_files import read_csv, read_csv_feeds
 from claimloom.sources.deliveries import read_delivered_lines
 from claimloom.sources.feeds import Feeds
 from claimloom.sources.storage import exists, store
-from claimloom.sources.tables import RAW_CLAIMS, read_feeds
+from claimloom.sources.tables import AMENDMENTS, RAW_CLAIMS, RAW_LOG, RAW_PAYOUTS, read_feeds
 from claimloom.streaming import dashboard, per_claim, settlements, stalls, volume
 from claimloom.streaming.ingest import ExtractIngest
 
@@ -75,6 +76,19 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publish.monthly_control_totals(publish.read_published(spark, args.output))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply a data folder of new rows to the stored master. Repeating a load changes nothing."""
+    table = MasterTable(spark, f"{args.output}/claim_master")
+    if args.load == FIRST_LOAD:
+        table.start(read_feeds(spark, args.input))
+    elif args.amendments:
+        table.amend(args.load, AMENDMENTS.read(spark, args.input))
+    else:
+        log, payouts = RAW_LOG.read(spark, args.input), RAW_PAYOUTS.read(spark, args.input)
+        table.add_activity(args.load, log, payouts)
+    return table.read()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the Parquet files that land in a data folder."""
     job_class = _STREAM_JOBS[args.job]
@@ -125,6 +139,10 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--claim-reference", help="selects payouts")
     check.add_argument("--as-of", **as_of)
 
+    refresh = command(_refresh)
+    refresh.add_argument("--load", type=int, required=True, help="1 for all feeds, then rising")
+    refresh.add_argument("--amendments", action="store_true", help="instead of log and payouts")
+
     stream = command(_stream, job=list(_STREAM_JOBS))
     stream.add_argument("--every", help='keep running and look for files every, say, "5 minutes"')
     stream.add_argument("--files-per-batch", type=int, help="the most files to take at a time")

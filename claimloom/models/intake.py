@@ -15,7 +15,7 @@ from claimloom.functions.dates import days_between
 from claimloom.functions.money import is_finite
 from claimloom.functions.statuses import is_settlement, is_terminal
 from claimloom.models.features import intake_features
-from claimloom.models.training import Likelihood, Magnitude, Task, backtest
+from claimloom.models.training import Likelihood, Magnitude, Task, backtest, score
 from claimloom.plans.claims import merged_claims, with_payout_totals
 from claimloom.workflow.histories import claim_lifetimes
 
@@ -59,3 +59,9 @@ def payout_amount_model(
         PAYOUT_AMOUNT.label, F.when(is_finite(paid) & (paid > _LEAST_COST_USD), paid)
     )
     return _backtest(labelled, PAYOUT_AMOUNT, split_day, folder)
+
+
+def score_new_claims(claims: DataFrame, task: Task, folder: str) -> DataFrame:
+    """Predict for newly lodged claims with the model that one of the functions above stored."""
+    scored = score(merged_claims(claims).withColumns(intake_features()), f"{folder}/model", task)
+    return scored.select("claim_id", task.prediction)

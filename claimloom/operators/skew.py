@@ -36,10 +36,14 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """About the stored size of ``rows_per_task`` rows."""
+    return rows_per_task(spark) * _STORED_BYTES_PER_ROW
+
+
 def is_small(rows: DataFrame, tasks: int = 1) -> bool:
     """Whether each source of the rows is no more than so many tasks' worth. Runs no job."""
-    limit = tasks * rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
-    return largest_source_bytes(rows) <= limit
+    return largest_source_bytes(rows) <= tasks * bytes_per_task(rows.sparkSession)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from claimloom.functions.aggregates import flag
 from claimloom.functions.columns import named
 from claimloom.functions.csv_text import field_text, is_well_quoted, parse_value, split_fields
-from claimloom.operators.groups import Groups
 from claimloom.operators.measures import Position
 from claimloom.sources.feeds import ALL_FEEDS, Feed
 from claimloom.sources.storage import exists, materialize
+from claimloom.sources.text_files import in_file_order, read_lines
 
 SKIPPED, QUARANTINED, ACCEPTED = "skipped", "quarantined", "accepted"
 
@@ -28,23 +28,14 @@ def read_delivered_lines(spark: SparkSession, delivery_dir: str) -> DataFrame:
     """Number the lines of the files in ``<delivery_dir>/<feed name>/``. A feed may be absent."""
     folders = {feed.name: f"{delivery_dir}/{feed.name}" for feed in ALL_FEEDS}
     parts = [
-        spark.read.text(folder).select(
-            F.lit(name).alias("feed"),
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.col("value").alias("line_text"),
-        )
+        read_lines(spark, folder).withColumn("feed", F.lit(name))
         for name, folder in folders.items()
         if exists(spark, folder)
     ]
     if not parts:
         raise FileNotFoundError(f"{delivery_dir} holds none of the folders {list(folders)}.")
-    # Ids rise within each block of a file. Storing them keeps them the same for every reader.
-    lines = materialize(
-        reduce(DataFrame.union, parts).withColumn("line_id", F.monotonically_increasing_id())
-    ).withColumn("file", F.concat_ws("/", "feed", "file_name"))
     return materialize(
-        Groups.of(lines, "file", ["file_block_start", "line_id"])
+        in_file_order(reduce(DataFrame.union, parts))
         .with_measures(line_no=Position())
         .rows()
         .select("line_id", "feed", "file_name", F.col("line_no").cast("int"), "line_text")

@@ -2,15 +2,18 @@
 
 import pytest
 
+from claimloom.cli import main
 from claimloom.incremental.claims import ClaimsTable
 from claimloom.incremental.master import MasterTable
 from claimloom.incremental.status_facts import StatusFactsTable
 from claimloom.plans.facts import fact_claim_status
 from claimloom.plans.master import claim_master
 from claimloom.sources.loads import LoadLog
-from claimloom.sources.tables import AMENDMENTS
+from claimloom.sources.tables import AMENDMENTS, RAW_CLAIMS
+from claimloom.sql_checks import statement
+from tests.awkward_data import awkward_rows, write_tables
 from tests.rows import claim, payout, step
-from tests.support import assert_same_rows, at, frame, tuples, values
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, tuples, values
 
 
 @pytest.fixture
@@ -74,3 +77,12 @@ def test_the_master_rewrites_just_the_claims_that_a_load_touches(
     table.amend(3, amendments((1, 1, "C1"), (2, 1, claim(4))))
     amended = make_feeds([*claims[1:], claim(4)], log + more_log, payouts)
     assert_same_rows(MasterTable(spark, str(tmp_path)).read(), claim_master(amended))
+
+
+def test_loads_can_be_applied_from_the_command_line(spark, awkward_dir, tmp_path):
+    snapshot = write_tables(tmp_path / "snapshot", {RAW_CLAIMS: awkward_rows()[RAW_CLAIMS]})
+    main(["refresh", snapshot, str(tmp_path), "--load", "1"])
+    main(["refresh", awkward_dir, str(tmp_path), "--load", "2"])
+    main(["refresh", awkward_dir, str(tmp_path), "--load", "3", "--amendments"])
+    stored = MasterTable(spark, f"{tmp_path}/claim_master").read()
+    assert_matches_sql(stored, statement("claim_master_incremental"), awkward_dir)

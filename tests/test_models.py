@@ -88,6 +88,10 @@ def test_later_outcomes_never_reach_the_model(make_feeds, tmp_path):
     assert set(found) == {"C100", "C101", "C102", "C103"}
     assert found["C100"] == found["C101"] > found["C103"] > found["C102"]
 
+    lodged = make_feeds([claim(200)]).claims
+    scored = intake.score_new_claims(lodged, intake.SETTLEMENT, str(tmp_path))
+    assert_same_rows(scored, [("C200", found["C100"])])
+
 
 def test_every_later_open_step_is_scored_with_its_label(cramped_spark, awkward_dir):
     log = read_feeds(cramped_spark, awkward_dir).log

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from claimloom.sources import csv_files, deliveries, storage
 from claimloom.sources.feeds import CLAIMS, PAYOUTS
 from claimloom.sources.loads import KeyedTable, LoadLog
-from tests.support import assert_same_rows, at, frame, settings, tuples, values
+from claimloom.sources.text_files import read_csv_records
+from tests.support import assert_same_rows, at, frame, physical_plan, settings, tuples, values
 
 TEXTS = ["", None, " padded ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "#hash", "null"]
 TEXTS += ["é書😀", "two\nlines", "return\rinside", "windows\r\nbreak", "\ttab", "x" * 100_000]
@@ -59,7 +60,7 @@ def test_a_date_may_be_delivered_with_a_time(either_spark, tmp_path):
 
 
 @pytest.mark.parametrize(("status", "is_split"), [("a,b", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_records_span_lines(cramped_spark, tmp_path, status, is_split):
+def test_a_file_is_split_unless_records_span_lines(cramped_spark, tmp_path, status, is_split):
     path = tmp_path / "payouts.csv"
     lines = [",".join(PAYOUTS.headers), *(f'R,Q,,P,"{status}",{n}' for n in range(200))]
     path.write_text("\n".join(lines))
@@ -69,6 +70,30 @@ def test_a_large_file_is_split_unless_records_span_lines(cramped_spark, tmp_path
         assert_same_rows(rows, [("R", "Q", None, "P", status, n) for n in range(200)])
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_records_of_a_huge_file_are_put_together_across_blocks(cramped_spark, tmp_path, ending):
+    texts = [*TEXTS, "\n", '"\n"', "looks like\nR,Q,,P,a record,1\n\ninside", "long\n" * 4000]
+    rows = [("R", None, at("2024-01-15"), "P", texts[n % len(texts)], n) for n in range(50)]
+    lines = [",".join(PAYOUTS.headers), ""]
+    for *_, text, number in rows:
+        field = "" if text is None else '"' + text.replace('"', '""') + '"'
+        lines.append(f"R,,2024-01-15,P,{field},{number}")
+    path = tmp_path / "payouts.csv"
+    path.write_bytes(ending.join(lines).encode())
+
+    with settings(cramped_spark, {"spark.sql.files.maxPartitionBytes": 15_000}):
+        read = csv_files.read_csv_feed(cramped_spark, str(path), PAYOUTS)
+    assert "Scan csv" not in physical_plan(read)
+    assert_same_rows(read, rows)
+
+
+@pytest.mark.parametrize("second_file", ['a,b\n5" nail,1\nnext,2', "b,a\n1,2"])
+def test_records_are_not_guessed_from_stray_quotes_or_mixed_headers(spark, tmp_path, second_file):
+    (tmp_path / "first.csv").write_text("a,b\n1,2")
+    (tmp_path / "second.csv").write_text(second_file)
+    assert read_csv_records(spark, str(tmp_path)) is None
+
+
 def test_a_missing_feed_is_named(spark, tmp_path):
     (tmp_path / "daily_claims.csv").write_text("")
     with pytest.raises(FileNotFoundError, match="claim_logs"):
