@@ -30,13 +30,14 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _salts(spread: HotKeys, copied: HotKeys) -> Column:
+def _salts(spread: HotKeys, copied: HotKeys, number: str | None = None) -> Column:
     """One salt for rows of a spread key, every salt for rows of a copied key, else 0.
 
-    The salt comes from the input partition. Unlike a hash of the row it separates identical rows,
-    and unlike a random number it is the same when a lost task is run again.
+    The salt comes from the row's number or else its input partition. Unlike a hash of the row,
+    these separate identical rows, and unlike a random number they survive a task being run again.
     """
-    own = F.spark_partition_id() % spread.task_count() if spread else F.lit(0)
+    source = F.col(number) if number else F.spark_partition_id()
+    own = source % spread.task_count() if spread else F.lit(0)
     if not copied:
         return own
     every = F.sequence(F.lit(0), copied.task_count() - 1)
@@ -51,6 +52,7 @@ def salted_join(
     *,
     hot_left: HotKeys | None = None,
     hot_right: HotKeys | None = None,
+    right_number: str | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """An inner, left, left semi or left anti join that spreads each hot key over many tasks.
@@ -60,6 +62,7 @@ def salted_join(
             table when the left side is expensive to compute.
         hot_right: For inner and left joins, keys that may match a great many right rows. Each of
             them must match at least one.
+        right_number: A column that numbers each key's right rows, to spread those more evenly.
         null_safe: Whether null keys match each other.
     """
     hot_left = find_hot_keys(left, key) if hot_left is None else hot_left
@@ -69,7 +72,7 @@ def salted_join(
         return join(left, right, [key], how)
 
     left = left.withColumn(_SALT, _salts(spread=hot_left, copied=hot_right))
-    right = right.withColumn(_SALT, _salts(spread=hot_right, copied=hot_left))
+    right = right.withColumn(_SALT, _salts(spread=hot_right, copied=hot_left, number=right_number))
     joined = join(left, right.withColumn(_MATCHED, F.lit(True)), [key, _SALT], how)
     if hot_right:
         # A copy of a left row may meet no right row under its salt, though others do.

@@ -1,6 +1,7 @@
 """Salted, lookup and as-of joins against nested loops."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def _sides(spark):
     return left.repartition(5), right.repartition(2)
 
 
+def _most_rows_of_a_task(rows):
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        return max(Counter(values(rows, F.spark_partition_id())).values())
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", JOIN_TYPES)
 def test_salting_does_not_change_a_join(spark, how, null_safe):
@@ -41,12 +47,19 @@ def test_salting_does_not_change_a_join(spark, how, null_safe):
     assert_same_rows(joined, _nested_loops(how, null_safe))
 
 
+def test_numbered_right_rows_are_spread_even_from_one_partition(cramped_spark):
+    left = cramped_spark.range(3).toDF("key")
+    right = cramped_spark.range(800, numPartitions=1).selectExpr("id * 0 AS key", "id AS number")
+    hot = HotKeys("key", {0: 8})
+    joined = salted_join(left, right, "key", hot_right=hot, right_number="number")
+    assert_same_rows(joined, [(0, n) for n in range(800)] + [(1, None), (2, None)])
+    assert _most_rows_of_a_task(joined) <= 400
+
+
 def test_salting_spreads_identical_rows_over_tasks(cramped_spark):
     left = cramped_spark.range(800, numPartitions=8).selectExpr("id * 0 AS key")
     right = cramped_spark.range(5).selectExpr("id AS key", "id AS b")
-    with settings(cramped_spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        tasks = salted_join(left, right, "key").select(F.spark_partition_id().alias("task"))
-        assert max(values(tasks.groupBy("task").count(), "count")) <= 400
+    assert _most_rows_of_a_task(salted_join(left, right, "key")) <= 400
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
