@@ -14,7 +14,8 @@ WITH cells AS (
     FROM (
         SELECT * EXCLUDE (received_at) REPLACE (
             make_timestamp(epoch_us(transactiondate))::VARCHAR AS transactiondate,
-            payoutamount::VARCHAR AS payoutamount
+            -- As text, -0.0 would differ from 0.0.
+            if(payoutamount = 0, 0, payoutamount)::VARCHAR AS payoutamount
         )
         FROM raw_claim_payouts
     ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))

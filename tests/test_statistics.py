@@ -45,6 +45,7 @@ def test_correlation_is_null_without_variation_and_stays_within_its_range(spark)
         "constant": [(1, 0.1), (2, 0.1), (3, 0.1)],
         "one pair": [(1, 1.0), (2, None)],
         "no pair": [(None, 1.0)],
+        "not finite": [(1, 1.0), (2, math.inf), (3, math.nan)],
         "perfect": [(n, n * -0.1) for n in range(7)],
         "unrelated": [(-1, 0.1), (0, 0.7), (1, 0.1)],
     }
@@ -52,7 +53,8 @@ def test_correlation_is_null_without_variation_and_stays_within_its_range(spark)
     rows = weighted(frame(spark, "key string, x int, y double", points))
     found = dict(tuples(correlate(rows, "key", {"r": ("x", "y")}, {})))
     assert -1 <= found.pop("perfect") < -0.999999
-    assert found == {"constant": None, "one pair": None, "no pair": None, "unrelated": 0.0}
+    assert found.pop("unrelated") == 0.0
+    assert found == dict.fromkeys(["constant", "one pair", "no pair", "not finite"])
 
 
 def test_top_per_group_keeps_each_groups_leaders(spark):
