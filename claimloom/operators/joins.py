@@ -1,4 +1,4 @@
-"""Joins that no hot key can unbalance.
+"""Joins that spread hot keys over many tasks, or avoid shuffling them.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Here
 one side is nearly always a per-key aggregate, which rules that out.

@@ -22,7 +22,8 @@ class SettlementPayments(StreamJob):
     Either side may be late without limit, which rules out a watermarked stream join. Instead, time
     is cut into periods as long as the deadline, and a payment is filed under its own period and
     the one before. Each claim's period then holds all that its settlements can match, so a batch
-    recomputes only the periods that it touches, even for a claim with a long history.
+    recomputes only the periods that it touches, even for a claim with a long history. Another
+    deadline therefore needs another job folder.
     """
 
     inputs = (RAW_LOG, RAW_PAYOUTS)

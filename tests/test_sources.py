@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from claimloom.sources import csv_files, deliveries, storage
@@ -70,8 +71,14 @@ def test_a_file_is_split_unless_records_span_lines(cramped_spark, tmp_path, stat
         assert_same_rows(rows, [("R", "Q", None, "P", status, n) for n in range(200)])
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_records_of_a_huge_file_are_put_together_across_blocks(cramped_spark, tmp_path, ending):
+@pytest.mark.parametrize(
+    ("ending", "cores", "is_reassembled"),
+    [("\n", 1000, True), ("\r\n", 1000, True), ("\n", 8, False)],
+)
+def test_a_wide_cluster_puts_the_records_of_a_huge_file_together_across_blocks(
+    cramped_spark, tmp_path, monkeypatch, ending, cores, is_reassembled
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
     texts = [*TEXTS, "\n", '"\n"', "looks like\nR,Q,,P,a record,1\n\ninside", "long\n" * 4000]
     rows = [("R", None, at("2024-01-15"), "P", texts[n % len(texts)], n) for n in range(50)]
     lines = [",".join(PAYOUTS.headers), ""]
@@ -83,7 +90,7 @@ def test_records_of_a_huge_file_are_put_together_across_blocks(cramped_spark, tm
 
     with settings(cramped_spark, {"spark.sql.files.maxPartitionBytes": 15_000}):
         read = csv_files.read_csv_feed(cramped_spark, str(path), PAYOUTS)
-    assert "Scan csv" not in physical_plan(read)
+    assert ("Scan csv" not in physical_plan(read)) == is_reassembled
     assert_same_rows(read, rows)
 
 
