@@ -1,3 +1,10 @@
 """Analytics for insurance claims, their status log and their payments, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs inside tasks travels with the job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges fit one task.
 
     Args:
-        edges: Pairs of non-null text nodes in the columns ``a`` and ``b``.
+        edges: Pairs of non-null nodes, texts or whole numbers, in the columns ``a`` and ``b``.
 
     Returns:
         ``node`` and ``component``.
@@ -38,6 +38,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inside a task, each node's least connected node once the edges from a to b are added."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b, roots = roots[a[apart]], roots[b[apart]], roots.copy()
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     pairs = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(pairs.where(F.col("a") != F.col("b")).distinct())
@@ -64,15 +74,10 @@ def _relabelled(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
 
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    # A nested function travels with the job, so executors need not have this package installed.
     def label(pairs: pd.DataFrame) -> pd.DataFrame:
         codes, nodes = pd.factorize(pd.concat([pairs["a"], pairs["b"]]), sort=True)
-        a, b = np.split(codes, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.groupBy().applyInPandas(label, "node string, component string")
+        roots = merge_roots(np.arange(len(nodes)), *np.split(codes, 2))
+        return pd.DataFrame({"node": nodes, "component": nodes[roots]})
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    return edges.groupBy().applyInPandas(label, f"node {node_type}, component {node_type}")
