@@ -14,7 +14,7 @@ import numpy as np
 from claimloom.llm.ragged import spread
 
 # Windows are hashed in blocks that fit the processor's cache.
-_BLOCK_WINDOWS = 2**15
+_BLOCK_WINDOWS = 15_000
 _PLACE_MASK = np.uint64(2**20 - 1)
 _BYTE_HASHES = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64)
 _MULTIPLIERS = np.random.default_rng(1).integers(2**64, size=20, dtype=np.uint64) | np.uint64(1)
@@ -60,14 +60,20 @@ def cut_excerpts(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int
     return Excerpts(starts, stops - starts, hashes[starts].view(np.int64), recurring)
 
 
+def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the substring of this length at every offset."""
+    hashes = _BYTE_HASHES.take(data)
+    for step, multiplier in zip(_doubling_steps(length), _MULTIPLIERS):
+        hashes = hashes[:-step] * multiplier + hashes[step:]
+    return hashes
+
+
 def _anchors(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
     """For the window at every offset, where its anchor first occurs, and the anchor."""
     count = len(data) - window + 1
     places, anchors = np.empty(count, np.int32), np.empty(count, np.uint64)
     for first in range(0, count, _BLOCK_WINDOWS):
-        hashes = _BYTE_HASHES.take(data[first : first + _BLOCK_WINDOWS + window - 1])
-        for step, multiplier in zip(_doubling_steps(anchor), _MULTIPLIERS):
-            hashes = hashes[:-step] * multiplier + hashes[step:]
+        hashes = substring_hashes(data[first : first + _BLOCK_WINDOWS + window - 1], anchor)
         least = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64)
         for step in _doubling_steps(window - anchor + 1):
             least = np.minimum(least[:-step], least[step:])

@@ -20,8 +20,11 @@ from pyarrow.fs import FileSystem
 
 from claimloom.llm.ragged import offsets_of
 
-_ALPHABET = np.arange(256, dtype=np.uint8)
-_BLOCK_SUFFIXES = 2**17
+_ALPHABET = np.arange(256, dtype=np.uint32)
+_BLOCK_SUFFIXES = 2**18
+_SYMBOL_SHIFT = 24
+# A block with all insertions of a round must leave its places room below a key's symbol.
+MAX_STRINGS = 2**22
 
 # The symbols and common prefixes of consecutive suffixes.
 Block = tuple[np.ndarray, np.ndarray]
@@ -119,13 +122,14 @@ class _Round:
             new = slice(inserted, np.searchsorted(old_before, read, "right"))
             inserted = new.stop
             is_old = np.ones(read + inserted - first, bool)
-            symbols, common = np.empty_like(is_old, np.uint8), np.zeros_like(is_old, old_common.dtype)
-            is_old[inserted_at[new] - first] = False
-            symbols[inserted_at[new] - first] = self._new_symbols[new]
+            symbols = np.empty_like(is_old, np.uint8)
+            common = np.zeros_like(is_old, old_common.dtype)
+            new_at = inserted_at[new] - first
+            is_old[new_at], symbols[new_at] = False, self._new_symbols[new]
             symbols[is_old], common[is_old] = old_symbols, old_common
             revised = slice(*np.searchsorted(revised_at, [first, read + inserted]))
             common[revised_at[revised] - first] = revised_common[revised]
-            self._note(symbols, common, ~is_old)
+            self._note(symbols, common, new_at)
             yield symbols, common
 
     def next_changes(self, strings: int) -> _Changes:
@@ -138,41 +142,49 @@ class _Round:
         inserted_at = np.concatenate([joining, position[is_new[order]]])
         return _Changes(np.concatenate([joining, growing]), inserted_at, position, common[order])
 
-    def _note(self, symbols: np.ndarray, common: np.ndarray, is_new: np.ndarray) -> None:
+    def _note(self, symbols: np.ndarray, common: np.ndarray, new_at: np.ndarray) -> None:
         """Note rank and common prefix for a block's new symbols and the equal ones after them."""
-        order = np.argsort(symbols, kind="stable")
-        firsts = np.searchsorted(symbols, _ALPHABET, sorter=order)
-        counts = np.diff(firsts, append=len(order))
+        # A key holds a symbol, its place in the block, and in its last bit whether it is new.
+        keys = symbols.astype(np.uint32) << _SYMBOL_SHIFT
+        keys |= np.arange(0, 2 * len(keys), 2, np.uint32)
+        keys[new_at] |= 1
+        keys.sort()
+        firsts = keys.searchsorted(_ALPHABET << _SYMBOL_SHIFT)
+        counts = np.diff(firsts, append=len(keys))
         present = np.flatnonzero(counts)
-        is_new = is_new.take(order)
+        is_new = (keys.astype(np.uint8) & 1).view(bool)
         noted = is_new.copy()
         noted[1:] |= is_new[:-1]
         # The first of each symbol may follow a new one in an earlier block.
         noted[firsts[present]] = True
         noted = np.flatnonzero(noted)
 
-        at = order[noted]
-        symbol = symbols[at]
-        rank = noted - firsts[symbol]
-        least = _range_minima(common, np.where(rank, order[noted - 1] + 1, 0), at + 1)
+        def after(numbers: np.ndarray) -> np.ndarray:
+            return ((keys[numbers] & 2**_SYMBOL_SHIFT - 1) >> 1) + 1
+
+        symbol = (keys[noted] >> _SYMBOL_SHIFT).astype(np.uint8)
+        rank = noted - firsts.take(symbol)
+        least = _range_minima(common, np.where(rank, after(noted - 1), 0), after(noted))
         leading = rank == 0
         least[leading] = np.minimum(least[leading], self._least_since[present])
-        self._notes.append((symbol, self._seen[symbol] + rank, least + 1, is_new[noted]))
+        self._notes.append((symbol, self._seen.take(symbol) + rank, least + 1, is_new[noted]))
 
-        lasts = order[(firsts + counts - 1)[present]]
+        lasts = (firsts + counts - 1)[present]
         self._least_since = np.minimum(self._least_since, common.min())
-        self._least_since[present] = _range_minima(common, lasts + 1, len(common))
+        self._least_since[present] = _range_minima(common, after(lasts), len(common))
         self._seen += counts
 
 
 def build_index(data: np.ndarray, offsets: np.ndarray, folder: str) -> SuffixIndex:
-    """Sort the suffixes of one or more byte strings, in as many rounds as the longest has bytes.
+    """Sort the suffixes of byte strings, in as many rounds as the longest has bytes.
 
     Args:
         folder: Where the generations may go, as a path or URI that ``pyarrow.fs`` can reach. They
             get a new folder inside it, which is removed again.
     """
     lengths = np.diff(offsets)
+    if not 0 < len(lengths) <= MAX_STRINGS:
+        raise ValueError(f"A collection must have from 1 to {MAX_STRINGS} strings.")
     by_length = np.argsort(-lengths, kind="stable")
     starts, longest = offsets[by_length], lengths.max()
     # A string joins, with its empty suffix, in the round of the column after its last.

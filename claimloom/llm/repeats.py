@@ -27,11 +27,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.llm.anchors import cut_excerpts
+from claimloom.llm.anchors import cut_excerpts, substring_hashes
 from claimloom.llm.collection_bwt import build_index
 from claimloom.llm.columns import CHUNK_BYTES, utf8
 from claimloom.llm.frames import spread_over_tasks, work_table
-from claimloom.llm.ragged import as_binaries, flatten, runs_of, spread
+from claimloom.llm.ragged import as_binaries, flatten, offsets_of, row_sums, runs_of, spread
 from claimloom.operators.joins import lookup_join
 from claimloom.sources.storage import qualified, work_folder
 
@@ -162,7 +162,7 @@ def _distinct_excerpts(texts: DataFrame, window: int) -> DataFrame:
 
     def excerpt_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs_of(flatten(batch["text"])[1], CHUNK_BYTES // window):
+            for run in runs_of(flatten(batch["text"])[1], CHUNK_BYTES // 16):
                 data, offsets = flatten(batch["text"][run])
                 listed = batch["excerpts"][run]
                 owners = listed.value_parent_indices().to_numpy()
@@ -170,7 +170,7 @@ def _distinct_excerpts(texts: DataFrame, window: int) -> DataFrame:
                 start, windows, anchor = listed.flatten().flatten()
                 lengths = windows.to_numpy() + window - 1
                 firsts = offsets[owners] + start.to_numpy() - base.to_numpy()
-                text = as_binaries(data[spread(firsts, lengths)], np.append(0, lengths.cumsum()))
+                text = as_binaries(data[spread(firsts, lengths)], offsets_of(lengths))
                 names = [*_PLACE, "anchor", "text"]
                 yield pa.record_batch([rank, digest, start, anchor, text], names)
 
@@ -189,11 +189,9 @@ def _first_occurrences(excerpts: DataFrame, window: int, collection_size: int) -
 
     def search(collection: pa.Table) -> pa.Table:
         collection = collection.sort_by([(name, "ascending") for name in _PLACE])
-        index = build_index(*flatten(collection["text"].combine_chunks()), folder)
         counts = collection["windows"].to_numpy()
         owners = np.repeat(np.arange(len(counts)), counts)
-        contents = np.cumsum(index.common < window)[index.positions(counts)]
-        firsts = np.sort(np.unique(contents, return_index=True)[1])
+        firsts = np.flatnonzero(_is_first(collection["text"].combine_chunks(), window, folder))
         leads = np.flatnonzero(np.diff(firsts + owners[firsts], prepend=-2) > 1)
         starts = spread(collection["start"].to_numpy(), counts)[firsts[leads]]
         ranges = [starts.astype(np.int32), np.diff(leads, append=len(firsts)).astype(np.int32)]
@@ -209,6 +207,22 @@ def _first_occurrences(excerpts: DataFrame, window: int, collection_size: int) -
     )
 
 
+def _is_first(excerpts: pa.Array, window: int, folder: str) -> np.ndarray:
+    """For each window of a collection's excerpts, whether no window before it is equal."""
+    data, offsets = flatten(excerpts)
+    counts = np.diff(offsets) - window + 1
+    # An excerpt that shares not even the hash of a window would only lengthen the rounds.
+    hashes = substring_hashes(data, window)[spread(offsets[:-1], counts)]
+    _, numbers, occurrences = np.unique(hashes, return_inverse=True, return_counts=True)
+    sharing = row_sums(occurrences[numbers] > 1, offsets_of(counts)) > 0
+    is_first = np.repeat(~sharing, counts)
+    if sharing.any():
+        index = build_index(*flatten(excerpts.filter(sharing)), folder)
+        contents = np.cumsum(index.common < window)[index.positions(counts[sharing])]
+        is_first[np.flatnonzero(~is_first)[np.unique(contents, return_index=True)[1]]] = True
+    return is_first
+
+
 def _edges(ranges: DataFrame) -> DataFrame:
     """Per document, the offsets at which runs of repeated windows begin and end, in turn."""
 
