@@ -153,7 +153,7 @@ def _candidates(texts: DataFrame, window: int, anchor: int) -> DataFrame:
         .withColumn("total", F.sum("weight").over(Window.partitionBy(group)))
         .where(is_known | (F.col("total") > 1))
         .groupBy(*_TEXT)
-        .agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("excerpts"))
+        .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("excerpts"))
     )
 
 
