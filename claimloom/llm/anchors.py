@@ -48,7 +48,7 @@ def cut_excerpts(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int
     is_bound[firsts] = is_bound[limits] = True
     bounds = np.flatnonzero(is_bound)
     starts, stops = bounds[:-1], bounds[1:]
-    within_text = np.searchsorted(firsts, starts, "right") > np.searchsorted(limits, starts, "right")
+    within_text = firsts.searchsorted(starts, "right") > limits.searchsorted(starts, "right")
     starts, stops = starts[within_text], stops[within_text]
 
     # Periodic text keeps one anchor for ever, so long runs are cut.

@@ -31,7 +31,7 @@ def work_table(rows: DataFrame) -> DataFrame:
 
 
 def spread_over_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that take far more work than their size suggests, and forbid merging the tasks."""
+    """Shuffle rows that take far more work than their size suggests into tasks that stay apart."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
@@ -44,7 +44,8 @@ def with_component_ids(rows: DataFrame, node: str, links: DataFrame, member: str
     """
     least = work_table(rows.groupBy(node).agg(F.min(member).alias("_least")))
     components = work_table(connected_components(links).toDF(node, "_component"))
-    lowest = components.join(least, node).groupBy("_component").agg(F.min("_least").alias("_lowest"))
+    lowest = components.join(least, node).groupBy("_component").agg(F.min("_least"))
+    lowest = lowest.toDF("_component", "_lowest")
     ids = least.join(components.join(work_table(lowest), "_component"), node, "left").select(
         node, F.coalesce("_lowest", "_least").alias("component_id")
     )

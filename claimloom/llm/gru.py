@@ -10,7 +10,7 @@ Matrices have a column per token, which keeps numpy's inner loops long.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -116,11 +116,10 @@ class Network:
             by_state = by_state + from_output[:, step]
             admitted = by_state * gates[:width]
             by_candidate = admitted * (1 - candidate * candidate)
-            by_mixed = np.vstack(
-                [by_state * (candidate - before), by_candidate * recalled, by_candidate * gates[width:]]
-            )
-            by_mixed[: 2 * width] *= gates * (1 - gates)
-            by_input[: 2 * width, step], by_input[2 * width :, step] = by_mixed[: 2 * width], by_candidate
+            by_gates = np.vstack([by_state * (candidate - before), by_candidate * recalled])
+            by_gates *= gates * (1 - gates)
+            by_input[: 2 * width, step], by_input[2 * width :, step] = by_gates, by_candidate
+            by_mixed = np.vstack([by_gates, by_candidate * gates[width:]])
             slopes.recurrent[:] += by_mixed @ before.T
             by_state = (by_state - admitted + weights.recurrent.T @ by_mixed) * goes_on[step]
         read = window[:-1].ravel().astype(np.int64)
@@ -133,7 +132,9 @@ class Network:
         gates = [(units, 3 * width), (3 * width, width)]
         return [*gates, (classes, width), (classes, 1), (units, width), (units, 1)]
 
-    def _step(self, weights: Weights, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _step(
+        self, weights: Weights, inputs: np.ndarray, state: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """The next state, followed by the values that its gradient needs."""
         split, mixed = 2 * self.width, weights.recurrent @ state
         gates = 0.5 + 0.5 * np.tanh(0.5 * (mixed[:split] + inputs[:split]))
@@ -148,21 +149,23 @@ class Network:
         states, units = states.take(order, axis=1), units[order]
         bounds = np.searchsorted(units, self.class_bounds)
         classes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        logs, errors = _softmax(weights.classes, weights.class_biases, states, classes, bool(slopes))
-        if slopes:
+        learning = slopes is not None
+        logs, errors = _softmax(weights.classes, weights.class_biases, states, classes, learning)
+        if learning:
             slopes.classes[:], slopes.class_biases[:, 0] = errors @ states.T, errors.sum(axis=1)
             by_state = weights.classes.T @ errors
         for number in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(self.class_bounds) > 1)):
             own, rows = slice(*bounds[number:][:2]), slice(*self.class_bounds[number:][:2])
             matrix, seen, targets = weights.units[rows], states[:, own], units[own] - rows.start
-            within, errors = _softmax(matrix, weights.unit_biases[rows], seen, targets, bool(slopes))
+            within, errors = _softmax(matrix, weights.unit_biases[rows], seen, targets, learning)
             logs[own] += within
-            if slopes:
-                slopes.units[rows], slopes.unit_biases[rows, 0] = errors @ seen.T, errors.sum(axis=1)
+            if learning:
+                slopes.units[rows] = errors @ seen.T
+                slopes.unit_biases[rows, 0] = errors.sum(axis=1)
                 by_state[:, own] += matrix.T @ errors
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return logs[back].astype(np.float64), by_state.take(back, axis=1) if slopes else None
+        return logs[back].astype(np.float64), by_state.take(back, axis=1) if learning else None
 
 
 def train(

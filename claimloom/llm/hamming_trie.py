@@ -85,7 +85,8 @@ def near_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterat
         distance = np.bitwise_count(ends[0] ^ ends[1])
         yield ends[:, (distance > 0) & (distance <= max_distance)]
         pairs = pairs.compress(~unbranched, axis=1)
-        stack += [(bit - 1, pairs[:, i : i + _FRONTIER]) for i in range(0, pairs.shape[1], _FRONTIER)]
+        firsts = range(0, pairs.shape[1], _FRONTIER)
+        stack += [(bit - 1, pairs[:, first : first + _FRONTIER]) for first in firsts]
 
 
 def _zeros_before(members: np.ndarray) -> np.ndarray:
@@ -123,7 +124,7 @@ def _small_node_pairs(
 
 
 def _child_pairs(parents: DataFrame | None, nodes: DataFrame, max_distance: int) -> DataFrame:
-    """The pairs of the parents' children within the budget, with the ``size`` of the larger node."""
+    """The pairs of the parents' children within the budget, with the larger one's ``size``."""
     if parents is None:
         return nodes.select("node", "node", "count").toDF("a", "b", "size")
     a, b = F.col("a"), F.col("b")

@@ -112,7 +112,7 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """``token`` (as bytes) and ``count`` over all texts. Tasks count before anything is shuffled."""
+    """``token`` (as bytes) and ``count`` over all texts. Tasks count before they shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +151,9 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         rate = training.learning_rate * (1 - number / training.rounds)
         parameters = _train_round(share, lexicon, network, parameters, training, rate)
     rare_weight = int(weights[lexicon.units[-1]])
-    return LanguageModel(counts, train_tokens, total_weight, rare_weight, lexicon, network, parameters)
+    return LanguageModel(
+        counts, train_tokens, total_weight, rare_weight, lexicon, network, parameters
+    )
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -172,7 +174,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scored.select("row", F.explode("unlisted").alias("token"))
         .join(model.counts, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
+        .agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)))
+        .toDF("row", "more_known", "more_logs")
     )
 
     def with_unlisted(listed: str, more: str) -> Column:
@@ -189,7 +192,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _lexicon(counts: DataFrame, total_weight: int, training: Training) -> tuple[Lexicon, np.ndarray]:
+def _lexicon(
+    counts: DataFrame, total_weight: int, training: Training
+) -> tuple[Lexicon, np.ndarray]:
     """The frequent tokens, led by the end token, and the add-one count of each unit."""
     order = F.col("token") != F.lit(_END), F.desc("count"), "token"
     frequent = counts.orderBy(*order).limit(training.lookup_tokens).toArrow()
@@ -200,14 +205,16 @@ def _lexicon(counts: DataFrame, total_weight: int, training: Training) -> tuple[
     weights = listed[:own_units] + 1
     weights = np.append(weights, max(total_weight - weights.sum(), 1))
     by_weight = np.argsort(-weights, kind="stable")
-    units = np.argsort(by_weight).astype(np.uint16)[np.minimum(np.arange(len(listed) + 1), own_units)]
+    own_or_rare = np.minimum(np.arange(len(listed) + 1), own_units)
+    units = np.argsort(by_weight).astype(np.uint16)[own_or_rare]
     return Lexicon(frequent["token"].combine_chunks(), listed, units), weights[by_weight]
 
 
 def _class_bounds(weights: np.ndarray) -> np.ndarray:
-    """Classes with equal sums of the roots of their units' counts, which makes predictions cheap."""
+    """Classes with equal sums of the roots of their counts, so frequent units have few rivals."""
     sums = offsets_of(np.sqrt(weights).astype(np.int64))
-    return np.unique(np.searchsorted(sums, np.linspace(0, sums[-1], math.isqrt(len(weights)) // 2 + 2)))
+    classes = math.isqrt(len(weights)) // 2 + 1
+    return np.unique(np.searchsorted(sums, np.linspace(0, sums[-1], classes + 1)))
 
 
 def _train_round(
@@ -251,7 +258,7 @@ def _score_with_lexicon(
             "n_rare": row_sums(is_rare, offsets),
             "logs": row_sums(logs, offsets, np.float64),
             "rare_logs": row_sums(logs * is_rare, offsets, np.float64),
-            "unlisted": as_lists(tokens.filter(is_unlisted), offsets_of(row_sums(is_unlisted, offsets))),
+            "unlisted": as_lists(tokens.filter(is_unlisted), offsets_of(is_unlisted)[offsets]),
         }
         return units, pa.record_batch(summary)
 

@@ -17,7 +17,9 @@ from claimloom.llm.projected_search import ProjectedIndex, chi_square_quantile
 from claimloom.llm.vectors import as_matrix, is_usable
 
 _KEYS = ("length", "shard", "block")
-_FOUND = pa.schema({"row": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = pa.schema(
+    {"row": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
+)
 
 
 def nearest_neighbours(
@@ -41,7 +43,7 @@ def nearest_neighbours(
         queries: ``vec_id`` and ``embedding``.
         embeddings: The same columns. Every row is indexed.
         projections: The number of dimensions of the kd-trees.
-        confidence: The least chance, over the choice of projections, that a true neighbour is found.
+        confidence: The least chance, over the choice of projections, of finding a true neighbour.
         shard_values: About how many components a shard of embeddings holds.
         block_values: The same for a block of queries.
 
@@ -59,7 +61,8 @@ def nearest_neighbours(
         index = ProjectedIndex(as_matrix(shard["embedding"]), ids, projections, seed)
         found, scores = index.search(as_matrix(block["embedding"]), query_ids, k, quantile)
         i, j = np.nonzero(found >= 0)
-        return pa.table([block["row"].take(i), query_ids[i], ids[found[i, j]], scores[i, j]], schema=_FOUND)
+        columns = [block["row"].take(i), query_ids[i], ids[found[i, j]], scores[i, j]]
+        return pa.table(columns, schema=_FOUND)
 
     blocks, block_count = _dealt(queries, "block", block_values)
     shards, shard_count = _dealt(embeddings, "shard", shard_values)

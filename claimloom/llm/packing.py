@@ -138,7 +138,7 @@ def pack_documents(
                 ids, offsets = flatten(tokenizer.encode(batch["text"][run]))
                 windows = []
                 for doc_id, own in zip(batch["doc_id"][run].tolist(), np.split(ids, offsets[1:-1])):
-                    windows += packer.add(Piece(doc_id, len(own) + 1, 0, np.concatenate([own, end])))
+                    windows += packer.add(Piece(doc_id, len(own) + 1, 0, np.append(own, end)))
                 yield windows
                 if packer.levels.sum() * capacity > _OPEN_TOKENS:
                     yield list(packer.close(max_padding))
@@ -188,6 +188,6 @@ def _piece_rows(windows: list[list[Piece]], first_id: int) -> pa.RecordBatch:
             rows.append((doc_id, start, len(own), doc_tokens, sequence_id, offset))
             ids.append(own)
             offset += len(own)
-    columns = {name: pa.array(values, pa.int64()) for name, values in zip(_PIECE_COLUMNS, zip(*rows))}
+    columns = dict(zip(_PIECE_COLUMNS, (pa.array(values, pa.int64()) for values in zip(*rows))))
     offsets = offsets_of(columns["length"].to_numpy())
     return pa.record_batch({**columns, "ids": as_lists(np.concatenate(ids), offsets)})

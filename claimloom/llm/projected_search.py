@@ -38,7 +38,7 @@ class KdTree(NamedTuple):
     highs: np.ndarray
 
     def leaves_by_distance(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, all leaves from the nearest on, and the squared distances of their boxes."""
+        """For each query, all leaves from the nearest on, and their boxes' squared distances."""
         gaps = np.clip(queries[:, None], self.lows, self.highs) - queries[:, None]
         distances = np.einsum("qla,qla->ql", gaps, gaps)
         return np.argsort(distances, kind="stable"), np.sort(distances)
@@ -48,13 +48,15 @@ def build_tree(points: np.ndarray, leaf_points: int = _LEAF_POINTS) -> KdTree:
     """Halve the points at the median of their widest axis until the parts are small."""
     leaves = [np.arange(len(points))]
     while len(leaves[0]) > leaf_points:
-        ordered = (own[points[own, np.ptp(points[own], axis=0).argmax()].argsort()] for own in leaves)
+        widest = (np.ptp(points[own], axis=0).argmax() for own in leaves)
+        ordered = (own[points[own, axis].argsort()] for own, axis in zip(leaves, widest))
         leaves = [half for own in ordered for half in np.array_split(own, 2)]
     members = np.full((len(leaves), len(leaves[0])), -1)
     for row, own in zip(members, leaves):
         row[: len(own)] = own
     padded = np.where(members[:, None] < 0, np.inf, points[members].transpose(0, 2, 1))
-    lows, highs = (np.array([edge(points[own], axis=0) for own in leaves]) for edge in (np.min, np.max))
+    lows = np.array([points[own].min(axis=0) for own in leaves])
+    highs = np.array([points[own].max(axis=0) for own in leaves])
     return KdTree(members, np.ascontiguousarray(padded), lows, highs)
 
 
@@ -81,7 +83,7 @@ class ProjectedIndex:
         self._radius = peak * np.linalg.norm(vectors / peak, axis=1).max()
         inside = vectors / self._radius
         lift = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", inside, inside), 0))
-        self._axes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, projections))
+        self._axes = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, projections))
         self._tree = build_tree((np.column_stack([inside, lift]) @ self._axes).astype(np.float32))
         self.verified = 0
 
@@ -105,7 +107,8 @@ class ProjectedIndex:
         best_possible = np.einsum("ij,ij->i", queries, directions) * self._radius
         projected = (directions @ self._axes[:-1]).astype(np.float32)
         found, scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
-        for leaves, box_distances in zip(*map(np.transpose, self._tree.leaves_by_distance(projected))):
+        order, distances = self._tree.leaves_by_distance(projected)
+        for leaves, box_distances in zip(order.T, distances.T):
             # On the unit sphere, the last result lies at this squared distance from the query.
             reach = quantile * (np.maximum(2 - 2 * scores[:, -1] / best_possible, 0) + _ROUNDING)
             active = np.flatnonzero(box_distances < reach)
@@ -124,7 +127,11 @@ class ProjectedIndex:
 
 
 def _keep_best(
-    found: np.ndarray, scores: np.ndarray, rows: np.ndarray, more: np.ndarray, more_scores: np.ndarray
+    found: np.ndarray,
+    scores: np.ndarray,
+    rows: np.ndarray,
+    more: np.ndarray,
+    more_scores: np.ndarray,
 ) -> None:
     """Merge further results into some rows of the sorted results, in place."""
     changed, k = np.unique(rows), found.shape[1]

@@ -106,7 +106,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), bpe.load_tokenizer(), 1024)
     checksum = F.crc32(bpe.ids_as_bytes("ids")).alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = "sequence_id", "offset"
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

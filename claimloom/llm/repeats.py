@@ -98,13 +98,15 @@ def without_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
 
     cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), window)
     changed = F.size("spans") > 0
-    rest = F.arrow_udf(whole_characters, "string")(F.when(changed, F.col("kept")).otherwise(F.lit(b"")))
+    rest = F.arrow_udf(whole_characters, "string")("kept")
     row = F.col("row").withField("text", F.when(changed, rest).otherwise(F.col("text")))
     # A generator, unlike a filter, does not make Spark compute the kept bytes a second time.
     return cut.select(F.inline(F.when(~changed | (F.length("kept") > 0), F.array(row))))
 
 
-def _repeated_windows(texts: DataFrame, window: int, anchor: int, collection_size: int) -> DataFrame:
+def _repeated_windows(
+    texts: DataFrame, window: int, anchor: int, collection_size: int
+) -> DataFrame:
     """Signed ranges of windows, which add up to 1 over a repeat and to 0 elsewhere."""
     candidates = work_table(_candidates(texts, window, anchor))
     excerpts = work_table(_distinct_excerpts(texts.join(candidates, list(_TEXT)), window))
@@ -174,8 +176,9 @@ def _distinct_excerpts(texts: DataFrame, window: int) -> DataFrame:
                 names = [*_PLACE, "anchor", "text"]
                 yield pa.record_batch([rank, digest, start, anchor, text], names)
 
+    schema = "rank long, digest long, start int, anchor long, text binary"
     return (
-        texts.mapInArrow(excerpt_rows, "rank long, digest long, start int, anchor long, text binary")
+        texts.mapInArrow(excerpt_rows, schema)
         .groupBy("anchor", "text")
         .agg(F.min(F.struct(*_PLACE)).alias("place"))
         .select("place.*", (F.length("text") - window + 1).alias("windows"), "anchor", "text")

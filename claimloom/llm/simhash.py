@@ -27,7 +27,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
     Words lie between ASCII white space and have A-Z in lower case. A shingle is so many consecutive
     words joined by spaces, or all words of a text that has fewer. A bit is 1 if it is set in over
-    half of the shingles' XXH64 hashes, repeats included. A null text, or one without words, gives 0.
+    half of the shingles' XXH64 hashes, repeats included. A null or wordless text gives 0.
     """
 
     def simhash(texts: pa.Array) -> pa.Array:
@@ -62,14 +62,15 @@ def without_near_duplicates(
     """One row of each group of ``near_duplicate_groups``, with all its columns.
 
     It is the row with the smallest id. Among rows that share that id, the hash of the text decides
-    and then the order of the columns' values.
+    and then that of the whole row.
     """
     identity = F.struct(
         F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(utf8("text")).alias("digest")
     ).alias("identity")
     marked = docs.select(identity, fingerprint("text", shingle_words).alias("fingerprint"))
     kept = _grouped(marked, "identity", max_distance).select("component_id").distinct()
-    rows = docs.groupBy(identity).agg(F.min(F.struct("*")).alias("row"))
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    rows = docs.select(identity, F.struct("*").alias("row")).groupBy("identity").agg(chosen)
     return rows.join(kept.toDF("identity"), "identity", "left_semi").select("row.*")
 
 

@@ -20,7 +20,7 @@ _BYTE_KINDS = {
     "exclamations": b"!?",
     "symbols": b"#$%&*+<=>@\\^_{|}~",
 }
-_KIND_MATRIX = np.array([[byte in kind for byte in range(256)] for kind in _BYTE_KINDS.values()], float)
+_KIND_MATRIX = np.array([np.isin(range(256), list(kind)) for kind in _BYTE_KINDS.values()], float)
 _SHORT_WORD_BYTES = 3
 
 STATISTICS = (

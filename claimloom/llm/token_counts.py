@@ -29,7 +29,7 @@ def count_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """What each row adds to the totals. A null or empty text is a document without tokens.
 
     Args:
-        docs: ``doc_id``, ``text`` of any length, ``source`` and ``lang``. Other columns are ignored.
+        docs: ``doc_id``, ``text`` of any length, ``source`` and ``lang``. Others are ignored.
     """
     return docs.select(
         F.col("doc_id").cast("long"),
@@ -94,7 +94,7 @@ class TokenLedger:
     def _retractions(self, counts: DataFrame, deleted: DataFrame) -> DataFrame:
         """The stored counts that a batch revises or deletes, negated."""
         stored = work_table(self._documents.read(only=counts.select("doc_id").union(deleted)))
-        versions = counts.select("doc_id", "tokenizer").distinct().withColumn("revised", F.lit(True))
+        versions = counts.selectExpr("doc_id", "tokenizer", "true AS revised").distinct()
         stored = null_safe_join(stored, versions, ["doc_id", "tokenizer"], "left")
         gone = deleted.distinct().withColumn("gone", F.lit(True))
         stored = null_safe_join(stored, gone, ["doc_id"], "left").where("revised OR gone")
@@ -110,7 +110,8 @@ class TokenLedger:
         if len(batches) == 1:
             self._documents.replace(batches[-1], entries)
         else:
-            current = _net(entries.unionByName(self._documents.read(only=entries)), "doc_id", *GROUPS)
+            earlier = self._documents.read(only=entries)
+            current = _net(entries.unionByName(earlier), "doc_id", *GROUPS)
             self._documents.replace(batches[-1], current, cleared=entries)
 
 

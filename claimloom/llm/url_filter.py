@@ -48,14 +48,14 @@ def judge_pages(
 ) -> DataFrame:
     """Give every page a verdict: that of the longest rule that fits, or else that of its host.
 
-    A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust. Hosts are seeds
-    if the rules give over half of their pages one verdict.
+    A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust. Hosts are
+    seeds if the rules give over half of their pages one verdict.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and the
     path follows up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``, and
     such a page is allowed. Null HTML has no links. Of equally long rules the one that blocks wins.
-    Repeated rows and null ids are judged like any other, other columns are ignored, and no rows give
-    no rows.
+    Repeated rows and null ids are judged like any other, other columns are ignored, and no rows
+    give no rows.
 
     Args:
         pages: ``page_id``, ``url`` and ``html``.
@@ -67,7 +67,7 @@ def judge_pages(
         ``trust`` and ``distrust``.
     """
     located = pages.select("page_id", _host("url").alias("host"), _url_part("url", 2).alias("path"))
-    ruled = located.withColumn("fit", _longest_fit(rules)).select("page_id", "host", "path", "fit.*")
+    ruled = located.withColumn("fit", _longest_fit(rules)).select(*located.columns, "fit.*")
     all_seeds = _majority_verdicts(ruled)
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(_lower_ascii("host"), "verdict"))

@@ -27,7 +27,9 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def paired_products(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+def paired_products(
+    left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray
+) -> np.ndarray:
     """The inner products of the left rows ``i`` with the right rows ``j``, pair by pair."""
     products, step = np.empty(len(i)), max(2**15 // left.shape[1], 1)
     for first in range(0, len(i), step):

@@ -12,7 +12,7 @@ from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "rank", "digest", "edges", "kept", "score", "ids", "fingerprint", "count", "target")
+CLASHING = ("row", "rank", "digest", "edges", "kept", "score", "ids", "fingerprint", "identity")
 
 _SYLLABLES = ("an", "ber", "cho", "di", "él", "fu", "gar", "hi", "jo", "kü", "la", "mon")
 _SMALL_WORDS = ("the", "of", "and", "to", "in", "a", "is")
@@ -51,7 +51,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return with_clashing_columns(frame(spark, DOCUMENTS, rows).coalesce(2))
 
 
-def least_reachable(ids: Sequence[int | None], linked: Sequence[Sequence[bool]]) -> list[int | None]:
+def least_reachable(
+    ids: Sequence[int | None], linked: Sequence[Sequence[bool]]
+) -> list[int | None]:
     """For each row the smallest id that a matrix of links leads to, by plain search."""
     least = {}
     for start in range(len(ids)):

@@ -22,6 +22,7 @@ from tests.support import assert_same_rows, frame, physical_plan, tuples, values
 BYTES = [bytes([byte]) for byte in range(256)]
 FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2028", "\x85", "\x1c", "'", "'s", "'ll", "re", "S"]
 FRAGMENTS += ["1", "½", "é", "漢", "😀", "!", "==", "aa", "<|endoftext|>", "<|endof"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 def _merged_plainly(word, merges):
@@ -58,7 +59,7 @@ def test_merges_out_of_order_and_other_kinds_of_tokenizer_are_refused():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_any_texts_get_the_ids_of_the_library(tokenizer, library_ids, texts):
     assert tokenizer.encode(pa.array(texts)).tolist() == [library_ids(text) for text in texts]
 
@@ -88,9 +89,10 @@ def test_damaged_utf8_is_encoded_as_the_replacement_character(spark, tokenizer,
 
 def test_digests_of_a_corpus_need_no_shuffle(spark, sample_dir, library_ids):
     expected = []
-    for doc_id, text in tuples(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text"):
+    for doc_id, text, *_ in tuples(queries.read_table(spark, sample_dir, "documents")):
         ids = np.array(library_ids(text), "<u4")
-        expected.append((doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
+        digests = sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()
+        expected.append((doc_id, len(ids), *digests))
     digests = queries.token_digests(spark, sample_dir)
     assert_same_rows(digests, expected)
     assert "Exchange" not in physical_plan(digests)

@@ -17,7 +17,8 @@ UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
 
 
 def _embeddings(spark, rows):
-    return with_clashing_columns(frame(spark, "vec_id long, embedding array<double>, label int", rows))
+    schema = "vec_id long, embedding array<double>, label int"
+    return with_clashing_columns(frame(spark, schema, rows))
 
 
 def _recall(found, products, k):
@@ -55,7 +56,8 @@ def test_few_candidates_are_all_returned_with_ties_to_the_smaller_id(spark):
 
 def test_copies_in_many_shards_and_blocks_give_the_smallest_ids(spark):
     rows = _embeddings(spark, [(n, [0.1, 0.7, 0.3]) for n in range(1500)])
-    found = nearest_neighbours(rows.where("vec_id IN (1, 700)"), rows, 2, shard_values=2000, block_values=3)
+    asking = rows.where("vec_id IN (1, 700)")
+    found = nearest_neighbours(asking, rows, k=2, shard_values=2000, block_values=3)
     assert_same_rows(found.drop("score"), [(1, 1, 0), (1, 2, 2), (700, 1, 0), (700, 2, 1)])
 
 
@@ -64,7 +66,8 @@ def test_stored_embeddings_find_their_neighbours(spark, large_sample_dir):
     vectors = np.array([row[1] for row in rows])
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
-    query_ids, ranks, found, scores = zip(*sorted(tuples(queries.nearest_neighbours(spark, large_sample_dir))))
+    results = sorted(tuples(queries.nearest_neighbours(spark, large_sample_dir)))
+    query_ids, ranks, found, scores = zip(*results)
     assert ranks == tuple(range(1, 21)) * len(vectors[::20])
     assert scores == pytest.approx(products[query_ids, found], abs=1e-12)
     assert _recall(np.reshape(found, (-1, 20)), products[::20], 20) >= 0.95

@@ -33,7 +33,8 @@ def _chances_plainly(history):
         state = (1 - update) * state + update * np.tanh(given[2] + reset * mixed[2])
     classes = np.exp(weights.classes @ state + weights.class_biases[:, 0])
     units = np.split(np.exp(weights.units @ state + weights.unit_biases[:, 0]), [1, 3])
-    return np.concatenate([share * own / own.sum() for share, own in zip(classes, units)]) / classes.sum()
+    shares = classes / classes.sum()
+    return np.concatenate([share * own / own.sum() for share, own in zip(shares, units)])
 
 
 def _tokens(text):
@@ -104,6 +105,7 @@ def test_a_model_without_training_documents_still_scores(spark):
 def test_the_model_beats_the_counts_on_held_out_documents(spark, sample_dir):
     scores = work_table(queries.language_model_scores(spark, sample_dir))
     assert_matches_sql(scores.drop("score"), statement("unigram_scores"), sample_dir)
-    tokens, base, score = np.array(tuples(scores.where("held_out"), "n_tokens", "base_score", "score")).T
+    held_out = tuples(scores.where("held_out"), "n_tokens", "base_score", "score")
+    tokens, base, score = np.transpose(held_out)
     assert (score - base).sum() / tokens.sum() > 0.15
     assert (score > base).mean() > 0.85

@@ -89,7 +89,7 @@ def test_a_corpus_is_packed_tightly_without_a_shuffle(spark, sample_dir, library
     pieces = sorted(records(packed), key=lambda piece: piece["start"])
     for piece in pieces:
         by_document[piece["doc_id"]].append(piece)
-    for doc_id, text in tuples(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text"):
+    for doc_id, text, *_ in tuples(queries.read_table(spark, sample_dir, "documents")):
         ids, start = np.array([*library_ids(text), 0], "<u4"), 0
         for piece in by_document[doc_id]:
             assert piece["start"] == start

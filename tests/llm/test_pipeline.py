@@ -19,7 +19,7 @@ def test_junk_copies_and_repeats_go_and_clean_documents_stay_whole(
     clean = {n: prose(100 + n, 40 + 30 * n) for n in range(30)}
     # Shouting stands in for junk.
     junk = {n: "!! ".join(prose(n).split()).upper() for n in range(30, 45)}
-    planted = {50: clean[3], 51: clean[4].replace(". ", ".\n", 1), 52: f"{prose(52, 300)}|{clean[1]}"}
+    planted = {50: clean[3], 51: clean[4].replace(". ", ".\n"), 52: f"{prose(52, 300)}|{clean[1]}"}
     labels = [(n, 1) for n in range(25)] + [(n, 0) for n in range(30, 40)]
     pieces = _run(spark, tmp_path, [*(clean | junk | planted).items(), *odd_rows()], labels)
 

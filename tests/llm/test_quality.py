@@ -39,9 +39,12 @@ def test_the_isotonic_fit_equals_the_max_min_formula():
     make = np.random.default_rng(1)
     counts = make.integers(1, 5, 30)
     sums = make.binomial(counts, np.linspace(0, 1, 30))
+
+    def mean(start, stop):
+        return sums[start:stop].sum() / counts[start:stop].sum()
+
     expected = [
-        max(min(sums[a:b].sum() / counts[a:b].sum() for b in range(n + 1, 31)) for a in range(n + 1))
-        for n in range(30)
+        max(min(mean(a, b) for b in range(n + 1, 31)) for a in range(n + 1)) for n in range(30)
     ]
     assert quality.isotonic_fit(sums, counts) == pytest.approx(expected)
 

@@ -74,12 +74,13 @@ def test_every_window_lies_in_one_excerpt_and_equal_ones_share_an_anchor(seed, m
         assert recurring or len(windows) == count
         assert all(anchor_of.setdefault(window, anchor) == anchor for window in windows)
         covered += range(start, start + count)
-    assert covered == [n for start, stop in zip(offsets, offsets[1:]) for n in range(start, stop - 9)]
+    assert covered == [n for a, b in zip(offsets, offsets[1:]) for n in range(a, b - 9)]
 
 
 def test_odd_rows_shared_passages_and_periodic_text(spark):
     exact, short = "".join(f"{n:03}," for n in range(25)), "".join(f"{n:02};" for n in range(33))
-    rows = [(n, f"{prose(10 + n)}<{n}>{part}{n}") for n, part in enumerate([exact, exact, short, short])]
+    passages = [exact, exact, short, short]
+    rows = [(n, f"{prose(10 + n)}<{n}{passage}{n}") for n, passage in enumerate(passages)]
     rows += [(5, "a" * 5000), (6, "abc " * 300), (7, exact[:50]), (8, exact[50:]), (-1, prose(3))]
     _assert_removes_plainly(documents(spark, rows + odd_rows()), 100)
 

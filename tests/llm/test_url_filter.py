@@ -42,7 +42,7 @@ def test_the_longest_rule_wins_and_odd_urls_have_none(spark):
 def test_only_links_to_other_hosts_are_edges(spark):
     html = """<A class=x HREF='//B.test'>b</A> <a href=http://c.test?x> <a href="/own">
         <img src="http://image.test/"> <a data-href="http://data.test/"> <a href="mailto:x">"""
-    rows = [(1, "http://a.test/", html + _linking("a.test", "b.test")), (2, None, html), (3, "x://y")]
+    rows = [(1, "http://a.test/", html + _linking("a.test", "b.test")), (2, None, html), (3,)]
     assert_same_rows(host_links(_pages(spark, rows)), [("a.test", "b.test"), ("a.test", "c.test")])
 
 
