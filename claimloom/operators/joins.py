@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.skew import HotKeys, find_hot_keys, fits_broadcast, is_small
@@ -17,8 +17,9 @@ from claimloom.sources.storage import materialize
 _SALT = "_salt"
 _MATCHED = "_matched"
 
-# The bitmap that sieves rows before a join has at most this many 64-bit words: 32 MB of bits.
-_SIEVE_WORDS = 2**22
+# The bitmap that sieves rows before a join has at most this many 64-bit words. Each is a row of a
+# broadcast table, which is thus no larger than any other that is broadcast.
+_SIEVE_WORDS = 2**20
 
 
 def null_safe_join(
@@ -30,18 +31,27 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _salts(spread: HotKeys, copied: HotKeys, number: str | None = None) -> Column:
-    """One salt for rows of a spread key, every salt for rows of a copied key, else 0.
+def _salted(
+    rows: DataFrame, spread: HotKeys, copied: HotKeys, number: str | None = None
+) -> DataFrame:
+    """Add one salt to rows of a spread key, every salt to rows of a copied key, and else 0.
 
-    The salt comes from the row's number or else its input partition. Unlike a hash of the row,
-    these separate identical rows, and unlike a random number they survive a task being run again.
+    The salt comes from the row's number, or else from its partition once the hot rows have been
+    dealt out evenly. Unlike a hash of the row, these separate identical rows, and unlike a random
+    number they survive a task being run again.
     """
-    source = F.col(number) if number else F.spark_partition_id()
-    own = source % spread.task_count() if spread else F.lit(0)
+    salted = rows.withColumn(_SALT, F.lit(0))
+    if spread and number:
+        salted = rows.withColumn(_SALT, F.col(number) % spread.task_count())
+    elif spread:
+        dealt = rows.where(spread.matches()).repartition(max(spread.tasks.values()))
+        hot = dealt.withColumn(_SALT, F.spark_partition_id() % spread.task_count())
+        salted = salted.where(~spread.matches()).union(hot)
     if not copied:
-        return own
+        return salted
     every = F.sequence(F.lit(0), copied.task_count() - 1)
-    return F.explode(F.when(copied.matches(), every).otherwise(F.array(own)))
+    salts = F.when(copied.matches(), every).otherwise(F.array(_SALT))
+    return salted.withColumn(_SALT, F.explode(salts))
 
 
 def salted_join(
@@ -71,8 +81,8 @@ def salted_join(
     if not hot_left and not hot_right:
         return join(left, right, [key], how)
 
-    left = left.withColumn(_SALT, _salts(spread=hot_left, copied=hot_right))
-    right = right.withColumn(_SALT, _salts(spread=hot_right, copied=hot_left, number=right_number))
+    left = _salted(left, spread=hot_left, copied=hot_right)
+    right = _salted(right, spread=hot_right, copied=hot_left, number=right_number)
     joined = join(left, right.withColumn(_MATCHED, F.lit(True)), [key, _SALT], how)
     if hot_right:
         # A copy of a left row may meet no right row under its salt, though others do.
@@ -84,7 +94,7 @@ def _sieved(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Drop most of the rows that match nothing, and no others, without shuffling any.
 
     Each of the table's keys sets one bit of a bitmap, which has a fixed greatest size and so can be
-    broadcast however many keys there are. Ten million keys let 4% of the other rows through.
+    broadcast however many keys there are. Ten million keys let 14% of the other rows through.
     """
     code = F.xxhash64(key)
     word, bit = F.pmod(F.shiftright(code, 6), _SIEVE_WORDS), F.pmod(code, 64).cast("int")

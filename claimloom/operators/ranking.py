@@ -31,11 +31,17 @@ def top_per_group(
     return leaders(leaders(rows, key, heat), key)
 
 
+def with_rank(groups: Groups, value: str, rank: str) -> Groups:
+    """Add ``rank``: 1 plus the number of a group's rows that come before all rows of this value.
+
+    The groups must be ordered by the value. Nulls tie with each other.
+    """
+    is_new_value = ~F.col(value).eqNullSafe(F.col("_previous")) | (F.col("_position") == 1)
+    numbered = groups.with_measures(_position=Position(), _previous=Previous(value))
+    return numbered.with_measures(**{rank: LastKnown(F.when(is_new_value, F.col("_position")))})
+
+
 def rank_descending(rows: DataFrame, value: str, rank: str) -> Groups:
     """All rows as one group, with ``rank``: 1 plus the number of rows with a greater value."""
-    is_new_value = ~F.col(value).eqNullSafe(F.col("_previous")) | (F.col("_position") == 1)
-    return (
-        Groups.of(rows.withColumn(_EVERYTHING, F.lit(0)), _EVERYTHING, [F.desc(value)])
-        .with_measures(_position=Position(), _previous=Previous(value))
-        .with_measures(**{rank: LastKnown(F.when(is_new_value, F.col("_position").cast("int")))})
-    )
+    everything = Groups.of(rows.withColumn(_EVERYTHING, F.lit(0)), _EVERYTHING, [F.desc(value)])
+    return with_rank(everything, value, rank)

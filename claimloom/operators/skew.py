@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.sources.storage import largest_source_bytes, materialize
+from claimloom.sources.storage import largest_source_bytes, largest_source_rows, materialize
 
 ROWS_PER_TASK_SETTING = "spark.claimloom.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
@@ -41,15 +41,21 @@ def bytes_per_task(spark: SparkSession) -> int:
     return rows_per_task(spark) * _STORED_BYTES_PER_ROW
 
 
-def is_small(rows: DataFrame, tasks: int = 1) -> bool:
-    """Whether each source of the rows is no more than so many tasks' worth. Runs no job."""
-    return largest_source_bytes(rows) <= tasks * bytes_per_task(rows.sparkSession)
+def is_small(rows: DataFrame) -> bool:
+    """Whether each source of the rows is no more than a task's worth. Runs no job.
+
+    Bytes alone would not tell, since millions of copies of a row compress to almost nothing.
+    """
+    spark = rows.sparkSession
+    has_few_bytes = largest_source_bytes(rows) <= bytes_per_task(spark)
+    return has_few_bytes and largest_source_rows(rows) <= rows_per_task(spark)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small enough, in bytes and in rows, to send to every executor."""
-    limit = _BROADCAST_TASKS * rows_per_task(table.sparkSession)
-    return is_small(table, _BROADCAST_TASKS) and table.count() <= limit
+    spark = table.sparkSession
+    has_few_bytes = largest_source_bytes(table) <= _BROADCAST_TASKS * bytes_per_task(spark)
+    return has_few_bytes and table.count() <= _BROADCAST_TASKS * rows_per_task(spark)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

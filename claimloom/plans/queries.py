@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.functions.columns import present
 from claimloom.functions.dates import REPORTING_DATE
+from claimloom.functions.statuses import is_completed
+from claimloom.operators.events import rank_events
 from claimloom.plans import facts, kpis, master, rollups, step_kpis
 from claimloom.plans.progress import claim_progress, reporting_master, weighted_master
 from claimloom.sources.tables import (
@@ -34,6 +37,13 @@ def fact_claim_payout(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fact_claim_payout(RAW_PAYOUTS.read(spark, data_dir))
 
 
+def rank_events_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment transactions with their rank in time and their claim's first and last payments."""
+    payouts = RAW_PAYOUTS.read(spark, data_dir).drop("received_at")
+    bounds = {"transaction": F.lit(True), "payout": is_completed()}
+    return rank_events(payouts, "claim_reference", "transaction_ts", "payment_status_rank", bounds)
+
+
 def agg_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workflow metrics per claim."""
     return rollups.agg_logs(RAW_LOG.read(spark, data_dir))

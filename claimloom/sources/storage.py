@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Rows of one key compress so well that a file's size says little about the work of reading it.
 _ROWS_PER_FILE = 1_000_000
+_MOST_FOOTERS = 64
 
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
@@ -50,9 +53,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is not yet taken."""
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
+    """Give a file or folder a name that is not yet taken."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(location, target):
         raise OSError(f"Could not rename {path} to {new_path}.")
 
 
@@ -68,6 +72,36 @@ def largest_source_bytes(rows: DataFrame) -> int:
     return max(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
 
 
+def largest_source_rows(rows: DataFrame) -> float:
+    """The row count of the largest Parquet table that the rows are computed from. Runs no job.
+
+    A table with too many files to look into counts as endless.
+    """
+    sources, most = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for source in map(sources.apply, range(sources.size())):
+        if source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet":
+            files, size = source.relation().inputFiles(), source.stats().sizeInBytes()
+            if len(files) > _MOST_FOOTERS:
+                return math.inf
+            most = max(most, sum(_stored_rows(rows.sparkSession, file, size) for file in files))
+    return most
+
+
+@lru_cache(maxsize=4096)
+def _stored_rows(spark: SparkSession, uri: str, table_bytes: int) -> int:
+    """The row count in a file's footer. The table's size tells a rewritten file from the old."""
+    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
+    location = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRecordCount()
+
+
+@lru_cache(maxsize=1)
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="claimloom-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -75,8 +109,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimloom-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def work_folder(spark: SparkSession) -> str:
@@ -106,9 +139,15 @@ def work_scope() -> Iterator[None]:
         yield
 
 
+def write_table(rows: DataFrame, path: str, *folder_columns: str) -> None:
+    """Write rows as a Parquet table in place of all its earlier content."""
+    options = {"maxRecordsPerFile": _ROWS_PER_FILE, "partitionOverwriteMode": "static"}
+    rows.write.options(**options).parquet(path, "overwrite", list(folder_columns) or None)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table in place of its earlier content, and return the table."""
-    rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
+    write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

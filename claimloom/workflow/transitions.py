@@ -92,7 +92,8 @@ def workflow_variants(log: DataFrame) -> DataFrame:
     )
     ranked = rank_descending(routes, "claims", "route_rank").with_totals(all_claims=F.sum("claims"))
     share = (F.col("claims") / F.col("all_claims")).alias("share")
-    return ranked.rows().select("route", "claims", share, "route_rank", "avg_steps", "avg_days")
+    rank = F.col("route_rank").cast("int")
+    return ranked.rows().select("route", "claims", share, rank, "avg_steps", "avg_days")
 
 
 def step_delay_outliers(claims: DataFrame, log: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.operators.as_of import as_of_join
+from claimloom.operators.groups import Groups
 from claimloom.operators.joins import keep_keys, lookup_join, salted_join, with_group_values
+from claimloom.operators.measures import Position
 from claimloom.operators.skew import ROWS_PER_TASK_SETTING, HotKeys
+from claimloom.sources.storage import largest_source_bytes
 from tests.support import assert_same_rows, frame, physical_plan, settings, values
 
 LEFT = [("hot", 0)] * 30 + [(None, n) for n in range(9)] + [("many", 1), ("one", 2), ("none", 3)]
@@ -56,12 +59,24 @@ def test_numbered_right_rows_are_spread_even_from_one_partition(cramped_spark):
     assert _most_rows_of_a_task(joined) <= 400
 
 
-def test_salting_spreads_identical_rows_over_tasks(cramped_spark):
-    left = cramped_spark.range(800, numPartitions=8).selectExpr("id * 0 AS key")
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_salting_spreads_identical_rows_over_tasks(cramped_spark, partitions):
+    left = cramped_spark.range(800, numPartitions=partitions).selectExpr("id * 0 AS key")
     right = cramped_spark.range(5).selectExpr("id AS key", "id AS b")
     assert _most_rows_of_a_task(salted_join(left, right, "key")) <= 400
 
 
+def test_copies_of_a_row_in_a_tiny_file_are_spread_in_a_window_and_in_a_join(spark, tmp_path):
+    spark.range(600_000, numPartitions=1).selectExpr("id * 0 AS key").write.parquet(f"{tmp_path}/t")
+    copies = spark.read.parquet(f"{tmp_path}/t")
+    assert largest_source_bytes(copies) < 20_000
+    numbered = Groups.of(copies, "key", ["key"]).with_measures(number=Position()).rows()
+    assert _most_rows_of_a_task(numbered) <= 300_000
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = salted_join(copies, spark.range(5).toDF("key"), "key")
+        assert _most_rows_of_a_task(joined) <= 300_000
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", JOIN_TYPES)
 def test_a_lookup_too_large_to_broadcast_is_still_exact(cramped_spark, how, null_safe):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from claimloom.catalog import library_queries
+from claimloom.operators.skew import ROWS_PER_TASK_SETTING
 from tests.support import physical_plan, settings
 
 
@@ -47,6 +48,23 @@ def test_each_table_is_scanned_once_and_shuffles_are_shared(plan_of, name, scans
     assert not [node for node in nodes if re.search("Python|Pandas|Cartesian|NestedLoop", node)]
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [
+        ("fact_claim_status", 4, 4),
+        ("int_claim_master", 7, 10),
+        ("kpi_step_timing", 6, 12),
+        ("kpi_friction_correlation", 5, 8),
+    ],
+)
+def test_the_plans_for_hot_keys_stay_lean(spark, plan_of, name, scans, shuffles):
+    with settings(spark, {ROWS_PER_TASK_SETTING: 500}):
+        nodes = _nodes(plan_of(name))
+    assert "Union" in nodes
+    assert nodes.count("Scan") <= scans and nodes.count("Exchange") <= shuffles
+    assert not [node for node in nodes if re.search("Python|Pandas|Cartesian|NestedLoop", node)]
+
+
 def test_step_reports_do_not_read_labels(plan_of):
     assert "currentstatuslabel" not in plan_of("kpi_step_timing")
     assert "currentstatuslabel" not in plan_of("kpi_bottleneck_analysis")
