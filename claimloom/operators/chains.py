@@ -7,20 +7,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import null_safe_join
+from claimloom.operators.joins import keep_keys, null_safe_join
 from claimloom.sources.storage import materialize
 
-# The largest chain that one task solves as a dense matrix, which then takes 32 MB.
-MAX_DENSE_STATES = 2_000
-_TOLERANCE = 1e-12
-_MAX_PASSES = 1_000
 
-
-def expected_totals(
-    links: DataFrame, chain: str, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+def expected_totals(links: DataFrame, chain: str, core_states: int = 2_000) -> DataFrame:
     """What a walk from each state collects, on average, until it ends.
 
+    This is Gaussian elimination, so it is exact at any size and however long walks last. Rarely
+    linked states are eliminated by joins until no chain has more than ``core_states`` left. Each
+    chain's core is then one task's dense matrix, of 32 MB by default.
+
     Args:
         links: Distinct rows of ``chain``, ``state``, ``target``, ``is_reward`` and ``weight``. A
             reward says that a visit to the state yields ``weight`` of the quantity ``target``.
@@ -30,15 +27,58 @@ def expected_totals(
     Returns:
         ``chain``, ``state``, ``quantity`` and ``total`` for each quantity that a state can reach.
     """
-    links = materialize(links)
+    links, eliminated = materialize(links), []
+    while not (rare := _rare_states(links, chain, core_states)).isEmpty():
+        keys = [chain, "state"]
+        exits = _without_waiting(null_safe_join(links, rare, keys, "left_semi"), chain)
+        links = _bypassed(null_safe_join(links, rare, keys, "left_anti"), exits, chain)
+        eliminated.append(exits)
+
+    totals = _solve_directly(links, chain)
+    for exits in reversed(eliminated):
+        known = materialize(totals)
+        totals = known.unionByName(_bypassed(exits, known, chain).where("is_reward"))
+    return totals.drop("is_reward").withColumnsRenamed({"target": "quantity", "weight": "total"})
+
+
+def _rare_states(links: DataFrame, chain: str, core_states: int) -> DataFrame:
+    """States of oversized chains with fewer links than any neighbour, so no two are adjacent."""
     sizes = links.groupBy(chain).agg(F.count_distinct("state").alias("states"))
-    if sizes.where(F.col("states") > max_dense_states).isEmpty():
-        return _solve_directly(links, chain)
-    return _solve_by_passes(_without_waiting(links, chain), chain)
+    oversized = sizes.where(F.col("states") > core_states)
+    if oversized.isEmpty():
+        return links.limit(0)
+    links, keys = keep_keys(links, oversized, chain, null_safe=True), [chain, "state"]
+    moves = links.where(~F.col("is_reward") & (F.col("state") != F.col("target")))
+    adjacent = moves.select(*keys, "target").union(moves.select(chain, "target", "state"))
+    counted = adjacent.groupBy(keys).count()
+    degrees = null_safe_join(links.select(keys).distinct(), counted, keys, "left")
+    order = F.struct("count", F.xxhash64("state"), "state").alias("order")
+    states = materialize(degrees.select(*keys, order))
+    rivals = null_safe_join(adjacent, states.toDF(chain, "target", "rival"), [chain, "target"])
+    least = rivals.groupBy(keys).agg(F.min("rival").alias("rival"))
+    is_least = F.isnull("rival") | (F.col("order") < F.col("rival"))
+    return materialize(null_safe_join(states, least, keys, "left").where(is_least).select(keys))
+
+
+def _bypassed(links: DataFrame, onward: DataFrame, chain: str) -> DataFrame:
+    """Replace each move into a state of ``onward`` by the links that lead on from there."""
+    onward = onward.select(
+        chain,
+        F.col("state").alias("target"),
+        F.lit(False).alias("is_reward"),
+        F.struct("target", "is_reward", "weight").alias("next"),
+    )
+    ends = (F.coalesce(f"next.{name}", name).alias(name) for name in ("target", "is_reward"))
+    return materialize(
+        null_safe_join(links, onward, [chain, "target", "is_reward"], "left")
+        .groupBy(chain, "state", *ends)
+        .agg(F.sum(F.col("weight") * F.coalesce("next.weight", F.lit(1.0))).alias("weight"))
+    )
 
 
 def _solve_directly(links: DataFrame, chain: str) -> DataFrame:
-    # A nested function travels with the job, so executors need not have this package installed.
+    """Each state's totals, in the form of its reward links."""
+
     def solve(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         states = pd.Index(rows["state"].unique())
         quantities = pd.Index(rows.loc[rows["is_reward"], "target"].unique())
@@ -57,11 +97,11 @@ def _solve_directly(links: DataFrame, chain: str) -> DataFrame:
         chances[~reachable.any(axis=1)] = 0.0
         totals = np.linalg.solve(np.eye(len(states)) - chances, rewards)
         row, column = np.nonzero(reachable)
-        found_totals = {"state": states[row], "quantity": quantities[column]}
-        return pd.DataFrame({chain: key[0], **found_totals, "total": totals[row, column]})
+        ends = {"state": states[row], "target": quantities[column], "is_reward": True}
+        return pd.DataFrame({chain: key[0], **ends, "weight": totals[row, column]})
 
     chain_type = links.schema[chain].dataType.simpleString()
-    schema = f"{chain} {chain_type}, state string, quantity string, total double"
+    schema = f"{chain} {chain_type}, state string, target string, is_reward boolean, weight double"
     return links.groupBy(chain).applyInPandas(solve, schema)
 
 
@@ -72,26 +112,3 @@ def _without_waiting(links: DataFrame, chain: str) -> DataFrame:
     scaled = F.try_divide("weight", F.coalesce("leaving", F.lit(1.0)))
     others = null_safe_join(links.where(~waits), leaving, [chain, "state"], "left")
     return materialize(others.withColumn("weight", scaled).drop("leaving"))
-
-
-def _solve_by_passes(links: DataFrame, chain: str) -> DataFrame:
-    """Add what walks of one more move collect, with joins, until that is next to nothing."""
-    moves = links.where(~F.col("is_reward")).select(
-        chain, F.col("state").alias("source"), F.col("target").alias("state"), "weight"
-    )
-    totals = links.where("is_reward").selectExpr(
-        chain, "state", "target AS quantity", "weight AS total", "weight AS gain"
-    )
-    for _ in range(_MAX_PASSES):
-        gains = null_safe_join(moves, totals, [chain, "state"]).selectExpr(
-            chain, "source AS state", "quantity", "weight * gain AS total", "weight * gain AS gain"
-        )
-        totals = materialize(
-            totals.withColumn("gain", F.lit(0.0))
-            .unionByName(gains)
-            .groupBy(chain, "state", "quantity")
-            .agg(F.sum("total").alias("total"), F.sum("gain").alias("gain"))
-        )
-        if totals.where(F.abs("gain") > _TOLERANCE * F.abs("total")).isEmpty():
-            return totals.drop("gain")
-    raise RuntimeError(f"The chains' totals were still growing after {_MAX_PASSES} passes.")

@@ -82,8 +82,8 @@ def test_a_loop_without_an_exit_leads_to_no_outcome(make_feeds):
     assert_same_rows(found, [(None, "submitted", "closed", 0.5)])
 
 
-@pytest.mark.parametrize("max_dense_states", [10, 1])
-def test_chains_too_large_for_one_task_give_the_same_totals(spark, max_dense_states):
+@pytest.mark.parametrize("core_states", [10, 1])
+def test_chains_too_large_for_one_task_give_the_same_totals(spark, core_states):
     links = [
         (None, "a", "b", False, 0.5),
         (None, "a", "won", True, 0.25),
@@ -92,11 +92,23 @@ def test_chains_too_large_for_one_task_give_the_same_totals(spark, max_dense_sta
         (None, "trap", "trap", False, 1.0),
         ("other", "a", "lost", True, 1.0),
     ]
-    totals = expected_totals(frame(spark, LINKS, links), "chain", max_dense_states)
+    totals = expected_totals(frame(spark, LINKS, links), "chain", core_states)
     expected = [(None, "a", "won", 0.75), (None, "b", "won", 1.0), ("other", "a", "lost", 1.0)]
     assert_same_rows(totals, expected)
 
 
+def test_thousands_of_states_and_a_loop_that_is_hardly_ever_left_are_solved_exactly(spark):
+    links = [("big", "a", "b", False, 1.0), ("big", "b", "a", False, 0.999)]
+    for n in range(2500):
+        links.append(("big", "b", f"rare {n}", False, 0.001 / 2500))
+        links.append(("big", f"rare {n}", "won", True, 0.25))
+        links.append(("big", f"rare {n}", "a", False, 0.5))
+    small = ("small", "a", "won", True, 1.0)
+    totals = expected_totals(frame(spark, LINKS, [*links, small]), "chain")
+    expected = [("big", state, "won", 0.5) for state in {link[1] for link in links}]
+    assert_same_rows(totals, [*expected, ("small", "a", "won", 1.0)])
+
+
 @pytest.fixture(scope="module")
 def planted_moves(make_feeds):
     """Claim 0 skips the assessment, and claim 1 repeats a move of its own a hundred times."""
