@@ -73,14 +73,20 @@ class ClaimsTable:
 
     def amend(self, load: int, amendments: DataFrame) -> None:
         """Merge amendments. Repeating them, under this load number or another, changes nothing."""
+        if not self._versions.is_due(load) and self.quarantine.has(load):
+            return
         rows = amendments.select("claim_id", *_VERSION)
         merge = partial(self._versions.merge, load, rows.where(present("claim_id")), _latest)
         self._with_quarantine(load, rows, merge)
 
-    def read(self) -> DataFrame:
-        """The claims that are not deleted, with ``last_amendment_id``, null if never amended."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The claims that are not deleted, with ``last_amendment_id``, null if never amended.
+
+        Args:
+            only: Rows whose ``claim_id`` is wanted; all claims by default.
+        """
         last_amendment = F.col("amendment_id").alias("last_amendment_id")
-        alive = self._versions.read().where(~_is_deleted())
+        alive = self._versions.read(only).where(~_is_deleted())
         return alive.select("claim_id", *ATTRIBUTES, last_amendment)
 
     def _with_quarantine(self, load: int, rows: DataFrame, write: Callable[[], None]) -> None:

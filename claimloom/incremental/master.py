@@ -11,8 +11,14 @@ from claimloom.incremental.claims import ClaimsTable
 from claimloom.operators.joins import keep_keys
 from claimloom.plans.master import claim_master, claim_master_for
 from claimloom.sources.feeds import LOG, PAYOUTS, Feeds
-from claimloom.sources.loads import KeyedTable, LoadLog
-from claimloom.sources.storage import run_together, work_scope
+from claimloom.sources.loads import KeyedTable, KeySlots, LoadLog
+from claimloom.sources.storage import (
+    create_marker,
+    list_names,
+    materialize,
+    run_together,
+    work_scope,
+)
 
 FIRST_LOAD = 1
 
@@ -20,60 +26,84 @@ FIRST_LOAD = 1
 class MasterTable:
     """A stored claim master that equals a full rebuild after every load.
 
-    It keeps the claims, log rows and payouts seen so far, and a load recomputes only the claims
-    that it touches. Loads take rising numbers. The master is written last, so a load that was
-    interrupted can simply be applied again, and applying a finished one does nothing.
+    It keeps the claims, log rows and payouts seen so far, divided by key, so a load reads and
+    recomputes little more than the claims that it touches. Loads take rising numbers, and one that
+    is refused writes nothing. A load that was interrupted must be applied again before any other,
+    and applying a finished one does nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self._spark, self._begun = spark, f"{path}/_begun"
         self._claims = ClaimsTable(spark, f"{path}/claims")
-        self._log = LoadLog(spark, f"{path}/log")
-        self._payouts = LoadLog(spark, f"{path}/payouts")
+        # Every claim that has ever had a reference, to find the claims that a payout belongs to.
+        self._holders = LoadLog(spark, f"{path}/holders", "claim_reference")
+        self._log = LoadLog(spark, f"{path}/log", "claim_id")
+        self._payouts = LoadLog(spark, f"{path}/payouts", "claim_reference")
         self._master = KeyedTable(spark, f"{path}/master", "claim_id")
 
     @work_scope()
     def start(self, feeds: Feeds) -> None:
         """Apply load 1: all claim records, and the log rows and payouts that have arrived."""
-        if self._master.has(FIRST_LOAD):
+        if not self._begin(FIRST_LOAD, "start"):
             return
         writes = self._history_writes(FIRST_LOAD, feeds.log, feeds.payouts)
         writes["claims"] = partial(self._claims.start_unchanged, feeds.claims)
+        writes["holders"] = partial(self._note_holders, FIRST_LOAD, feeds.claims)
         run_together(self._spark, writes)
         self._master.replace(FIRST_LOAD, claim_master(feeds))
 
     @work_scope()
     def add_activity(self, load: int, log: DataFrame, payouts: DataFrame) -> None:
         """Add log rows and payouts. A payout updates every claim that shares its reference."""
-        if self._master.has(load):
+        if not self._begin(load, "activity"):
             return
         run_together(self._spark, self._history_writes(load, log, payouts))
-        claims = self._claims.read()
-        paid = keep_keys(claims, self._payouts.read([load]), "claim_reference")
+        payouts = self._payouts.read([load])
+        holders = self._holders.read(near=KeySlots(payouts, "claim_reference"))
+        paid = keep_keys(holders, payouts, "claim_reference")
         logged = self._log.read([load]).where(present("claim_id"))
         touched = logged.select("claim_id").union(paid.select("claim_id"))
-        self._master.replace(load, self._rebuilt(claims, touched))
+        self._master.replace(load, self._rebuilt(touched))
 
     @work_scope()
     def amend(self, load: int, amendments: DataFrame) -> None:
         """Add, change and delete claims."""
-        if self._master.has(load):
+        if not self._begin(load, "amendments"):
             return
         self._claims.amend(load, amendments)
+        self._note_holders(load, amendments.where(present("claim_id")))
         touched = amendments.where(present("claim_id")).select("claim_id").distinct()
-        self._master.replace(load, self._rebuilt(self._claims.read(), touched), cleared=touched)
+        self._master.replace(load, self._rebuilt(touched), cleared=touched)
 
     def read(self) -> DataFrame:
         """The current master."""
         return self._master.read()
 
+    def _begin(self, load: int, kind: str) -> bool:
+        """Note that a load has begun, unless it is finished. Raises ValueError if it must wait."""
+        if not self._master.is_due(load):
+            return False
+        marker = f"{load:08d}-{kind}"
+        last = max(list_names(self._spark, self._begun), default=f"{FIRST_LOAD:08d}-start")
+        number, last_kind = last.split("-")
+        if marker != last and not self._master.has(int(number)):
+            raise ValueError(f"Load {int(number)} ({last_kind}) must be finished first.")
+        create_marker(self._spark, f"{self._begun}/{marker}")
+        return True
+
     def _history_writes(self, load: int, log: DataFrame, payouts: DataFrame) -> dict[str, partial]:
         return {
             "log": partial(self._log.append, load, log.select(LOG.columns)),
             "payouts": partial(self._payouts.append, load, payouts.select(PAYOUTS.columns)),
         }
 
-    def _rebuilt(self, claims: DataFrame, touched: DataFrame) -> DataFrame:
+    def _note_holders(self, load: int, records: DataFrame) -> None:
+        holders = records.where(present("claim_reference")).select("claim_reference", "claim_id")
+        self._holders.append(load, holders)
+
+    def _rebuilt(self, touched: DataFrame) -> DataFrame:
         """Records without a claim id are stored under one key and are rebuilt together."""
-        records = keep_keys(claims, touched, "claim_id", null_safe=True)
-        return claim_master_for(records, self._log.read(), self._payouts.read())
+        records = materialize(self._claims.read(only=touched))
+        log = self._log.read(near=KeySlots(records, "claim_id"))
+        payouts = self._payouts.read(near=KeySlots(records, "claim_reference"))
+        return claim_master_for(records, log, payouts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from claimloom.plans.master import claim_master, claim_master_for
 from claimloom.sources.feeds import Feeds
-from claimloom.sources.storage import exists, list_names, materialize, work_scope
+from claimloom.sources.storage import exists, list_names, materialize, rename, store, work_scope
 
 UNKNOWN_MONTH = "unknown"
 _MONTH = "report_month"
 _TABLE = "claim_master_by_month"
+_SWAPS = f"_{_TABLE}_swaps"
 
 
 def _reported_in(month: str) -> Column:
@@ -30,6 +32,7 @@ def publish_master(feeds: Feeds, output_dir: str) -> None:
     path = f"{output_dir}/{_TABLE}"
     month = F.coalesce(F.date_format("reported_date", "yyyy-MM"), F.lit(UNKNOWN_MONTH))
     master = claim_master(feeds)
+    _finish_swaps(master.sparkSession, output_dir)
     # Rebalancing gives a quiet month one file and splits a heavy one between tasks.
     divided = master.withColumn(_MONTH, month).hint("rebalance", _MONTH)
     writer = divided.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -43,18 +46,32 @@ def publish_master(feeds: Feeds, output_dir: str) -> None:
 def republish_month(feeds: Feeds, output_dir: str, month: str) -> None:
     """Rebuild one month, "YYYY-MM" or "unknown", and leave all other months' files untouched.
 
-    The month's claims are rebuilt from their whole log and payouts, whatever their dates.
+    The month's claims are rebuilt from their whole log and payouts, whatever their dates. The new
+    files are written beside the table and then swapped in by renaming, so a crash leaves either the
+    old month or a swap that the next use of the table finishes. The old files stay beside the table
+    for the storage's retention rules.
     """
-    claims = feeds.claims.where(_reported_in(month))
-    folder = f"{output_dir}/{_TABLE}/{_MONTH}={month}"
-    if exists(claims.sparkSession, folder) or not claims.isEmpty():
-        rebuilt = claim_master_for(claims, feeds.log, feeds.payouts)
-        # Computing the month first keeps the old files readable for as long as possible.
-        materialize(rebuilt).write.mode("overwrite").parquet(folder)
+    claims = materialize(feeds.claims.where(_reported_in(month)))
+    spark, swaps, folder = claims.sparkSession, f"{output_dir}/{_SWAPS}", f"{_MONTH}={month}"
+    _finish_swaps(spark, output_dir)
+    if exists(spark, f"{output_dir}/{_TABLE}/{folder}") or not claims.isEmpty():
+        store(claim_master_for(claims, feeds.log, feeds.payouts), f"{swaps}/writing")
+        rename(spark, f"{swaps}/writing", f"{swaps}/ready/{folder}")
+        _finish_swaps(spark, output_dir)
+
+
+def _finish_swaps(spark: SparkSession, output_dir: str) -> None:
+    swaps = f"{output_dir}/{_SWAPS}"
+    for folder in list_names(spark, f"{swaps}/ready"):
+        live = f"{output_dir}/{_TABLE}/{folder}"
+        if exists(spark, live):
+            rename(spark, live, f"{swaps}/replaced/{folder}/{uuid.uuid4().hex}")
+        rename(spark, f"{swaps}/ready/{folder}", live)
 
 
 def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
     """The published master, with ``report_month`` as its last column."""
+    _finish_swaps(spark, output_dir)
     return spark.read.parquet(f"{output_dir}/{_TABLE}")
 
 

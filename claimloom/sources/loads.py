@@ -7,25 +7,63 @@ rows. Each table takes one writer at a time.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.operators.joins import lookup_join, null_safe_join
-from claimloom.operators.skew import reusable
-from claimloom.sources.storage import create_marker, exists, list_names, store, work_scope
+from claimloom.operators.skew import bytes_per_task, reusable
+from claimloom.sources.storage import (
+    create_marker,
+    exists,
+    largest_source_bytes,
+    list_names,
+    work_scope,
+    write_table,
+)
 
 LAST_LOAD = "last_load"
 _CLEARS_KEY = "_clears_key"
+# Keys are hashed to this many slots. A load has a folder for each range of slots.
+_SLOTS = 2**16
+_SLOT_RANGE = "slots"
+
+
+def _slot(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), _SLOTS)
+
+
+class KeySlots:
+    """The slots that some keys fall into, looked up when a folder first depends on them."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._rows, self._key = rows, key
+
+    def may_lie_in(self, folder: str) -> bool:
+        """Whether any of the keys belongs in a folder of a load."""
+        first, stop = map(int, folder.rpartition("=")[2].split("-"))
+        if stop - first == _SLOTS:
+            return True
+        return bisect_left(self._slots, first) < bisect_left(self._slots, stop)
+
+    @cached_property
+    def _slots(self) -> list[int]:
+        return sorted(slot for (slot,) in self._rows.select(_slot(self._key)).distinct().collect())
 
 
 class LoadLog:
-    """A table that only grows: the rows of all its loads."""
+    """A table that only grows: the rows of all its loads.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._path = spark, path
+    With a ``key``, each load is divided into folders by the key's hash, as many as its size calls
+    for and the session has shuffle partitions. Reading a few keys then opens only their folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None) -> None:
+        self._spark, self._path, self._key = spark, path, key
         self._schema: StructType | None = None
 
     def loads(self) -> list[int]:
@@ -39,16 +77,24 @@ class LoadLog:
     def append(self, load: int, rows: DataFrame) -> None:
         """Store a load, unless it is complete already."""
         if not self.has(load):
-            self._schema = store(rows, self._folder(load)).schema
+            (self._write_divided if self._key else write_table)(rows, self._folder(load))
+            self._schema = rows.schema
             create_marker(self._spark, f"{self._path}/_complete/{load}")
 
-    def read(self, loads: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some loads, by default of all complete ones."""
+    def read(self, loads: Sequence[int] | None = None, near: KeySlots | None = None) -> DataFrame:
+        """The rows of some loads, by default of all complete ones.
+
+        Args:
+            near: Leave out the folders that hold none of these keys.
+        """
         folders = [self._folder(load) for load in (self.loads() if loads is None else loads)]
         if not folders:
             raise FileNotFoundError(f"No load of {self._path} is complete yet.")
+        if self._key:
+            folders = [part for folder in folders for part in self._parts(folder)]
         self._schema = self._schema or self._spark.read.parquet(folders[-1]).schema
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        wanted = [folder for folder in folders if near is None or near.may_lie_in(folder)]
+        return self._spark.read.schema(self._schema).parquet(*wanted)
 
     def read_latest(self) -> DataFrame:
         """The rows of the last complete load, for tables whose loads each hold everything."""
@@ -57,41 +103,66 @@ class LoadLog:
     def _folder(self, load: int) -> str:
         return f"{self._path}/load-{load:08d}"
 
+    def _parts(self, folder: str) -> list[str]:
+        names = list_names(self._spark, folder)
+        return [f"{folder}/{name}" for name in names if name.startswith(_SLOT_RANGE)]
+
+    def _write_divided(self, rows: DataFrame, folder: str) -> None:
+        most = min(int(self._spark.conf.get("spark.sql.shuffle.partitions")), _SLOTS)
+        parts = min(largest_source_bytes(rows) // bytes_per_task(self._spark) + 1, most)
+        width = -(-_SLOTS // parts)
+        first = _slot(self._key) - _slot(self._key) % width
+        divided = rows.withColumn(_SLOT_RANGE, F.concat_ws("-", first, first + width))
+        if parts > 1:
+            # Rebalancing gives a small folder one file and splits that of a hot key between tasks.
+            divided = divided.hint("rebalance", _SLOT_RANGE)
+        write_table(divided, folder, _SLOT_RANGE)
+        if not self._parts(folder):
+            # A load without rows still needs one file, to carry its columns.
+            write_table(rows.limit(0), f"{folder}/{_SLOT_RANGE}=0-{_SLOTS}")
+
 
 class KeyedTable:
     """A table in which a load replaces all rows of the keys that it touches. Null is a key too.
 
-    A load writes only those rows. Readers lay the changes over the last snapshot, and a new
-    snapshot is taken every ``snapshot_every`` loads. Folders before it are no longer read, and
-    removing them is left to the storage's retention rules.
+    A load writes only those rows, and reads only the folders that hold their keys. Readers lay the
+    changes over the last snapshot. Every ``compact_every`` loads the changes are merged into one
+    set, or into a new snapshot once they have grown to half of its size. Folders before that are no
+    longer read, and removing them is left to the storage's retention rules.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, snapshot_every: int = 48) -> None:
-        self._key, self._snapshot_every = key, snapshot_every
-        self._snapshots = LoadLog(spark, f"{path}/snapshots")
-        self._changes = LoadLog(spark, f"{path}/changes")
+    def __init__(self, spark: SparkSession, path: str, key: str, compact_every: int = 48) -> None:
+        self._key, self._compact_every = key, compact_every
+        self._snapshots = LoadLog(spark, f"{path}/snapshots", key)
+        self._merged = LoadLog(spark, f"{path}/merged", key)
+        self._changes = LoadLog(spark, f"{path}/changes", key)
 
     def has(self, load: int) -> bool:
         """Whether a load has been applied."""
         return self._changes.has(load) or self._snapshots.has(load)
 
+    def is_due(self, load: int) -> bool:
+        """Whether a load is still to be applied. Raises ValueError if a later one already is."""
+        if self.has(load):
+            return False
+        latest = max([*self._snapshots.loads(), *self._changes.loads()], default=load)
+        if load < latest:
+            raise ValueError(f"Load {load} cannot be applied after load {latest}.")
+        return True
+
     @work_scope()
     def replace(self, load: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Keys in ``cleared`` lose their rows too."""
-        if self.has(load):
+        if not self.is_due(load):
             return
-        applied = self._current_loads()
-        if applied and load < applied[-1]:
-            raise ValueError(f"Load {load} cannot be applied after load {applied[-1]}.")
         rows = rows.withColumn(_CLEARS_KEY, F.lit(False))
         if cleared is not None:
             notices = cleared.select(self._key, F.lit(True).alias(_CLEARS_KEY))
             rows = rows.unionByName(notices, allowMissingColumns=True)
-        target = self._changes if applied else self._snapshots
+        target = self._changes if self._snapshots.loads() else self._snapshots
         target.append(load, rows.withColumn(LAST_LOAD, F.lit(load)))
-        if len(applied) >= self._snapshot_every:
-            whole = self.read(with_load=True).withColumn(_CLEARS_KEY, F.lit(False))
-            self._snapshots.append(load, whole)
+        if len(self._current_loads()[-1]) >= self._compact_every:
+            self._compact(load)
 
     @work_scope()
     def merge(
@@ -103,42 +174,66 @@ class KeyedTable:
             combine: Makes the keys' new rows from their stored and their arriving rows together,
                 which it is given with the columns of ``arrivals``.
         """
-        if self.has(load):
+        if not self.is_due(load):
             return
         rows = arrivals
-        if self._current_loads():
+        if self._snapshots.loads():
             arrivals = reusable(arrivals)
             rows = reusable(arrivals.union(self.read(only=arrivals).select(arrivals.columns)))
         self.replace(load, combine(rows))
 
-    def read(self, only: DataFrame | None = None, with_load: bool = False) -> DataFrame:
+    def read(
+        self, only: DataFrame | None = None, with_load: bool = False, after: int | None = None
+    ) -> DataFrame:
         """The current rows.
 
         Args:
             only: Rows whose keys are wanted; all keys by default.
             with_load: Add ``last_load``, the load that last wrote the row's key.
+            after: Show the table as this load left it.
         """
-        applied = self._current_loads()
-        rows = self._snapshots.read(applied[:1])
         wanted = None if only is None else only.select(self._key).distinct()
-        if applied[1:]:
-            rows = self._overlay(rows, self._changes.read(applied[1:]), wanted)
+        rows, *changes = self._layers(None if only is None else KeySlots(only, self._key), after)
+        if changes:
+            changed = reduce(DataFrame.unionByName, changes)
+            rows = self._newest(rows.unionByName(changed), changed, wanted)
         elif wanted is not None:
             rows = lookup_join(rows, wanted, self._key, "left_semi", null_safe=True)
         rows = rows.where(~F.col(_CLEARS_KEY)).drop(_CLEARS_KEY)
         return rows if with_load else rows.drop(LAST_LOAD)
 
-    def _overlay(
-        self, snapshot: DataFrame, changes: DataFrame, wanted: DataFrame | None
+    def _compact(self, load: int) -> None:
+        snapshot, *changes = self._layers()
+        if 2 * sum(map(largest_source_bytes, changes)) < largest_source_bytes(snapshot):
+            changed = reduce(DataFrame.unionByName, changes)
+            self._merged.append(load, self._newest(changed, changed))
+        else:
+            whole = self.read(with_load=True).withColumn(_CLEARS_KEY, F.lit(False))
+            self._snapshots.append(load, whole)
+
+    def _newest(
+        self, rows: DataFrame, changes: DataFrame, wanted: DataFrame | None = None
     ) -> DataFrame:
         """Each key's rows from the last load that wrote it. One join also picks the wanted keys."""
         newest, how = changes.groupBy(self._key).agg(F.max(LAST_LOAD).alias("_newest")), "left"
         if wanted is not None:
             newest, how = null_safe_join(wanted, newest, [self._key], "left"), "inner"
-        rows = lookup_join(snapshot.unionByName(changes), newest, self._key, how, null_safe=True)
+        rows = lookup_join(rows, newest, self._key, how, null_safe=True)
         return rows.where(F.coalesce("_newest", LAST_LOAD) == F.col(LAST_LOAD)).drop("_newest")
 
-    def _current_loads(self) -> list[int]:
-        """The load of the last snapshot, followed by those of the changes since."""
-        snapshot = self._snapshots.loads()[-1:]
-        return snapshot and snapshot + [n for n in self._changes.loads() if n > snapshot[0]]
+    def _layers(self, near: KeySlots | None = None, after: int | None = None) -> list[DataFrame]:
+        """The snapshot, followed by whatever changes lie over it."""
+        logs = self._snapshots, self._merged, self._changes
+        current = zip(logs, self._current_loads(after))
+        return [log.read(loads, near) for log, loads in current if loads or log is self._snapshots]
+
+    def _current_loads(self, after: int | None = None) -> tuple[list[int], list[int], list[int]]:
+        """The last snapshot, the last merged changes since, and the single changes since both."""
+
+        def since(log: LoadLog, earlier: list[int]) -> list[int]:
+            loads = (load for load in log.loads() if after is None or load <= after)
+            return [load for load in loads if not earlier or load > earlier[-1]]
+
+        snapshot = since(self._snapshots, [])[-1:]
+        merged = since(self._merged, snapshot)[-1:]
+        return snapshot, merged, since(self._changes, snapshot + merged)

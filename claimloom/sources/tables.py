@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.sources.feeds import CLAIMS, LOG, PAYOUTS, Feeds, Field
+from claimloom.sources.storage import write_table
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,11 @@ class Table:
 
     def append(self, rows: DataFrame, data_dir: str) -> None:
         """Add rows, given under the library's column names, to the table as new files."""
-        stored = [rows[field.name].alias(field.header.lower()) for field in self.fields]
-        rows.select(stored).write.mode("append").parquet(self.path(data_dir))
+        self._as_stored(rows).write.mode("append").parquet(self.path(data_dir))
+
+    def replace(self, rows: DataFrame, data_dir: str) -> None:
+        """Make rows, given under the library's column names, the table's whole content."""
+        write_table(self._as_stored(rows), self.path(data_dir))
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
@@ -45,6 +49,9 @@ class Table:
     def _schema(self) -> str:
         return ", ".join(f"{field.header.lower()} {field.sql_type}" for field in self.fields)
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select([rows[field.name].alias(field.header.lower()) for field in self.fields])
+
     def _renamed(self, rows: DataFrame) -> DataFrame:
         return rows.toDF(*(field.name for field in self.fields))
 
@@ -71,6 +78,20 @@ EXTRACT_LINES = Table(
 )
 # Claims that someone asked to see, by claim id and claim reference.
 SPOTCHECK_REQUESTS = Table("spotcheck_requests", _columns(request_id="bigint") + CLAIMS.fields[:2])
+# How each claim came in and who was given it. A claim may be entered again under a later number.
+ROUTING = Table(
+    "claim_routing",
+    _columns(routing_id="bigint")
+    + CLAIMS.fields[:1]
+    + _columns(channel="string", team="string", assessor="string"),
+)
+# Finished fraud reviews. A claim may have several, which may disagree.
+FRAUD_REVIEWS = Table(
+    "fraud_reviews",
+    _columns(review_id="bigint")
+    + CLAIMS.fields[:1]
+    + _columns(reviewed_at="timestamp", outcome="string"),
+)
 # A log of user activity that has nothing to do with claims. Its times are taken as UTC.
 EVENTS = Table("events", _columns(user_id="bigint", ts="timestamp", event_type="string"))
 

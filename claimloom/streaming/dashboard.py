@@ -10,14 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.functions.columns import present
 from claimloom.functions.statuses import is_completed
-from claimloom.plans.kpis import kpi_summary_dashboard
+from claimloom.operators.joins import keep_keys, lookup_join
+from claimloom.operators.weighted import WEIGHT
+from claimloom.plans.kpis import summary_of, summary_sums
 from claimloom.plans.progress import combine_progress, progress_of_rows, weighted_master
-from claimloom.sources.loads import KeyedTable, LoadLog
-from claimloom.sources.storage import run_together, work_scope
+from claimloom.sources.loads import KeyedTable, KeySlots, LoadLog
+from claimloom.sources.storage import materialize, run_together, work_scope
 from claimloom.sources.tables import RAW_LOG, RAW_PAYOUTS
 from claimloom.streaming.job import StreamJob
 
 _PAID = "total_payout_amount_usd"
+_KEYS = ("claim_id", "claim_reference")
 
 
 def _combine_paid(parts: DataFrame) -> DataFrame:
@@ -29,7 +32,8 @@ class SummaryDashboard(StreamJob):
     """``kpi_summary_dashboard`` over a fixed table of claims and all rows streamed so far.
 
     The job keeps one small row per claim and one per paid reference, into which new rows can be
-    folded in any order. No batch reads earlier log rows or payouts again.
+    folded in any order. It also keeps the summary's sums per vertical. A batch takes the
+    claims that it touches out of those sums as they were, and puts them back as they are now.
     """
 
     inputs = (RAW_LOG, RAW_PAYOUTS)
@@ -39,7 +43,8 @@ class SummaryDashboard(StreamJob):
         self._claims = claims.select("claim_id", "claim_reference", "insurance_vertical")
         self._progress = KeyedTable(spark, f"{folder}/progress", "claim_id")
         self._paid = KeyedTable(spark, f"{folder}/paid", "claim_reference")
-        self._summaries = LoadLog(spark, f"{folder}/summaries")
+        self._sums = LoadLog(spark, f"{folder}/sums")
+        self._claims_by = {key: LoadLog(spark, f"{folder}/by_{key}", key) for key in _KEYS}
 
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """One query reads both streams, so a summary never mixes two points in time."""
@@ -48,7 +53,7 @@ class SummaryDashboard(StreamJob):
         return {"summary": both.writeStream.foreachBatch(self._publish)}
 
     def read(self) -> DataFrame:
-        return self._summaries.read_latest()
+        return summary_of(self._sums.read_latest())
 
     @work_scope()
     def _publish(self, rows: DataFrame, batch: int) -> None:
@@ -60,6 +65,30 @@ class SummaryDashboard(StreamJob):
             "progress": partial(self._progress.merge, batch, progress, combine_progress),
             "paid": partial(self._paid.merge, batch, paid, _combine_paid),
         }
+        updates |= {key: partial(self._claims_by[key].append, 0, self._claims) for key in _KEYS}
         run_together(self.spark, updates)
-        master = weighted_master(self._claims, self._progress.read(), self._paid.read())
-        self._summaries.append(batch, kpi_summary_dashboard(master))
+        if self._sums.has(batch):
+            return
+        if earlier := self._sums.loads():
+            touched = self._touched(progress, paid)
+            old = self._master(touched, earlier[-1]).withColumn(WEIGHT, -F.col(WEIGHT))
+            changes = summary_sums(old.union(self._master(touched, batch)))
+            added = self._sums.read_latest().union(changes).groupBy("insurance_vertical").sum()
+            self._sums.append(batch, added.toDF(*changes.columns))
+        else:
+            master = weighted_master(self._claims, self._progress.read(), self._paid.read())
+            self._sums.append(batch, summary_sums(master))
+
+    def _touched(self, progress: DataFrame, paid: DataFrame) -> DataFrame:
+        """The claim records that have new log rows, new payouts or both."""
+        logged, credited = (
+            keep_keys(self._claims_by[key].read(near=KeySlots(rows, key)), rows, key)
+            for key, rows in zip(_KEYS, (progress, paid))
+        )
+        ids = progress.select("claim_id").distinct()
+        return materialize(logged.unionByName(lookup_join(credited, ids, "claim_id", "left_anti")))
+
+    def _master(self, claims: DataFrame, batch: int) -> DataFrame:
+        """Some claims' weighted master rows as a batch left them."""
+        progress, paid = (table.read(claims, after=batch) for table in (self._progress, self._paid))
+        return weighted_master(claims, progress, paid)

@@ -25,6 +25,8 @@ ALL_TABLES = (
     tables.AMENDMENTS,
     tables.EXTRACT_LINES,
     tables.SPOTCHECK_REQUESTS,
+    tables.ROUTING,
+    tables.FRAUD_REVIEWS,
     tables.EVENTS,
 )
 

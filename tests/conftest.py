@@ -6,10 +6,11 @@ import os
 from collections.abc import Callable, Iterator, Sequence
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.skew import ROWS_PER_TASK_SETTING
 from claimloom.session import build_session
+from claimloom.sources import tables
 from claimloom.sources.feeds import Feeds
 from claimloom.sources.storage import SHARED_FOLDER_SETTING
 from claimloom.sources.tables import RAW_CLAIMS, RAW_LOG, RAW_PAYOUTS, read_feeds
@@ -54,22 +55,37 @@ def cramped_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def divided_spark(spark: SparkSession) -> SparkSession:
+    """A session that divides a few thousand claims into folders, as a cluster would billions."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "600")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
 @pytest.fixture(params=["spark", "cramped_spark"])
 def either_spark(request: pytest.FixtureRequest) -> SparkSession:
     """Runs a test once with the plans for ordinary keys and once with those for hot keys."""
     return request.getfixturevalue(request.param)
 
 
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", returncode=4)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 2,000 realistic claims."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """About 20,000 realistic claims, enough to judge models and estimates."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -93,3 +109,24 @@ def make_feeds(
         return read_feeds(spark, write_tables(tmp_path_factory.mktemp("feeds"), rows))
 
     return make
+
+
+@pytest.fixture(scope="session")
+def run(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """Runs a query on a data folder of the given rows. Further keywords go to the query."""
+    others = {
+        "amendments": tables.AMENDMENTS,
+        "lines": tables.EXTRACT_LINES,
+        "requests": tables.SPOTCHECK_REQUESTS,
+        "routing": tables.ROUTING,
+        "events": tables.EVENTS,
+    }
+
+    def run_query(
+        query: Callable, claims: Sequence = (), log: Sequence = (), payouts: Sequence = (), **more
+    ) -> DataFrame:
+        rows = {RAW_CLAIMS: claims, RAW_LOG: log, RAW_PAYOUTS: payouts}
+        rows |= {table: more.pop(name, ()) for name, table in others.items()}
+        return query(spark, write_tables(tmp_path_factory.mktemp("tables"), rows), **more)
+
+    return run_query

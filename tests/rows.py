@@ -7,7 +7,8 @@ from datetime import date
 from tests.support import at
 
 
-def _day(text: str | None) -> date | None:
+def day(text: str | None) -> date | None:
+    """The day of an ISO date."""
     return text and date.fromisoformat(text)
 
 
@@ -25,7 +26,7 @@ def claim(
     quote: str | None = "Q1",
 ) -> tuple:
     """A claim record with the id ``C<number>`` and the reference ``R<number>``."""
-    return *_keys(number), quote, vertical, "Open", kind, *map(_day, (reported, loss, *cover))
+    return *_keys(number), quote, vertical, "Open", kind, *map(day, (reported, loss, *cover))
 
 
 def step(
@@ -34,10 +35,11 @@ def step(
     category: str | None = "Processing",
     label: str | None = None,
     received: str | None = None,
+    kind: str | None = "AUTO",
 ) -> tuple:
     """A log row of that claim, which arrives at once unless ``received`` says otherwise."""
     arrival = at(received or time or "2024-01-01")
-    return *_keys(number), time and at(time), "AUTO", category, label, arrival
+    return *_keys(number), time and at(time), kind, category, label, arrival
 
 
 def payout(
@@ -46,7 +48,8 @@ def payout(
     payment: str | None = "P1",
     status: str | None = "Completed",
     amount: float | None = 100.0,
+    received: str | None = None,
 ) -> tuple:
     """A payment transaction of that claim."""
-    arrival = at(time or "2024-01-01")
+    arrival = at(received or time or "2024-01-01")
     return _keys(number)[1], "Q1", time and at(time), payment, status, amount, arrival

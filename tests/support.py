@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +85,16 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def share_of_bytes_read(folder: Path, action: Callable[[], object]) -> float:
+    """The share of the Parquet bytes now in a folder that an action hands to Spark for reading."""
+    sizes = {file: file.stat().st_size for file in folder.rglob("*.parquet")}
+    read = DataFrameReader.parquet
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read) as reader:
+        action()
+    opened = {Path(path) for call in reader.call_args_list for path in call.args[1:]}
+    return sum(sizes[file] for file in sizes if opened & set(file.parents)) / sum(sizes.values())
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (int, float))]
     numbers = [repr(round(value, 5) + 0.0) for value in row if isinstance(value, (int, float))]

@@ -3,17 +3,26 @@
 import pytest
 
 from claimloom.cli import main
+from claimloom.incremental import queries
 from claimloom.incremental.claims import ClaimsTable
 from claimloom.incremental.master import MasterTable
 from claimloom.incremental.status_facts import StatusFactsTable
 from claimloom.plans.facts import fact_claim_status
 from claimloom.plans.master import claim_master
 from claimloom.sources.loads import LoadLog
-from claimloom.sources.tables import AMENDMENTS, RAW_CLAIMS
+from claimloom.sources.tables import AMENDMENTS, RAW_CLAIMS, RAW_LOG, RAW_PAYOUTS, read_feeds
 from claimloom.sql_checks import statement
 from tests.awkward_data import awkward_rows, write_tables
 from tests.rows import claim, payout, step
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, tuples, values
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    share_of_bytes_read,
+    tuples,
+    values,
+)
 
 
 @pytest.fixture
@@ -86,3 +95,64 @@ def test_loads_can_be_applied_from_the_command_line(spark, awkward_dir, tmp_path
     main(["refresh", awkward_dir, str(tmp_path), "--load", "3", "--amendments"])
     stored = MasterTable(spark, f"{tmp_path}/claim_master").read()
     assert_matches_sql(stored, statement("claim_master_incremental"), awkward_dir)
+
+
+def test_a_refused_load_leaves_no_trace(spark, make_feeds, amendments, tmp_path):
+    rows = {load: [step(1, f"2024-01-0{load}")] for load in (1, 2, 3)}
+    table = MasterTable(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="Load 1 .* first"):
+        table.add_activity(2, *make_feeds(log=rows[2])[1:])
+    table.start(make_feeds([claim(1)], rows[1]))
+    table.add_activity(3, *make_feeds(log=rows[3])[1:])
+    with pytest.raises(ValueError, match="after load 3"):
+        table.add_activity(2, *make_feeds(log=rows[2])[1:])
+    with pytest.raises(ValueError, match="after load 3"):
+        table.amend(2, amendments((1, 1, "C1")))
+    table.add_activity(4, *make_feeds(log=rows[2])[1:])
+    assert_same_rows(table.read(), claim_master(make_feeds([claim(1)], sum(rows.values(), []))))
+
+
+def test_an_interrupted_load_must_be_finished_before_the_next(
+    spark, make_feeds, tmp_path, monkeypatch
+):
+    def stop(_):
+        raise InterruptedError
+
+    claims, rows = [claim(2), claim(3)], {load: [step(load, "2024-01-01")] for load in (2, 3)}
+    table = MasterTable(spark, str(tmp_path))
+    table.start(make_feeds(claims))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "_rebuilt", stop)
+        table.add_activity(2, *make_feeds(log=rows[2])[1:])
+    with pytest.raises(ValueError, match="Load 2 .* first"):
+        table.add_activity(3, *make_feeds(log=rows[3])[1:])
+    for load in rows:
+        table.add_activity(load, *make_feeds(log=rows[load])[1:])
+    assert_same_rows(table.read(), claim_master(make_feeds(claims, rows[2] + rows[3])))
+
+
+def test_a_load_of_one_claim_reads_a_small_part_of_the_stored_files(
+    divided_spark, sample_dir, tmp_path
+):
+    feeds = read_feeds(divided_spark, sample_dir)
+    table = MasterTable(divided_spark, f"{tmp_path}/t")
+    table.start(feeds)
+    claim_id, reference, *_ = feeds.claims.dropna().first()
+    rows = {RAW_LOG: [(claim_id, reference, at("2025-02-01"))], RAW_PAYOUTS: [(reference,)]}
+    _, log, payouts = read_feeds(divided_spark, write_tables(tmp_path / "load", rows))
+
+    assert share_of_bytes_read(tmp_path / "t", lambda: table.add_activity(2, log, payouts)) < 0.15
+    grown = feeds._replace(log=feeds.log.union(log), payouts=feeds.payouts.union(payouts))
+    assert_same_rows(table.read(), claim_master(grown))
+
+
+def test_a_version_ends_when_tracked_values_change_or_the_claim_is_deleted(run):
+    changes = [(1, 1, claim(1, quote="Q2")), (2, 2, claim(1, "Home")), (3, 2, claim(1, "Pet"))]
+    changes += [(4, 3, ("C1",)), (5, 4, claim(1, "Pet"))]
+    days = {n: at(f"2025-01-0{n}") for n in range(1, 5)}
+    rows = [(n, days[day], "upsert" if row[1:] else "delete", *row) for n, day, row in changes]
+    history = run(queries.claim_attribute_history, [claim(1)], amendments=rows[::-1])
+    shown = history.select("version_no", "insurance_vertical", "valid_from", "valid_to")
+    expected = [(1, "Motor", None, days[2]), (2, "Pet", days[2], days[3])]
+    expected.append((3, "Pet", days[4], None))
+    assert_same_rows(shown, expected)

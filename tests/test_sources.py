@@ -5,14 +5,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from claimloom.sources import csv_files, deliveries, storage
 from claimloom.sources.feeds import CLAIMS, PAYOUTS
 from claimloom.sources.loads import KeyedTable, LoadLog
-from claimloom.sources.text_files import read_csv_records
-from tests.support import assert_same_rows, at, frame, physical_plan, settings, tuples, values
+from tests.support import assert_same_rows, at, frame, settings, tuples, values
 
 TEXTS = ["", None, " padded ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "#hash", "null"]
 TEXTS += ["é書😀", "two\nlines", "return\rinside", "windows\r\nbreak", "\ttab", "x" * 100_000]
@@ -60,45 +58,46 @@ def test_a_date_may_be_delivered_with_a_time(either_spark, tmp_path):
     assert tuples(claims, "reported_date", "loss_date") == [(date(2024, 1, 10), date(2024, 1, 5))]
 
 
-@pytest.mark.parametrize(("status", "is_split"), [("a,b", True), ("two\nlines", False)])
-def test_a_file_is_split_unless_records_span_lines(cramped_spark, tmp_path, status, is_split):
-    path = tmp_path / "payouts.csv"
-    lines = [",".join(PAYOUTS.headers), *(f'R,Q,,P,"{status}",{n}' for n in range(200))]
-    path.write_text("\n".join(lines))
-    with settings(cramped_spark, SMALL_SPLITS):
-        rows = csv_files.read_csv_feed(cramped_spark, str(path), PAYOUTS)
-        assert (len(set(values(rows, F.spark_partition_id()))) > 1) == is_split
-        assert_same_rows(rows, [("R", "Q", None, "P", status, n) for n in range(200)])
-
-
 @pytest.mark.parametrize(
-    ("ending", "cores", "is_reassembled"),
-    [("\n", 1000, True), ("\r\n", 1000, True), ("\n", 8, False)],
+    ("ending", "block_bytes"), [("\n", 15_000), ("\r\n", 15_000), ("\n", 2**27)]
 )
-def test_a_wide_cluster_puts_the_records_of_a_huge_file_together_across_blocks(
-    cramped_spark, tmp_path, monkeypatch, ending, cores, is_reassembled
-):
-    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-    texts = [*TEXTS, "\n", '"\n"', "looks like\nR,Q,,P,a record,1\n\ninside", "long\n" * 4000]
+def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, ending, block_bytes):
+    texts = [*TEXTS, "\n", '"\n"', "looks like\nR,Q,,P,a record,1\n\n  \ninside", "long\n" * 4000]
     rows = [("R", None, at("2024-01-15"), "P", texts[n % len(texts)], n) for n in range(50)]
-    lines = [",".join(PAYOUTS.headers), ""]
+    lines = ["\ufeff", ",".join(PAYOUTS.headers), ""]
     for *_, text, number in rows:
         field = "" if text is None else '"' + text.replace('"', '""') + '"'
-        lines.append(f"R,,2024-01-15,P,{field},{number}")
+        lines += [f"R,,2024-01-15,P,{field},{number}", " " * (number % 3)]
     path = tmp_path / "payouts.csv"
     path.write_bytes(ending.join(lines).encode())
 
-    with settings(cramped_spark, {"spark.sql.files.maxPartitionBytes": 15_000}):
-        read = csv_files.read_csv_feed(cramped_spark, str(path), PAYOUTS)
-    assert ("Scan csv" not in physical_plan(read)) == is_reassembled
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 700}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, **small_batches}):
+        read = csv_files.read_csv_feed(spark, str(path), PAYOUTS)
+    # Each task that parsed a record has stored a file.
+    assert (len(read.inputFiles()) > 3) == (block_bytes < path.stat().st_size)
     assert_same_rows(read, rows)
 
 
-@pytest.mark.parametrize("second_file", ['a,b\n5" nail,1\nnext,2', "b,a\n1,2"])
-def test_records_are_not_guessed_from_stray_quotes_or_mixed_headers(spark, tmp_path, second_file):
-    (tmp_path / "first.csv").write_text("a,b\n1,2")
-    (tmp_path / "second.csv").write_text(second_file)
-    assert read_csv_records(spark, str(tmp_path)) is None
+@pytest.mark.parametrize(
+    ("line_no", "damaged", "status"),
+    [
+        (11, 'R,Q,,P,"open,1', "plain"),
+        (11, 'R,Q,,P,"open,1', '"quoted, later"'),
+        (150, 'R,Q,,P,5" nail,1', '"two\nlines"'),
+        (201, 'R,Q,,P,a "b" c,1', "plain"),
+        (1, ",".join(reversed(PAYOUTS.headers)), "plain"),
+    ],
+)
+def test_damage_is_reported_with_its_file_and_line(spark, tmp_path, line_no, damaged, status):
+    header, sound = ",".join(PAYOUTS.headers), "R,Q,,P,Completed,1"
+    lines = [header, *[sound] * 200, f"R,Q,,P,{status},1"]
+    (tmp_path / "first.csv").write_text("\n".join([header, *[sound] * 300]))
+    lines[line_no - 1] = damaged
+    (tmp_path / "second.csv").write_text("\n".join(lines))
+    with settings(spark, {**SMALL_SPLITS, "spark.sql.files.maxPartitionBytes": 2000}):
+        with pytest.raises(ValueError, match=f"(first|second).csv, line {line_no}:"):
+            csv_files.read_csv_feed(spark, str(tmp_path), PAYOUTS)
 
 
 def test_a_missing_feed_is_named(spark, tmp_path):
@@ -166,7 +165,7 @@ def test_a_keyed_table_follows_a_dictionary_across_snapshots(either_spark, tmp_p
     ]
     expected = {}
     for load, changes in enumerate(loads):
-        table = KeyedTable(either_spark, str(tmp_path), "key", snapshot_every=2)
+        table = KeyedTable(either_spark, str(tmp_path), "key", compact_every=2)
         rows = [(key, value) for key in changes for value in changes[key]]
         cleared = [(key,) for key in changes]
         table.replace(load, frame(either_spark, KEYED, rows), frame(either_spark, KEYED, cleared))
@@ -181,3 +180,15 @@ def test_a_keyed_table_refuses_loads_out_of_order(spark, tmp_path):
     table.replace(5, spark.range(1))
     with pytest.raises(ValueError, match="after load 5"):
         table.replace(4, spark.range(1))
+
+
+def test_a_keyed_table_merges_small_changes_without_rewriting_its_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", compact_every=2)
+    table.replace(1, spark.range(20_000).withColumn("value", F.xxhash64("id")))
+    for load in (2, 3, 4):
+        changed = frame(spark, "id long, value long", [(0, load), (load, load)])
+        table.replace(load, changed, cleared=spark.range(load + 3, load + 4))
+    assert LoadLog(spark, f"{tmp_path}/snapshots").loads() == [1]
+    shown = table.read().where("id < 8 AND id != 1")
+    assert_same_rows(shown, [(0, 4), (2, 2), (3, 3), (4, 4)])
+    assert tuples(table.read(only=spark.range(1), after=2)) == [(0, 2)]

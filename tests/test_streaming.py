@@ -15,7 +15,15 @@ from claimloom.streaming.settlements import SettlementPayments
 from claimloom.streaming.stalls import StallAlerts
 from claimloom.streaming.volume import TransitionVolume
 from tests.rows import claim, payout, step
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, records, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    records,
+    share_of_bytes_read,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -114,6 +122,22 @@ def test_the_streamed_summary_equals_the_batch_report(cramped_spark, awkward_dir
     assert_matches_sql(job.read(), statement("kpi_summary_dashboard"), awkward_dir)
 
 
+def test_a_small_batch_updates_the_summary_without_reading_all_claims(
+    divided_spark, sample_dir, tmp_path
+):
+    landing, folder = str(tmp_path / "landing"), tmp_path / "job"
+    for table in (RAW_CLAIMS, RAW_LOG, RAW_PAYOUTS):
+        table.append(table.read(divided_spark, sample_dir), landing)
+    claims = RAW_CLAIMS.read(divided_spark, landing)
+    SummaryDashboard(divided_spark, str(folder), claims).run(landing)
+
+    RAW_LOG.append(RAW_LOG.read(divided_spark, sample_dir).dropna().limit(1), landing)
+    unreadable = claims.where("assert_true(claim_id = 'never') IS NULL")
+    job = SummaryDashboard(divided_spark, str(folder), unreadable)
+    assert share_of_bytes_read(folder, lambda: job.run(landing)) < 0.15
+    assert_matches_sql(job.read(), statement("kpi_summary_dashboard"), landing)
+
+
 def test_each_delivered_line_is_stored_once(deliver):
     # The damaged lines are made up for the test.
     texts = [",".join(PAYOUTS.headers), "R1,Q1,n/a,P1,Completed,tbc", 'R2,"open', "R1,Q1"]
