@@ -2,7 +2,8 @@
 
 The master pairs every record of a claim with every step at its latest time, which can multiply
 rows without limit. But only the first of those steps has waited any days. So a claim's progress
-fits one row, for which no log is sorted, and two weighted rows per record stand for all pairs.
+fits one row, for which the log is sorted by claim alone. Two weighted rows per record then stand
+for all pairs.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.aggregates import flag
+from claimloom.functions.aggregates import flag, max_when, min_when
 from claimloom.functions.columns import named, present
 from claimloom.functions.dates import days_between
 from claimloom.functions.statuses import is_terminal, step_marks
@@ -33,6 +34,7 @@ _COMBINED_BY = {
     "actions": F.sum,
     "documents": F.sum,
 }
+_MARKS = ("marks_settled", "marks_action", "marks_document")
 
 
 def progress_of_rows(log: DataFrame) -> DataFrame:
@@ -73,8 +75,34 @@ def combine_progress(parts: DataFrame) -> DataFrame:
 
 
 def claim_progress(log: DataFrame) -> DataFrame:
-    """One row of progress per non-null claim id of a log."""
-    return combine_progress(progress_of_rows(log))
+    """One row of progress per non-null claim id of a log.
+
+    This equals ``combine_progress`` of ``progress_of_rows``, but shuffles only each row's time, its
+    step and one number for its marks.
+    """
+    time, marks = F.col("transition_ts"), step_marks()
+    bits = sum(flag(marks[name]) * 2**bit for bit, name in enumerate(_MARKS))
+    narrow = log.where(present("claim_id")).select(
+        "claim_id", time, "TransitionType", "status_category", bits.alias("marks")
+    )
+    settled, action, document = (F.getbit("marks", F.lit(bit)) for bit in range(len(_MARKS)))
+    is_latest = time == F.col("latest_ts")
+    totals = {
+        "step": min_when(is_latest, F.struct("TransitionType", "status_category")),
+        "first_ts": F.min(time),
+        "last_ts": F.max(time),
+        "earlier_ts": max_when(~is_latest, time),
+        "ties": F.count_if(is_latest),
+        "steps": F.count("*"),
+        "settled": F.max(settled.cast("int")),
+        "actions": F.sum(action),
+        "documents": F.sum(document),
+    }
+    return (
+        Groups.of(narrow, "claim_id")
+        .with_totals(latest_ts=F.max(time))
+        .reduce(lambda rows: rows.groupBy("claim_id").agg(*named(totals)))
+    )
 
 
 def _or_zero(name: str) -> Column:
