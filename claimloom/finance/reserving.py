@@ -20,7 +20,6 @@ from claimloom.functions.money import to_cents
 from claimloom.operators.joins import null_safe_join
 from claimloom.operators.periods import fill_periods
 from claimloom.plans.claims import known_loss_date, merged_claims
-from claimloom.sources.storage import materialize
 
 _REFERENCE = "claim_reference"
 _VERTICAL = "insurance_vertical"
@@ -116,10 +115,15 @@ def reserve_runoff(
 ) -> DataFrame:
     """Whether the reserves of some quarters ago covered what was paid since and is reserved now.
 
-    ``surplus_usd`` is positive where they proved too high and negative where they fell short.
+    ``surplus_usd`` is positive where they proved too high and negative where they fell short. The
+    earlier reserves use only the payments that had arrived by then, going by ``received_at``.
     """
-    triangle = materialize(_paid_triangle(claims, payouts, valuation_day))
-    known_then = triangle.where(F.col("dev_quarter") <= _age_on(valuation_day) - quarters_back)
+    next_quarter = 4 * valuation_day.year + (valuation_day.month + 2) // 3
+    year, quarter = divmod(next_quarter - quarters_back, 4)
+    cutoff = date(year, 3 * quarter + 1, 1)
+    arrived = payouts.where(F.col("received_at") < midnight(cutoff))
+    known_then = _paid_triangle(claims, arrived, cutoff - timedelta(days=1))
+    triangle = _paid_triangle(claims, payouts, valuation_day)
     then = _project(known_then).selectExpr(
         *_ORIGIN, "to_date AS paid_then", "to_come AS reserve_then_usd", "ultimate AS ultimate_then"
     )

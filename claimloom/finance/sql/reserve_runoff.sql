@@ -1,6 +1,8 @@
--- uses: paid_development_triangle, chain_ladder_reserves
-WITH triangle AS (
-    FROM paid_development_triangle
+-- uses: chain_ladder_reserves
+WITH raw_claim_payouts AS (
+    FROM raw_claim_payouts WHERE epoch(received_at) < epoch(DATE '2024-01-01')
+), triangle AS (
+    FROM (${paid_development_triangle})
     WHERE loss_quarter + to_months(3 * dev_quarter) <= DATE '2023-12-31'
 )
 SELECT

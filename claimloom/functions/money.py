@@ -16,5 +16,8 @@ def is_finite(amount: ColumnOrName) -> Column:
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """A finite amount as a decimal of whole cents, halves away from zero, so sums are exact."""
-    return as_column(amount).cast("decimal(28, 2)")
+    """A finite amount as a decimal of whole cents, halves away from zero, so sums are exact.
+
+    Amounts and sums must stay below 1e36, the limit of Spark's widest decimal.
+    """
+    return as_column(amount).cast("decimal(38, 2)")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.aggregates import max_when, reached
+from claimloom.functions.aggregates import flag, max_when
+from claimloom.functions.columns import named
 from claimloom.functions.dates import midnight
 from claimloom.functions.statuses import is_terminal, step_marks
 from claimloom.models.features import intake_features, level
@@ -20,12 +22,21 @@ from claimloom.sources.storage import materialize
 from claimloom.workflow.histories import timed
 
 _ATTRIBUTES = ("vertical", "claim_type", "loss_timing", "days_to_report")
+_ROUTING = ("channel", "team", "assessor")
 _EARLY_STEPS = 3
+# The factors that come from a claim's history, and the step at which each becomes known.
+_KNOWN_AT = {
+    "first_step_type": 1,
+    "second_step_type": 2,
+    "second_step": 2,
+    "third_step": 3,
+    "early_document_request": _EARLY_STEPS,
+}
 _MAX_CONDITIONS = 3
 
 
 def _early_history(log: DataFrame, as_of: date) -> DataFrame:
-    """Per claim, how it began and whether it ever ``got_stuck`` in an open status.
+    """Per claim, how it began and the last step at which it stalled in an open status.
 
     A step that has not happened yet gives null, as its absence would only restate the stall.
     """
@@ -34,7 +45,8 @@ def _early_history(log: DataFrame, as_of: date) -> DataFrame:
 
     def summarize(steps: DataFrame) -> DataFrame:
         return steps.groupBy("claim_id").agg(
-            reached(~is_terminal() & waited_too_long(as_of)).alias("got_stuck"),
+            F.count("*").alias("steps"),
+            max_when(~is_terminal() & waited_too_long(as_of), step).alias("last_stall"),
             max_when(step == 1, level("TransitionType")).alias("first_step_type"),
             max_when(step == 2, level("TransitionType")).alias("second_step_type"),
             max_when(step == 2, level("status_category")).alias("second_step"),
@@ -49,28 +61,36 @@ def _early_history(log: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _subgroups(claims: DataFrame, log: DataFrame, as_of: date) -> DataFrame:
-    """Counts for every set of conditions. Only distinct profiles are expanded, not claims."""
-    history = _early_history(log, as_of)
-    attributes = intake_features()
-    factors = {name: attributes[name] for name in _ATTRIBUTES}
-    factors |= {name: F.col(name) for name in history.columns[2:]}
+def _subgroups(claims: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
+    """Counts for every set of conditions. Only distinct profiles are expanded, not claims.
+
+    A claim is looked at from each early step that it reached. The conditions are those known at
+    that step, and only stalls from that step on count, so no consequence can pass for a cause.
+    """
+    from_step, factors = F.col("from_step"), dict(attributes)
+    factors |= {name: F.when(from_step >= step, F.col(name)) for name, step in _KNOWN_AT.items()}
     profile = F.array(*(F.concat(F.lit(f"{name} = "), value) for name, value in factors.items()))
     choices = [
         sum(1 << position for position in chosen)
         for size in range(_MAX_CONDITIONS + 1)
         for chosen in combinations(range(len(factors)), size)
     ]
-    chosen = F.filter("profile", lambda _, position: F.getbit("choice", position) == 1)
+    known_at = F.lit([_KNOWN_AT.get(name, 1) for name in factors])
+    reached = F.sequence(F.lit(1), F.least("steps", F.lit(_EARLY_STEPS)).cast("int"))
+
+    def picked(values: Column) -> Column:
+        return F.filter(values, lambda _, position: F.getbit("choice", position) == 1)
+
+    counts = {"claims": F.count("*"), "stuck_claims": F.sum(flag(F.col("last_stall") >= from_step))}
     return materialize(
-        history.join(merged_claims(claims), "claim_id", "left")
-        .groupBy(profile.alias("profile"))
-        .agg(F.count("*").alias("claims"), F.sum("got_stuck").alias("stuck_claims"))
+        claims.withColumn("from_step", F.explode(reached))
+        .groupBy("from_step", profile.alias("profile"))
+        .agg(*named(counts))
         .withColumn("choice", F.explode(F.lit(choices)))
-        .withColumn("conditions", chosen)
+        .withColumn("conditions", picked(F.col("profile")))
         .where(F.forall("conditions", F.isnotnull))
-        .groupBy("conditions")
-        .agg(F.sum("claims").alias("claims"), F.sum("stuck_claims").alias("stuck_claims"))
+        .groupBy("conditions", "from_step", F.array_max(picked(known_at)).alias("known_at"))
+        .agg(*named({name: F.sum(name) for name in counts}))
         .withColumn("stuck_rate", F.col("stuck_claims") / F.col("claims"))
     )
 
@@ -86,33 +106,46 @@ def bottleneck_root_causes(
     as_of: date,
     min_claims: int = 20,
     min_z_score: float = 3.0,
+    routing: DataFrame | None = None,
 ) -> DataFrame:
     """Combinations of up to three conditions under which claims get stuck unusually often.
 
     A combination is listed only if it does significantly worse than each of its simpler parts, so
     one cause is not repeated with idle conditions attached. Rows come by falling
     ``excess_stuck_claims``, the stuck claims beyond those expected at the overall rate. These are
-    associations to look into, not proven causes.
+    associations to look into, not proven causes. ``from_step`` is the step at which all conditions
+    are known. Rates are of stalls from that step on, among the claims that reached it.
+
+    Args:
+        routing: How claims came in and who was given them, to use those as conditions too.
     """
-    subgroups = _subgroups(claims, log, as_of)
-    overall_rate = subgroups.where(F.size("conditions") == 0).select("stuck_rate").scalar()
-    parents = subgroups.selectExpr("conditions AS parent", "stuck_rate AS parent_rate")
-    excess = F.col("stuck_claims") - F.col("claims") * overall_rate
+    described = _early_history(log, as_of).join(merged_claims(claims), "claim_id", "left")
+    attributes = {name: intake_features()[name] for name in _ATTRIBUTES}
+    if routing is not None:
+        first = routing.groupBy("claim_id").agg(F.min(F.struct("routing_id", *_ROUTING)))
+        described = described.join(first.toDF("claim_id", "routed"), "claim_id", "left")
+        attributes |= {name: level(f"routed.{name}") for name in _ROUTING}
+    subgroups = _subgroups(described, attributes)
+    overall = subgroups.where(F.size("conditions") == 0).select("from_step", "stuck_rate")
+    parents = subgroups.selectExpr("from_step", "conditions AS parent", "stuck_rate AS parent_rate")
+    excess = F.col("stuck_claims") - F.col("claims") * F.col("overall_rate")
     return (
-        subgroups.where(F.col("claims") >= min_claims)
+        subgroups.where((F.col("claims") >= min_claims) & (F.col("known_at") == F.col("from_step")))
         .withColumn("dropped", F.explode("conditions"))
         .withColumn("parent", F.array_remove("conditions", F.col("dropped")))
-        .join(parents, "parent")
+        .join(parents, ["from_step", "parent"])
         .groupBy(subgroups.columns)
         .agg(F.max("parent_rate").alias("best_simpler_rate"))
+        .join(overall.toDF("from_step", "overall_rate"), "from_step")
         .withColumn("z_score", _z_score(F.col("best_simpler_rate")))
         .where((F.col("z_score") >= min_z_score) & (excess > 0))
         .withColumns(
             {
                 "conditions": F.array_join("conditions", " and "),
-                "lift": F.try_divide("stuck_rate", overall_rate),
+                "lift": F.try_divide("stuck_rate", "overall_rate"),
                 "excess_stuck_claims": excess,
             }
         )
+        .drop("known_at", "overall_rate")
         .orderBy(F.desc("excess_stuck_claims"), "conditions")
     )

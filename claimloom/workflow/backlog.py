@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import days_until, midnight, month_number, month_start, utc_day
-from claimloom.functions.statuses import STUCK_AFTER_DAYS, is_terminal
+from claimloom.functions.statuses import (
+    PAYING_CATEGORIES,
+    STUCK_AFTER_DAYS,
+    UNDECIDED_CATEGORIES,
+    in_categories,
+    is_terminal,
+)
 from claimloom.operators.groups import Groups
 from claimloom.operators.measures import Following, Position, Previous
 from claimloom.operators.periods import fill_periods
@@ -146,26 +152,32 @@ def backlog_aging(claims: DataFrame, log: DataFrame) -> DataFrame:
 
 def _monthly_movements(steps: DataFrame) -> DataFrame:
     was_closed = F.col("was_terminal").eqNullSafe(True)
+    is_undecided = in_categories("status_category", *UNDECIDED_CATEGORIES)
+    is_paying = in_categories("status_category", *PAYING_CATEGORIES)
     return steps.groupBy("claim_id", month_number(utc_day("transition_ts")).alias("month")).agg(
         F.count_if(F.isnull("was_terminal")).alias("new_claims"),
-        F.count_if(was_closed & ~is_terminal()).alias("reopened"),
+        F.count_if(was_closed & is_undecided).alias("reopened"),
+        F.count_if(was_closed & is_paying).alias("sent_to_payment"),
+        F.count_if(was_closed & ~(is_undecided | is_paying | is_terminal())).alias("other_returns"),
         F.count_if(~was_closed & is_terminal()).alias("closed"),
     )
 
 
 def backlog_roll_forward(claims: DataFrame, log: DataFrame) -> DataFrame:
-    """Why each vertical's backlog changed in a month: open at start + new + reopened - closed.
+    """Why each vertical's backlog changed in a month: open at start, plus all inflows, less closed.
 
-    Any step out of a terminal category reopens a claim, one from settled into payment too.
+    A claim that leaves a terminal category is ``reopened`` if it awaits a decision again, and
+    ``sent_to_payment`` if it is being paid. Any other open category counts as ``other_returns``.
     """
-    used, movements = timed(log), ("new_claims", "reopened", "closed")
+    inflows = ("new_claims", "reopened", "sent_to_payment", "other_returns")
+    used, movements = timed(log), (*inflows, "closed")
     steps = category_steps(used).with_measures(was_terminal=Previous(is_terminal()))
     months = (
         with_vertical(steps.reduce(_monthly_movements), claims)
         .groupBy("insurance_vertical", "month")
         .agg(*(F.sum(name).alias(name) for name in movements))
     )
-    change = F.col("new_claims") + F.col("reopened") - F.col("closed")
+    change = sum(map(F.col, inflows)) - F.col("closed")
     open_at_end = F.sum(change).over(Window.partitionBy("insurance_vertical").orderBy("month"))
     last_month = month_number(last_logged_day(used))
     return fill_periods(months, ["insurance_vertical"], "month", last_month).select(

@@ -58,7 +58,7 @@ def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backlog_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in open claims, split into new, reopened and closed ones."""
+    """Each month's change in open claims, split into new, reopened, paid and closed ones."""
     return backlog.backlog_roll_forward(*read_claims_and_log(spark, data_dir))
 
 
