@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import flag
-from claimloom.functions.columns import named
+from claimloom.functions.columns import folded, named
 from claimloom.functions.dates import days_between
 from claimloom.functions.money import is_finite
 from claimloom.models.features import combined, level
@@ -97,3 +97,27 @@ def suspicious_claim_scores(feeds: Feeds) -> DataFrame:
     )
     ranked = rank_descending(reusable(scored), "score", "review_rank").rows()
     return ranked.select(*scored.columns, "review_rank")
+
+
+def fraud_review_yield(scores: DataFrame, reviews: DataFrame, bands: int = 10) -> DataFrame:
+    """How much fraud reviews found in each band of ``suspicious_claim_scores``, 1 being the top.
+
+    A claim's verdict is that of its latest review that ended as fraud or cleared. Claims are not
+    picked for review at random, so the rates describe the reviewed ones only.
+    """
+    verdict = F.max_by(folded("outcome") == "fraud", F.struct("reviewed_at", "review_id"))
+    decided = reviews.where(folded("outcome").isin("fraud", "cleared"))
+    verdicts = decided.groupBy("claim_id").agg(verdict.alias("is_fraud"))
+    scores = materialize(scores)
+    band = F.floor((F.col("review_rank") - 1) * bands / max(scores.count(), 1)) + 1
+    return (
+        scores.join(verdicts, "claim_id", "left")
+        .groupBy(band.cast("int").alias("band"))
+        .agg(
+            F.min("score").alias("least_score"),
+            F.count("*").alias("claims"),
+            F.count("is_fraud").alias("reviewed_claims"),
+            F.count_if("is_fraud").alias("fraud_claims"),
+        )
+        .withColumn("fraud_rate", F.try_divide("fraud_claims", "reviewed_claims"))
+    )

@@ -10,10 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import REPORTING_DATE
-from claimloom.models import anomalies, intake, root_causes, segments, stall_risk
+from claimloom.models import anomalies, intake, intake_forecast, root_causes, segments, stall_risk
 from claimloom.sources.storage import work_folder
 from claimloom.sources.tables import (
+    FRAUD_REVIEWS,
+    RAW_CLAIMS,
     RAW_LOG,
+    ROUTING,
     read_claims_and_log,
     read_claims_and_payouts,
     read_feeds,
@@ -21,6 +24,7 @@ from claimloom.sources.tables import (
 
 # Models learn from the time before this day and are scored and judged on the time since.
 SPLIT_DAY = date(2024, 1, 1)
+FORECAST_START = date(2024, 10, 1)
 
 
 def settlement_model(
@@ -78,3 +82,26 @@ def bottleneck_root_causes(
 def suspicious_claim_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All claims ranked by how unusual they are, with the reasons."""
     return anomalies.suspicious_claim_scores(read_feeds(spark, data_dir))
+
+
+def routing_root_causes(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The causes of stuck claims when channel, team and assessor may be among them."""
+    claims, log = read_claims_and_log(spark, data_dir)
+    routing = ROUTING.read(spark, data_dir)
+    return root_causes.bottleneck_root_causes(claims, log, as_of, routing=routing)
+
+
+def fraud_review_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate of confirmed fraud in each tenth of the ranking of unusual claims."""
+    reviews = FRAUD_REVIEWS.read(spark, data_dir)
+    return anomalies.fraud_review_yield(suspicious_claim_scores(spark, data_dir), reviews)
+
+
+def claim_intake_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = FORECAST_START
+) -> DataFrame:
+    """The claims that each vertical can expect on each day of a quarter."""
+    folder = f"{output_dir or work_folder(spark)}/claim_intake_forecast"
+    return intake_forecast.claim_intake_forecast(RAW_CLAIMS.read(spark, data_dir), cutoff, folder)

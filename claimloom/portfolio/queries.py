@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import REPORTING_DATE
 from claimloom.plans.progress import reporting_master
-from claimloom.portfolio import activity, cube, friction, funnel, trends
+from claimloom.portfolio import activity, cube, friction, funnel, policies, trends
 from claimloom.sources.storage import store, work_folder
-from claimloom.sources.tables import RAW_CLAIMS, RAW_LOG, read_claims_and_log, read_feeds
+from claimloom.sources.tables import (
+    RAW_CLAIMS,
+    RAW_LOG,
+    read_claims_and_log,
+    read_claims_and_payouts,
+    read_feeds,
+)
 
 
 def kpi_drilldown_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +68,8 @@ def approx_active_claims(
     sketches = activity.monthly_activity_sketches(RAW_LOG.read(spark, data_dir))
     path = f"{output_dir or work_folder(spark)}/activity_sketches"
     return activity.active_claims(store(sketches, path))
+
+
+def policy_claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim with the earlier claims and payments of its policy."""
+    return policies.policy_claim_history(*read_claims_and_payouts(spark, data_dir))

@@ -16,7 +16,7 @@ from claimloom.plans.facts import fact_claim_status
 from claimloom.sources.tables import read_feeds
 from claimloom.workflow.histories import claim_lifetimes
 from tests.rows import claim, payout, step
-from tests.support import assert_same_rows, by_key, records, tuples, values
+from tests.support import assert_same_rows, at, by_key, frame, records, tuples, values
 
 
 def _labelled(scores):
@@ -151,6 +151,59 @@ def test_a_planted_cause_of_stalls_comes_first(make_feeds):
     assert {cause["conditions"] for cause in rest} == {"vertical = home", "claim_type = flood"}
 
 
+@pytest.mark.parametrize("stalls_first", [True, False])
+def test_a_step_explains_only_the_stalls_from_it_on(run, stalls_first):
+    log = []
+    for number in range(300):
+        second, days = "Processing", ("01-11", "01-12")
+        if number % 5 == 0:
+            second = "Withdrawn" if stalls_first else "Held"
+            days = ("03-01",) if stalls_first else ("01-11", "03-01")
+        log.append(step(number, "2024-01-10", "Submitted"))
+        log += [step(number, f"2024-{day}", name) for day, name in zip(days, (second, "Closed"))]
+    causes = run(queries.bottleneck_root_causes, [claim(number) for number in range(300)], log)
+    expected = [] if stalls_first else [("second_step = held", 2, 5.0)]
+    assert tuples(causes, "conditions", "from_step", "lift") == expected
+
+
+def test_a_team_that_stalls_with_one_assessor_is_found(run):
+    routing = [(n, f"C{n}", "Web", f"Team {n % 3}", f"Firm {n % 4}") for n in range(600)]
+    log = [step(n, "2024-01-10") for n in range(600)]
+    log += [step(n, "2024-01-12", "Closed") for n in range(600) if n % 12]
+    first = run(queries.routing_root_causes, log=log, routing=routing).first()
+    assert (first.conditions, first.stuck_claims) == ("team = team 0 and assessor = firm 0", 50)
+
+
+def test_the_latest_decisive_review_of_a_claim_counts(spark):
+    ranked = [(f"C{n}", 9.0 - n, n) for n in range(1, 5)]
+    scores = frame(spark, "claim_id string, score double, review_rank long", ranked)
+    outcomes = [("C1", "Cleared"), ("C1", " FRAUD"), ("C1", "Inconclusive"), ("C2", "Cleared")]
+    rows = [(n, at(f"2024-01-0{n}"), *outcome) for n, outcome in enumerate(outcomes, 1)]
+    schema = "review_id long, reviewed_at timestamp, claim_id string, outcome string"
+    reviews = frame(spark, schema, rows)
+    expected = [(1, 7.0, 2, 2, 1, 0.5), (2, 5.0, 2, 0, 0, None)]
+    assert_same_rows(anomalies.fraud_review_yield(scores, reviews, bands=2), expected)
+
+
+def test_the_intake_forecast_beats_the_mean_of_the_last_year(spark, large_sample_dir, tmp_path):
+    forecast = queries.claim_intake_forecast(spark, large_sample_dir, str(tmp_path))
+    [quality] = records(spark.read.parquet(f"{tmp_path}/claim_intake_forecast/quality"))
+    assert quality["squared_error"] <= 0.65 * quality["baseline_squared_error"]
+    totals = forecast.groupBy("insurance_vertical").sum("actual_claims", "predicted_claims")
+    for _, actual, predicted in tuples(totals):
+        assert actual < 300 or predicted == pytest.approx(actual, rel=0.3)
+
+
+@pytest.mark.parametrize("days", [["2024-09-30"], ["2020-01-01"], ["2023-01-01", "2024-09-02"]])
+def test_a_scant_history_gives_a_finite_forecast_that_later_claims_do_not_change(run, days):
+    claims = [claim(number, reported=reported) for number, reported in enumerate(days)]
+    later = [claim(8, reported="2024-10-01"), claim(9, "Pet", reported="2024-10-01")]
+    before, after = (run(queries.claim_intake_forecast, rows) for rows in (claims, claims + later))
+    assert_same_rows(before.drop("actual_claims"), after.drop("actual_claims"))
+    assert sum(values(after, "actual_claims")) == 1
+    assert [0 <= predicted <= 1 for predicted in values(after, "predicted_claims")] == [True] * 92
+
+
 def test_planted_oddities_rank_first_with_their_reasons(make_feeds):
     make, claims, log, payouts = random.Random(7), [], [], []
     for number in range(300):
