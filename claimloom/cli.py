@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.catalog import library_queries
 from claimloom.functions.dates import today
 from claimloom.incremental.master import FIRST_LOAD, MasterTable
-from claimloom.jobs import batch, ingest, publish, spotcheck
+from claimloom.jobs import archive, batch, editions, ingest, publish, spotcheck
 from claimloom.jobs.resume import ResumableBatch
 from claimloom.session import build_session
 from claimloom.sources.csv_files import read_csv, read_csv_feeds
@@ -42,7 +42,19 @@ def _feeds(spark: SparkSession, input_dir: str) -> Feeds:
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build all relations from three CSV feeds and export them as CSV."""
-    return batch.run_batch(spark, args.input, args.output, args.as_of)["kpi_summary_dashboard"]
+    run = ingest.run_delivered_batch if args.deliveries else batch.run_batch
+    return run(spark, args.input, args.output, args.as_of)["kpi_summary_dashboard"]
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Divide a data folder into an archive of finished claims and a live store."""
+    return archive.archive_finished_claims(read_feeds(spark, args.input), args.before, args.output)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the claims that were added to the master or changed in it between two days."""
+    feeds = read_feeds(spark, args.input)
+    return editions.claim_master_changes(feeds, args.since, args.until, args.output)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -58,7 +70,7 @@ def _spotcheck(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         requests = read_csv(spark, args.requests, "claim_id string, claim_reference string")
         return spotcheck.spotcheck_claims(feeds, requests, args.output, args.as_of)
     keys = args.claim_id, args.claim_reference
-    return spotcheck.spotcheck_claim(feeds, *keys, args.output, args.as_of)
+    return spotcheck.spotcheck_claim(feeds, *keys, args.output, args.as_of, not args.part_files)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,8 +137,15 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    as_of = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day to look from"}
-    command(_batch).add_argument("--as-of", **as_of)
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    as_of = {**day, "help": "the day to look from"}
+    full = command(_batch)
+    full.add_argument("--as-of", **as_of)
+    full.add_argument("--deliveries", action="store_true", help="quarantine broken lines and go on")
+    changes = command(_changes)
+    changes.add_argument("--since", required=True, help="the day of the old edition", **day)
+    changes.add_argument("--until", required=True, help="the day of the new edition", **day)
+    command(_archive).add_argument("--before", required=True, help="the first live day", **day)
     command(_resume).add_argument("--as-of", required=True, **as_of)
     command(_query, name=list(library_queries())).add_argument("--as-of", **as_of)
     command(_ingest)
@@ -137,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     wanted.add_argument("--requests", help="a CSV file with the header claim_id,claim_reference")
     wanted.add_argument("--claim-id", help="selects claim records and log rows")
     check.add_argument("--claim-reference", help="selects payouts")
+    check.add_argument("--part-files", action="store_true", help="write a huge claim in parallel")
     check.add_argument("--as-of", **as_of)
 
     refresh = command(_refresh)

@@ -1,15 +1,22 @@
-"""Load damaged CSV deliveries into typed tables, and go on from there to the dashboard."""
+"""Load damaged CSV deliveries into typed tables, and go on from there to the reports."""
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.jobs.batch import export_batch
 from claimloom.plans.kpis import kpi_summary_dashboard
 from claimloom.plans.master import claim_master
-from claimloom.sources.csv_files import write_csv_file
-from claimloom.sources.deliveries import of_feeds, quarantined_lines, typed_rows
+from claimloom.sources.csv_files import write_csv, write_csv_file
+from claimloom.sources.deliveries import (
+    of_feeds,
+    quarantined_lines,
+    read_delivered_lines,
+    typed_rows,
+)
 from claimloom.sources.feeds import ALL_FEEDS, Feed, Feeds
 from claimloom.sources.storage import materialize, run_together, store
 
@@ -35,3 +42,20 @@ def extract_to_dashboard(lines: DataFrame, output_dir: str) -> DataFrame:
     summary = materialize(kpi_summary_dashboard(master))
     write_csv_file(summary, f"{output_dir}/kpi_summary_dashboard")
     return summary
+
+
+def batch_from_lines(
+    lines: DataFrame, output_dir: str, as_of: date | None = None
+) -> dict[str, DataFrame]:
+    """The full batch over the accepted lines, with the others exported as ``quarantine``."""
+    feeds = Feeds(*(typed_rows(lines, feed).select(feed.columns) for feed in ALL_FEEDS)).stored()
+    rejected = quarantined_lines(of_feeds(lines)).drop("line_id")
+    write_csv(rejected, f"{output_dir}/quarantine")
+    return export_batch(feeds, output_dir, as_of) | {"quarantine": rejected}
+
+
+def run_delivered_batch(
+    spark: SparkSession, delivery_dir: str, output_dir: str, as_of: date | None = None
+) -> dict[str, DataFrame]:
+    """From a folder of CSV deliveries to all exports. A broken line costs only that line."""
+    return batch_from_lines(read_delivered_lines(spark, delivery_dir), output_dir, as_of)

@@ -10,18 +10,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import REPORTING_DATE
-from claimloom.jobs import ingest, publish, spotcheck
+from claimloom.jobs import archive, batch, editions, ingest, publish, spotcheck
 from claimloom.sources.feeds import CLAIMS, LOG, PAYOUTS
 from claimloom.sources.storage import work_folder
 from claimloom.sources.tables import EXTRACT_LINES, SPOTCHECK_REQUESTS, read_feeds
 
+ARCHIVE_CUTOFF = date(2024, 1, 1)
+EDITION_DAYS = (date(2024, 6, 1), date(2024, 7, 1))
+
+
+def _oldest_request(spark: SparkSession, data_dir: str) -> tuple[str | None, str | None]:
+    request = SPOTCHECK_REQUESTS.read(spark, data_dir).orderBy("request_id").first()
+    return (request.claim_id, request.claim_reference) if request else (None, None)
+
+
+def spotcheck_layers(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Offer every layer of the oldest request's claim as a view, and summarize their columns."""
+    keys = _oldest_request(spark, data_dir)
+    layers = spotcheck.spotcheck_layers(read_feeds(spark, data_dir), *keys, as_of)
+    return spotcheck.column_summary({name: spark.table(name) for name in layers})
+
 
 def spotcheck_claim(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Export every layer for the claim of the oldest request, and return its master rows."""
-    request = SPOTCHECK_REQUESTS.read(spark, data_dir).orderBy("request_id").first()
-    keys = (request.claim_id, request.claim_reference) if request else (None, None)
+    keys = _oldest_request(spark, data_dir)
     folder = output_dir or work_folder(spark)
     return spotcheck.spotcheck_claim(read_feeds(spark, data_dir), *keys, folder, as_of)
 
@@ -76,3 +90,30 @@ def publish_master_by_month(
     publish.publish_master(feeds, folder)
     publish.republish_month(feeds, folder, month)
     return publish.monthly_control_totals(publish.read_published(spark, folder))
+
+
+def damaged_feeds_batch_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Run the full batch on the delivered files, and measure its exports and its quarantine."""
+    lines, folder = EXTRACT_LINES.read(spark, data_dir), output_dir or work_folder(spark)
+    return batch.export_manifest(ingest.batch_from_lines(lines, folder, as_of), folder)
+
+
+def claim_master_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: tuple[date, date] = EDITION_DAYS,
+) -> DataFrame:
+    """The claims that were added to the master or changed in it between two days."""
+    folder = output_dir or work_folder(spark)
+    return editions.claim_master_changes(read_feeds(spark, data_dir), *cutoffs, folder)
+
+
+def finished_claims_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = ARCHIVE_CUTOFF
+) -> DataFrame:
+    """Divide the feeds into an archive of finished claims and a live store, and count both."""
+    folder = output_dir or work_folder(spark)
+    return archive.archive_finished_claims(read_feeds(spark, data_dir), cutoff, folder)

@@ -2,28 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.jobs.batch import register_views
 from claimloom.jobs.layers import build_model
 from claimloom.operators.joins import keep_keys
-from claimloom.operators.skew import reusable
 from claimloom.sources.csv_files import export_relations, read_csv
 from claimloom.sources.feeds import Feeds
+from claimloom.sources.storage import materialize
 
-# The most data rows that a spreadsheet opens. A longer file would serve nobody.
-SINGLE_FILE_ROWS = 2**20 - 1
+
+def _select_claim(feeds: Feeds, claim_id: str | None, claim_reference: str | None) -> Feeds:
+    has_id = F.col("claim_id") == F.lit(claim_id)
+    has_reference = F.col("claim_reference") == F.lit(claim_reference)
+    return Feeds(
+        feeds.claims.where(has_id), feeds.log.where(has_id), feeds.payouts.where(has_reference)
+    )
+
+
+def _layers(selection: Feeds, as_of: date | None) -> dict[str, DataFrame]:
+    """The nine layers, each computed in parallel and stored."""
+    selection = selection.stored()
+    model = build_model(selection, as_of, keep=lambda name, build: materialize(build()))
+    return selection.raw_relations() | model
 
 
-def _export(feeds: Feeds, output_dir: str, as_of: date | None, single_files: bool) -> DataFrame:
+def _export(layers: Mapping[str, DataFrame], output_dir: str, single_files: bool) -> DataFrame:
     """Write to a folder of their own, so spot checks can share ``output_dir`` with a batch."""
-    model = build_model(feeds, as_of, keep=lambda name, build: reusable(build()))
-    relations = feeds.raw_relations() | model
-    spark, folder = feeds.claims.sparkSession, f"{output_dir}/spotcheck"
-    export_relations(spark, relations, folder, single_files=relations if single_files else ())
-    return read_csv(spark, f"{folder}/int_claim_master", model["int_claim_master"].schema)
+    master, folder = layers["int_claim_master"], f"{output_dir}/spotcheck"
+    export_relations(master.sparkSession, layers, folder, layers if single_files else ())
+    return read_csv(master.sparkSession, f"{folder}/int_claim_master", master.schema)
+
+
+def spotcheck_layers(
+    feeds: Feeds, claim_id: str | None, claim_reference: str | None, as_of: date | None = None
+) -> dict[str, DataFrame]:
+    """One claim's raw rows, facts, rollups and master by name, and as views of those names.
+
+    The id selects claim records and log rows, and the reference selects payouts independently of
+    it. The views replace those of an earlier spot check or batch in the session.
+    """
+    layers = _layers(_select_claim(feeds, claim_id, claim_reference), as_of)
+    register_views(layers)
+    return layers
 
 
 def spotcheck_claim(
@@ -32,20 +58,19 @@ def spotcheck_claim(
     claim_reference: str | None,
     output_dir: str,
     as_of: date | None = None,
+    single_files: bool = True,
 ) -> DataFrame:
-    """Export one claim's raw rows, facts, rollups and master to ``<output_dir>/spotcheck``.
+    """Export the layers of ``spotcheck_layers`` to ``<output_dir>/spotcheck``, without any views.
 
-    The id selects claim records and log rows, and the reference selects payouts independently of
-    it. Each relation is one CSV file, unless the claim has more than ``SINGLE_FILE_ROWS`` rows in a
-    feed; such a claim is written in parallel. Returns the master rows as exported.
+    Args:
+        single_files: Deliver one CSV file per layer, which one task copies from the stored layer.
+            Turn it off to have the files of a huge claim written in parallel.
+
+    Returns:
+        The master rows as exported.
     """
-    has_id = F.col("claim_id") == F.lit(claim_id)
-    has_reference = F.col("claim_reference") == F.lit(claim_reference)
-    selection = Feeds(
-        feeds.claims.where(has_id), feeds.log.where(has_id), feeds.payouts.where(has_reference)
-    ).stored()
-    is_short = all(rows.count() <= SINGLE_FILE_ROWS for rows in selection)
-    return _export(selection, output_dir, as_of, single_files=is_short)
+    layers = _layers(_select_claim(feeds, claim_id, claim_reference), as_of)
+    return _export(layers, output_dir, single_files)
 
 
 def spotcheck_claims(
@@ -56,5 +81,33 @@ def spotcheck_claims(
         keep_keys(feeds.claims, requests, "claim_id"),
         keep_keys(feeds.log, requests, "claim_id"),
         keep_keys(feeds.payouts, requests, "claim_reference"),
-    ).stored()
-    return _export(selection, output_dir, as_of, single_files=False)
+    )
+    return _export(_layers(selection, as_of), output_dir, single_files=False)
+
+
+def column_summary(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, nulls and distinct values of every column of every relation, in one pass."""
+
+    def cells(relation: str, rows: DataFrame) -> DataFrame:
+        def cell(column: str, value: Column, weight: int) -> Column:
+            return F.struct(F.lit(relation), F.lit(column.lower()), value, F.lit(weight))
+
+        # Instants go by their number, since two of them can have the same local time.
+        values = {name: F.col(name) for name in rows.columns}
+        values |= {name: F.unix_micros(name) for name, kind in rows.dtypes if kind == "timestamp"}
+        filled = (cell(n, value.cast("string").alias("value"), 1) for n, value in values.items())
+        # Cells without weight keep the columns of an empty relation in the result.
+        blank = (cell(column, F.lit(None).cast("string"), 0) for column in values)
+        listed = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*blank)))
+        return rows.select(F.inline(F.array(*filled))).union(listed)
+
+    return (
+        reduce(DataFrame.union, (cells(name, rows) for name, rows in relations.items()))
+        .toDF("relation", "column_name", "value", "weight")
+        .groupBy("relation", "column_name")
+        .agg(
+            F.sum("weight").alias("row_count"),
+            (F.sum("weight") - F.count("value")).alias("null_count"),
+            F.count_distinct("value").alias("distinct_count"),
+        )
+    )

@@ -7,7 +7,7 @@ import pytest
 
 from claimloom.cli import main
 from claimloom.functions.dates import REPORTING_DATE
-from claimloom.jobs import batch, publish, spotcheck
+from claimloom.jobs import batch, publish, queries, spotcheck
 from claimloom.jobs.resume import ResumableBatch
 from claimloom.plans.master import claim_master
 from claimloom.sources.csv_files import export_relations, read_csv
@@ -103,17 +103,73 @@ def test_a_spot_check_takes_keys_as_plain_text_and_leaves_other_output_alone(mak
     assert batch_file.read_text() == "kept"
 
 
-def test_a_claim_too_long_for_one_file_is_exported_whole_in_many(
-    cramped_spark, awkward_dir, tmp_path, monkeypatch
+@pytest.mark.parametrize("single_files", [True, False])
+def test_a_claim_of_any_size_is_one_file_each_unless_parts_are_asked_for(
+    cramped_spark, awkward_dir, tmp_path, single_files
 ):
-    monkeypatch.setattr(spotcheck, "SINGLE_FILE_ROWS", 50)
     feeds = read_feeds(cramped_spark, awkward_dir)
-    spotcheck.spotcheck_claim(feeds, "c0", "r0", str(tmp_path))
+    spotcheck.spotcheck_claim(feeds, "c0", "r0", str(tmp_path), single_files=single_files)
+    assert (len(_data_files(tmp_path, "*.csv")) == 9) == single_files
     folder, raw = tmp_path / "spotcheck" / "raw_claim_logs", feeds.raw_relations()["raw_claim_logs"]
-    assert len(_data_files(folder, "*.csv")) > 1
     assert_same_rows(read_csv(cramped_spark, str(folder), raw.schema), raw.where("ClaimId = 'c0'"))
 
 
+def test_the_views_of_a_spot_check_show_only_the_latest_selection(spark, run):
+    claims, log = [claim(1), claim(2)], [step(1, None), *[step(2, "2024-01-01")] * 2, step(2, None)]
+    run(queries.spotcheck_layers, claims, log, requests=[(1, "C1", "R1")])
+    requests = [(2, "C1", "R1"), (1, "C2", None)]
+    summary = run(queries.spotcheck_layers, claims, log, requests=requests)
+    counts = {row[:2]: row[2:] for row in tuples(summary)}
+    assert len(counts) == 114
+    assert counts["raw_claim_logs", "transitiondate"] == (3, 1, 1)
+    assert counts["fact_claim_status", "step_sequence"] == (3, 0, 3)
+    assert counts["agg_payout", "total_payouts"] == (0, 0, 0)
+    assert values(spark.sql("SELECT * FROM int_claim_master"), "claim_id") == ["C2", "C2"]
+
+
+def test_a_list_of_spot_checks_selects_ids_and_references_independently(run):
+    claims, payouts = [claim(n) for n in (1, 2, 3)], [payout(n, None) for n in (1, 2, 3)]
+    requests = [(1, "C1", None), (2, "C2", "R1"), (3, "C2", "R3"), (4, "unknown", "R1")]
+    master = run(queries.spotcheck_claim_list, claims, payouts=payouts, requests=requests)
+    assert dict(tuples(master, "claim_id", "fin_total_payout_amount_usd")) == {"C1": 100, "C2": 0}
+    assert master.count() == 2
+
+
+def test_only_added_and_changed_claims_are_delivered(spark, run, tmp_path):
+    claims = [claim(1), claim(2), claim(3, reported="2024-06-30"), claim(4, reported="2024-07-01")]
+    payouts = [payout(number, "2024-02-01") for number in (1, 2)]
+    late = {1: 0.00005, 2: 5.0}
+    payouts += [payout(n, "2024-02-01", amount=late[n], received="2024-06-01") for n in late]
+    changes = run(queries.claim_master_changes, claims, [], payouts, output_dir=str(tmp_path))
+    changed = ("C2", "changed", "fin_total_payout_amount_usd", None, None, 100.0, 105.0)
+    assert_same_rows(changes, [changed, ("C3", "added", None, None, None, None, 0.0)])
+    stored = spark.read.parquet(f"{tmp_path}/claim_master_changes")
+    assert sorted(values(stored, "claim_reference")) == ["R2", "R3"]
+    same_day = (date(2024, 7, 1),) * 2
+    assert run(queries.claim_master_changes, claims, [], payouts, cutoffs=same_day).collect() == []
+
+
+def test_archiving_takes_nothing_from_a_live_claim(spark, awkward_dir, tmp_path):
+    main(["archive", awkward_dir, str(tmp_path), "--before", "2024-09-01"])
+    archived = values(read_feeds(spark, f"{tmp_path}/archive").claims, "claim_id")
+    whole = tuples(claim_master(read_feeds(spark, awkward_dir)))
+    live = claim_master(read_feeds(spark, f"{tmp_path}/live"))
+    assert archived
+    assert_same_rows(live, [row for row in whole if row[0] not in archived])
+
+
+@pytest.mark.parametrize(("renames", "vertical"), [(0, "Motor"), (1, "Pet"), (2, "Pet")])
+def test_a_crash_while_republishing_leaves_the_old_month_or_the_new(
+    spark, make_feeds, tmp_path, monkeypatch, renames, vertical
+):
+    publish.publish_master(make_feeds([claim(1)]), str(tmp_path))
+    steps = iter([publish.rename] * renames)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(publish, "rename", lambda *paths: next(steps)(*paths))
+        publish.republish_month(make_feeds([claim(1, "Pet")]), str(tmp_path), "2024-01")
+    assert values(publish.read_published(spark, str(tmp_path)), "insurance_vertical") == [vertical]
+
+
 def test_republishing_a_month_touches_no_other(spark, make_feeds, tmp_path):
     output = str(tmp_path)
     claims = [claim(1, reported="2024-05-31"), claim(2, reported=None)]
@@ -147,6 +203,10 @@ def test_ingestion_quarantines_broken_lines_and_goes_on(spark, tmp_path):
     summary = (tmp_path / "kpi_summary_dashboard" / "kpi_summary_dashboard.csv").read_text()
     assert summary.splitlines()[1].startswith("Summary,Motor,1,")
 
+    main(["batch", str(folder.parent), f"{tmp_path}/batch", "--deliveries"])
+    assert len(list(Path(tmp_path, "batch").iterdir())) == 15
+    assert values(spark.table("int_claim_master"), "claim_id") == ["C1"]
+
 
 def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
