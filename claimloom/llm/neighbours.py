@@ -1,34 +1,79 @@
 """Approximate nearest neighbours by inner product, for a set of queries against all embeddings.
 
-Embeddings are dealt into shards and queries into blocks, both of bounded size and by a hash of the
-row, so copies of one vector crowd no task. Each block searches the index of each shard (see
-``projected_search``), and only its best results per shard are shuffled and merged.
+The kd-tree of ``projected_search`` is spread over the cluster. Its upper levels, fitted on a
+sample, cut the projected space into cells. A cell is one shard, or several if it is crowded, and a
+shard's task builds the levels below.
+
+Each query first searches a shard of its own cell. What it finds there starts the stopping test,
+which decides what other cells it visits and what it verifies in them. The visitors of a shard come
+in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from claimloom.llm.columns import chunked_udf
 from claimloom.llm.frames import spread_over_tasks, work_table
-from claimloom.llm.projected_search import ProjectedIndex, chi_square_quantile
+from claimloom.llm.kd_tree import KdTree, build_tree
+from claimloom.llm.projected_search import (
+    ProjectedIndex,
+    Queries,
+    chi_square_quantile,
+    project,
+    reach,
+)
+from claimloom.llm.ragged import offsets_of, spread
 from claimloom.llm.vectors import as_matrix, is_usable
+from claimloom.operators.joins import lookup_join
 
-_KEYS = ("length", "shard", "block")
+# The cells are fitted on at most this many points, with no fewer than so many in each. The sample
+# decides only how evenly rows are divided.
+_SAMPLE_POINTS, _LEAST_PER_CELL = 2**18, 16
+_PROJECTED_VALUES = 2**16
+_TASK = ("length", "shard", "block")
 _FOUND = pa.schema(
     {"row": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
 )
 
 
+@dataclass(frozen=True)
+class _Shards:
+    """The cells, and the number of each one's first shard. The methods are Arrow UDFs."""
+
+    cells: KdTree
+    firsts: np.ndarray
+    quantile: float
+
+    def own(self, points: pa.Array, salts: pa.Array) -> pa.Array:
+        """One of the shards of each point's cell."""
+        cells = self.cells.leaves_of(as_matrix(points))
+        return pa.array(self.firsts[cells] + salts.to_numpy() % np.diff(self.firsts)[cells])
+
+    def within_reach(self, points: pa.Array, floors: pa.Array, ceilings: pa.Array) -> pa.Array:
+        """All shards of the cells that pass each query's stopping test."""
+        limits, shards = reach(floors.to_numpy(), ceilings.to_numpy(), self.quantile), []
+        for point, limit in zip(as_matrix(points), limits):
+            cells = np.flatnonzero(self.cells.box_distances(point[None]) < limit)
+            shards.append(spread(self.firsts[cells], self.firsts[cells + 1] - self.firsts[cells]))
+        return pa.array(shards)
+
+
 def nearest_neighbours(
     queries: DataFrame,
     embeddings: DataFrame,
     k: int = 20,
     projections: int = 12,
     confidence: float = 0.98,
-    shard_values: int = 2**21,
+    shard_values: int = 2**20,
     block_values: int = 2**19,
     seed: int = 0,
 ) -> DataFrame:
@@ -42,55 +87,103 @@ def nearest_neighbours(
     Args:
         queries: ``vec_id`` and ``embedding``.
         embeddings: The same columns. Every row is indexed.
-        projections: The number of dimensions of the kd-trees.
+        projections: The number of dimensions of the kd-tree.
         confidence: The least chance, over the choice of projections, of finding a true neighbour.
-        shard_values: About how many components a shard of embeddings holds.
+        shard_values: About the most components that a shard of embeddings holds.
         block_values: The same for a block of queries.
 
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product of the original
         vectors in double precision.
     """
-    quantile = chi_square_quantile(confidence, projections)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(block) or not len(shard):
-            return _FOUND.empty_table()
-        shard = shard.sort_by([("vec_id", "ascending"), ("row", "ascending")])
-        ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        index = ProjectedIndex(as_matrix(shard["embedding"]), ids, projections, seed)
-        found, scores = index.search(as_matrix(block["embedding"]), query_ids, k, quantile)
-        i, j = np.nonzero(found >= 0)
-        columns = [block["row"].take(i), query_ids[i], ids[found[i, j]], scores[i, j]]
-        return pa.table(columns, schema=_FOUND)
-
-    blocks, block_count = _dealt(queries, "block", block_values)
-    shards, shard_count = _dealt(embeddings, "shard", shard_values)
-    blocks = spread_over_tasks(_copied(blocks, "shard", shard_count), *_KEYS)
-    shards = spread_over_tasks(_copied(shards, "block", block_count), *_KEYS)
+    quantile, norm = chi_square_quantile(confidence, projections), F.col("norm")
+    projector = partial(project, projections=projections, seed=seed)
+    to_point = chunked_udf(projector, "array<float>", _PROJECTED_VALUES)
+    radius = _usable(embeddings).agg(F.max(norm)).first()[0] or 1.0
+    lift = F.sqrt(1 - (norm / radius) ** 2)
+    rows = _projected(_usable(embeddings), lift, F.lit(radius), to_point)
+    asking = _projected(_usable(queries), F.lit(0.0), norm, to_point)
+
+    shards = _divide(rows, shard_values, projections, quantile)
+    own_shard = F.arrow_udf(shards.own, "long")("point", F.xxhash64("row"))
+    rows = rows.withColumn("shard", own_shard)
+    asking = asking.withColumns({"ceiling": norm * radius, "floor": F.lit(-np.inf)})
+    search = partial(_search, rows, k=k, quantile=quantile, block_values=block_values)
+    at_home = work_table(search(asking.withColumn("shard", own_shard)))
+
+    floors = at_home.groupBy("row").agg(F.when(F.count("*") == k, F.min("score")).alias("last"))
+    asking = asking.join(floors, "row", "left").withColumn("floor", F.greatest("floor", "last"))
+    in_reach = F.arrow_udf(shards.within_reach, "array<long>")("point", "floor", "ceiling")
+    elsewhere = search(asking.withColumn("shard", F.explode(F.array_remove(in_reach, own_shard))))
     best_first = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return (
-        blocks.groupBy(*_KEYS)
-        .cogroup(shards.groupBy(*_KEYS))
-        .applyInArrow(search, "row long, query_id long, vec_id long, score double")
+        at_home.union(elsewhere)
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
-def _dealt(vectors: DataFrame, part: str, values: int) -> tuple[DataFrame, int]:
-    """The usable vectors, each with a ``row`` number and a part, and the number of parts."""
-    rows = work_table(
-        vectors.where(F.col("vec_id").isNotNull() & is_usable("embedding")).select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col("vec_id").cast("long"),
-            "embedding",
-            F.size("embedding").alias("length"),
-        )
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, with a ``norm`` that does not overflow."""
+    peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding")).cast("double")
+    squares = F.aggregate("embedding", F.lit(0.0), lambda sum_, x: sum_ + (x / F.col("peak")) ** 2)
+    return (
+        vectors.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
+        .select(F.col("vec_id").cast("long"), "embedding", peak.alias("peak"))
+        .withColumns({"length": F.size("embedding"), "norm": F.col("peak") * F.sqrt(squares)})
+        .drop("peak")
     )
-    parts = (rows.agg(F.sum("length")).first()[0] or 0) // values + 1
-    return rows.withColumn(part, F.pmod(F.xxhash64("row"), parts).cast("int")), parts
 
 
-def _copied(rows: DataFrame, part: str, parts: int) -> DataFrame:
-    return rows.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+def _projected(
+    vectors: DataFrame, lift: Column, scale: Column, to_point: Callable[[Column], Column]
+) -> DataFrame:
+    on_sphere = F.array_prepend(F.transform("embedding", lambda x: x / scale), lift)
+    added = {"point": to_point(on_sphere), "row": F.monotonically_increasing_id()}
+    return work_table(vectors.withColumns(added))
+
+
+def _divide(rows: DataFrame, shard_values: int, projections: int, quantile: float) -> _Shards:
+    count, values = rows.agg(F.count("*"), F.sum("length")).first()
+    sampled = rows.select("point").sample(min(1.0, _SAMPLE_POINTS / max(count, 1)), seed=0)
+    points = sampled.limit(_SAMPLE_POINTS).toArrow()["point"]
+    sample = as_matrix(points, np.float32) if len(points) else np.zeros((1, projections))
+    cells = build_tree(sample, max(len(sample) * shard_values // (values or 1), _LEAST_PER_CELL))
+
+    def cell_of(points: pa.Array) -> pa.Array:
+        return pa.array(cells.leaves_of(as_matrix(points)))
+
+    sizes = rows.groupBy(F.arrow_udf(cell_of, "long")("point")).sum("length").toArrow()
+    parts = np.ones(len(cells.members), np.int64)
+    parts[sizes[0].to_numpy()] += (sizes[1].to_numpy() - 1) // shard_values
+    return _Shards(cells, offsets_of(parts), quantile)
+
+
+def _search(
+    rows: DataFrame, visits: DataFrame, k: int, quantile: float, block_values: int
+) -> DataFrame:
+    """The best results of each visit of a query to a shard."""
+
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        if not len(block) or not len(shard):
+            return _FOUND.empty_table()
+        shard = shard.sort_by([("vec_id", "ascending"), ("row", "ascending")])
+        asking = Queries(*_arrays(block), block["ceiling"].to_numpy(), block["floor"].to_numpy())
+        found, scores = ProjectedIndex(*_arrays(shard)).search(asking, k, quantile)
+        i, j = np.nonzero(found >= 0)
+        ids = shard["vec_id"].take(found[i, j])
+        return pa.table([block["row"].take(i), asking.ids[i], ids, scores[i, j]], schema=_FOUND)
+
+    needed = F.ceil(F.sum("length") / block_values).alias("blocks")
+    demand, blocks = work_table(visits.groupBy("shard").agg(needed)), F.col("blocks")
+    visits, rows = (lookup_join(side, demand, "shard", "inner") for side in (visits, rows))
+    visits = visits.withColumn("block", F.pmod(F.xxhash64("row", "shard"), blocks))
+    rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    sides = (spread_over_tasks(side.drop("blocks"), *_TASK) for side in (visits, rows))
+    visits, rows = (side.groupBy(*_TASK) for side in sides)
+    return visits.cogroup(rows).applyInArrow(search, from_arrow_schema(_FOUND))
+
+
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    points = as_matrix(rows["point"], np.float32)
+    return as_matrix(rows["embedding"]), rows["vec_id"].to_numpy(), points

@@ -6,7 +6,8 @@ over the projected points from the nearest outwards, and verifies their points o
 vectors. It stops once a point that beats its current results would be too unlikely to project
 further away than the next leaf.
 
-Inner products become distances by an extra coordinate that puts all points on one sphere.
+Inner products become distances on the unit sphere. Vectors are divided by the greatest length and
+lifted onto it by an extra first coordinate, and queries are scaled onto its equator.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ import math
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from claimloom.llm.vectors import paired_products, unit_rows
+from claimloom.llm.kd_tree import build_tree
+from claimloom.llm.ragged import as_lists, flatten, spread
+from claimloom.llm.vectors import paired_products
 
 _LEAF_POINTS = 256
 _QUERIES_AT_ONCE = 128
@@ -24,40 +28,34 @@ _QUERIES_AT_ONCE = 128
 _ROUNDING = 1e-9
 
 
-class KdTree(NamedTuple):
-    """The leaves of a kd-tree, with their points and bounding boxes.
+class Queries(NamedTuple):
+    """Query vectors with their ids and projected points.
 
     Attributes:
-        members: The point numbers of each leaf, padded with -1.
-        points: Their coordinates by leaf, axis and member. Padding lies at infinity.
+        ceilings: The inner product that stands for distance 0 on the sphere.
+        floors: An inner product that results must reach, -inf if none is known yet.
     """
 
-    members: np.ndarray
+    vectors: np.ndarray
+    ids: np.ndarray
     points: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
-
-    def leaves_by_distance(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, all leaves from the nearest on, and their boxes' squared distances."""
-        gaps = np.clip(queries[:, None], self.lows, self.highs) - queries[:, None]
-        distances = np.einsum("qla,qla->ql", gaps, gaps)
-        return np.argsort(distances, kind="stable"), np.sort(distances)
-
-
-def build_tree(points: np.ndarray, leaf_points: int = _LEAF_POINTS) -> KdTree:
-    """Halve the points at the median of their widest axis until the parts are small."""
-    leaves = [np.arange(len(points))]
-    while len(leaves[0]) > leaf_points:
-        widest = (np.ptp(points[own], axis=0).argmax() for own in leaves)
-        ordered = (own[points[own, axis].argsort()] for own, axis in zip(leaves, widest))
-        leaves = [half for own in ordered for half in np.array_split(own, 2)]
-    members = np.full((len(leaves), len(leaves[0])), -1)
-    for row, own in zip(members, leaves):
-        row[: len(own)] = own
-    padded = np.where(members[:, None] < 0, np.inf, points[members].transpose(0, 2, 1))
-    lows = np.array([points[own].min(axis=0) for own in leaves])
-    highs = np.array([points[own].max(axis=0) for own in leaves])
-    return KdTree(members, np.ascontiguousarray(padded), lows, highs)
+    ceilings: np.ndarray
+    floors: np.ndarray
+
+
+def project(vectors: pa.Array, projections: int, seed: int) -> pa.Array:
+    """The products of non-empty vectors, of any lengths, with so many Gaussian directions."""
+    values, offsets = flatten(vectors)
+    lengths = np.diff(offsets)
+    directions = np.random.default_rng(seed).normal(size=(lengths.max(), projections))
+    terms = values[:, None] * directions[spread(np.zeros_like(lengths), lengths)]
+    points = np.add.reduceat(terms, offsets[:-1]).astype(np.float32)
+    return as_lists(points.ravel(), np.arange(len(offsets)) * projections)
+
+
+def reach(scores: np.ndarray, ceilings: np.ndarray, quantile: float) -> np.ndarray:
+    """The stopping test: the squared projected distance beyond which no better score is likely."""
+    return quantile * (np.maximum(2 - 2 * scores / ceilings, 0) + _ROUNDING)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -75,54 +73,49 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 class ProjectedIndex:
-    """Vectors with a kd-tree of their projections. Of equal scores, the earlier vector wins."""
+    """Vectors with a kd-tree of their projected points. Of equal scores, the earlier vector wins.
+
+    Attributes:
+        verified: How many inner products its searches have computed.
+    """
 
-    def __init__(self, vectors: np.ndarray, ids: np.ndarray, projections: int, seed: int) -> None:
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
         self._vectors, self._ids = vectors, ids
-        peak = np.abs(vectors).max()
-        self._radius = peak * np.linalg.norm(vectors / peak, axis=1).max()
-        inside = vectors / self._radius
-        lift = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", inside, inside), 0))
-        self._axes = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, projections))
-        self._tree = build_tree((np.column_stack([inside, lift]) @ self._axes).astype(np.float32))
+        self._tree = build_tree(points, _LEAF_POINTS)
+        # By leaf, axis and member. Padding lies at infinity.
+        padded = np.vstack([points, np.full_like(points[0], np.inf)])
+        self._points = padded[self._tree.members].transpose(0, 2, 1).copy()
         self.verified = 0
 
-    def search(
-        self, queries: np.ndarray, query_ids: np.ndarray, k: int, quantile: float
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, queries: Queries, k: int, quantile: float) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and inner products of each query's best vectors, padded with -1 and -inf.
 
-        Args:
-            query_ids: A query skips the vectors of its own id.
-            quantile: The chi-square value of the stopping test.
+        A query skips the vectors of its own id.
         """
-        parts = (slice(i, i + _QUERIES_AT_ONCE) for i in range(0, len(queries), _QUERIES_AT_ONCE))
-        found, scores = zip(*(self._search(queries[p], query_ids[p], k, quantile) for p in parts))
+        firsts = range(0, len(queries.ids), _QUERIES_AT_ONCE)
+        parts = (Queries(*(field[n:][:_QUERIES_AT_ONCE] for field in queries)) for n in firsts)
+        found, scores = zip(*(self._search(part, k, quantile) for part in parts))
         return np.vstack(found), np.vstack(scores)
 
-    def _search(
-        self, queries: np.ndarray, query_ids: np.ndarray, k: int, quantile: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        directions = unit_rows(queries)
-        best_possible = np.einsum("ij,ij->i", queries, directions) * self._radius
-        projected = (directions @ self._axes[:-1]).astype(np.float32)
-        found, scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
-        order, distances = self._tree.leaves_by_distance(projected)
-        for leaves, box_distances in zip(order.T, distances.T):
-            # On the unit sphere, the last result lies at this squared distance from the query.
-            reach = quantile * (np.maximum(2 - 2 * scores[:, -1] / best_possible, 0) + _ROUNDING)
-            active = np.flatnonzero(box_distances < reach)
+    def _search(self, queries: Queries, k: int, quantile: float) -> tuple[np.ndarray, np.ndarray]:
+        vectors, ids, points, ceilings, floors = queries
+        found, scores = np.full((len(ids), k), -1), np.full((len(ids), k), -np.inf)
+        boxes = self._tree.box_distances(points)
+        for leaves, box_distances in zip(np.argsort(boxes, kind="stable").T, np.sort(boxes).T):
+            floors = np.maximum(floors, scores[:, -1])
+            limits = reach(floors, ceilings, quantile)
+            active = np.flatnonzero(box_distances < limits)
             if not len(active):
                 break
-            gaps = self._tree.points[leaves[active]] - projected[active, :, None]
+            gaps = self._points[leaves[active]] - points[active, :, None]
             members = self._tree.members[leaves[active]]
-            near = np.einsum("qap,qap->qp", gaps, gaps) < reach[active, None]
-            i, j = np.nonzero(near & (self._ids[members] != query_ids[active, None]))
-            products = np.full(members.shape, -np.inf)
-            products[i, j] = paired_products(queries, self._vectors, active[i], members[i, j])
-            self.verified += len(i)
-            i, j = np.nonzero((products >= scores[active, -1:]) & (products > -np.inf))
-            _keep_best(found, scores, active[i], members[i, j], products[i, j])
+            near = np.einsum("qap,qap->qp", gaps, gaps) < limits[active, None]
+            i, j = np.nonzero(near & (self._ids[members] != ids[active, None]))
+            asking, candidates = active[i], members[i, j]
+            products = paired_products(vectors, self._vectors, asking, candidates)
+            self.verified += len(products)
+            better = products >= floors[asking]
+            _keep_best(found, scores, asking[better], candidates[better], products[better])
         return found, scores
 
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimloom.llm.ragged import flatten
-
 
 def is_usable(vector: Column | str) -> Column:
     """Whether a vector is not null, not zero, and has only finite components. Never null."""
@@ -16,9 +15,9 @@ def is_usable(vector: Column | str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """One or more vectors of equal length as rows of doubles."""
-    return flatten(vectors.combine_chunks())[0].astype(np.float64).reshape(len(vectors), -1)
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """One or more vectors of equal length as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(vectors), dtype).reshape(len(vectors), -1)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

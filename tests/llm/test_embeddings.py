@@ -3,13 +3,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimloom.llm import embedding_dedup, queries
 from claimloom.llm.embedding_dedup import cosine_bounds, near_duplicate_vectors, quantize
 from claimloom.llm.neighbours import nearest_neighbours
-from claimloom.llm.projected_search import ProjectedIndex, chi_square_quantile
-from claimloom.llm.vectors import unit_rows
+from claimloom.llm.projected_search import ProjectedIndex, Queries, chi_square_quantile, project
+from claimloom.llm.vectors import as_matrix, unit_rows
 from tests.llm.corpus import least_reachable, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
@@ -31,20 +32,35 @@ def test_chi_square_quantiles_match_the_published_tables(chance, degrees, value)
     assert chi_square_quantile(chance, degrees) == pytest.approx(value, abs=1e-3)
 
 
-@pytest.mark.parametrize("shape", ["uniform", "uneven lengths", "clusters"])
-def test_recall_is_high_and_clusters_end_the_search_early(shape):
+def _clusters(count, centres):
     make = np.random.default_rng(0)
-    vectors = unit_rows(make.normal(size=(8000, 48)))
-    if shape == "clusters":
-        vectors = unit_rows(vectors[make.integers(100, size=8000)] + 0.2 * vectors)
-    if shape == "uneven lengths":
-        vectors *= make.lognormal(size=(8000, 1))
-    ids, index = np.arange(8000), ProjectedIndex(vectors, np.arange(8000), 12, seed=0)
-    found, _ = index.search(vectors[:150], ids[:150], 20, chi_square_quantile(0.98, 12))
+    vectors = unit_rows(make.normal(size=(count, 48)))
+    return unit_rows(vectors[make.integers(centres, size=count)] + 0.2 * vectors)
+
+
+@pytest.mark.parametrize(("centres", "most_verified"), [(8000, 1.0), (100, 0.1)])
+def test_recall_is_high_and_clusters_end_the_search_early(centres, most_verified):
+    vectors, ids = _clusters(8000, centres), np.arange(8000)
+    points = as_matrix(project(pa.array(list(vectors)), 12, seed=0))
+    index = ProjectedIndex(vectors, ids, points)
+    asking = Queries(vectors[:150], ids[:150], points[:150], np.ones(150), np.full(150, -np.inf))
+    found, _ = index.search(asking, 20, chi_square_quantile(0.98, 12))
     products = vectors[:150] @ vectors.T
     np.fill_diagonal(products, -np.inf)
     assert _recall(found, products, 20) >= 0.97
-    assert shape != "clusters" or index.verified < 0.1 * products.size
+    assert index.verified < most_verified * products.size
+
+
+@pytest.mark.parametrize("spread_of_lengths", [0.0, 1.0])
+def test_recall_holds_across_many_cells(spark, spread_of_lengths):
+    lengths = np.random.default_rng(1).lognormal(0, spread_of_lengths, (3000, 1))
+    vectors = _clusters(3000, 30) * lengths
+    rows = _embeddings(spark, enumerate(vectors.tolist()))
+    found = nearest_neighbours(rows.where("vec_id < 100"), rows, shard_values=48 * 100)
+    products = vectors[:100] @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    best_first = [vec_id for _, _, vec_id, _ in sorted(tuples(found))]
+    assert _recall(np.reshape(best_first, (100, 20)), products, 20) >= 0.97
 
 
 def test_few_candidates_are_all_returned_with_ties_to_the_smaller_id(spark):
