@@ -7,16 +7,19 @@ no rows give no rows. The operators say what they do with null ids and repeated
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm.bpe import load_tokenizer
-from claimloom.llm.frames import work_table
 from claimloom.llm.packing import pack_documents
 from claimloom.llm.quality import fit_quality_model, keep_good_documents
 from claimloom.llm.queries import read_table, training_labels
 from claimloom.llm.repeats import without_repeats
 from claimloom.llm.simhash import without_near_duplicates
+from claimloom.session import build_session
+from claimloom.sources.storage import store, work_folder, work_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +51,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is stored as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = work_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents. Each result is stored as Parquet and read again.
+
+    Args:
+        output_dir: Gets a table per stage. By default they last as long as the application.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output_dir or work_folder(spark)
+    for name, stage in STAGES:
+        with work_scope():
+            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets a table per stage")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.input, args.output).drop("ids").show()
