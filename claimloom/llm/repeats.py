@@ -10,6 +10,7 @@ that equal windows always meet:
    earliest place.
 3. Each collection's suffixes are sorted (see ``collection_bwt``). Neighbours with a common prefix
    of a window's length start the same window, and the earliest of them is its *first occurrence*.
+   Excerpts that provably share no window with any other are left out of the sort.
 4. Every other window of a candidate is a repeat.
 
 An anchor inside a very common line has too many different excerpts for one collection. Those go
@@ -41,11 +42,15 @@ _DOCUMENT = ("rank", "digest")
 _TEXT = (*_DOCUMENT, "base")
 _PLACE = (*_DOCUMENT, "start")
 _NULL_ID_RANK = 2**63 - 1
+_ANCHOR_BYTES, _COLLECTION_SIZE = 32, 8192
 _RESULT = "spans array<struct<start: long, stop: long>>, kept binary"
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 100, anchor: int = 32, collection_size: int = 8192
+    docs: DataFrame,
+    window: int = 100,
+    anchor: int = _ANCHOR_BYTES,
+    collection_size: int = _COLLECTION_SIZE,
 ) -> DataFrame:
     """Remove each byte that is covered by a window of UTF-8 bytes which also starts earlier.
 
@@ -66,12 +71,6 @@ def remove_repeats(
         The rows with ``spans`` (``start`` and ``stop`` of each maximal removed run of bytes) and
         ``kept`` (the remaining bytes, which may hold parts of characters).
     """
-    if not 0 < anchor <= window:
-        raise ValueError("An anchor must have at least one byte, and no more than a window.")
-    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID_RANK))
-    digest = F.xxhash64(utf8("text"))
-    texts = docs.select(rank, digest, F.lit(0), utf8("text")).toDF(*_TEXT, "text")
-    edges = work_table(_edges(_repeated_windows(texts, window, anchor, collection_size)))
 
     def cut(text: pa.Array, own_edges: pa.Array) -> pa.Array:
         rows = (_cut(*row, window) for row in zip(text.tolist(), own_edges.tolist()))
@@ -80,10 +79,10 @@ def remove_repeats(
         fields = [pa.array(spans, span_type), pa.array(kept, pa.binary())]
         return pa.StructArray.from_arrays(fields, ["spans", "kept"])
 
-    result = F.arrow_udf(cut, _RESULT)(utf8("text"), edges["edges"])
-    others = [docs[f"`{name}`"] for name in docs.drop("spans", "kept").columns]
-    joined = docs.join(edges, (rank == edges["rank"]) & (digest == edges["digest"]), "left")
-    return joined.select(*others, result["spans"].alias("spans"), result["kept"].alias("kept"))
+    result = F.arrow_udf(cut, _RESULT)(utf8("row.text"), "edges")
+    row = F.col("row").withField("spans", result["spans"]).withField("kept", result["kept"])
+    marked = _with_edges(docs, window, anchor, collection_size)
+    return marked.select(row.alias("row")).select("row.*")
 
 
 def without_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
@@ -93,15 +92,28 @@ def without_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     text is dropped. Other texts, null and empty ones too, are unchanged.
     """
 
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([text.decode(errors="ignore") for text in kept.tolist()], pa.string())
+    def remainder(text: pa.Array, own_edges: pa.Array) -> pa.Array:
+        rows = zip(text.tolist(), own_edges.tolist())
+        kept = (edges and _cut(whole, edges, window)[1] for whole, edges in rows)
+        return pa.array([rest and rest.decode(errors="ignore") for rest in kept], pa.string())
 
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), window)
-    changed = F.size("spans") > 0
-    rest = F.arrow_udf(whole_characters, "string")("kept")
-    row = F.col("row").withField("text", F.when(changed, rest).otherwise(F.col("text")))
-    # A generator, unlike a filter, does not make Spark compute the kept bytes a second time.
-    return cut.select(F.inline(F.when(~changed | (F.length("kept") > 0), F.array(row))))
+    marked = _with_edges(docs, window, min(_ANCHOR_BYTES, window), _COLLECTION_SIZE)
+    cut = marked.withColumn("rest", F.arrow_udf(remainder, "string")(utf8("row.text"), "edges"))
+    row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
+    # A generator, unlike a filter, does not make Spark compute the remainder a second time.
+    return cut.select(F.inline(F.when(~F.col("rest").eqNullSafe(""), F.array(row))))
+
+
+def _with_edges(docs: DataFrame, window: int, anchor: int, collection_size: int) -> DataFrame:
+    """Each document as the struct ``row``, with its ``_edges``, null if it repeats nothing."""
+    if not 0 < anchor <= window:
+        raise ValueError("An anchor must have at least one byte, and no more than a window.")
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID_RANK))
+    digest = F.xxhash64(utf8("text"))
+    texts = docs.select(rank, digest, F.lit(0), utf8("text")).toDF(*_TEXT, "text")
+    edges = work_table(_edges(_repeated_windows(texts, window, anchor, collection_size)))
+    rows = docs.select(rank, digest, F.struct("*")).toDF(*_DOCUMENT, "row")
+    return rows.join(edges, list(_DOCUMENT), "left")
 
 
 def _repeated_windows(
@@ -164,14 +176,14 @@ def _distinct_excerpts(texts: DataFrame, window: int) -> DataFrame:
 
     def excerpt_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs_of(flatten(batch["text"])[1], CHUNK_BYTES // 16):
-                data, offsets = flatten(batch["text"][run])
-                listed = batch["excerpts"][run]
-                owners = listed.value_parent_indices().to_numpy()
-                rank, digest, base = batch[run].select(_TEXT).take(owners).columns
-                start, windows, anchor = listed.flatten().flatten()
+            data, offsets = flatten(batch["text"])
+            listed, owners = batch["excerpts"].flatten(), batch["excerpts"].value_parent_indices()
+            for first in range(0, len(listed), _COLLECTION_SIZE):
+                run = slice(first, first + _COLLECTION_SIZE)
+                rank, digest, base = batch.select(_TEXT).take(owners[run]).columns
+                start, windows, anchor = listed[run].flatten()
                 lengths = windows.to_numpy() + window - 1
-                firsts = offsets[owners] + start.to_numpy() - base.to_numpy()
+                firsts = offsets[owners[run].to_numpy()] + start.to_numpy() - base.to_numpy()
                 text = as_binaries(data[spread(firsts, lengths)], offsets_of(lengths))
                 names = [*_PLACE, "anchor", "text"]
                 yield pa.record_batch([rank, digest, start, anchor, text], names)
