@@ -68,7 +68,7 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     waves: int = 128,
-    bandwidth: float = 1.0,
+    bandwidth: float = 2.0,
     ridge: float = 0.1,
     seed: int = 0,
 ) -> QualityModel:
