@@ -171,18 +171,19 @@ def test_a_crash_while_republishing_leaves_the_old_month_or_the_new(
 
 
 def test_republishing_a_month_touches_no_other(spark, make_feeds, tmp_path):
-    output = str(tmp_path)
+    output, table = str(tmp_path), tmp_path / "claim_master_by_month"
     claims = [claim(1, reported="2024-05-31"), claim(2, reported=None)]
     june, july = claim(3, reported="2024-06-30"), claim(4, reported="2024-07-01")
     publish.publish_master(make_feeds([*claims, june, july]), output)
-    before = _data_files(tmp_path)
+    before = _data_files(table)
 
     later = make_feeds([*claims, june], [step(3, "2025-01-05")], [payout(3, "2023-01-01")])
     for month in ("2024-06", "2024-07", "1999-01"):
         publish.republish_month(later, output, month)
 
-    changed = before.items() ^ _data_files(tmp_path).items()
+    changed = before.items() ^ _data_files(table).items()
     assert {path.parent.name[-7:] for path, _ in changed} == {"2024-06", "2024-07"}
+    assert {path.name for path in before} <= {path.name for path in _data_files(tmp_path)}
     published = publish.read_published(spark, output)
     assert sorted(values(published, "report_month")) == ["2024-05", "2024-06", "unknown"]
     assert_same_rows(published.drop("report_month"), claim_master(later))
