@@ -6,9 +6,10 @@ their cosine, for errors ``e`` and ``f``. Tiles of integer products thus settle
 Only those that may lie on either side of the threshold are recomputed in double precision, so the
 result is exact.
 
-A label is cut into blocks of bounded size, and each pair of its blocks is one unit of work. A task
-gives back counts and a forest, never pairs. The arithmetic does grow with the square of a label's
-size, so very large collections want fine labels, such as those of a clustering.
+Exact copies are compared once, as one vector with a count. A label is cut into blocks of bounded
+size, and each pair of its blocks is one unit of work. A task gives back counts and a forest, never
+pairs. The arithmetic does grow with the square of a label's size, so very large collections want
+fine labels, such as those of a clustering.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from claimloom.llm.frames import spread_over_tasks, with_component_ids, work_table
 from claimloom.llm.vectors import as_matrix, is_usable, paired_products, unit_rows
 from claimloom.operators.components import merge_roots
-from claimloom.operators.joins import with_group_values
+from claimloom.operators.joins import lookup_join, with_group_values
 
 _LARGEST_CODE = 127
 _TILE_ROWS = 512
@@ -69,7 +70,7 @@ def linked_pairs(left: Tile, right: Tile, threshold: float) -> np.ndarray:
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.93, block_values: int = 2**19
+    embeddings: DataFrame, threshold: float = 0.93, block_values: int = 2**21
 ) -> DataFrame:
     """Link vectors of equal label whose cosine is at least the threshold, and group them.
 
@@ -86,42 +87,52 @@ def near_duplicate_vectors(
         ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the smallest id
         that links lead to, the row's own included) and ``kept`` (whether that is its own).
     """
+    if threshold > 1:
+        raise ValueError("No cosine exceeds 1.")
     comparable = is_usable("embedding") & F.col("label").isNotNull()
     vector = F.when(comparable, F.col("embedding")).alias("vector")
     row = F.monotonically_increasing_id().alias("row")
     rows = work_table(embeddings.select(row, "vec_id", "label", vector))
+    distinct = work_table(
+        rows.dropna(subset="vector")
+        .groupBy("label", "vector")
+        .agg(F.min("row").alias("node"), F.count("*").alias("copies"))
+    )
 
     def compare(pair: pa.Table) -> pa.Table:
         return _compare_blocks(pair, threshold)
 
     keys = ("label", "length", "low", "high")
     found = work_table(
-        spread_over_tasks(_block_pairs(rows, block_values), *keys)
+        spread_over_tasks(_block_pairs(distinct, block_values), *keys)
         .groupBy(*keys)
-        .applyInArrow(compare, "row long, root long, links long")
+        .applyInArrow(compare, "node long, root long, links long")
+    )
+    members = rows.join(distinct, ["label", "vector"], "left").selectExpr(
+        "vec_id", "coalesce(node, row) AS node", "coalesce(copies, 1) AS copies"
     )
-    counts = found.groupBy("row").agg(F.sum("links").alias("links"))
-    forest = found.select("row", "root").toDF("a", "b")
-    grouped = with_component_ids(rows.select("row", "vec_id"), "row", forest, "vec_id")
-    return grouped.join(counts, "row", "left").select(
+    forest = found.select("node", "root").toDF("a", "b")
+    grouped = with_component_ids(work_table(members), "node", forest, "vec_id")
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    return lookup_join(work_table(grouped), counts, "node").select(
         "vec_id",
-        F.coalesce("links", F.lit(0)).alias("n_links"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         "component_id",
         F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
     )
 
 
-def _block_pairs(rows: DataFrame, block_values: int) -> DataFrame:
+def _block_pairs(vectors: DataFrame, block_values: int) -> DataFrame:
     """Each vector once for every block of its label, with the pair's ``low`` and ``high`` block."""
-    vectors = rows.dropna(subset="vector").withColumn("length", F.size("vector"))
+    vectors = vectors.withColumn("length", F.size("vector"))
     needed = F.least(F.ceil(F.sum("length") / block_values), F.count("*")).alias("blocks")
     sizes = vectors.groupBy("label", "length").agg(needed)
-    block, other = F.pmod(F.xxhash64("row"), F.col("blocks")), F.col("other")
+    block, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
     return (
         with_group_values(vectors, sizes, ["label", "length"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            *("label", "length", "row", "vector"),
+            *("label", "length", "node", "copies", "vector"),
             F.least(block, other).alias("low"),
             F.greatest(block, other).alias("high"),
             (block > other).alias("is_high"),
@@ -130,7 +141,7 @@ def _block_pairs(rows: DataFrame, block_values: int) -> DataFrame:
 
 
 def _compare_blocks(pair: pa.Table, threshold: float) -> pa.Table:
-    """For the linked rows of one block, or of two, the number of links and a connected row."""
+    """For the linked vectors of one block, or of two, the rows linked and a connected vector."""
     pair = pair.sort_by("is_high")
     vectors, split = as_matrix(pair["vector"]), np.count_nonzero(~pair["is_high"].to_numpy())
 
@@ -140,6 +151,7 @@ def _compare_blocks(pair: pa.Table, threshold: float) -> pa.Table:
 
     lefts = tiles(0, split)
     rights = lefts if pair["low"][0] == pair["high"][0] else tiles(split, len(pair))
+    nodes, copies = pair["node"].to_numpy(), pair["copies"].to_numpy()
     links, roots = np.zeros(len(pair), np.int64), np.arange(len(pair))
     for left_start, left in lefts:
         for right_start, right in rights:
@@ -148,7 +160,6 @@ def _compare_blocks(pair: pa.Table, threshold: float) -> pa.Table:
                 cells = np.flatnonzero(np.triu(linked, 1) if left is right else linked)
                 i, j = np.divmod(cells, linked.shape[1])
                 i, j = i + left_start, j + right_start
-                links += np.bincount(np.concatenate([i, j]), minlength=len(links))
+                np.add.at(links, np.append(i, j), copies[np.append(j, i)])
                 roots = merge_roots(roots, i, j)
-    rows = pair["row"].to_numpy()
-    return pa.table({"row": rows, "root": rows[roots], "links": links}).filter(links > 0)
+    return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
