@@ -167,7 +167,7 @@ def _candidates(texts: DataFrame, window: int, anchor: int) -> DataFrame:
         .withColumn("total", F.sum("weight").over(Window.partitionBy(group)))
         .where(is_known | (F.col("total") > 1))
         .groupBy(*_TEXT)
-        .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("excerpts"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor"))).alias("excerpts"))
     )
 
 
@@ -189,8 +189,10 @@ def _distinct_excerpts(texts: DataFrame, window: int) -> DataFrame:
                 yield pa.record_batch([rank, digest, start, anchor, text], names)
 
     schema = "rank long, digest long, start int, anchor long, text binary"
+    # Neighbouring excerpts overlap and so take little room in a table. Storing them frees the
+    # shuffled texts before the excerpts are shuffled in turn.
     return (
-        texts.mapInArrow(excerpt_rows, schema)
+        work_table(texts.mapInArrow(excerpt_rows, schema))
         .groupBy("anchor", "text")
         .agg(F.min(F.struct(*_PLACE)).alias("place"))
         .select("place.*", (F.length("text") - window + 1).alias("windows"), "anchor", "text")
