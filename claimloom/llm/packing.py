@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +59,8 @@ class SumOfSquaresPacker:
         while len(document.ids) > self._capacity:
             whole, document = document.cut(self._capacity)
             yield [whole]
+        # A copy, so that an open window does not keep a long document in memory.
+        document = document._replace(ids=document.ids.copy())
         level = self.best_level(len(document.ids))
         window = [*self._open[level].pop(), document] if level else [document]
         self.levels[level] -= level > 0
@@ -145,12 +147,14 @@ def pack_documents(
         yield list(packer.close(max_padding))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        for windows in filter(None, finished_windows(batches)):
-            yield _piece_rows(windows, next_id)
-            next_id += len(windows)
-
-    texts = docs.select(F.col("doc_id").cast("long"), encodable("text").alias("text"))
+        for stream, own in groupby(batches, lambda batch: batch["stream"][0].as_py()):
+            next_id = stream << _SEQUENCE_BITS
+            for windows in filter(None, finished_windows(own)):
+                yield _piece_rows(windows, next_id)
+                next_id += len(windows)
+
+    texts = docs.select(F.col("doc_id").cast("long"), encodable("text"), F.spark_partition_id())
+    texts = texts.toDF("doc_id", "text", "stream")
     schema = ", ".join(f"{name} long" for name in _PIECE_COLUMNS) + ", ids array<int>"
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, schema)
 

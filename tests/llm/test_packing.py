@@ -73,6 +73,12 @@ def test_the_order_of_a_partition_does_not_matter(spark, tokenizer):
     assert_same_rows(*(pack_documents(docs, tokenizer, capacity=50) for docs in layouts))
 
 
+def test_sequence_ids_stay_apart_when_one_task_packs_several_partitions(spark, tokenizer):
+    docs = documents(spark, [(n, prose(n)) for n in range(30)])
+    pieces = pack_documents(docs.repartition(3), tokenizer)
+    assert_same_rows(pieces.coalesce(1), pieces)
+
+
 def test_no_documents_give_no_sequences(spark, tokenizer):
     assert assemble_sequences(pack_documents(documents(spark, []), tokenizer)).collect() == []
 
