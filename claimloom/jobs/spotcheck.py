@@ -85,6 +85,12 @@ def spotcheck_claims(
     return _export(_layers(selection, as_of), output_dir, single_files=False)
 
 
+def _as_text(column: str, sql_type: str) -> Column:
+    """Text that is equal just where values are, unlike a local time or the two signs of zero."""
+    exact = {"timestamp": F.unix_micros(column), "double": F.col(column) + 0.0}
+    return exact.get(sql_type, F.col(column)).cast("string").alias("value")
+
+
 def column_summary(relations: Mapping[str, DataFrame]) -> DataFrame:
     """The rows, nulls and distinct values of every column of every relation, in one pass."""
 
@@ -92,10 +98,8 @@ def column_summary(relations: Mapping[str, DataFrame]) -> DataFrame:
         def cell(column: str, value: Column, weight: int) -> Column:
             return F.struct(F.lit(relation), F.lit(column.lower()), value, F.lit(weight))
 
-        # Instants go by their number, since two of them can have the same local time.
-        values = {name: F.col(name) for name in rows.columns}
-        values |= {name: F.unix_micros(name) for name, kind in rows.dtypes if kind == "timestamp"}
-        filled = (cell(n, value.cast("string").alias("value"), 1) for n, value in values.items())
+        values = {name: _as_text(name, kind) for name, kind in rows.dtypes}
+        filled = (cell(column, value, 1) for column, value in values.items())
         # Cells without weight keep the columns of an empty relation in the result.
         blank = (cell(column, F.lit(None).cast("string"), 0) for column in values)
         listed = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*blank)))
