@@ -28,6 +28,7 @@ from claimloom.llm.ragged import as_binaries, as_lists, chunks, flatten, offsets
 
 # No word is empty, so the empty token can stand for the end of a text.
 _END = b""
+_BANDS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -192,14 +193,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _frequent_tokens(counts: DataFrame, most: int) -> pa.Table:
+    """The end token and then, by falling count, as many whole bands of counts as fit ``most``.
+
+    Unlike a sort with a limit, this does not send every partition's leaders to a single task.
+    """
+    band, is_end = F.floor(_BANDS_PER_DOUBLING * F.log2("count")), F.col("token") == F.lit(_END)
+    sizes = counts.where(~is_end).groupBy(band.alias("band")).count().toArrow()
+    bands, tokens = sizes.sort_by([("band", "descending")]).columns
+    fitting = bands.to_numpy()[np.cumsum(tokens) < most]
+    chosen = counts.where(is_end | band.isin(fitting.tolist())).withColumn("is_end", is_end)
+    order = [("is_end", "descending"), ("count", "descending"), ("token", "ascending")]
+    return chosen.toArrow().sort_by(order) or pa.table({"token": [_END], "count": [0]})
+
+
 def _lexicon(
     counts: DataFrame, total_weight: int, training: Training
 ) -> tuple[Lexicon, np.ndarray]:
     """The frequent tokens, led by the end token, and the add-one count of each unit."""
-    order = F.col("token") != F.lit(_END), F.desc("count"), "token"
-    frequent = counts.orderBy(*order).limit(training.lookup_tokens).toArrow()
-    if not len(frequent):
-        frequent = pa.table({"token": [_END], "count": [0]})
+    frequent = _frequent_tokens(counts, training.lookup_tokens)
     listed = frequent["count"].to_numpy()
     own_units = 1 + np.count_nonzero(listed[1 : training.units] >= training.min_count)
     weights = listed[:own_units] + 1
