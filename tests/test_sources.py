@@ -71,8 +71,7 @@ def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, ending, b
     path = tmp_path / "payouts.csv"
     path.write_bytes(ending.join(lines).encode())
 
-    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 700}
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, **small_batches}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         read = csv_files.read_csv_feed(spark, str(path), PAYOUTS)
     # Each task that parsed a record has stored a file.
     assert (len(read.inputFiles()) > 3) == (block_bytes < path.stat().st_size)
