@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.columns import named
 from claimloom.llm.columns import chunked_udf, utf8
 from claimloom.llm.frames import with_component_ids, work_table
 from claimloom.llm.hamming_trie import near_links
@@ -64,14 +65,17 @@ def without_near_duplicates(
     It is the row with the smallest id. Among rows that share that id, the hash of the text decides
     and then that of the whole row.
     """
-    identity = F.struct(
-        F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(utf8("text")).alias("digest")
-    ).alias("identity")
+    keys = {
+        "no_id": F.isnull("doc_id"),
+        "id": F.coalesce("doc_id", F.lit(0)),
+        "digest": F.xxhash64(utf8("text")),
+    }
+    identity = F.struct(*named(keys)).alias("identity")
     marked = docs.select(identity, fingerprint("text", shingle_words).alias("fingerprint"))
-    kept = _grouped(marked, "identity", max_distance).select("component_id").distinct()
+    kept = _grouped(marked, "identity", max_distance).select("component_id.*").distinct()
     chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    rows = docs.select(identity, F.struct("*").alias("row")).groupBy("identity").agg(chosen)
-    return rows.join(kept.toDF("identity"), "identity", "left_semi").select("row.*")
+    rows = docs.select(*named(keys), F.struct("*").alias("row")).groupBy(*keys).agg(chosen)
+    return rows.join(kept, list(keys), "left_semi").select("row.*")
 
 
 def _grouped(marked: DataFrame, member: str, max_distance: int) -> DataFrame:
