@@ -125,12 +125,13 @@ def bottleneck_root_causes(
         first = routing.groupBy("claim_id").agg(F.min(F.struct("routing_id", *_ROUTING)))
         described = described.join(first.toDF("claim_id", "routed"), "claim_id", "left")
         attributes |= {name: level(f"routed.{name}") for name in _ROUTING}
-    subgroups = _subgroups(described, attributes)
+    # The simpler parts of a large enough subgroup are large enough too.
+    subgroups = _subgroups(described, attributes).where(F.col("claims") >= min_claims)
     overall = subgroups.where(F.size("conditions") == 0).select("from_step", "stuck_rate")
     parents = subgroups.selectExpr("from_step", "conditions AS parent", "stuck_rate AS parent_rate")
     excess = F.col("stuck_claims") - F.col("claims") * F.col("overall_rate")
     return (
-        subgroups.where((F.col("claims") >= min_claims) & (F.col("known_at") == F.col("from_step")))
+        subgroups.where(F.col("known_at") == F.col("from_step"))
         .withColumn("dropped", F.explode("conditions"))
         .withColumn("parent", F.array_remove("conditions", F.col("dropped")))
         .join(parents, ["from_step", "parent"])
