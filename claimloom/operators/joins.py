@@ -63,6 +63,7 @@ def salted_join(
     hot_left: HotKeys | None = None,
     hot_right: HotKeys | None = None,
     right_number: str | None = None,
+    more_keys: Sequence[str] = (),
     null_safe: bool = False,
 ) -> DataFrame:
     """An inner, left, left semi or left anti join that spreads each hot key over many tasks.
@@ -73,17 +74,18 @@ def salted_join(
         hot_right: For inner and left joins, keys that may match a great many right rows. Each of
             them must match at least one.
         right_number: A column that numbers each key's right rows, to spread those more evenly.
+        more_keys: Further columns that must be equal. Only ``key`` decides which rows are hot.
         null_safe: Whether null keys match each other.
     """
     hot_left = find_hot_keys(left, key) if hot_left is None else hot_left
     hot_right = (hot_right or HotKeys(key)).without(hot_left)
     join = null_safe_join if null_safe else DataFrame.join
     if not hot_left and not hot_right:
-        return join(left, right, [key], how)
+        return join(left, right, [key, *more_keys], how)
 
     left = _salted(left, spread=hot_left, copied=hot_right)
     right = _salted(right, spread=hot_right, copied=hot_left, number=right_number)
-    joined = join(left, right.withColumn(_MATCHED, F.lit(True)), [key, _SALT], how)
+    joined = join(left, right.withColumn(_MATCHED, F.lit(True)), [key, *more_keys, _SALT], how)
     if hot_right:
         # A copy of a left row may meet no right row under its salt, though others do.
         joined = joined.where(F.col(_MATCHED) | ~hot_right.matches())

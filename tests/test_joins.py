@@ -50,6 +50,14 @@ def test_salting_does_not_change_a_join(spark, how, null_safe):
     assert_same_rows(joined, _nested_loops(how, null_safe))
 
 
+@pytest.mark.parametrize("hot", [{}, {"hot": 4}])
+def test_further_keys_must_be_equal_too(spark, hot):
+    left = frame(spark, "key string, part int", [("hot", 1)] * 5 + [("hot", 2), ("cold", 1)])
+    right = frame(spark, "key string, part int, b int", [("hot", 1, 7), ("cold", 2, 8)])
+    joined = salted_join(left, right, "key", hot_left=HotKeys("key", hot), more_keys=["part"])
+    assert_same_rows(joined, [("hot", 1, 7)] * 5 + [("hot", 2, None), ("cold", 1, None)])
+
+
 def test_numbered_right_rows_are_spread_even_from_one_partition(cramped_spark):
     left = cramped_spark.range(3).toDF("key")
     right = cramped_spark.range(800, numPartitions=1).selectExpr("id * 0 AS key", "id AS number")
