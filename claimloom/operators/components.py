@@ -70,7 +70,7 @@ def _relabelled(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
         lookup = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
         joined = salted_join(result, lookup, column, hot_left=find_hot_keys(rows, column))
         result = joined.withColumn(column, F.coalesce("label", column)).drop("label")
-    return result
+    return result.select(rows.columns)
 
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:

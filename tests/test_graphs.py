@@ -44,6 +44,7 @@ def test_components_of_chains_stars_and_random_edges(spark):
     edges += [tuple(f"n{n}" for n in make.sample(range(150), 2)) for _ in range(90)]
     with settings(spark, {ROWS_PER_TASK_SETTING: 100}):
         components = connected_components(frame(spark, "a string, b string", edges))
+    assert components.columns == ["node", "component"]
     labels = tuples(components, "node", "component")
 
     found = defaultdict(set)
