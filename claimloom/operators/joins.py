@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.skew import HotKeys, find_hot_keys, fits_broadcast, is_small
@@ -92,13 +92,19 @@ def salted_join(
     return joined.drop(_SALT, _MATCHED)
 
 
+def _shared_hash(left: DataFrame, right: DataFrame, *keys: str) -> Column:
+    """A hash that equal keys have in both tables, even if one stores them in a wider type."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
+
+
 def _sieved(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Drop most of the rows that match nothing, and no others, without shuffling any.
 
     Each of the table's keys sets one bit of a bitmap, which has a fixed greatest size and so can be
     broadcast however many keys there are. Ten million keys let 14% of the other rows through.
     """
-    code = F.xxhash64(key)
+    code = _shared_hash(rows, table, key)
     word, bit = F.pmod(F.shiftright(code, 6), _SIEVE_WORDS), F.pmod(code, 64).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
@@ -107,7 +113,12 @@ def _sieved(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    null_safe: bool = False,
+    more_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Join many rows with a table that is far smaller, shuffling as few of them as possible.
 
@@ -116,14 +127,16 @@ def lookup_join(
     """
     join = null_safe_join if null_safe else DataFrame.join
     if is_small(rows):
-        return join(rows, table, [key], how)
+        return join(rows, table, [key, *more_keys], how)
     table = materialize(table)
     if fits_broadcast(table):
-        return join(rows, F.broadcast(table), [key], how)
+        return join(rows, F.broadcast(table), [key, *more_keys], how)
     hot_keys = find_hot_keys(rows, key)
     if how in ("inner", "left_semi"):
         rows = _sieved(rows, table, key)
-    return salted_join(rows, table, key, how, hot_left=hot_keys, null_safe=null_safe)
+    return salted_join(
+        rows, table, key, how, hot_left=hot_keys, more_keys=more_keys, null_safe=null_safe
+    )
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
@@ -134,7 +147,8 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, key: str, null_safe: bool = Fa
 
 def with_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of a table that has one row per combination of keys, nulls included."""
-    group = F.struct(*keys).alias("_group")
+    # Hot groups are told by their hash, since a hot key must be a plain value.
+    group = _shared_hash(rows, groups, *keys).alias("_hash"), F.struct(*keys).alias("_group")
     values = [name for name in groups.columns if name not in keys]
-    joined = lookup_join(rows.select("*", group), groups.select(group, *values), "_group")
-    return joined.drop("_group")
+    sides = rows.select("*", *group), groups.select(*group, *values)
+    return lookup_join(*sides, "_hash", more_keys=["_group"]).drop("_hash", "_group")

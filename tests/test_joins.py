@@ -58,6 +58,20 @@ def test_further_keys_must_be_equal_too(spark, hot):
     assert_same_rows(joined, [("hot", 1, 7)] * 5 + [("hot", 2, None), ("cold", 1, None)])
 
 
+def test_the_sieve_keeps_keys_whose_types_differ(cramped_spark):
+    table = cramped_spark.range(200).selectExpr("int(id) AS key")
+    joined = lookup_join(cramped_spark.range(100, 400).toDF("key"), table, "key", "inner")
+    assert_same_rows(joined, [(n,) for n in range(100, 200)])
+
+
+def test_a_hot_group_among_too_many_to_broadcast_gets_its_values(cramped_spark):
+    groups = frame(cramped_spark, "a int, b string, c int", [(n, None, -n) for n in range(200)])
+    rows = frame(cramped_spark, "a long, b string", [(3, None)] * 400 + [(4, None), (4, "other")])
+    joined = with_group_values(rows, groups, ["a", "b"])
+    assert_same_rows(joined, [(3, None, -3)] * 400 + [(4, None, -4), (4, "other", None)])
+    assert _most_rows_of_a_task(joined.where("a = 3")) <= 200
+
+
 def test_numbered_right_rows_are_spread_even_from_one_partition(cramped_spark):
     left = cramped_spark.range(3).toDF("key")
     right = cramped_spark.range(800, numPartitions=1).selectExpr("id * 0 AS key", "id AS number")
