@@ -6,13 +6,17 @@ A tokenizer file is compiled once into an automaton, whose size depends on the v
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import json
+import math
 import os
 import re
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,15 @@ DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 # The bytes that tokenizer files write as themselves. The others take the characters from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _ID_BYTES = 4
+_RANK_FILE_SUFFIX = ".tiktoken"
+
+
+class _Vocabulary(NamedTuple):
+    """Each id's bytes, the merges as (left, right, joined) ids in order, and the added tokens."""
+
+    labels: list[bytes]
+    merges: list[tuple[int, int, int]]
+    added: dict[bytes, int]
 
 
 @dataclass(frozen=True)
@@ -81,9 +94,11 @@ class Tokenizer:
 
 
 def load_tokenizer(path: str | Path | None = None) -> Tokenizer:
-    """Compile a byte-level BPE file of the tokenizers library. Executors need not see the file.
+    """Compile a byte-level BPE vocabulary. Executors need not see the file.
 
-    Its truncation and padding settings are not used.
+    It is a JSON file of the tokenizers library, whose truncation and padding settings are not used,
+    or a ``.tiktoken`` file of ranks. The latter names no added tokens and no split pattern, so it
+    must be meant for the split of ``word_splitting``.
 
     Args:
         path: By default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
@@ -92,7 +107,7 @@ def load_tokenizer(path: str | Path | None = None) -> Tokenizer:
         ValueError: If the file describes another kind of tokenizer.
     """
     path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER_FILE))
-    return _compile(path.stem, path.read_bytes())
+    return _compile(path.stem, path.suffix, path.read_bytes())
 
 
 def encodable(text: Column | str) -> Column:
@@ -146,7 +161,38 @@ def _or_empty(ids: Column | str) -> Column:
 
 
 @lru_cache(maxsize=4)
-def _compile(name: str, content: bytes) -> Tokenizer:
+def _compile(name: str, suffix: str, content: bytes) -> Tokenizer:
+    read = _read_ranks if suffix == _RANK_FILE_SUFFIX else _read_description
+    labels, merges, added = read(content)
+    automaton = compile_merges(labels, merges)
+    for label, token_id in added.items():
+        labels[token_id] = label
+    version = f"{name}@{hashlib.sha256(content).hexdigest()[:12]}"
+    return Tokenizer(version, automaton, pa.array(labels, pa.binary()), added, character_kinds())
+
+
+def _read_ranks(content: bytes) -> _Vocabulary:
+    entries = filter(None, map(bytes.split, content.splitlines()))
+    tokens = {int(rank): base64.b64decode(token) for token, rank in entries}
+    labels = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
+    ranks = {token: rank for rank, token in tokens.items()}
+    merges = [_last_merge(label, ranks) for label in labels if len(label) > 1]
+    return _Vocabulary(labels, merges, {})
+
+
+def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int, int]:
+    """The merge that makes a token, from the two parts that the tokens before it leave of it."""
+    parts = [bytes([byte]) for byte in token]
+    while len(parts) > 2:
+        joined = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+        place = joined.index(min(joined))
+        if joined[place] > ranks[token]:
+            raise ValueError(f"The token {token!r} is no merge of two earlier ones.")
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return ranks[parts[0]], ranks[parts[1]], ranks[token]
+
+
+def _read_description(content: bytes) -> _Vocabulary:
     description = json.loads(content)
     _require_byte_level(description)
     vocabulary, listed = description["model"]["vocab"], description["model"]["merges"]
@@ -159,11 +205,7 @@ def _compile(name: str, content: bytes) -> Tokenizer:
         labels[token_id] = token.translate(to_byte).encode("latin-1", "ignore")
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
     merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
-    automaton = compile_merges(labels, merges)
-    for label, token_id in added.items():
-        labels[token_id] = label
-    version = f"{name}@{hashlib.sha256(content).hexdigest()[:12]}"
-    return Tokenizer(version, automaton, pa.array(labels, pa.binary()), added, character_kinds())
+    return _Vocabulary(labels, merges, added)
 
 
 def _require_byte_level(description: dict) -> None:

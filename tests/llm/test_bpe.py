@@ -1,5 +1,6 @@
 """The automaton against plain merging and against the tokenizers library."""
 
+import base64
 import os
 import random
 from hashlib import sha256
@@ -9,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,13 +18,15 @@ from pyspark.sql import functions as F
 from claimloom.llm import bpe, queries
 from claimloom.llm.merge_automaton import compile_merges
 from claimloom.llm.ragged import as_lists, flatten
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, frame, physical_plan, tuples, values
 
 BYTES = [bytes([byte]) for byte in range(256)]
 FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2028", "\x85", "\x1c", "'", "'s", "'ll", "re", "S"]
 FRAGMENTS += ["1", "½", "é", "漢", "😀", "!", "==", "aa", "<|endoftext|>", "<|endof"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
+# The split into words that byte-level vocabularies are trained with.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _merged_plainly(word, merges):
@@ -64,6 +68,26 @@ def test_any_texts_get_the_ids_of_the_library(tokenizer, library_ids, texts):
     assert tokenizer.encode(pa.array(texts)).tolist() == [library_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "byte_bpe_multi_50k"])
+def test_a_file_of_ranks_encodes_as_tiktoken_does(name):
+    path = Path(os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
+    entries = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    library = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    make, tokens = random.Random(0), [token.decode(errors="ignore") for token in ranks]
+    texts = [*tokens, *("".join(make.choices(tokens, k=8)) for _ in range(5000)), prose(0, 500)]
+    texts += ["".join(make.choices(FRAGMENTS, k=12)) for _ in range(500)]
+    found = bpe.load_tokenizer(path).encode(pa.array(texts)).tolist()
+    assert found == [library.encode_ordinary(text) for text in texts]
+
+
+def test_ranks_that_no_merges_explain_are_refused(tmp_path):
+    lines = (b"%s %d" % (base64.b64encode(token), n) for n, token in enumerate([*BYTES, b"abc"]))
+    (tmp_path / "gap.tiktoken").write_bytes(b"\n".join(lines))
+    with pytest.raises(ValueError, match="abc"):
+        bpe.load_tokenizer(tmp_path / "gap.tiktoken")
+
+
 def test_odd_rows_are_encoded_and_decode_to_themselves(spark, tokenizer, library_ids):
     rows = [*odd_rows(), (1, "a" * 20_000), (2, "before<|endoftext|> after")]
     encoded = documents(spark, rows).select("doc_id", bpe.encode("text", tokenizer).alias("ids"))
