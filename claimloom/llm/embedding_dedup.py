@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from claimloom.llm.frames import spread_over_tasks, with_component_ids, work_table
 from claimloom.llm.vectors import as_matrix, is_usable, paired_products, unit_rows
 from claimloom.operators.components import merge_roots
-from claimloom.operators.joins import lookup_join, with_group_values
+from claimloom.operators.joins import lookup_join, salted_join, with_group_values
 
 _LARGEST_CODE = 127
 _TILE_ROWS = 512
@@ -108,11 +108,8 @@ def near_duplicate_vectors(
         .groupBy(*keys)
         .applyInArrow(compare, "node long, root long, links long")
     )
-    members = rows.join(distinct, ["label", "vector"], "left").selectExpr(
-        "vec_id", "coalesce(node, row) AS node", "coalesce(copies, 1) AS copies"
-    )
     forest = found.select("node", "root").toDF("a", "b")
-    grouped = with_component_ids(work_table(members), "node", forest, "vec_id")
+    grouped = with_component_ids(work_table(_members(rows, distinct)), "node", forest, "vec_id")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     return lookup_join(work_table(grouped), counts, "node").select(
         "vec_id",
@@ -122,6 +119,15 @@ def near_duplicate_vectors(
     )
 
 
+def _members(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each row's ``node`` and number of ``copies``. A vector with very many copies is salted."""
+    keys = ("label", "vector")
+    sides = (side.withColumn("digest", F.xxhash64(*keys)) for side in (rows, distinct))
+    return salted_join(*sides, "digest", more_keys=keys).selectExpr(
+        "vec_id", "coalesce(node, row) AS node", "coalesce(copies, 1) AS copies"
+    )
+
+
 def _block_pairs(vectors: DataFrame, block_values: int) -> DataFrame:
     """Each vector once for every block of its label, with the pair's ``low`` and ``high`` block."""
     vectors = vectors.withColumn("length", F.size("vector"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.components import connected_components
+from claimloom.operators.joins import salted_join
 from claimloom.sources.storage import materialize
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -38,18 +39,21 @@ def spread_over_tasks(rows: DataFrame, *keys: str) -> DataFrame:
 def with_component_ids(rows: DataFrame, node: str, links: DataFrame, member: str) -> DataFrame:
     """Add ``component_id``, the least ``member`` among the rows that a row's node is connected to.
 
+    A node with very many rows, and a component with very many nodes, are salted over many tasks.
+
     Args:
         rows: A work table. Any number of its rows may share a node.
         links: Pairs of nodes in the columns ``a`` and ``b``.
     """
     least = work_table(rows.groupBy(node).agg(F.min(member).alias("_least")))
-    components = work_table(connected_components(links).toDF(node, "_component"))
+    components = connected_components(links).select("node", "component")
+    components = work_table(components.toDF(node, "_component"))
     lowest = components.join(least, node).groupBy("_component").agg(F.min("_least"))
-    lowest = lowest.toDF("_component", "_lowest")
-    ids = least.join(components.join(work_table(lowest), "_component"), node, "left").select(
+    lowest = work_table(lowest.toDF("_component", "_lowest"))
+    ids = least.join(salted_join(components, lowest, "_component", "inner"), node, "left").select(
         node, F.coalesce("_lowest", "_least").alias("component_id")
     )
-    return rows.join(work_table(ids), node)
+    return salted_join(rows, work_table(ids), node, "inner")
 
 
 def sum_over_partitions(

@@ -25,6 +25,7 @@ from claimloom.llm import gru
 from claimloom.llm.columns import CHUNK_BYTES, utf8
 from claimloom.llm.frames import sum_over_partitions, work_table
 from claimloom.llm.ragged import as_binaries, as_lists, chunks, flatten, offsets_of, row_sums
+from claimloom.operators.joins import salted_join
 
 # No word is empty, so the empty token can stand for the end of a text.
 _END = b""
@@ -171,9 +172,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     scored = _score_with_lexicon(docs, model.lexicon, model.network, model.parameters)
     scored = work_table(scored.withColumn("row", F.monotonically_increasing_id()))
+    # A token that was rare in training, or absent, may be very common in these documents.
+    occurrences = scored.select("row", F.explode("unlisted").alias("token"))
     unlisted = (
-        scored.select("row", F.explode("unlisted").alias("token"))
-        .join(model.counts, "token")
+        salted_join(occurrences, model.counts, "token", "inner")
         .groupBy("row")
         .agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)))
         .toDF("row", "more_known", "more_logs")

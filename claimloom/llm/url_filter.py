@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.frames import work_table
-from claimloom.operators.joins import lookup_join
+from claimloom.operators.joins import lookup_join, salted_join
+from claimloom.operators.skew import find_hot_keys
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -100,7 +101,8 @@ def host_reputation(
 
     Each seed starts with a score of 1. In each round a host passes ``damping`` of what it has just
     received on to its neighbours in equal parts. The sum over all rounds is personalised PageRank,
-    in units that do not shrink with the size of the graph. Both scores travel in the same joins.
+    in units that do not shrink with the size of the graph. Both scores travel in the same joins,
+    where the links of a host that has very many are salted over many tasks.
 
     Args:
         links: Distinct ``source`` and ``target`` hosts.
@@ -117,11 +119,13 @@ def host_reputation(
     keys = ["verdict", "host"]
     both_ways = F.array(arc(ALLOW, "source", "target"), arc(BLOCK, "target", "source"))
     arcs = work_table(links.select(F.inline(both_ways)))
+    hubs = find_hot_keys(arcs, "host")
     shares = work_table(arcs.groupBy(keys).agg((damping / F.count("*")).alias("share")))
     rounds = [work_table(seeds.select(keys).dropna().distinct().withColumn("score", F.lit(1.0)))]
     while not rounds[-1].where(F.col("score") > tolerance).isEmpty():
-        sent = rounds[-1].join(shares, keys).withColumn("score", F.col("score") * F.col("share"))
-        received = arcs.join(work_table(sent), keys).groupBy("verdict", "neighbour").sum("score")
+        sent = work_table(rounds[-1].join(shares, keys).selectExpr(*keys, "score * share AS score"))
+        passed = salted_join(arcs, sent, "host", "inner", hot_left=hubs, more_keys=["verdict"])
+        received = passed.groupBy("verdict", "neighbour").sum("score")
         rounds.append(work_table(received.toDF(*keys, "score")))
 
     def total(verdict: str) -> Column:

@@ -47,6 +47,17 @@ def test_inserts_revisions_and_deletes_equal_a_recount(spark, counts, recount, t
     assert_same_rows(ledger.totals(batch=2), recount(FIRST + odd))
 
 
+def test_many_documents_are_revised_and_deleted_without_a_broadcast(
+    cramped_spark, tokenizer, recount, tmp_path
+):
+    first, revised = ([(n, text, "en", "web") for n in range(300)] for text in ("Old", "New text"))
+    ledger = TokenLedger(cramped_spark, str(tmp_path))
+    ledger.commit(1, count_documents(documents(cramped_spark, first), tokenizer))
+    gone = cramped_spark.range(200, 300).selectExpr("int(id) AS doc_id")
+    ledger.commit(2, count_documents(documents(cramped_spark, revised[:150]), tokenizer), gone)
+    assert_same_rows(ledger.totals(), recount(revised[:150] + first[150:200]))
+
+
 def test_versions_are_counted_apart_and_deleted_together(spark, counts, recount, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
     ledger.commit(1, counts(FIRST, "old"))
