@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ _KNOWN_AT = {
     "early_document_request": _EARLY_STEPS,
 }
 _MAX_CONDITIONS = 3
+_SLOTS = tuple(f"condition_{number}" for number in range(_MAX_CONDITIONS))
 
 
 def _early_history(log: DataFrame, as_of: date) -> DataFrame:
@@ -69,32 +69,52 @@ def _subgroups(claims: DataFrame, attributes: Mapping[str, Column]) -> DataFrame
     """
     from_step, factors = F.col("from_step"), dict(attributes)
     factors |= {name: F.when(from_step >= step, F.col(name)) for name, step in _KNOWN_AT.items()}
-    profile = F.array(*(F.concat(F.lit(f"{name} = "), value) for name, value in factors.items()))
-    choices = [
-        sum(1 << position for position in chosen)
-        for size in range(_MAX_CONDITIONS + 1)
-        for chosen in combinations(range(len(factors)), size)
+    conditions = [
+        F.struct(
+            F.concat(F.lit(f"{name} = "), value).alias("text"),
+            F.lit(_KNOWN_AT.get(name, 1)).alias("known_at"),
+        )
+        for name, value in factors.items()
     ]
-    known_at = F.lit([_KNOWN_AT.get(name, 1) for name in factors])
+    profile = F.filter(F.array(*conditions), lambda condition: condition["text"].isNotNull())
     reached = F.sequence(F.lit(1), F.least("steps", F.lit(_EARLY_STEPS)).cast("int"))
-
-    def picked(values: Column) -> Column:
-        return F.filter(values, lambda _, position: F.getbit("choice", position) == 1)
-
     counts = {"claims": F.count("*"), "stuck_claims": F.sum(flag(F.col("last_stall") >= from_step))}
-    return materialize(
+    profiles = (
         claims.withColumn("from_step", F.explode(reached))
         .groupBy("from_step", profile.alias("profile"))
         .agg(*named(counts))
-        .withColumn("choice", F.explode(F.lit(choices)))
-        .withColumn("conditions", picked(F.col("profile")))
-        .where(F.forall("conditions", F.isnotnull))
-        .groupBy("conditions", "from_step", F.array_max(picked(known_at)).alias("known_at"))
+        # Each profile becomes hundreds of rows, so their small size must not merge the tasks.
+        .repartition(int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions")), "profile")
+    )
+    return materialize(
+        _with_choices(profiles)
+        .groupBy(*_SLOTS, "from_step", "known_at")
         .agg(*named({name: F.sum(name) for name in counts}))
+        .withColumn("conditions", F.array_compact(F.array(*_SLOTS)))
+        .select("conditions", "from_step", "known_at", *counts)
         .withColumn("stuck_rate", F.col("stuck_claims") / F.col("claims"))
     )
 
 
+def _with_choices(profiles: DataFrame) -> DataFrame:
+    """A row for each way to fill the ``_SLOTS``, with the step at which all of them are known.
+
+    A slot takes a condition that comes after the one before it, or else it and the rest stay null.
+    """
+    rows = profiles.withColumn("known_at", F.lit(1))
+    for slot in _SLOTS:
+        choice = F.posexplode(F.array_append("profile", F.lit(None))).alias("place", "chosen")
+        rows = rows.select("*", choice).withColumns(
+            {
+                slot: F.col("chosen.text"),
+                "known_at": F.greatest("known_at", "chosen.known_at"),
+                "profile": F.slice("profile", F.col("place") + 2, F.size("profile")),
+            }
+        )
+        rows = rows.drop("place", "chosen")
+    return rows
+
+
 def _z_score(expected_rate: Column) -> Column:
     error = F.sqrt(expected_rate * (1 - expected_rate) / F.col("claims"))
     return F.try_divide(F.col("stuck_rate") - expected_rate, error)
