@@ -67,7 +67,7 @@ def test_the_sieve_keeps_keys_whose_types_differ(cramped_spark):
 def test_a_hot_group_among_too_many_to_broadcast_gets_its_values(cramped_spark):
     groups = frame(cramped_spark, "a int, b string, c int", [(n, None, -n) for n in range(200)])
     rows = frame(cramped_spark, "a long, b string", [(3, None)] * 400 + [(4, None), (4, "other")])
-    joined = with_group_values(rows, groups, ["a", "b"])
+    joined = with_group_values(rows.coalesce(1), groups, ["a", "b"])
     assert_same_rows(joined, [(3, None, -3)] * 400 + [(4, None, -4), (4, "other", None)])
     assert _most_rows_of_a_task(joined.where("a = 3")) <= 200
 
