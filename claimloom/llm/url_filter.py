@@ -107,7 +107,8 @@ def host_reputation(
     Args:
         links: Distinct ``source`` and ``target`` hosts.
         seeds: ``host`` and ``verdict``.
-        tolerance: Rounds end once no host receives more than this.
+        tolerance: The most score that may be missing from all hosts together. Propagation goes on
+            while the score still travelling could add more, however thinly it is spread.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("Propagation ends only with a damping below 1 and a tolerance above 0.")
@@ -122,8 +123,10 @@ def host_reputation(
     hubs = find_hot_keys(arcs, "host")
     shares = work_table(arcs.groupBy(keys).agg((damping / F.count("*")).alias("share")))
     rounds = [work_table(seeds.select(keys).dropna().distinct().withColumn("score", F.lit(1.0)))]
-    while not rounds[-1].where(F.col("score") > tolerance).isEmpty():
+    while _still_to_come(rounds[-1], F.sum("score"), damping) > tolerance:
         sent = work_table(rounds[-1].join(shares, keys).selectExpr(*keys, "score * share AS score"))
+        if sent.isEmpty():
+            break
         passed = salted_join(arcs, sent, "host", "inner", hot_left=hubs, more_keys=["verdict"])
         received = passed.groupBy("verdict", "neighbour").sum("score")
         rounds.append(work_table(received.toDF(*keys, "score")))
@@ -135,6 +138,11 @@ def host_reputation(
     return scores.agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
 
 
+def _still_to_come(latest: DataFrame, size: Column, damping: float) -> float:
+    """The most that all further hops add, if each keeps at most ``damping`` of the last's size."""
+    return (latest.agg(size).first()[0] or 0.0) * damping / (1 - damping)
+
+
 def _lower_ascii(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -74,6 +74,29 @@ def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
     assert_same_rows(judged, [(host, verdict) for host, (_, verdict) in sites.items()])
 
 
+def test_scores_that_fan_out_over_many_hosts_arrive_where_they_meet_again(spark):
+    doorways, branches = ([f"{kind}{n}.test" for n in range(1000)] for kind in ("door", "branch"))
+    sites = {
+        "spam.net": None,
+        **dict.fromkeys(doorways, _linking("spam.net")),
+        "feeder.test": _linking(*doorways),
+        "library.test": _linking(*branches),
+        **dict.fromkeys(branches, _linking("archive.test")),
+        "archive.test": None,
+    }
+    pages = _pages(spark, [(1, f"http://{host}/", html) for host, html in sites.items()])
+    judged = judge_pages(pages, queries.URL_RULES, frame(spark, SEEDS, [("library.test", ALLOW)]))
+    ends = judged.where(F.col("host").isin("feeder.test", "archive.test"))
+    expected = [("feeder.test", BLOCK, 0.0, 0.85**2), ("archive.test", ALLOW, 0.85**2, 0.0)]
+    assert_same_rows(ends.select("host", "verdict", "trust", "distrust"), expected)
+
+
+def test_the_tolerance_bounds_all_that_is_missing_on_a_cycle(spark):
+    links = frame(spark, "source string, target string", [("a", "b"), ("b", "a")])
+    scores = host_reputation(links, frame(spark, SEEDS, [("a", BLOCK)]), damping=0.7, tolerance=0.3)
+    assert 0 <= 1 / (1 - 0.7) - scores.agg(F.sum("distrust")).first()[0] <= 0.3
+
+
 def test_no_pages_and_no_rules_give_no_rows(spark):
     assert judge_pages(_pages(spark, []), []).collect() == []
 
