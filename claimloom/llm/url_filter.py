@@ -2,7 +2,9 @@
 
 Trust is personalised PageRank from trusted hosts along links (Gyöngyi, Garcia-Molina and Pedersen,
 2004). Distrust is the same from blocked hosts against the links, since a host chooses whom it links
-to but not who links to it. All of it is built-in DataFrame functions.
+to but not who links to it. Distrust is divided among all who link to a host, so a large link farm
+thins it out. Exposure, the chance that a host's own links lead to a blocked host, is the same in a
+farm of any size. All of it is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -49,8 +51,8 @@ def judge_pages(
 ) -> DataFrame:
     """Give every page a verdict: that of the longest rule that fits, or else that of its host.
 
-    A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust. Hosts are
-    seeds if the rules give over half of their pages one verdict.
+    A host is blocked if its distrust or its exposure reaches ``min_distrust`` and exceeds its
+    trust. Hosts are seeds if the rules give over half of their pages one verdict.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and the
     path follows up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``, and
@@ -72,9 +74,12 @@ def judge_pages(
     all_seeds = _majority_verdicts(ruled)
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(_lower_ascii("host"), "verdict"))
-    reputation = host_reputation(host_links(pages), all_seeds, damping, tolerance)
+    graph = work_table(host_links(pages)), work_table(all_seeds)
+    exposure = host_exposure(*graph, damping, tolerance)
+    reputation = host_reputation(*graph, damping, tolerance).join(exposure, "host", "full")
 
-    is_suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
+    suspicion = F.greatest("distrust", "exposure")
+    is_suspect = (suspicion >= min_distrust) & (suspicion > F.col("trust"))
     return (
         lookup_join(ruled, reputation, "host")
         .fillna(0.0, ["trust", "distrust"])
@@ -110,8 +115,7 @@ def host_reputation(
         tolerance: The most score that may be missing from all hosts together. Propagation goes on
             while the score still travelling could add more, however thinly it is spread.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("Propagation ends only with a damping below 1 and a tolerance above 0.")
+    _require_an_end(damping, tolerance)
 
     def arc(verdict: str, host: str, neighbour: str) -> Column:
         ends = F.col(host).alias("host"), F.col(neighbour).alias("neighbour")
@@ -138,6 +142,41 @@ def host_reputation(
     return scores.agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
 
 
+def host_exposure(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
+    """``exposure`` of every ``host`` whose links lead to a blocked seed.
+
+    It is 1 for such a seed, and else ``damping`` times the mean over the hosts that a host links
+    to. That is the chance of meeting a blocked seed by following random links, whoever else links
+    there.
+
+    Args:
+        links: A work table of distinct ``source`` and ``target`` hosts.
+        seeds: ``host`` and ``verdict``.
+        tolerance: The most that may be missing from any host's exposure.
+    """
+    _require_an_end(damping, tolerance)
+    blocked = seeds.where(F.col("verdict") == BLOCK).select("host").dropna().distinct()
+    hops = [work_table(blocked.withColumn("score", F.lit(1.0)))]
+    arcs = links.selectExpr("source AS host", "target")
+    hubs = find_hot_keys(arcs, "target")
+    shares = arcs.groupBy("host").agg((damping / F.count("*")).alias("share"))
+    shares = work_table(shares.join(hops[0], "host", "left_anti"))
+    # Unlike a sum, a mean cannot exceed its largest part, so the largest score bounds the rest.
+    while _still_to_come(hops[-1], F.max("score"), damping) > tolerance:
+        reached = hops[-1].withColumnRenamed("host", "target")
+        passed = salted_join(arcs, reached, "target", "inner", hot_left=hubs)
+        received = passed.groupBy("host").agg(F.sum("score").alias("score")).join(shares, "host")
+        hops.append(work_table(received.selectExpr("host", "score * share AS score")))
+    return reduce(DataFrame.union, hops).groupBy("host").agg(F.sum("score").alias("exposure"))
+
+
+def _require_an_end(damping: float, tolerance: float) -> None:
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("Propagation ends only with a damping below 1 and a tolerance above 0.")
+
+
 def _still_to_come(latest: DataFrame, size: Column, damping: float) -> float:
     """The most that all further hops add, if each keeps at most ``damping`` of the last's size."""
     return (latest.agg(size).first()[0] or 0.0) * damping / (1 - damping)

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.llm import queries
-from claimloom.llm.url_filter import ALLOW, BLOCK, host_links, host_reputation, judge_pages
+from claimloom.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    host_exposure,
+    host_links,
+    host_reputation,
+    judge_pages,
+)
 from claimloom.sql_checks import statement
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, tuples
@@ -59,6 +66,18 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert found[seed] == pytest.approx(expected, abs=1e-3)
 
 
+def test_exposure_is_the_damped_mean_over_the_linked_hosts(spark):
+    linked = (np.random.default_rng(0).random((12, 12)) < 0.25) & ~np.eye(12, dtype=bool)
+    links = frame(spark, "source string, target string", np.argwhere(linked).astype(str).tolist())
+    seeds = frame(spark, SEEDS, [("0", ALLOW), ("3", BLOCK), ("3", BLOCK), (None, BLOCK)])
+    found = dict(tuples(host_exposure(links, seeds, damping=0.5)))
+    moves = linked / np.maximum(linked.sum(axis=1, keepdims=True), 1)
+    moves[3] = 0
+    expected = np.linalg.solve(np.eye(12) - 0.5 * moves, np.eye(12)[3])
+    assert len(found) > 6
+    assert [found.get(str(host), 0) for host in range(12)] == pytest.approx(expected, abs=1e-3)
+
+
 def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
     sites = {
         "spam.net": (_linking("victim.test"), BLOCK),
@@ -97,6 +116,19 @@ def test_the_tolerance_bounds_all_that_is_missing_on_a_cycle(spark):
     assert 0 <= 1 / (1 - 0.7) - scores.agg(F.sum("distrust")).first()[0] <= 0.3
 
 
+@pytest.mark.parametrize("size", [4, 1000])
+def test_a_link_farm_is_blocked_whatever_its_size_and_a_stray_link_is_not(spark, size):
+    sites = {
+        "spam.net": (None, BLOCK),
+        **{f"farm{n}.test": (_linking("spam.net"), BLOCK) for n in range(size)},
+        "feeder.test": (_linking("farm0.test"), BLOCK),
+        "forum.test": (_linking("spam.net", *(f"shop{n}.test" for n in range(9))), ALLOW),
+    }
+    pages = _pages(spark, [(1, f"http://{host}/", html) for host, (html, _) in sites.items()])
+    judged = judge_pages(pages, queries.URL_RULES).select("host", "verdict")
+    assert_same_rows(judged, [(host, verdict) for host, (_, verdict) in sites.items()])
+
+
 def test_no_pages_and_no_rules_give_no_rows(spark):
     assert judge_pages(_pages(spark, []), []).collect() == []
 
