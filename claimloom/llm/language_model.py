@@ -45,7 +45,7 @@ class Training:
         steps: The number of tokens that gradients flow back through.
         rounds: How often the tasks' parameters are averaged. Together the rounds read every
             document at least once.
-        min_tokens: A corpus with fewer tokens is read several times, at most once per round.
+        passes: How often every document is read, at any corpus size, and at most once per round.
         learning_rate: Adam's step size in the first round. It falls linearly.
     """
 
@@ -56,7 +56,7 @@ class Training:
     lanes: int = 512
     steps: int = 16
     rounds: int = 4
-    min_tokens: int = 2_000_000
+    passes: int = 4
     learning_rate: float = 0.04
     seed: int = 0
 
@@ -146,10 +146,9 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     network = gru.Network(_class_bounds(weights), int(lexicon.units[0]), training.width)
     parameters = network.initial_parameters(weights, training.seed)
 
-    passes = math.ceil(training.min_tokens / max(train_tokens, 1))
     first_round = F.pmod(F.xxhash64("doc_id"), training.rounds)
     for number in range(training.rounds):
-        share = docs.where(F.pmod(number - first_round, training.rounds) < max(passes, 1))
+        share = docs.where(F.pmod(number - first_round, training.rounds) < max(training.passes, 1))
         rate = training.learning_rate * (1 - number / training.rounds)
         parameters = _train_round(share, lexicon, network, parameters, training, rate)
     rare_weight = int(weights[lexicon.units[-1]])

@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimloom.llm import gru, queries
+from claimloom.llm import gru, language_model, queries
 from claimloom.llm.frames import work_table
 from claimloom.llm.language_model import Training, score_documents, train_language_model
 from claimloom.llm.ragged import flatten
 from claimloom.sql_checks import statement
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_matches_sql, assert_same_rows, records, tuples
+from tests.support import assert_matches_sql, assert_same_rows, records, tuples, values
 
 NETWORK = gru.Network(np.array([0, 1, 3, 6]), end_unit=2, width=3)
 PARAMETERS = np.random.default_rng(0).normal(size=len(NETWORK.initial_parameters(np.ones(6), 0)))
@@ -95,6 +95,19 @@ def test_odd_rows_are_scored_with_exact_counts_also_of_unlisted_tokens(spark):
     assert scores == pytest.approx(wanted, rel=1e-5)
 
 
+@pytest.mark.parametrize("words", [10, 300_000])
+def test_every_document_is_read_four_times_at_any_corpus_size(spark, monkeypatch, words):
+    reads = Counter()
+
+    def count_reads(docs, lexicon, network, parameters, *_):
+        reads.update(values(docs, "doc_id"))
+        return parameters
+
+    monkeypatch.setattr(language_model, "_train_round", count_reads)
+    train_language_model(documents(spark, [(n, "a " * words) for n in range(8)]))
+    assert reads == dict.fromkeys(range(8), 4)
+
+
 def test_a_model_without_training_documents_still_scores(spark):
     model = train_language_model(documents(spark, []), Training(rounds=1))
     [row] = records(score_documents(documents(spark, [(1, "two words")]), model))
