@@ -2,12 +2,13 @@
 
 import math
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.sources import csv_files, deliveries, storage
+from claimloom.sources import csv_files, deliveries, storage, text_files
 from claimloom.sources.feeds import CLAIMS, PAYOUTS
 from claimloom.sources.loads import KeyedTable, LoadLog
 from tests.support import assert_same_rows, at, frame, settings, tuples, values
@@ -99,6 +100,37 @@ def test_damage_is_reported_with_its_file_and_line(spark, tmp_path, line_no, dam
             csv_files.read_csv_feed(spark, str(tmp_path), PAYOUTS)
 
 
+def test_parsing_a_feed_stores_less_than_half_of_its_size(spark, tmp_path, monkeypatch):
+    keys = [sha256(bytes(n)).hexdigest() for n in range(5000)]
+    lines = [",".join(PAYOUTS.headers), *(f"{key},Q,2024-01-15,P,Completed,1" for key in keys)]
+    path, shared = tmp_path / "payouts.csv", tmp_path / "shared"
+    path.write_text("\n".join(lines))
+    monkeypatch.setattr(storage, "_shared_folder", lambda _: str(shared))
+    read = csv_files.read_csv_feed(spark, str(path), PAYOUTS)
+    assert sorted(values(read, "claim_reference")) == sorted(keys)
+    assert sum(file.stat().st_size for file in shared.rglob("*.parquet")) < path.stat().st_size / 2
+
+
+@pytest.mark.parametrize("block_bytes", [500, 5000])
+def test_records_survive_scans_that_divide_the_files_differently(
+    spark, tmp_path, monkeypatch, block_bytes
+):
+    lines = [",".join(PAYOUTS.headers), *(f'R,,,P,"two\nlines",{n}' for n in range(150))]
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    count_blocks = text_files._block_shifts
+
+    def count_other_blocks(lines):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            return storage.materialize(count_blocks(lines))
+
+    monkeypatch.setattr(text_files, "_block_shifts", count_other_blocks)
+    one_task = {"spark.sql.files.minPartitionNum": 1, "spark.sql.files.openCostInBytes": 0}
+    with settings(spark, one_task):
+        read = csv_files.read_csv_feed(spark, str(tmp_path), PAYOUTS)
+    assert_same_rows(read, [("R", None, None, "P", "two\nlines", n) for n in range(150)] * 3)
+
+
 def test_a_missing_feed_is_named(spark, tmp_path):
     (tmp_path / "daily_claims.csv").write_text("")
     with pytest.raises(FileNotFoundError, match="claim_logs"):
