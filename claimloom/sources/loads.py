@@ -37,6 +37,11 @@ def _slot(key: str) -> Column:
     return F.pmod(F.xxhash64(F.col(key).cast("string")), _SLOTS)
 
 
+def _is_adaptive(spark: SparkSession) -> bool:
+    """Spark turns adaptive execution off for the batches of a stream that keeps state."""
+    return spark.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+
+
 class KeySlots:
     """The slots that some keys fall into, looked up when a folder first depends on them."""
 
@@ -113,9 +118,12 @@ class LoadLog:
         width = -(-_SLOTS // parts)
         first = _slot(self._key) - _slot(self._key) % width
         divided = rows.withColumn(_SLOT_RANGE, F.concat_ws("-", first, first + width))
-        if parts > 1:
+        if parts > 1 and _is_adaptive(rows.sparkSession):
             # Rebalancing gives a small folder one file and splits that of a hot key between tasks.
             divided = divided.hint("rebalance", _SLOT_RANGE)
+        elif parts > 1:
+            # The hint would be ignored, and every task would write a file into every folder.
+            divided = divided.repartitionById(parts, (first / width).cast("int"))
         write_table(divided, folder, _SLOT_RANGE)
         if not self._parts(folder):
             # A load without rows still needs one file, to carry its columns.

@@ -150,3 +150,15 @@ def test_each_delivered_line_is_stored_once(deliver):
     assert tuples(job.read()) == [(PAYOUTS.name, 2, 4, 2, 4, 1)]
     rejected = job.quarantine.read().select("file_name", "line_no", "line_text")
     assert_same_rows(rejected, [(name, 3, texts[2]) for name in ("monday.csv", "tuesday.csv")])
+
+
+def _files_per_folder(spark, job_class, sample_dir, tmp_path):
+    """How many files each folder of a job's table holds after one batch of the whole log."""
+    landing, folder = str(tmp_path / "landing"), tmp_path / "job"
+    RAW_LOG.append(RAW_LOG.read(spark, sample_dir), landing)
+    job_class(spark, str(folder)).run(landing)
+    return [len(list(part.glob("*.parquet"))) for part in folder.glob("table/*/load-*/slots=*")]
+
+
+def test_a_batch_of_statuses_stores_one_file_per_folder(divided_spark, sample_dir, tmp_path):
+    assert _files_per_folder(divided_spark, LatestStatus, sample_dir, tmp_path) == [1] * 16
