@@ -162,3 +162,9 @@ def _files_per_folder(spark, job_class, sample_dir, tmp_path):
 
 def test_a_batch_of_statuses_stores_one_file_per_folder(divided_spark, sample_dir, tmp_path):
     assert _files_per_folder(divided_spark, LatestStatus, sample_dir, tmp_path) == [1] * 16
+
+
+def test_the_files_of_claim_metrics_do_not_multiply_with_more_tasks(
+    divided_spark, sample_dir, tmp_path
+):
+    assert _files_per_folder(divided_spark, ClaimMetrics, sample_dir, tmp_path) == [1] * 16
