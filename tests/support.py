@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
@@ -85,6 +86,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def fixed_task_counts(plan: str, key: str) -> set[int]:
+    """The task counts of a plan's shuffles by a key that adaptive execution cannot lower."""
+    shuffle = rf"hashpartitioning\({key}#\d+, (\d+)\), REPARTITION_BY_NUM"
+    return {int(count) for count in re.findall(shuffle, plan)}
+
+
 def share_of_bytes_read(folder: Path, action: Callable[[], object]) -> float:
     """The share of the Parquet bytes now in a folder that an action hands to Spark for reading."""
     sizes = {file: file.stat().st_size for file in folder.rglob("*.parquet")}

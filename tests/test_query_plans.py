@@ -6,7 +6,8 @@ import pytest
 
 from claimloom.catalog import library_queries
 from claimloom.operators.skew import ROWS_PER_TASK_SETTING
-from tests.support import physical_plan, settings
+from claimloom.sources.tables import RAW_LOG
+from tests.support import fixed_task_counts, physical_plan, settings
 
 
 @pytest.fixture
@@ -65,6 +66,16 @@ def test_the_plans_for_hot_keys_stay_lean(spark, plan_of, name, scans, shuffles)
     assert not [node for node in nodes if re.search("Python|Pandas|Cartesian|NestedLoop", node)]
 
 
+@pytest.mark.parametrize("name", ["kpi_step_timing", "kpi_bottleneck_analysis"])
+@pytest.mark.parametrize("rows_per_task", [1000, 400])
+def test_step_reports_take_as_many_tasks_as_the_log_needs(
+    spark, sample_dir, plan_of, name, rows_per_task
+):
+    with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+        [tasks] = fixed_task_counts(plan_of(name), "claim_id")
+    assert RAW_LOG.read(spark, sample_dir).count() / tasks <= rows_per_task
+
+
 def test_step_reports_do_not_read_labels(plan_of):
     assert "currentstatuslabel" not in plan_of("kpi_step_timing")
     assert "currentstatuslabel" not in plan_of("kpi_bottleneck_analysis")
