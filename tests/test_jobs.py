@@ -7,15 +7,25 @@ import pytest
 
 from claimloom.cli import main
 from claimloom.functions.dates import REPORTING_DATE
-from claimloom.jobs import batch, publish, queries, spotcheck
+from claimloom.jobs import batch, layers, publish, queries, spotcheck
 from claimloom.jobs.resume import ResumableBatch
+from claimloom.operators.skew import ROWS_PER_TASK_SETTING
 from claimloom.plans.master import claim_master
 from claimloom.sources.csv_files import export_relations, read_csv
 from claimloom.sources.feeds import ALL_FEEDS, CLAIMS
+from claimloom.sources.storage import materialize
 from claimloom.sources.tables import read_feeds
 from claimloom.sql_checks import statement
 from tests.rows import claim, payout, step
-from tests.support import assert_matches_sql, assert_same_rows, tuples, values
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    fixed_task_counts,
+    physical_plan,
+    settings,
+    tuples,
+    values,
+)
 
 RAW = [feed.table for feed in ALL_FEEDS]
 BELOW_MASTER = ["fact_claim", "fact_claim_status", "fact_claim_payout", "agg_logs", "agg_payout"]
@@ -86,6 +96,16 @@ def test_a_stopped_batch_goes_on_from_its_last_complete_layer(
         second.run(feeds, date(2020, 1, 1))
 
 
+def test_reports_on_stored_steps_take_as_many_tasks_as_the_steps_need(spark, sample_dir):
+    feeds = read_feeds(spark, sample_dir)
+    model = layers.build_model(feeds, REPORTING_DATE, keep=lambda _, build: materialize(build()))
+    with settings(spark, {ROWS_PER_TASK_SETTING: 1000}):
+        reports = layers.build_reports(model, keep=lambda _, build: build())
+    for name in ("kpi_step_timing", "kpi_bottleneck_analysis"):
+        [tasks] = fixed_task_counts(physical_plan(reports[name]), "claim_id")
+        assert feeds.log.count() / tasks <= 1000
+
+
 def test_a_spot_check_takes_keys_as_plain_text_and_leaves_other_output_alone(make_feeds, tmp_path):
     odd_id = "x' OR '1'='1"
     feeds = make_feeds([(odd_id, "R1"), claim(2)], [step(2, "2024-01-01")], [payout(1, None)])
