@@ -37,8 +37,8 @@ class MasterTable:
         self._claims = ClaimsTable(spark, f"{path}/claims")
         # Every claim that has ever had a reference, to find the claims that a payout belongs to.
         self._holders = LoadLog(spark, f"{path}/holders", "claim_reference")
-        self._log = LoadLog(spark, f"{path}/log", "claim_id")
-        self._payouts = LoadLog(spark, f"{path}/payouts", "claim_reference")
+        self._log = LoadLog(spark, f"{path}/log", "claim_id", keys_repeat=True)
+        self._payouts = LoadLog(spark, f"{path}/payouts", "claim_reference", keys_repeat=True)
         self._master = KeyedTable(spark, f"{path}/master", "claim_id")
 
     @work_scope()
@@ -50,7 +50,9 @@ class MasterTable:
         writes["claims"] = partial(self._claims.start_unchanged, feeds.claims)
         writes["holders"] = partial(self._note_holders, FIRST_LOAD, feeds.claims)
         run_together(self._spark, writes)
-        self._master.replace(FIRST_LOAD, claim_master(feeds))
+        # The stored history is in key order, so it takes far fewer bytes to shuffle than the feeds.
+        stored = Feeds(feeds.claims, self._log.read(), self._payouts.read())
+        self._master.replace(FIRST_LOAD, claim_master(stored))
 
     @work_scope()
     def add_activity(self, load: int, log: DataFrame, payouts: DataFrame) -> None:

@@ -31,6 +31,7 @@ _CLEARS_KEY = "_clears_key"
 # Keys are hashed to this many slots. A load has a folder for each range of slots.
 _SLOTS = 2**16
 _SLOT_RANGE = "slots"
+_PLACE = "_place_in_load"
 
 
 def _slot(key: str) -> Column:
@@ -65,10 +66,13 @@ class LoadLog:
 
     With a ``key``, each load is divided into folders by the key's hash, as many as its size calls
     for and the session has shuffle partitions. Reading a few keys then opens only their folders.
+    If ``keys_repeat``, tasks sort their rows by key before that shuffle, which makes it smaller.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None) -> None:
-        self._spark, self._path, self._key = spark, path, key
+    def __init__(
+        self, spark: SparkSession, path: str, key: str | None = None, keys_repeat: bool = False
+    ) -> None:
+        self._spark, self._path, self._key, self._keys_repeat = spark, path, key, keys_repeat
         self._schema: StructType | None = None
 
     def loads(self) -> list[int]:
@@ -118,13 +122,21 @@ class LoadLog:
         width = -(-_SLOTS // parts)
         first = _slot(self._key) - _slot(self._key) % width
         divided = rows.withColumn(_SLOT_RANGE, F.concat_ws("-", first, first + width))
+        order = [_SLOT_RANGE, self._key]
+        if parts > 1 and self._keys_repeat:
+            # Unless the sorted rows are numbered, Spark drops a sort before a shuffle as needless.
+            place = F.monotonically_increasing_id()
+            divided = divided.sortWithinPartitions(self._key).withColumn(_PLACE, place)
+            order.append(_PLACE)
         if parts > 1 and _is_adaptive(rows.sparkSession):
             # Rebalancing gives a small folder one file and splits that of a hot key between tasks.
             divided = divided.hint("rebalance", _SLOT_RANGE)
         elif parts > 1:
             # The hint would be ignored, and every task would write a file into every folder.
             divided = divided.repartitionById(parts, (first / width).cast("int"))
-        write_table(divided, folder, _SLOT_RANGE)
+        # With a key's rows side by side, the files and later shuffles of them compress far better.
+        divided = divided.sortWithinPartitions(order).drop(_PLACE)
+        write_table(divided, folder, _SLOT_RANGE, dense=True)
         if not self._parts(folder):
             # A load without rows still needs one file, to carry its columns.
             write_table(rows.limit(0), f"{folder}/{_SLOT_RANGE}=0-{_SLOTS}")

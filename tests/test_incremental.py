@@ -1,5 +1,6 @@
 """Incremental tables equal a full rebuild after every load and rewrite only what a load touches."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimloom.cli import main
@@ -146,6 +147,17 @@ def test_a_load_of_one_claim_reads_a_small_part_of_the_stored_files(
     assert_same_rows(table.read(), claim_master(grown))
 
 
+def test_the_stored_log_is_in_key_order_and_densely_compressed(divided_spark, sample_dir, tmp_path):
+    feeds = read_feeds(divided_spark, sample_dir)
+    MasterTable(divided_spark, str(tmp_path)).start(feeds)
+    history = LoadLog(divided_spark, f"{tmp_path}/log", "claim_id")
+    assert_same_rows(history.read(), feeds.log.drop("received_at"))
+    for file in map(pq.ParquetFile, (tmp_path / "log").rglob("*.parquet")):
+        keys = file.read()["claim_id"].drop_null().to_pylist()
+        assert keys == sorted(keys)
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_a_version_ends_when_tracked_values_change_or_the_claim_is_deleted(run):
     changes = [(1, 1, claim(1, quote="Q2")), (2, 2, claim(1, "Home")), (3, 2, claim(1, "Pet"))]
     changes += [(4, 3, ("C1",)), (5, 4, claim(1, "Pet"))]
