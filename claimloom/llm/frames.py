@@ -14,6 +14,8 @@ from claimloom.operators.joins import salted_join
 from claimloom.sources.storage import materialize
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Vectors are shuffled this many numbers to a row, since a row costs far more than a number.
+_NUMBERS_PER_ROW = 32
 
 
 def work_table(rows: DataFrame) -> DataFrame:
@@ -64,18 +66,18 @@ def sum_over_partitions(
     They are added by position in a shuffle, so only one vector is collected however many
     partitions there are.
     """
+    names = [f"value_{number}" for number in range(_NUMBERS_PER_ROW)]
+    shape = -(-size // len(names)), len(names)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = np.ravel(summarize(batches)).astype(np.float64)
-        positions = np.flatnonzero(vector)
-        yield pa.record_batch({"position": positions, "value": vector[positions]})
-
-    sums = (
-        rows.mapInArrow(entries, "position long, value double")
-        .groupBy("position")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    total = np.zeros(size)
-    total[sums["position"].to_numpy()] = sums["value"].to_numpy()
-    return total
+        vector, grid = np.ravel(summarize(batches)), np.zeros(shape)
+        grid.ravel()[: len(vector)] = vector
+        positions = np.flatnonzero(grid.any(axis=1))
+        yield pa.record_batch([positions, *grid[positions].T.copy()], ["position", *names])
+
+    schema = ", ".join(["position long", *(f"{name} double" for name in names)])
+    sums = rows.mapInArrow(entries, schema).groupBy("position").sum(*names).toArrow()
+    positions, *columns = (column.to_numpy() for column in sums.columns)
+    total = np.zeros(shape)
+    total[positions] = np.column_stack(columns)
+    return total.ravel()[:size]

@@ -5,13 +5,17 @@ classes of consecutive numbers. The chance of a unit is that of its class times
 within the class, so a prediction costs about two square roots of the vocabulary's size. Documents
 are runs of units that each close with the end unit.
 
-Matrices have a column per token, which keeps numpy's inner loops long.
+States have a row per token and each gate has a matrix of its own, so that lookups move whole rows
+and arithmetic runs in place over unbroken memory. Logits have a column per token, which keeps
+numpy's inner loops long.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +23,12 @@ import numpy as np
 from claimloom.llm.ragged import offsets_of, runs_of, spread
 
 _SCORED_TOKENS = 2**13
+_SCORED_LANES = 2**9
+# Logits and parameters are worked on in blocks of this many values, which stay in the CPU's cache.
+_BLOCK = 3 * 2**14
+_CACHE_LINE = 64
+# Sums of exponentials between these bounds are far from the limits of single precision.
+_LEAST_TOTAL, _GREATEST_TOTAL = 1e-20, 1e30
 # The decay rates of Adam's two moving averages.
 _MOMENTUM, _VARIANCE_MOMENTUM = 0.9, 0.99
 
@@ -62,32 +72,25 @@ class Network:
 
     def view(self, parameters: np.ndarray) -> Weights:
         """The matrices within a vector of parameters or of their gradients."""
-        parts = np.split(parameters, np.cumsum([np.prod(shape) for shape in self._shapes()])[:-1])
-        return Weights(*(part.reshape(shape) for part, shape in zip(parts, self._shapes())))
+        shapes = self._shapes()
+        bounds = pairwise(accumulate(map(math.prod, shapes), initial=0))
+        return Weights(*(parameters[a:b].reshape(shape) for (a, b), shape in zip(bounds, shapes)))
 
     def log_likelihoods(
         self, parameters: np.ndarray, units: np.ndarray, offsets: np.ndarray
     ) -> np.ndarray:
         """The natural log of each document's probability.
 
-        Documents advance side by side, longest first. Each starts from a zero state, which is
+        Documents of similar length advance side by side. Each starts from a zero state, which is
         carried from window to window up to its end.
         """
-        weights, lengths = self.view(parameters), np.diff(offsets)
-        by_length = np.argsort(-lengths, kind="stable")
-        running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
-        state = np.zeros((self.width, len(lengths)), parameters.dtype)
-        totals = np.zeros(len(lengths))
-        for steps in runs_of(offsets_of(running), _SCORED_TOKENS):
-            counts = running[steps]
-            documents = by_length[spread(np.zeros_like(counts), counts)]
-            places = offsets[documents] + np.repeat(np.arange(steps.start, steps.stop), counts)
-            inputs = weights.inputs[units[places - 1]].T
-            states = np.empty((self.width, len(places)), parameters.dtype)
-            for first, count in zip(offsets_of(counts).tolist(), counts.tolist()):
-                now = slice(first, first + count)
-                state = states[:, now] = self._step(weights, inputs[:, now], state[:, :count])[0]
-            np.add.at(totals, documents, self._predict(weights, states, units[places])[0])
+        weights, by_length = self.view(parameters), np.argsort(-np.diff(offsets), kind="stable")
+        cell, totals = _Cell(weights, _SCORED_LANES), np.zeros(len(by_length))
+        for first in range(0, len(by_length), _SCORED_LANES):
+            documents = by_length[first:][:_SCORED_LANES]
+            starts, stops = offsets[documents], offsets[documents + 1]
+            for lanes, states, targets in cell.read(units, starts, stops - starts):
+                np.add.at(totals, documents[lanes], self._predict(weights, states, targets))
         return totals
 
     def backpropagate(
@@ -97,75 +100,222 @@ class Network:
 
         Args:
             window: A row per step and a column per lane. Each row predicts the next.
-            state: The state before the window. No gradient flows into it.
+            state: The state before the window, a column per lane. No gradient flows into it.
         """
-        weights, gradient = self.view(parameters), np.zeros_like(parameters)
-        slopes, width = self.view(gradient), self.width
-        goes_on, trace = (window[:-1] != self.end_unit).astype(parameters.dtype), []
-        for units, carried in zip(window, goes_on):
-            before = state * carried
-            state, *inner = self._step(weights, weights.inputs[units].T, before)
-            trace.append((state, before, *inner))
-        states = np.hstack([step[0] for step in trace])
-        from_output = self._predict(weights, states, window[1:].ravel(), slopes)[1]
-
-        by_input = np.empty((3 * width, *goes_on.shape), parameters.dtype)
-        from_output, by_state = from_output.reshape(width, *goes_on.shape), 0
-        for step in reversed(range(len(trace))):
-            _, before, gates, recalled, candidate = trace[step]
-            by_state = by_state + from_output[:, step]
-            admitted = by_state * gates[:width]
-            by_candidate = admitted * (1 - candidate * candidate)
-            by_gates = np.vstack([by_state * (candidate - before), by_candidate * recalled])
-            by_gates *= gates * (1 - gates)
-            by_input[: 2 * width, step], by_input[2 * width :, step] = by_gates, by_candidate
-            by_mixed = np.vstack([by_gates, by_candidate * gates[width:]])
-            slopes.recurrent[:] += by_mixed @ before.T
-            by_state = (by_state - admitted + weights.recurrent.T @ by_mixed) * goes_on[step]
-        read = window[:-1].ravel().astype(np.int64)
-        for gate, values in enumerate(by_input):
-            slopes.inputs[:, gate] = np.bincount(read, values.ravel(), len(slopes.inputs))
-        return gradient, state
+        gradient, read = _aligned(parameters.shape, parameters.dtype, 0), window[:-1]
+        weights, slopes, (steps, lanes) = self.view(parameters), self.view(gradient), read.shape
+        cell, ends = _Cell(weights, lanes), [row.nonzero() for row in read == self.end_unit]
+        states = _aligned((steps + 1, lanes, self.width), parameters.dtype)
+        traces = _aligned((steps, _Cell.TRACED, lanes, self.width), parameters.dtype)
+        states[0] = state.T
+        for step, (rows, before, ended) in enumerate(zip(_gate_rows(read), states, ends)):
+            # A document's last state predicts its end, but the next document starts from zero.
+            last, before[ended] = before[ended], 0
+            cell.advance(rows, before, traces[step], states[step + 1])
+            before[ended] = last
+        predicting = states[1:].reshape(-1, self.width)
+        from_output = self._predict(weights, predicting, window[1:].ravel(), slopes)
+
+        by_state = _aligned(states[0].shape, parameters.dtype, 0)
+        for step in reversed(range(steps)):
+            by_state += from_output[step * lanes : (step + 1) * lanes]
+            states[step][ends[step]] = 0
+            slopes.recurrent[:] += cell.go_back(states[step], traces[step], by_state)
+            by_state[ends[step]] = 0
+        cell.sum_by_unit(traces, read.ravel(), slopes.inputs)
+        return gradient, states[-1].copy().T
 
     def _shapes(self) -> list[tuple[int, int]]:
         units, classes, width = self.class_bounds[-1], len(self.class_bounds) - 1, self.width
         gates = [(units, 3 * width), (3 * width, width)]
         return [*gates, (classes, width), (classes, 1), (units, width), (units, 1)]
 
-    def _step(
-        self, weights: Weights, inputs: np.ndarray, state: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """The next state, followed by the values that its gradient needs."""
-        split, mixed = 2 * self.width, weights.recurrent @ state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (mixed[:split] + inputs[:split]))
-        candidate = np.tanh(gates[self.width :] * mixed[split:] + inputs[split:])
-        return state + gates[: self.width] * (candidate - state), gates, mixed[split:], candidate
-
     def _predict(
         self, weights: Weights, states: np.ndarray, units: np.ndarray, slopes: Weights | None = None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each unit's log probability. With ``slopes`` to fill, also the gradient of the states."""
+    ) -> np.ndarray:
+        """Each unit's log probability or, with ``slopes`` to fill, the gradient of the states."""
         order = np.argsort(units, kind="stable")
-        states, units = states.take(order, axis=1), units[order]
-        bounds = np.searchsorted(units, self.class_bounds)
+        units, states = units[order], _take(states, order, _aligned(states.shape, states.dtype))
+        bounds, softmax = np.searchsorted(units, self.class_bounds), _Softmax(states)
         classes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        learning = slopes is not None
-        logs, errors = _softmax(weights.classes, weights.class_biases, states, classes, learning)
-        if learning:
-            slopes.classes[:], slopes.class_biases[:, 0] = errors @ states.T, errors.sum(axis=1)
-            by_state = weights.classes.T @ errors
-        for number in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(self.class_bounds) > 1)):
-            own, rows = slice(*bounds[number:][:2]), slice(*self.class_bounds[number:][:2])
-            matrix, seen, targets = weights.units[rows], states[:, own], units[own] - rows.start
-            within, errors = _softmax(matrix, weights.unit_biases[rows], seen, targets, learning)
-            logs[own] += within
-            if learning:
-                slopes.units[rows] = errors @ seen.T
-                slopes.unit_biases[rows, 0] = errors.sum(axis=1)
-                by_state[:, own] += matrix.T @ errors
+        found = softmax.apply(
+            (weights.classes, weights.class_biases),
+            slopes and (slopes.classes, slopes.class_biases),
+            classes,
+            _blocks([0, len(bounds) - 1], [0, len(units)]),
+        )
+        found += softmax.apply(
+            (weights.units, weights.unit_biases),
+            slopes and (slopes.units, slopes.unit_biases),
+            units,
+            _blocks(self.class_bounds.tolist(), bounds.tolist()),
+        )
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return logs[back].astype(np.float64), by_state.take(back, axis=1) if learning else None
+        return _take(found, back, states) if slopes else found[back]
+
+
+class _Cell:
+    """Steps of the recurrent layer, forwards and backwards, for up to ``lanes`` tokens at once."""
+
+    # A step leaves a trace of this many matrices: the reciprocals of the update and reset gates,
+    # the change of the state, the candidate, and what the reset gate let through.
+    TRACED = 5
+
+    def __init__(self, weights: Weights, lanes: int) -> None:
+        self._width, self._dtype = weights.recurrent.shape[1], weights.recurrent.dtype
+        self._inputs = weights.inputs.reshape(-1, self._width)
+        self._recurrent = weights.recurrent.reshape(3, self._width, self._width)
+        self._mixing = _aligned(self._recurrent.shape, self._dtype, self._recurrent.mT)
+        self._mixing[:2] *= -1
+        self._spare = _aligned((3 * lanes * self._width,), self._dtype)
+        self._one = np.ones((), self._dtype)
+
+    def advance(
+        self, rows: np.ndarray, before: np.ndarray, trace: np.ndarray, after: np.ndarray
+    ) -> None:
+        """Fill ``after`` with the next state, and ``trace`` with what its gradient needs.
+
+        The reciprocal of a gate may overflow to infinity, which shuts the gate.
+        """
+        inputs = _take(self._inputs, rows, self._spare[: 3 * before.size].reshape(3, *before.shape))
+        gates, change, candidate, recalled = trace[:2], trace[2], trace[3], trace[4]
+        mixed = np.matmul(before, self._mixing, out=trace[:3])
+        gates -= inputs[:2]
+        with np.errstate(over="ignore"):
+            np.exp(gates, out=gates)
+        gates += self._one
+        np.divide(mixed[2], gates[1], out=recalled)
+        np.tanh(np.add(recalled, inputs[2], out=candidate), out=candidate)
+        np.subtract(candidate, before, out=change)
+        change /= gates[0]
+        np.add(before, change, out=after)
+
+    def read(
+        self, units: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Lanes, states and the units to predict, window by window. Lengths must not rise."""
+        running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
+        state = np.zeros((len(starts), self._width), self._dtype)
+        memory = _aligned((self.TRACED * state.size,), self._dtype)
+        for steps in runs_of(offsets_of(running), _SCORED_TOKENS):
+            counts = running[steps]
+            lanes = spread(np.zeros_like(counts), counts)
+            places = starts[lanes] + np.repeat(np.arange(steps.start, steps.stop), counts)
+            rows = _gate_rows(units[places - 1])
+            states = _aligned((len(places), self._width), self._dtype)
+            for first, stop in pairwise(offsets_of(counts).tolist()):
+                before, state = state[: stop - first], states[first:stop]
+                trace = memory[: self.TRACED * state.size].reshape(self.TRACED, *state.shape)
+                self.advance(rows[:, first:stop], before, trace, state)
+            yield lanes, states, units[places]
+
+    def go_back(self, before: np.ndarray, trace: np.ndarray, by_state: np.ndarray) -> np.ndarray:
+        """Take ``by_state`` one step back in place, and return the recurrent weights' gradient.
+
+        The trace then begins with the gradients of the three mixed values and of the candidate.
+        """
+        update, reset, change, candidate, recalled = trace
+        spare = self._spare.reshape(3, *before.shape)
+        admitted = np.divide(by_state, update, out=spare[0])
+        by_state -= admitted
+        np.multiply(by_state, change, out=update)
+        by_candidate = np.subtract(self._one, np.square(candidate, out=candidate), out=candidate)
+        by_candidate *= admitted
+        by_recall = np.divide(by_candidate, reset, out=change)
+        by_reset = np.subtract(by_candidate, by_recall, out=reset)
+        by_reset *= recalled
+        np.matmul(trace[:3], self._recurrent, out=spare)
+        for gate in range(3):
+            by_state += spare[gate]
+        return (trace[:3].mT @ before).reshape(-1, self._width)
+
+    def sum_by_unit(self, traces: np.ndarray, units: np.ndarray, slopes: np.ndarray) -> None:
+        """Fill in the gradient of the input weights, from the traces that ``go_back`` left.
+
+        Units whose counts are within a factor of two are padded to a rectangle and summed together.
+        """
+        lanes, values = traces.shape[2], traces.reshape(-1, self._width)
+        order = np.argsort(units, kind="stable")
+        order += order // lanes * (self.TRACED - 1) * lanes
+        # The last row of the traces is no longer needed, and serves as padding.
+        values[-1], rows = 0, np.full((len(units) + 1, 3), len(values) - 1)
+        rows[:-1, 0], rows[:-1, 1], rows[:-1, 2] = order, order + lanes, order + 3 * lanes
+        counts = np.bincount(units)
+        present, ones = np.flatnonzero(counts > 0), np.ones(len(units), self._dtype)
+        bands = np.frexp(counts[present] - 1)[1].astype(np.uint8)
+        present = present[np.argsort(bands, kind="stable")]
+        starts, counts = offsets_of(counts)[present], counts[present]
+        for first, stop in pairwise(np.unique(offsets_of(np.bincount(bands))).tolist()):
+            turns = np.arange(counts[first:stop].max())[:, None]
+            places = np.where(turns < counts[first:stop], starts[first:stop] + turns, -1)
+            found = values.take(rows.take(places, axis=0), axis=0).reshape(len(turns), -1)
+            sums = ones[: len(turns)].dot(found) if len(turns) > 1 else found
+            slopes[present[first:stop]] = sums.reshape(stop - first, -1)
+
+
+class _Softmax:
+    """Predictions from states whose tokens are sorted by unit."""
+
+    def __init__(self, states: np.ndarray) -> None:
+        tokens, width = states.shape
+        # A row of ones adds the biases. Spare columns keep the rows out of each other's cache sets.
+        self._columns = _aligned((width + 1, tokens + 16), states.dtype)[:, :tokens]
+        self._states, self._columns[:-1], self._columns[-1] = states, states.T, 1
+
+    def apply(
+        self,
+        layer: tuple[np.ndarray, np.ndarray],
+        slopes: tuple[np.ndarray, np.ndarray] | None,
+        targets: np.ndarray,
+        blocks: np.ndarray,
+    ) -> np.ndarray:
+        """Each target's log probability or, with ``slopes`` to fill, the gradient of the states.
+
+        Args:
+            layer: A matrix and its biases, with a row per outcome.
+        """
+        with np.errstate(all="ignore"):
+            found, totals = self._run(layer, slopes, targets, blocks, shifted=False)
+        if _LEAST_TOTAL < totals.min() <= totals.max() < _GREATEST_TOTAL:
+            return found
+        # Only extreme logits need each token's greatest one to be subtracted first.
+        for slope in slopes or ():
+            slope.fill(0)
+        return self._run(layer, slopes, targets, blocks, shifted=True)[0]
+
+    def _run(
+        self,
+        layer: tuple[np.ndarray, np.ndarray],
+        slopes: tuple[np.ndarray, np.ndarray] | None,
+        targets: np.ndarray,
+        blocks: np.ndarray,
+        shifted: bool,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The result of ``apply``, and each token's sum of exponentials."""
+        states, extended, (lows, highs, firsts, stops) = self._states, np.hstack(layer), blocks.T
+        counts, totals = stops - firsts, np.empty(len(states), states.dtype)
+        cells = targets * counts.repeat(counts) - (lows * counts + firsts).repeat(counts)
+        cells += np.arange(len(states))
+        memory = _aligned((((highs - lows) * counts).max(),), states.dtype)
+        ones = np.ones(max(len(extended), len(states)), states.dtype)
+        found = _aligned(states.shape, states.dtype) if slopes else np.empty(len(states))
+        for low, high, first, stop in blocks.tolist():
+            rows, own, count = slice(low, high), slice(first, stop), stop - first
+            values = memory[: (high - low) * count].reshape(-1, count)
+            np.matmul(extended[rows], self._columns[:, own], out=values)
+            if shifted:
+                values -= values.max(axis=0)
+            if not slopes:
+                found[own] = memory.take(cells[own])
+            total = ones[: high - low].dot(np.exp(values, out=values), out=totals[own])
+            if slopes:
+                memory[cells[own]] -= total
+                values *= np.reciprocal(total)
+                slopes[0][rows] += values.dot(states[own])
+                slopes[1][rows, 0] += values.dot(ones[:count])
+                np.matmul(values.T, layer[0][rows], out=found[own])
+        return found if slopes else found - np.log(totals), totals
 
 
 def train(
@@ -184,37 +334,72 @@ def train(
     Returns:
         The new parameters and the number of units read.
     """
-    parameters = parameters.copy()
-    mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
+    shape, dtype = parameters.shape, parameters.dtype
+    parameters, mean, variance = (_aligned(shape, dtype, start) for start in (parameters, 0, 0))
     updates = read = 0
     for stream in streams:
         read += len(stream)
         length = max(-(-len(stream) // lanes), min(steps, len(stream)))
-        places = np.arange(-1, length)[:, None] + np.arange(0, len(stream), length)
-        grid = stream.take(places, mode="wrap")
-        state = np.zeros((network.width, grid.shape[1]), parameters.dtype)
+        places = np.arange(-1, steps)[:, None] + np.arange(0, len(stream), length)
+        state = np.zeros((network.width, places.shape[1]), parameters.dtype)
         for first in range(0, length, steps):
-            gradient, state = network.backpropagate(parameters, grid[first:][: steps + 1], state)
+            window = stream.take(first + places[: length - first + 1], mode="wrap")
+            gradient, state = network.backpropagate(parameters, window, state)
             updates += 1
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            variance += (1 - _VARIANCE_MOMENTUM) * (gradient * gradient - variance)
-            # The 1 under the fraction keeps a unit that was seen once from taking a full step.
-            scale = np.sqrt(variance / (1 - _VARIANCE_MOMENTUM**updates)) + 1
-            parameters -= learning_rate / (1 - _MOMENTUM**updates) * mean / scale
+            for start in range(0, len(parameters), _BLOCK):
+                blocks = (part[start:][:_BLOCK] for part in (parameters, gradient, mean, variance))
+                _adam(*blocks, updates, learning_rate)
     return parameters, read
 
 
-def _softmax(
-    matrix: np.ndarray, biases: np.ndarray, states: np.ndarray, targets: np.ndarray, learning: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each target and, if ``learning``, the gradient of the logits."""
-    values, cells = matrix @ states, (targets, np.arange(len(targets)))
-    values += biases
-    values -= values.max(axis=0)
-    logits = values[cells]
-    totals = np.exp(values, out=values).sum(axis=0)
-    if not learning:
-        return logits - np.log(totals), None
-    values *= 1 / totals
-    values[cells] -= 1
-    return logits - np.log(totals), values
+def _adam(
+    parameters: np.ndarray,
+    gradient: np.ndarray,
+    mean: np.ndarray,
+    variance: np.ndarray,
+    updates: int,
+    learning_rate: float,
+) -> None:
+    """Take one step in place, using up ``gradient``. The averages are kept as decaying sums."""
+    to_mean = (1 - _MOMENTUM) / (1 - _MOMENTUM**updates)
+    to_deviation = math.sqrt((1 - _VARIANCE_MOMENTUM) / (1 - _VARIANCE_MOMENTUM**updates))
+    mean *= _MOMENTUM
+    mean += gradient
+    variance *= _VARIANCE_MOMENTUM
+    variance += np.square(gradient, out=gradient)
+    scale = np.sqrt(variance, out=gradient)
+    # Adding 1 to the deviation keeps a unit that was seen once from taking a full step.
+    scale += 1 / to_deviation
+    step = np.divide(mean, scale, out=scale)
+    step *= learning_rate * to_mean / to_deviation
+    parameters -= step
+
+
+def _gate_rows(units: np.ndarray) -> np.ndarray:
+    """Where the inputs of each gate lie, in input weights that have a row per unit and gate."""
+    return 3 * units[..., None, :].astype(np.intp) + np.arange(3)[:, None]
+
+
+def _blocks(outcome_bounds: list[int], token_bounds: list[int]) -> np.ndarray:
+    """Cut groups of rival outcomes by their tokens. A row holds both ranges of one block."""
+    blocks = []
+    for (low, high), (first, stop) in zip(pairwise(outcome_bounds), pairwise(token_bounds)):
+        size = 16 * (_BLOCK // (16 * max(high - low, 16)) + 1)
+        blocks += [(low, high, at, min(at + size, stop)) for at in range(first, stop, size)]
+    return np.array(blocks)
+
+
+def _aligned(
+    shape: tuple[int, ...], dtype: np.dtype, fill: np.ndarray | float | None = None
+) -> np.ndarray:
+    """A new array that starts on a cache line, where vector instructions are fastest."""
+    memory = np.empty(math.prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
+    array = np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE)
+    if fill is not None:
+        array[...] = fill
+    return array
+
+
+def _take(matrix: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Copy rows straight into ``out``. In its default mode, numpy would go through a buffer."""
+    return matrix.take(rows, axis=0, out=out, mode="clip")

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +75,7 @@ class Lexicon:
     counts: np.ndarray
     units: np.ndarray
 
-    def look_up(self, tokens: pa.Array) -> np.ndarray:
+    def look_up(self, tokens: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The number of each token, -1 for one that is not listed."""
         return pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
 
@@ -101,16 +102,10 @@ class LanguageModel:
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts, end tokens included, and each text's offset among them."""
-    data, offsets = flatten(texts)
-    data = np.frombuffer(data.tobytes().lower(), np.uint8)
-    # With a space after each text, words begin and end in turn wherever the kind of byte changes.
-    data = np.insert(data, offsets[1:], ord(" "))
-    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
-    numbers = np.arange(len(offsets))
-    words_before = np.searchsorted(starts, offsets + numbers)
-    lengths = np.insert(stops - starts, words_before[1:], len(_END))
-    return as_binaries(data[in_word], offsets_of(lengths)), words_before + numbers
+    # A space after the last word splits off one empty token, the end. Leading ones must not.
+    closed = pc.binary_join_element_wise(texts.cast(pa.binary()).view(pa.string()), "", " ")
+    tokens = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(closed)))
+    return tokens.values.view(pa.binary()), tokens.offsets.to_numpy().astype(np.int64)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -147,10 +142,16 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     parameters = network.initial_parameters(weights, training.seed)
 
     first_round = F.pmod(F.xxhash64("doc_id"), training.rounds)
-    for number in range(training.rounds):
-        share = docs.where(F.pmod(number - first_round, training.rounds) < max(training.passes, 1))
-        rate = training.learning_rate * (1 - number / training.rounds)
-        parameters = _train_round(share, lexicon, network, parameters, training, rate)
+    # Unlike a work table, this keeps the documents' partitions, which the averages depend on.
+    encoded = _encode(docs, lexicon, network).persist(StorageLevel.DISK_ONLY)
+    try:
+        for number in range(training.rounds):
+            is_read = F.pmod(number - first_round, training.rounds) < max(training.passes, 1)
+            rate = training.learning_rate * (1 - number / training.rounds)
+            share = encoded.where(is_read)
+            parameters = _train_round(share, lexicon, network, parameters, training, rate)
+    finally:
+        encoded.unpersist()
     rare_weight = int(weights[lexicon.units[-1]])
     return LanguageModel(
         counts, train_tokens, total_weight, rare_weight, lexicon, network, parameters
@@ -230,6 +231,23 @@ def _class_bounds(weights: np.ndarray) -> np.ndarray:
     return np.unique(np.searchsorted(sums, np.linspace(0, sums[-1], classes + 1)))
 
 
+def _encode(docs: DataFrame, lexicon: Lexicon, network: gru.Network) -> DataFrame:
+    """``doc_id`` and ``units``, the packed unit numbers of each text."""
+    own = slice(network.class_bounds[-1] - 1)
+    lexicon = Lexicon(lexicon.tokens[own], lexicon.counts[own], lexicon.units[: own.stop + 1])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = []
+            for tokens, offsets in map(tokenize, chunks(batch["text"], CHUNK_BYTES)):
+                units = lexicon.units.take(lexicon.look_up(tokens))
+                packed.append(as_binaries(units.view(np.uint8), offsets * units.itemsize))
+            yield batch.set_column(1, "units", pa.concat_arrays(packed))
+
+    texts = docs.select("doc_id", utf8("text").alias("text"))
+    return texts.mapInArrow(encode, texts.toDF("doc_id", "units").schema)
+
+
 def _train_round(
     docs: DataFrame,
     lexicon: Lexicon,
@@ -238,20 +256,17 @@ def _train_round(
     training: Training,
     learning_rate: float,
 ) -> np.ndarray:
-    own = slice(network.class_bounds[-1] - 1)
-    lexicon = Lexicon(lexicon.tokens[own], lexicon.counts[own], lexicon.units[: own.stop + 1])
+    unit_type = lexicon.units.dtype
 
     def stream(batch: pa.RecordBatch) -> np.ndarray:
-        numbers = [lexicon.look_up(tokenize(texts)[0]) for texts in chunks(batch[0], CHUNK_BYTES)]
-        return lexicon.units[np.concatenate(numbers)]
+        return flatten(batch[0])[0].view(unit_type)
 
     def weighted_change(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         shape = training.lanes, training.steps
         trained, read = gru.train(network, parameters, map(stream, batches), *shape, learning_rate)
         return np.append(trained - parameters, 1) * read
 
-    texts = docs.select(utf8("text").alias("text"))
-    sums = sum_over_partitions(texts, weighted_change, len(parameters) + 1)
+    sums = sum_over_partitions(docs.select("units"), weighted_change, len(parameters) + 1)
     return parameters + (sums[:-1] / max(sums[-1], 1)).astype(np.float32)
 
 
@@ -259,25 +274,30 @@ def _score_with_lexicon(
     docs: DataFrame, lexicon: Lexicon, network: gru.Network, parameters: np.ndarray
 ) -> DataFrame:
     """What a task can tell about each document, and the tokens whose counts it lacks."""
+    log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
 
-    def read(texts: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
-        tokens, offsets = tokenize(texts)
-        numbers = lexicon.look_up(tokens)
-        units, counts = lexicon.units[numbers], np.append(lexicon.counts, 0)[numbers]
-        logs, is_rare, is_unlisted = np.log10(counts + 1), units == lexicon.units[-1], numbers < 0
+    def read(
+        tokens: pa.Array, offsets: np.ndarray, numbers: np.ndarray
+    ) -> tuple[np.ndarray, pa.RecordBatch]:
+        units, logs = lexicon.units.take(numbers), log_counts.take(numbers)
+        is_rare, unlisted = units == lexicon.units[-1], np.flatnonzero(numbers < 0)
         summary = {
             "n_tokens": np.diff(offsets),
-            "n_known": row_sums(counts > 0, offsets),
+            "n_known": row_sums(logs > 0, offsets),
             "n_rare": row_sums(is_rare, offsets),
             "logs": row_sums(logs, offsets, np.float64),
             "rare_logs": row_sums(logs * is_rare, offsets, np.float64),
-            "unlisted": as_lists(tokens.filter(is_unlisted), offsets_of(is_unlisted)[offsets]),
+            "unlisted": as_lists(tokens.take(unlisted), np.searchsorted(unlisted, offsets)),
         }
         return units, pa.record_batch(summary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, summaries = zip(*map(read, chunks(batch["text"], CHUNK_BYTES)))
+            tokens, bounds = zip(*map(tokenize, chunks(batch["text"], CHUNK_BYTES)))
+            # Every lookup first hashes the whole lexicon, so the chunks share one.
+            numbers = lexicon.look_up(pa.chunked_array(tokens))
+            numbers = np.split(numbers, np.cumsum([len(chunk) for chunk in tokens])[:-1])
+            units, summaries = zip(*map(read, tokens, bounds, numbers))
             rows = pa.concat_batches(summaries)
             offsets = offsets_of(rows["n_tokens"].to_numpy())
             logs = network.log_likelihoods(parameters, np.concatenate(units), offsets)

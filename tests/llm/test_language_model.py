@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from claimloom.llm import gru, language_model, queries
-from claimloom.llm.frames import work_table
+from claimloom.llm.frames import sum_over_partitions, work_table
 from claimloom.llm.language_model import Training, score_documents, train_language_model
 from claimloom.llm.ragged import flatten
 from claimloom.sql_checks import statement
@@ -63,6 +63,20 @@ def test_the_gradient_equals_finite_differences():
     assert gradient == pytest.approx(differences, abs=1e-6)
 
 
+@pytest.mark.parametrize("offset", [0, 200, -200])
+def test_neither_blocks_nor_extreme_logits_change_scores_and_gradients(monkeypatch, offset):
+    window, state = np.random.default_rng(2).integers(6, size=(9, 7)), np.zeros((3, 7))
+    texts = [[0, 5, 5, 1], [], [3, 4, 0, 1] * 10]
+    logs, (gradient, _) = _log_likelihoods(*texts), NETWORK.backpropagate(PARAMETERS, window, state)
+    monkeypatch.setattr(gru, "_BLOCK", 1)
+    monkeypatch.setattr(gru, "_SCORED_LANES", 2)
+    moved = PARAMETERS.astype(np.float32)
+    NETWORK.view(moved).class_biases[:] += offset
+    NETWORK.view(moved).unit_biases[:] += offset
+    assert _log_likelihoods(*texts, parameters=moved) == pytest.approx(logs, rel=1e-4)
+    assert NETWORK.backpropagate(moved, window, state)[0] == pytest.approx(gradient, abs=1e-3)
+
+
 def test_training_learns_what_came_two_steps_earlier():
     texts = np.array([[0, 1, 4, 2], [3, 1, 5, 2]])[np.random.default_rng(1).integers(2, size=8000)]
     start = NETWORK.initial_parameters(np.ones(6), 0)
@@ -108,6 +122,37 @@ def test_every_document_is_read_four_times_at_any_corpus_size(spark, monkeypatch
     assert reads == dict.fromkeys(range(8), 4)
 
 
+def test_texts_are_split_for_counting_and_once_for_all_passes(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(n, prose(n)) for n in range(8)]).coalesce(2)
+    train_language_model(docs.mapInArrow(count_reads, docs.schema))
+    assert reads.value == 2 * 8
+
+
+def test_only_ascii_white_space_splits_and_only_ascii_letters_are_lowered():
+    # The broken UTF-8 is made up for the test.
+    texts = [b"", b" \t\r\n", b" A  b ", "É\xa0\x85\u2003".encode(), bytes(range(256)), b"z"]
+    tokens, offsets = language_model.tokenize(pa.array([b"left out", *texts])[1:])
+    found = [tokens[first:stop].tolist() for first, stop in zip(offsets, offsets[1:])]
+    assert found == [[*text.lower().split(), b""] for text in texts]
+
+
+def test_vectors_are_summed_by_position_also_across_runs_of_zeros(spark):
+    vector = np.append(np.zeros(70), np.arange(31.0))
+
+    def scaled(batches):
+        return vector * sum(map(len, batches))
+
+    rows = spark.range(5, numPartitions=2)
+    assert sum_over_partitions(rows, scaled, len(vector)).tolist() == (5 * vector).tolist()
+
+
 def test_a_model_without_training_documents_still_scores(spark):
     model = train_language_model(documents(spark, []), Training(rounds=1))
     [row] = records(score_documents(documents(spark, [(1, "two words")]), model))
