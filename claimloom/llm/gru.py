@@ -7,7 +7,7 @@ are runs of units that each close with the end unit.
 
 States have a row per token and each gate has a matrix of its own, so that lookups move whole rows
 and arithmetic runs in place over unbroken memory. Logits have a column per token, which keeps
-numpy's inner loops long.
+numpy's inner loops long. Working arrays are kept from one window to the next.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from claimloom.llm.ragged import offsets_of, runs_of, spread
+from claimloom.llm.ragged import offsets_of, runs_of
 
-_SCORED_TOKENS = 2**13
+_SCORED_TOKENS = 2**15
 _SCORED_LANES = 2**9
 # Logits and parameters are worked on in blocks of this many values, which stay in the CPU's cache.
 _BLOCK = 3 * 2**14
@@ -85,44 +85,56 @@ class Network:
         carried from window to window up to its end.
         """
         weights, by_length = self.view(parameters), np.argsort(-np.diff(offsets), kind="stable")
-        cell, totals = _Cell(weights, _SCORED_LANES), np.zeros(len(by_length))
+        memory, totals = Memory(parameters.dtype), np.zeros(len(by_length))
+        cell = _Cell(weights, memory)
         for first in range(0, len(by_length), _SCORED_LANES):
             documents = by_length[first:][:_SCORED_LANES]
             starts, stops = offsets[documents], offsets[documents + 1]
             for lanes, states, targets in cell.read(units, starts, stops - starts):
-                np.add.at(totals, documents[lanes], self._predict(weights, states, targets))
+                logs, places = self._predict(weights, states, targets, memory)
+                np.add.at(totals, documents.take(lanes), logs.take(places))
         return totals
 
     def backpropagate(
-        self, parameters: np.ndarray, window: np.ndarray, state: np.ndarray
+        self,
+        parameters: np.ndarray,
+        window: np.ndarray,
+        state: np.ndarray,
+        memory: Memory | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the summed loss over a window, and the state after it.
 
         Args:
             window: A row per step and a column per lane. Each row predicts the next.
             state: The state before the window, a column per lane. No gradient flows into it.
+            memory: Where to work. The gradient lies there too, until the memory's next use.
         """
-        gradient, read = _aligned(parameters.shape, parameters.dtype, 0), window[:-1]
-        weights, slopes, (steps, lanes) = self.view(parameters), self.view(gradient), read.shape
-        cell, ends = _Cell(weights, lanes), [row.nonzero() for row in read == self.end_unit]
-        states = _aligned((steps + 1, lanes, self.width), parameters.dtype)
-        traces = _aligned((steps, _Cell.TRACED, lanes, self.width), parameters.dtype)
+        memory, read = memory or Memory(parameters.dtype), window[:-1]
+        gradient, (steps, lanes) = memory.array("gradient", len(parameters)), read.shape
+        weights, slopes = self.view(parameters), self.view(gradient)
+        cell, ends = _Cell(weights, memory), [row.nonzero() for row in read == self.end_unit]
+        states = memory.array("states", steps + 1, lanes, self.width)
+        traces = memory.array("traces", steps, _Cell.TRACED, lanes, self.width)
+        by_inputs = memory.array("by inputs", steps * lanes + 1, 3 * self.width)
         states[0] = state.T
-        for step, (rows, before, ended) in enumerate(zip(_gate_rows(read), states, ends)):
-            # A document's last state predicts its end, but the next document starts from zero.
-            last, before[ended] = before[ended], 0
-            cell.advance(rows, before, traces[step], states[step + 1])
-            before[ended] = last
-        predicting = states[1:].reshape(-1, self.width)
-        from_output = self._predict(weights, predicting, window[1:].ravel(), slopes)
-
-        by_state = _aligned(states[0].shape, parameters.dtype, 0)
+        with np.errstate(over="ignore"):
+            for step, (rows, before, ended) in enumerate(zip(_gate_rows(read), states, ends)):
+                # A document's last state predicts its end, but the next document starts from zero.
+                last, before[ended] = before[ended], 0
+                cell.advance(rows, before, traces[step], states[step + 1])
+                before[ended] = last
+        predicting, targets = states[1:].reshape(-1, self.width), window[1:].ravel()
+        from_output, places = self._predict(weights, predicting, targets, memory, slopes)
+
+        by_state, by_output = memory.array("by state", 2, lanes, self.width)
+        by_state[:], slopes.recurrent[:], places = 0, 0, places.reshape(read.shape)
         for step in reversed(range(steps)):
-            by_state += from_output[step * lanes : (step + 1) * lanes]
-            states[step][ends[step]] = 0
-            slopes.recurrent[:] += cell.go_back(states[step], traces[step], by_state)
+            by_state += _take(from_output, places[step], by_output)
+            before, own = states[step], by_inputs[step * lanes : (step + 1) * lanes]
+            before[ends[step]] = 0
+            slopes.recurrent[:] += cell.go_back(before, traces[step], by_state, own)
             by_state[ends[step]] = 0
-        cell.sum_by_unit(traces, read.ravel(), slopes.inputs)
+        cell.sum_by_unit(by_inputs, read.ravel(), slopes.inputs)
         return gradient, states[-1].copy().T
 
     def _shapes(self) -> list[tuple[int, int]]:
@@ -131,45 +143,75 @@ class Network:
         return [*gates, (classes, width), (classes, 1), (units, width), (units, 1)]
 
     def _predict(
-        self, weights: Weights, states: np.ndarray, units: np.ndarray, slopes: Weights | None = None
-    ) -> np.ndarray:
-        """Each unit's log probability or, with ``slopes`` to fill, the gradient of the states."""
+        self,
+        weights: Weights,
+        states: np.ndarray,
+        units: np.ndarray,
+        memory: Memory,
+        slopes: Weights | None = None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each unit's log probability or, with ``slopes`` to fill, the gradient of the states.
+
+        They are sorted by unit, and come with the place of each token among them.
+        """
         order = np.argsort(units, kind="stable")
-        units, states = units[order], _take(states, order, _aligned(states.shape, states.dtype))
-        bounds, softmax = np.searchsorted(units, self.class_bounds), _Softmax(states)
+        states = _take(states, order, memory.array("sorted states", *states.shape))
+        units, softmax = units.take(order), _Softmax(states, memory)
+        bounds = np.searchsorted(units, self.class_bounds)
         classes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        found = softmax.apply(
+        found = memory.array("found", 2, *states.shape) if slopes else np.empty((2, len(units)))
+        softmax.apply(
             (weights.classes, weights.class_biases),
             slopes and (slopes.classes, slopes.class_biases),
             classes,
             _blocks([0, len(bounds) - 1], [0, len(units)]),
+            found[0],
         )
-        found += softmax.apply(
+        softmax.apply(
             (weights.units, weights.unit_biases),
             slopes and (slopes.units, slopes.unit_biases),
             units,
             _blocks(self.class_bounds.tolist(), bounds.tolist()),
+            found[1],
         )
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return _take(found, back, states) if slopes else found[back]
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return np.add(*found, out=found[0]), places
+
+
+class Memory:
+    """Working arrays by name, so that all windows work in the same few megabytes."""
+
+    def __init__(self, dtype: np.dtype) -> None:
+        self._dtype, self._arrays, self._views = dtype, {}, {}
+
+    def array(self, name: str, *shape: int) -> np.ndarray:
+        """An array of any content. It takes the place of the last one of that name."""
+        if name not in self._views or self._views[name].shape != shape:
+            size = math.prod(shape)
+            if name not in self._arrays or len(self._arrays[name]) < size:
+                self._arrays[name] = _aligned((size,), self._dtype)
+            self._views[name] = self._arrays[name][:size].reshape(shape)
+        return self._views[name]
 
 
 class _Cell:
-    """Steps of the recurrent layer, forwards and backwards, for up to ``lanes`` tokens at once."""
+    """Steps of the recurrent layer, forwards and backwards, for many tokens at once."""
 
     # A step leaves a trace of this many matrices: the reciprocals of the update and reset gates,
-    # the change of the state, the candidate, and what the reset gate let through.
-    TRACED = 5
+    # what the reset gate let through, and the candidate.
+    TRACED = 4
 
-    def __init__(self, weights: Weights, lanes: int) -> None:
+    def __init__(self, weights: Weights, memory: Memory) -> None:
         self._width, self._dtype = weights.recurrent.shape[1], weights.recurrent.dtype
         self._inputs = weights.inputs.reshape(-1, self._width)
         self._recurrent = weights.recurrent.reshape(3, self._width, self._width)
-        self._mixing = _aligned(self._recurrent.shape, self._dtype, self._recurrent.mT)
+        self._mixing = memory.array("mixing", *self._recurrent.shape)
+        self._mixing[:] = self._recurrent.mT
         self._mixing[:2] *= -1
-        self._spare = _aligned((3 * lanes * self._width,), self._dtype)
-        self._one = np.ones((), self._dtype)
+        self._memory, self._one = memory, np.ones((), self._dtype)
+        # Numpy copies a short row faster as one opaque value than as numbers.
+        self._row = np.dtype((np.void, self._width * self._dtype.itemsize))
 
     def advance(
         self, rows: np.ndarray, before: np.ndarray, trace: np.ndarray, after: np.ndarray
@@ -178,15 +220,15 @@ class _Cell:
 
         The reciprocal of a gate may overflow to infinity, which shuts the gate.
         """
-        inputs = _take(self._inputs, rows, self._spare[: 3 * before.size].reshape(3, *before.shape))
-        gates, change, candidate, recalled = trace[:2], trace[2], trace[3], trace[4]
-        mixed = np.matmul(before, self._mixing, out=trace[:3])
-        gates -= inputs[:2]
-        with np.errstate(over="ignore"):
-            np.exp(gates, out=gates)
+        spare = self._memory.array("spare", 6, *before.shape)
+        inputs = _take(self._inputs, rows, spare[:3])
+        mixed = np.matmul(before, self._mixing, out=spare[3:])
+        exponents, change, gates = mixed[:2], mixed[2], trace[:2]
+        exponents -= inputs[:2]
+        np.exp(exponents, out=gates)
         gates += self._one
-        np.divide(mixed[2], gates[1], out=recalled)
-        np.tanh(np.add(recalled, inputs[2], out=candidate), out=candidate)
+        recalled = np.divide(change, gates[1], out=trace[2])
+        candidate = np.tanh(np.add(recalled, inputs[2], out=change), out=trace[3])
         np.subtract(candidate, before, out=change)
         change /= gates[0]
         np.add(before, change, out=after)
@@ -196,71 +238,80 @@ class _Cell:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Lanes, states and the units to predict, window by window. Lengths must not rise."""
         running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
-        state = np.zeros((len(starts), self._width), self._dtype)
-        memory = _aligned((self.TRACED * state.size,), self._dtype)
+        state, numbers = np.zeros((len(starts), self._width), self._dtype), np.arange(len(starts))
         for steps in runs_of(offsets_of(running), _SCORED_TOKENS):
             counts = running[steps]
-            lanes = spread(np.zeros_like(counts), counts)
-            places = starts[lanes] + np.repeat(np.arange(steps.start, steps.stop), counts)
-            rows = _gate_rows(units[places - 1])
-            states = _aligned((len(places), self._width), self._dtype)
-            for first, stop in pairwise(offsets_of(counts).tolist()):
-                before, state = state[: stop - first], states[first:stop]
-                trace = memory[: self.TRACED * state.size].reshape(self.TRACED, *state.shape)
-                self.advance(rows[:, first:stop], before, trace, state)
-            yield lanes, states, units[places]
-
-    def go_back(self, before: np.ndarray, trace: np.ndarray, by_state: np.ndarray) -> np.ndarray:
+            lanes = np.concatenate([numbers[:count] for count in counts.tolist()])
+            places = starts.take(lanes) + np.repeat(np.arange(steps.start, steps.stop), counts)
+            rows = _gate_rows(units.take(places - 1))
+            state, states = state.copy(), self._memory.array("states", len(places), self._width)
+            with np.errstate(over="ignore"):
+                for first, stop in pairwise(offsets_of(counts).tolist()):
+                    before, state = state[: stop - first], states[first:stop]
+                    trace = self._memory.array("traces", self.TRACED, *state.shape)
+                    self.advance(rows[:, first:stop], before, trace, state)
+            yield lanes, states, units.take(places)
+
+    def go_back(
+        self, before: np.ndarray, trace: np.ndarray, by_state: np.ndarray, by_inputs: np.ndarray
+    ) -> np.ndarray:
         """Take ``by_state`` one step back in place, and return the recurrent weights' gradient.
 
-        The trace then begins with the gradients of the three mixed values and of the candidate.
+        Args:
+            by_inputs: A row per token, to fill with the gradients of its three inputs.
         """
-        update, reset, change, candidate, recalled = trace
-        spare = self._spare.reshape(3, *before.shape)
-        admitted = np.divide(by_state, update, out=spare[0])
-        by_state -= admitted
-        np.multiply(by_state, change, out=update)
-        by_candidate = np.subtract(self._one, np.square(candidate, out=candidate), out=candidate)
+        update, reset, recalled, candidate = trace
+        spare = self._memory.array("spare", 7, *before.shape)
+        by_update, by_reset, by_recall, by_candidate, admitted = spare[:5]
+        by_state -= np.divide(by_state, update, out=admitted)
+        np.subtract(candidate, before, out=by_update)
+        by_update /= update
+        by_update *= by_state
+        np.subtract(self._one, np.square(candidate, out=by_candidate), out=by_candidate)
         by_candidate *= admitted
-        by_recall = np.divide(by_candidate, reset, out=change)
-        by_reset = np.subtract(by_candidate, by_recall, out=reset)
+        np.divide(by_candidate, reset, out=by_recall)
+        np.subtract(by_candidate, by_recall, out=by_reset)
         by_reset *= recalled
-        np.matmul(trace[:3], self._recurrent, out=spare)
-        for gate in range(3):
+        np.matmul(spare[:3], self._recurrent, out=spare[4:])
+        for gate in range(4, 7):
             by_state += spare[gate]
-        return (trace[:3].mT @ before).reshape(-1, self._width)
+        rows, gates = by_inputs.view(self._row), spare.view(self._row)[..., 0]
+        rows[:, 0], rows[:, 1], rows[:, 2] = gates[0], gates[1], gates[3]
+        return (spare[:3].mT @ before).reshape(-1, self._width)
 
-    def sum_by_unit(self, traces: np.ndarray, units: np.ndarray, slopes: np.ndarray) -> None:
-        """Fill in the gradient of the input weights, from the traces that ``go_back`` left.
+    def sum_by_unit(self, by_inputs: np.ndarray, units: np.ndarray, slopes: np.ndarray) -> None:
+        """Fill in the gradient of the input weights, from the rows that ``go_back`` filled.
 
         Units whose counts are within a factor of two are padded to a rectangle and summed together.
         """
-        lanes, values = traces.shape[2], traces.reshape(-1, self._width)
-        order = np.argsort(units, kind="stable")
-        order += order // lanes * (self.TRACED - 1) * lanes
-        # The last row of the traces is no longer needed, and serves as padding.
-        values[-1], rows = 0, np.full((len(units) + 1, 3), len(values) - 1)
-        rows[:-1, 0], rows[:-1, 1], rows[:-1, 2] = order, order + lanes, order + 3 * lanes
-        counts = np.bincount(units)
+        order, counts = np.append(np.argsort(units, kind="stable"), len(units)), np.bincount(units)
         present, ones = np.flatnonzero(counts > 0), np.ones(len(units), self._dtype)
         bands = np.frexp(counts[present] - 1)[1].astype(np.uint8)
         present = present[np.argsort(bands, kind="stable")]
         starts, counts = offsets_of(counts)[present], counts[present]
-        for first, stop in pairwise(np.unique(offsets_of(np.bincount(bands))).tolist()):
+        sums = self._memory.array("sums", len(slopes) + 1, 3 * self._width)
+        # The spare last rows stand for padding, and for the units that were not read.
+        by_inputs[-1], sums[-1] = 0, 0
+        for first, stop in pairwise(dict.fromkeys(offsets_of(np.bincount(bands)).tolist())):
             turns = np.arange(counts[first:stop].max())[:, None]
-            places = np.where(turns < counts[first:stop], starts[first:stop] + turns, -1)
-            found = values.take(rows.take(places, axis=0), axis=0).reshape(len(turns), -1)
-            sums = ones[: len(turns)].dot(found) if len(turns) > 1 else found
-            slopes[present[first:stop]] = sums.reshape(stop - first, -1)
+            rows = order.take(np.where(turns < counts[first:stop], starts[first:stop] + turns, -1))
+            if len(turns) == 1:
+                _take(by_inputs, rows[0], sums[first:stop])
+            else:
+                found = by_inputs.take(rows, axis=0).reshape(len(turns), -1)
+                ones[: len(turns)].dot(found, out=sums[first:stop].ravel())
+        places = np.full(len(slopes), len(slopes))
+        places[present] = np.arange(len(present))
+        _take(sums, places, slopes)
 
 
 class _Softmax:
     """Predictions from states whose tokens are sorted by unit."""
 
-    def __init__(self, states: np.ndarray) -> None:
-        tokens, width = states.shape
+    def __init__(self, states: np.ndarray, memory: Memory) -> None:
+        self._memory, (tokens, width) = memory, states.shape
         # A row of ones adds the biases. Spare columns keep the rows out of each other's cache sets.
-        self._columns = _aligned((width + 1, tokens + 16), states.dtype)[:, :tokens]
+        self._columns = memory.array("columns", width + 1, tokens + 16)[:, :tokens]
         self._states, self._columns[:-1], self._columns[-1] = states, states.T, 1
 
     def apply(
@@ -269,20 +320,18 @@ class _Softmax:
         slopes: tuple[np.ndarray, np.ndarray] | None,
         targets: np.ndarray,
         blocks: np.ndarray,
-    ) -> np.ndarray:
-        """Each target's log probability or, with ``slopes`` to fill, the gradient of the states.
+        found: np.ndarray,
+    ) -> None:
+        """Fill ``found`` with log probabilities or, with ``slopes`` to fill, the states' gradient.
 
         Args:
             layer: A matrix and its biases, with a row per outcome.
         """
         with np.errstate(all="ignore"):
-            found, totals = self._run(layer, slopes, targets, blocks, shifted=False)
-        if _LEAST_TOTAL < totals.min() <= totals.max() < _GREATEST_TOTAL:
-            return found
-        # Only extreme logits need each token's greatest one to be subtracted first.
-        for slope in slopes or ():
-            slope.fill(0)
-        return self._run(layer, slopes, targets, blocks, shifted=True)[0]
+            totals = self._run(layer, slopes, targets, blocks, found, shifted=False)
+        if not _LEAST_TOTAL < totals.min() <= totals.max() < _GREATEST_TOTAL:
+            # Only extreme logits need each token's greatest one to be subtracted first.
+            self._run(layer, slopes, targets, blocks, found, shifted=True)
 
     def _run(
         self,
@@ -290,32 +339,36 @@ class _Softmax:
         slopes: tuple[np.ndarray, np.ndarray] | None,
         targets: np.ndarray,
         blocks: np.ndarray,
+        found: np.ndarray,
         shifted: bool,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The result of ``apply``, and each token's sum of exponentials."""
+    ) -> np.ndarray:
+        """Do the work of ``apply``, and return each token's sum of exponentials."""
         states, extended, (lows, highs, firsts, stops) = self._states, np.hstack(layer), blocks.T
         counts, totals = stops - firsts, np.empty(len(states), states.dtype)
         cells = targets * counts.repeat(counts) - (lows * counts + firsts).repeat(counts)
         cells += np.arange(len(states))
-        memory = _aligned((((highs - lows) * counts).max(),), states.dtype)
+        logits = self._memory.array("logits", ((highs - lows) * counts).max())
         ones = np.ones(max(len(extended), len(states)), states.dtype)
-        found = _aligned(states.shape, states.dtype) if slopes else np.empty(len(states))
+        for slope in slopes or ():
+            slope.fill(0)
         for low, high, first, stop in blocks.tolist():
             rows, own, count = slice(low, high), slice(first, stop), stop - first
-            values = memory[: (high - low) * count].reshape(-1, count)
+            values = logits[: (high - low) * count].reshape(-1, count)
             np.matmul(extended[rows], self._columns[:, own], out=values)
             if shifted:
                 values -= values.max(axis=0)
             if not slopes:
-                found[own] = memory.take(cells[own])
+                found[own] = logits.take(cells[own])
             total = ones[: high - low].dot(np.exp(values, out=values), out=totals[own])
             if slopes:
-                memory[cells[own]] -= total
+                logits[cells[own]] -= total
                 values *= np.reciprocal(total)
                 slopes[0][rows] += values.dot(states[own])
                 slopes[1][rows, 0] += values.dot(ones[:count])
                 np.matmul(values.T, layer[0][rows], out=found[own])
-        return found if slopes else found - np.log(totals), totals
+        if not slopes:
+            found -= np.log(totals)
+        return totals
 
 
 def train(
@@ -334,7 +387,7 @@ def train(
     Returns:
         The new parameters and the number of units read.
     """
-    shape, dtype = parameters.shape, parameters.dtype
+    shape, dtype, memory = parameters.shape, parameters.dtype, Memory(parameters.dtype)
     parameters, mean, variance = (_aligned(shape, dtype, start) for start in (parameters, 0, 0))
     updates = read = 0
     for stream in streams:
@@ -344,7 +397,7 @@ def train(
         state = np.zeros((network.width, places.shape[1]), parameters.dtype)
         for first in range(0, length, steps):
             window = stream.take(first + places[: length - first + 1], mode="wrap")
-            gradient, state = network.backpropagate(parameters, window, state)
+            gradient, state = network.backpropagate(parameters, window, state, memory)
             updates += 1
             for start in range(0, len(parameters), _BLOCK):
                 blocks = (part[start:][:_BLOCK] for part in (parameters, gradient, mean, variance))

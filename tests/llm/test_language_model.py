@@ -77,6 +77,34 @@ def test_neither_blocks_nor_extreme_logits_change_scores_and_gradients(monkeypat
     assert NETWORK.backpropagate(moved, window, state)[0] == pytest.approx(gradient, abs=1e-3)
 
 
+def test_more_windows_take_no_more_working_arrays(monkeypatch):
+    made, aligned = Counter(), gru._aligned
+
+    def count_arrays(*arguments):
+        made[windows] += 1
+        return aligned(*arguments)
+
+    monkeypatch.setattr(gru, "_aligned", count_arrays)
+    monkeypatch.setattr(gru, "_SCORED_TOKENS", 8)
+    for windows in (2, 50):
+        text = [0, 1, 4, 5] * 2 * windows
+        gru.train(NETWORK, PARAMETERS, [np.array(text)], 2, 4, 0.05)
+        _log_likelihoods(text)
+    assert made[50] == made[2] > 0
+
+
+def test_nothing_left_in_the_working_arrays_reaches_a_later_gradient():
+    random, memory = np.random.default_rng(3), gru.Memory(PARAMETERS.dtype)
+    for units, steps, lanes in [(6, 9, 7), (2, 3, 5), (1, 1, 1), (6, 12, 8), (3, 12, 8)]:
+        window, state = random.integers(units, size=(steps + 1, lanes)), random.random((3, lanes))
+        expected, expected_state = NETWORK.backpropagate(PARAMETERS, window, state)
+        gradient, state = NETWORK.backpropagate(PARAMETERS, window, state, memory)
+        assert gradient.tolist() == expected.tolist()
+        for array in memory._arrays.values():
+            array.fill(np.nan)
+        assert state.tolist() == expected_state.tolist()
+
+
 def test_training_learns_what_came_two_steps_earlier():
     texts = np.array([[0, 1, 4, 2], [3, 1, 5, 2]])[np.random.default_rng(1).integers(2, size=8000)]
     start = NETWORK.initial_parameters(np.ones(6), 0)
